@@ -1,0 +1,66 @@
+"""What Parquet files say about themselves, read from their footers by many tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_ROW_GROUPS = (
+    "path string, row_group int, footer_bytes bigint, row_count bigint, "
+    "column_bytes map<string, bigint>, lowest map<string, bigint>, highest map<string, bigint>"
+)
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def row_groups(spark: SparkSession, path: str) -> DataFrame:
+    """One row per row group of the Parquet files at or below a path. No rows are read.
+
+    ``column_bytes`` has each column's stored size. ``lowest`` and ``highest`` bound the 64-bit
+    integer columns, times included, and have no entry for a column that is wholly null.
+    """
+    schema = StructType.fromDDL(_ROW_GROUPS)
+    arrow_schema = to_arrow_schema(schema)
+
+    # Nested, so that Spark ships this code to executors that do not have the library.
+    def bounds(chunk: pq.ColumnChunkMetaData) -> tuple[int, int] | None:
+        if chunk.physical_type != "INT64":
+            return None
+        if chunk.statistics is None:
+            return -(2**63), 2**63 - 1
+        found = chunk.statistics
+        return (found.min_raw, found.max_raw) if found.has_min_max else None
+
+    def describe(uri: str) -> Iterator[dict]:
+        parts = urlsplit(uri)
+        scheme = _ARROW_SCHEMES.get(parts.scheme, parts.scheme)
+        system, location = FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
+        footer = pq.read_metadata(location, filesystem=system)
+        for number in range(footer.num_row_groups):
+            group = footer.row_group(number)
+            chunks = {c.path_in_schema.lower(): c for c in map(group.column, range(group.num_columns))}
+            ranges = {name: found for name, chunk in chunks.items() if (found := bounds(chunk))}
+            yield {
+                "path": uri,
+                "row_group": number,
+                "footer_bytes": footer.serialized_size,
+                "row_count": group.num_rows,
+                "column_bytes": [(name, c.total_compressed_size) for name, c in chunks.items()],
+                "lowest": [(name, low) for name, (low, _) in ranges.items()],
+                "highest": [(name, high) for name, (_, high) in ranges.items()],
+            }
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = [group for uri in batch["path"].to_pylist() for group in describe(uri)]
+            yield pa.RecordBatch.from_pylist(groups, arrow_schema)
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.selectExpr("_metadata.file_path AS path").mapInArrow(describe_all, schema)

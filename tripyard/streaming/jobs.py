@@ -1,0 +1,210 @@
+"""Jobs over streams of trips and of scoring requests. Each keeps its output below one folder."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tripyard.functions.casts import nan_as_null
+from tripyard.functions.dates import month_label
+from tripyard.functions.quoting import schema_text
+from tripyard.models.staging import stage_trips
+from tripyard.operators.frames import literal_frame
+from tripyard.operators.merge import unseen_rows
+from tripyard.plans.zones import with_zone_name
+from tripyard.quality.audits import failures_per_file
+from tripyard.services import Service
+from tripyard.storage import Storage, materialize, temporary_folder
+from tripyard.streaming.sinks import (
+    UNTIL_CAUGHT_UP,
+    BatchTable,
+    FiguresTable,
+    Trigger,
+    for_each_batch,
+)
+from tripyard.tips.model import ModelVersions
+from tripyard.tips.serving import RESPONSES_SCHEMA, answer_requests, distinct_requests
+from tripyard.warehouse.layouts import arranged_for_partitions, partition_counts
+
+
+@dataclass(frozen=True)
+class StreamJob(ABC):
+    """A restartable job whose tables and checkpoints lie below ``folder``."""
+
+    folder: str
+
+    @abstractmethod
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+        """Start the job's queries from where they last stopped."""
+
+    @abstractmethod
+    def result(self, spark: SparkSession) -> DataFrame:
+        """What the job has stored so far."""
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything that has arrived since the last run, and stop."""
+        queries = self.start(stream)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.folder}/checkpoint"
+
+
+@dataclass(frozen=True)
+class StagedTrips(StreamJob):
+    """Lets one staged trip through per vendor and pickup time, however late its repeats come.
+
+    The stored table is the memory of what was seen, so no state store grows without bound. A
+    batch is compared only with the pickup months it has, and a repeated batch adds nothing twice.
+    """
+
+    service: Service
+
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+        return [for_each_batch(stream, self._append_unseen, self._checkpoint, trigger)]
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self._stored(spark, "*")
+
+    def _append_unseen(self, trips: DataFrame, _batch_no: int) -> None:
+        spark = trips.sparkSession
+        month = f"coalesce({month_label('pickup_datetime')}, 'undated') AS pickup_month"
+        with temporary_folder(spark, "batch") as scratch:
+            staged = materialize(stage_trips(trips, self.service).selectExpr("*", month), scratch)
+            months = [month for (month,) in staged.select("pickup_month").distinct().collect()]
+            new = unseen_rows(staged, self._stored(spark, "{" + ",".join(months) + "}"), "trip_id")
+            writer = arranged_for_partitions(new, "pickup_month", drawn_from=staged).write
+            writer.partitionBy("pickup_month").mode("append").parquet(f"{self.folder}/trips")
+
+    def _stored(self, spark: SparkSession, months: str) -> DataFrame:
+        no_trips = literal_frame(spark, [], schema_text(self.service.layout))
+        partitions = Storage(spark).entries(f"{self.folder}/trips", f"pickup_month={months}")
+        reader = spark.read.schema(stage_trips(no_trips, self.service).schema)
+        return reader.parquet(*(partition.path for partition in partitions))
+
+
+@dataclass(frozen=True)
+class RequestScoring(StreamJob):
+    """Answers each scoring request exactly once, however late it or its repeats come."""
+
+    versions: ModelVersions
+
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+        return [for_each_batch(stream, self._answer_unseen, self._checkpoint, trigger)]
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self._responses.read(spark)
+
+    @property
+    def _responses(self) -> BatchTable:
+        return BatchTable(f"{self.folder}/responses", RESPONSES_SCHEMA)
+
+    def _answer_unseen(self, logged: DataFrame, batch_no: int) -> None:
+        spark = logged.sparkSession
+        with temporary_folder(spark, "batch") as scratch:
+            requests = materialize(distinct_requests(logged), scratch)
+            low, high = requests.agg(F.min("request_id"), F.max("request_id")).collect()[0]
+            # Ids rise over time, so their range lets Parquet skip most of the earlier responses.
+            answered = self._responses.read_batches(spark, range(batch_no)).where(
+                F.col("request_id").between(low, high) & (F.col("instance_no") <= 1)
+            )
+            new = unseen_rows(requests, answered, "request_id")
+            self._responses.write(answer_requests(new, self.versions), batch_no)
+
+
+@dataclass(frozen=True)
+class RunningFigures(StreamJob):
+    """Keeps an aggregate of all trips so far in a stored table. Its state is one row per group."""
+
+    keys: ClassVar[tuple[str, ...]]
+    schema: ClassVar[str]
+
+    @abstractmethod
+    def figures(self, trips: DataFrame) -> DataFrame:
+        """The aggregate by ``keys``, of a stream or a table."""
+
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+        return [self._table.keep_current(self.figures(stream), self._checkpoint, trigger)]
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self._table.read(spark)
+
+    @property
+    def _table(self) -> FiguresTable:
+        return FiguresTable(BatchTable(f"{self.folder}/figures", self.schema), self.keys)
+
+
+@dataclass(frozen=True)
+class ZonePickups(RunningFigures):
+    """Daily pickups and the largest tip per zone name."""
+
+    service: Service
+    zones: DataFrame
+
+    keys = ("pickup_day", "pickup_zone")
+    schema = "pickup_day date, pickup_zone string, trips bigint, largest_tip double"
+
+    def figures(self, trips: DataFrame) -> DataFrame:
+        pickup = F.col(self.service.pickup)
+        named = with_zone_name(trips.where(pickup.isNotNull()), self.zones, "pickup_zone", "inner")
+        return named.groupBy(pickup.cast("date").alias("pickup_day"), "pickup_zone").agg(
+            F.count("*").alias("trips"),
+            F.expr(f"max({nan_as_null('tip_amount')}) AS largest_tip"),
+        )
+
+
+@dataclass(frozen=True)
+class QualityChecks(RunningFigures):
+    """Null, zone and payment failures per monthly file. No failure stops the stream."""
+
+    zones: DataFrame
+
+    keys = ("file_month",)
+    schema = (
+        "file_month date, row_count bigint, null_vendor bigint, unlisted_pickup bigint, "
+        "unlisted_dropoff bigint, bad_payment bigint, status string"
+    )
+
+    def figures(self, trips: DataFrame) -> DataFrame:
+        return failures_per_file(trips, self.zones)
+
+
+@dataclass(frozen=True)
+class DayPartitions(RunningFigures):
+    """Appends every trip to the partition of its pickup day, and counts each partition's rows."""
+
+    service: Service
+
+    keys = ("partition_id",)
+    schema = "partition_id string, total_rows bigint"
+
+    def figures(self, trips: DataFrame) -> DataFrame:
+        return partition_counts(self._dated(trips), "pickup_day")
+
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+        appending = (
+            arranged_for_partitions(self._dated(stream), "pickup_day")
+            .writeStream.partitionBy("pickup_day")
+            .option("checkpointLocation", f"{self._checkpoint}_of_trips")
+            .trigger(**trigger)
+            .start(f"{self.folder}/trips", format="parquet")
+        )
+        return [appending, *super().start(stream, trigger)]
+
+    def trips(self, spark: SparkSession) -> DataFrame:
+        """The stored trips, with their ``pickup_day``."""
+        return spark.read.parquet(f"{self.folder}/trips")
+
+    def _dated(self, trips: DataFrame) -> DataFrame:
+        return trips.withColumn("pickup_day", F.col(self.service.pickup).cast("date"))

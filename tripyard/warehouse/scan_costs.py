@@ -1,0 +1,70 @@
+"""How many bytes a question has to read on each layout."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripyard.functions.quoting import text
+from tripyard.operators.frames import union_all
+from tripyard.services import Service
+from tripyard.sources.parquet_footers import row_groups
+from tripyard.warehouse.comparison import DAY_LAYOUTS, LAYOUTS, PICKUP_DAY, LayoutSet, Question
+
+_MICROSECONDS_PER_DAY = 86_400_000_000
+
+
+def scan_costs(tables: LayoutSet, questions: Sequence[Question]) -> DataFrame:
+    """For each layout and question, the files, rows and bytes that its scan reads.
+
+    A scan opens the files of the partitions in range, keeps the row groups whose statistics
+    admit its filters and reads the columns it needs. The footers give the size of all that
+    exactly, without running the question. Spark may skip some pages of a row group besides, so
+    ``rows_read`` and ``data_bytes`` are upper bounds. All four tables must be Parquet.
+    """
+    layer = tables.layer
+    groups = union_all(
+        row_groups(layer.spark, layer.stored_at(tables.table(layout))).withColumns(
+            {"layout": F.lit(layout), "is_partitioned": F.lit(layout in DAY_LAYOUTS)}
+        )
+        for layout in LAYOUTS
+    ).withColumn("day", F.regexp_extract("path", f"/{PICKUP_DAY}=([^/]+)/", 1).try_cast("date"))
+    needs = ", ".join(_needs(question, tables.service) for question in questions)
+    return (
+        groups.selectExpr("*", f"inline(array({needs}))")
+        .groupBy("layout", "question")
+        .agg(
+            F.expr("count_if(opens_file AND row_group = 0) AS files_opened"),
+            F.expr("sum(if(opens_file AND row_group = 0, footer_bytes, 0)) AS footer_bytes"),
+            F.expr("sum(if(opens_file AND reads_group, row_count, 0)) AS rows_read"),
+            F.expr("sum(if(opens_file AND reads_group, needed_bytes, 0)) AS data_bytes"),
+            F.expr("sum(reduce(map_values(column_bytes), 0L, (a, b) -> a + b)) AS table_bytes"),
+        )
+    )
+
+
+def _needs(question: Question, service: Service) -> str:
+    """SQL for what a question needs of a row group."""
+    opens_file, admits = "true", []
+    if question.days:
+        first, last = (f"DATE '{day}'" for day in question.days)
+        opens_file = f"NOT is_partitioned OR day BETWEEN {first} AND {last}"
+        start = f"unix_date({first}) * {_MICROSECONDS_PER_DAY}"
+        end = f"(unix_date({last}) + 1) * {_MICROSECONDS_PER_DAY} - 1"
+        admits.append(_overlaps(service.pickup, start, end))
+    if question.vendor is not None:
+        admits.append(_overlaps("vendorid", f"{question.vendor:d}", f"{question.vendor:d}"))
+    columns = sorted({*question.distinct, *question.conditions(service)})
+    needed_bytes = " + ".join(["0L", *(f"column_bytes[{text(name)}]" for name in columns)])
+    return f"""struct(
+        {text(question.name)} AS question,
+        {opens_file} AS opens_file,
+        {" AND ".join(admits) or "true"} AS reads_group,
+        {needed_bytes} AS needed_bytes
+    )"""
+
+
+def _overlaps(column: str, low: str, high: str) -> str:
+    return f"highest[{text(column)}] >= {low} AND lowest[{text(column)}] <= {high}"
