@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+# Spark substitutes ${...} in SQL text before parsing it, even inside a literal.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
+
 
 def identifier(name: str) -> str:
     """A column, table or database name, quoted."""
@@ -12,7 +15,7 @@ def identifier(name: str) -> str:
 
 def text(value: str) -> str:
     """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{value.translate(_ESCAPES)}'"
 
 
 def number(value: float) -> str:

@@ -135,7 +135,8 @@ class Landing:
                     loads[file.name] = replace(last, inserted_rows=0)
                 else:
                     load_numbers[file.name] = last.load_no + 1 if last else 1
-            if due := [file for file in files if file.name in load_numbers]:
+            if load_numbers or force:
+                due = [file for file in files if file.name in load_numbers]
                 loads.update(self._load(due, load_numbers, lines))
             return [loads[file.name] for file in files]
 

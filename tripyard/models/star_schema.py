@@ -40,7 +40,7 @@ class StarSchema:
     core: Layer
 
     @classmethod
-    def at(cls, spark: SparkSession, name: str, folder: str) -> StarSchema:
+    def at(cls, spark: SparkSession, folder: str, name: str = "trips") -> StarSchema:
         """The databases ``<name>_raw``, ``<name>_staging`` and ``<name>_core`` below a folder."""
         return cls(*(Layer(spark, f"{name}_{layer}", f"{folder}/{layer}") for layer in _LAYERS))
 
@@ -104,10 +104,12 @@ class StarSchema:
         self.test()
         return facts
 
-    def refresh_from_files(self, folder: str, zone_lookup: DataFrame) -> DataFrame:
+    def refresh_from_files(
+        self, folder: str, zone_lookup: DataFrame, test_run: bool = False
+    ) -> DataFrame:
         """Land the new CSV files of a folder, then rebuild and test. Returns the fact table."""
         load_services(self.raw, folder, [service.name for service in SERVICES])
-        return self.build_and_test(zone_lookup)
+        return self.build_and_test(zone_lookup, test_run)
 
     def inventory(self) -> DataFrame:
         """Each published model with its layer, how it is stored and its size."""
@@ -117,12 +119,11 @@ class StarSchema:
 
 
 def _describe(layer_name: str, layer: Layer, model: str) -> DataFrame:
-    is_view = layer.spark.catalog.getTable(layer.qualified(model)).tableType == "VIEW"
     rows = layer.read(model)
     return rows.selectExpr(
         f"{text(model)} AS model_name",
         f"{text(layer_name)} AS layer",
-        f"{text('view' if is_view else 'table')} AS stored_as",
+        f"{text('view' if layer.is_view(model) else 'table')} AS stored_as",
         "count(*) AS row_count",
         f"{len(rows.columns)} AS column_count",
     )

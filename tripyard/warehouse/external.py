@@ -6,19 +6,25 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tripyard.functions.quoting import identifier, text
+from tripyard.functions.quoting import identifier, schema_text, text
 from tripyard.sources.csv_lines import LineFormat, typed_field
 from tripyard.sources.monthly_files import LINE_END
 from tripyard.storage import Storage
 from tripyard.warehouse.layer import Layer
 
 
-def define_parquet_table(layer: Layer, table: str, path: str) -> DataFrame:
-    """Create or replace a table over the Parquet files at or below a path, and read it."""
+def define_parquet_table(
+    layer: Layer, table: str, path: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Create or replace a table over the Parquet files at or below a path, and read it.
+
+    Its columns and their SQL types are those of the files, unless they are declared.
+    """
+    declared = f"({schema_text(columns)})" if columns else ""
     location = Storage(layer.spark).qualified(path)
-    layer.spark.sql(f"DROP TABLE IF EXISTS {layer.qualified(table)}")
+    layer.drop(table)
     layer.spark.sql(
-        f"CREATE TABLE {layer.qualified(table)} USING parquet "
+        f"CREATE TABLE {layer.qualified(table)} {declared} USING parquet "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION {text(location)}"
     )
     return layer.read(table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,12 @@ class Layer:
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
         self.spark = spark
         self.name = name
-        self.folder = Storage(spark).qualified(folder)
+        storage = Storage(spark)
+        self.folder = storage.qualified(folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {text(self.folder)}")
+        known = unquote(spark.catalog.getDatabase(name).locationUri)
+        if storage.qualified(known) != self.folder:
+            raise ValueError(f"the database {name} is kept in {known}, not in {folder}")
 
     @classmethod
     def private(cls, spark: SparkSession, purpose: str) -> Layer:
@@ -72,6 +77,16 @@ class Layer:
             + " ".join(clauses)
         )
 
+    def is_view(self, name: str) -> bool:
+        """Whether a name stands for a view, as opposed to a table or nothing."""
+        catalog, qualified = self.spark.catalog, self.qualified(name)
+        return catalog.tableExists(qualified) and catalog.getTable(qualified).tableType == "VIEW"
+
+    def drop(self, name: str) -> None:
+        """Take a table or view out of the catalog, if it is there. Its files stay."""
+        kind = "VIEW" if self.is_view(name) else "TABLE"
+        self.spark.sql(f"DROP {kind} IF EXISTS {self.qualified(name)}")
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, matching columns by name."""
         self._insert(table, rows, overwrite=False)
@@ -83,6 +98,8 @@ class Layer:
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         in_order = rows.selectExpr(*map(identifier, self.read(table).columns))
         in_order.write.insertInto(self.qualified(table), overwrite)
+        # A stream's batches belong to a session of their own, whose writes this one does not see.
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def replace_table(
         self,
@@ -92,7 +109,7 @@ class Layer:
         properties: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Create or replace a table with the schema and content of ``rows``, and read it."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.drop(table)
         self.create_if_absent(table, dict(rows.dtypes), partition_by, properties)
         self.refill(table, rows)
         return self.read(table)

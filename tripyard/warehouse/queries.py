@@ -37,8 +37,8 @@ def external_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = read_table(spark, data_dir, "yellow_trips_2024")
     folder = export_deliveries(trips, YELLOW, work_folder(spark, "deliveries"))
     layer = Layer.private(spark, "warehouse")
-    external = define_parquet_table(layer, "yellow_tripdata_2024_external", folder)
-    native = layer.replace_table("yellow_tripdata_2024", external)
+    external = define_parquet_table(layer, "yellow_2024_external", folder, dict(trips.dtypes))
+    native = layer.replace_table("yellow_2024_native", external)
     return union_all(
         table.select(
             F.lit(kind).alias("table_kind"),
