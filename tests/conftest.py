@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import empty_the_growing_tables, write_awkward_tables
-from tripyard.operators import frames, joins
+from tripyard.operators import balance, frames, joins
 from tripyard.session import local_settings, start_session
 from tripyard.warehouse.layer import Layer
 
@@ -80,6 +80,8 @@ def table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch)
     """Run a test as it is, and again on the code paths meant for large tables with hot keys."""
     if request.param == "large":
         monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
+        monkeypatch.setattr(balance, "MIN_TASK_ROWS", 1)
+        monkeypatch.setattr(balance, "MAX_TASK_ROWS", 5000)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
         monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     return request.param

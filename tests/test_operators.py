@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, plan_of, session_settings
-from tripyard.operators import checks, frames, joins, merge
+from tripyard.operators import balance, checks, frames, joins, merge
 from tripyard.operators.align import align_to_schema
 from tripyard.operators.dedup import first_per_key
 from tripyard.operators.frames import literal_frame
-from tripyard.operators.ordering import sorted_ranges, with_running_total
+from tripyard.operators.ordering import with_running_total
 from tripyard.operators.resample import daily_maxima
 
 EVERY_TASK_KEPT = {
@@ -66,8 +66,20 @@ def test_first_per_key_puts_nulls_last_and_reduces_before_the_shuffle(spark):
 
 
 def test_sorted_ranges_cut_a_hot_value(spark, hot_rows):
-    with session_settings(spark, EVERY_TASK_KEPT):
-        assert largest_task_share(sorted_ranges(hot_rows, ["key"])) < 0.2
+    assert largest_task_share(balance.sorted_ranges(hot_rows.select("key"), ["key"], tasks=8)) < 0.2
+
+
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "copies"])
+def test_grouping_evenly_cuts_only_the_hot_group(spark, hot_rows, monkeypatch, payload):
+    monkeypatch.setattr(balance, "MIN_TASK_ROWS", 9000)
+    monkeypatch.setattr(balance, "MAX_TASK_ROWS", 9000)
+    rows = hot_rows.selectExpr("nullif(key % 51, 1) AS day", f"{payload} AS payload")
+    sizes = dict(rows.groupBy("day").count().collect())
+    grouped = balance.grouped_evenly(rows, "day", sizes)
+    assert dict(grouped.groupBy("day").count().collect()) == sizes
+    assert largest_task_share(grouped) < 0.2
+    tasks = Counter(day for day, _ in grouped.select("day", F.spark_partition_id()).distinct().collect())
+    assert [day for day in tasks if tasks[day] > 1] == [0]
 
 
 def test_positions_have_no_gaps_across_ranges(spark, hot_rows):

@@ -28,11 +28,11 @@ def unpacked(path):
     return gzip.decompress(b"".join(piece.read_bytes() for piece in pieces)).decode()
 
 
-@pytest.mark.parametrize(("lines_per_piece", "has_folders"), [(1000, False), (5, True)])
+@pytest.mark.parametrize(("whole_file_lines", "has_folders"), [(1000, False), (5, True)])
 def test_restored_files_have_their_lines_in_order(
-    spark, awkward_dir, tmp_path, monkeypatch, lines_per_piece, has_folders
+    spark, awkward_dir, tmp_path, monkeypatch, whole_file_lines, has_folders
 ):
-    monkeypatch.setattr(archive, "LINES_PER_PIECE", lines_per_piece)
+    monkeypatch.setattr(archive, "WHOLE_FILE_LINES", whole_file_lines)
     Archive.open(spark, awkward_dir).restore(str(tmp_path))
     restored = [path for path in tmp_path.iterdir() if path.suffix != ".crc"]
     assert {path.name: unpacked(path) for path in restored} == dict(run_sql(FILE_CONTENTS, awkward_dir)[1])
@@ -53,7 +53,7 @@ def test_pieces_and_large_streams_read_like_ordinary_files(spark, awkward_dir, t
         return files.count_lines(), files.rows(GREEN.layout).collect(), files.unfit_lines().collect()
 
     counts, rows, unfit = read(tmp_path / "whole")
-    monkeypatch.setattr(archive, "LINES_PER_PIECE", 5)
+    monkeypatch.setattr(archive, "WHOLE_FILE_LINES", 5)
     monkeypatch.setattr(monthly_files, "LARGE_STREAM_BYTES", 150)
     piece_counts, piece_rows, piece_unfit = read(tmp_path / "pieces")
     assert piece_counts == counts

@@ -100,6 +100,6 @@ def test_files_are_merged_in_order_of_arrival(layer, tmp_path, stops_after, capl
 
 
 def test_files_in_pieces_are_streamed_whole(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(archive, "LINES_PER_PIECE", 5)
+    monkeypatch.setattr(archive, "WHOLE_FILE_LINES", 5)
     landed = queries.stream_monthly_files_to_landing(spark, awkward_dir)
     assert_matches_sql(landed, equivalent_sql.GREEN_LANDING_BY_PUBLICATION, awkward_dir)

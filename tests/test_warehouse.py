@@ -24,11 +24,6 @@ from tripyard.warehouse.layer import Layer
 from tripyard.warehouse.layouts import DateRangeRequired, DayTable, write_clustered
 from tripyard.warehouse.scan_costs import scan_costs
 
-SMALL_TASKS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
 
 @pytest.fixture
 def skewed_trips(spark):
@@ -121,8 +116,7 @@ def test_a_guarded_table_reads_only_its_range_and_nothing_without_one(spark, lay
 
 @pytest.mark.parametrize("cluster_by", [(), ("vendorid",)])
 def test_a_hot_day_of_a_large_table_is_cut_into_files(spark, layer, skewed_trips, table_size, cluster_by):
-    with session_settings(spark, SMALL_TASKS):
-        table = DayTable.write(layer, "trips", skewed_trips, YELLOW.pickup, "day", cluster_by)
+    table = DayTable.write(layer, "trips", skewed_trips, YELLOW.pickup, "day", cluster_by)
     files = stored_keys(layer.location("trips"), "vendorid")
     assert table.read().exceptAll(skewed_trips).isEmpty()
     assert sum(map(len, files)) == 60_000
@@ -134,9 +128,9 @@ def test_a_hot_day_of_a_large_table_is_cut_into_files(spark, layer, skewed_trips
         assert len(files) == 10
 
 
-def test_clustered_files_are_sorted_and_overlap_only_at_their_bounds(spark, layer, skewed_trips):
-    with session_settings(spark, SMALL_TASKS):
-        write_clustered(layer, "trips", skewed_trips, ["pulocationid", "dolocationid"])
+@pytest.mark.parametrize("table_size", ["large"], indirect=True)
+def test_clustered_files_are_sorted_and_overlap_only_at_their_bounds(layer, skewed_trips, table_size):
+    write_clustered(layer, "trips", skewed_trips, ["pulocationid", "dolocationid"])
     files = stored_keys(layer.location("trips"), "pulocationid", "dolocationid")
     assert all(keys == sorted(keys) for keys in files)
     bounds = sorted((keys[0], keys[-1]) for keys in files)
@@ -177,8 +171,7 @@ def test_scan_costs_equal_what_spark_scans_unless_it_skips_pages(spark, layer, s
     skewed_trips.write.parquet(str(tmp_path / "trips"))
     tables = LayoutSet(layer, YELLOW)
     define_parquet_table(layer, tables.table("external"), str(tmp_path / "trips"))
-    with session_settings(spark, SMALL_TASKS):
-        tables.build_copies()
+    tables.build_copies()
     question = comparison.VENDOR_TRIPS
     costs = {row.layout: row for row in scan_costs(tables, [question]).collect()}
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tripyard.functions.dates import month_label
 from tripyard.functions.keys import fingerprint, identifying_texts
 from tripyard.functions.quoting import text, texts
-from tripyard.operators.frames import is_small
+from tripyard.operators.balance import grouped_evenly
 from tripyard.operators.merge import rows_to_insert, subtract_copies
 from tripyard.services import Service
 from tripyard.storage import Storage, temporary_folder
 from tripyard.warehouse.layer import Layer
-from tripyard.warehouse.layouts import arranged_for_partitions
+from tripyard.warehouse.layouts import partition_sizes
 from tripyard.warehouse.lease import sole_writer
 
 KEY = "unique_row_id"
@@ -78,7 +78,7 @@ class InsertOnlyTable:
         ``batch`` comes from :meth:`keyed` and names each row's ``delivery``. The caller must be
         the :meth:`sole_writer`. Returns the number of rows of each delivery that added any.
         """
-        months = [month for (month,) in batch.select(TRIP_MONTH).distinct().collect()]
+        months = partition_sizes(batch, TRIP_MONTH)
         if not months:
             return {}
         in_months = F.expr(f"{TRIP_MONTH} IN ({texts(months)})")
@@ -95,7 +95,7 @@ class InsertOnlyTable:
             # even some of a row's copies. Only the rest is written now.
             if meets_stored_rows and not stored.where(is_own).isEmpty():
                 new = subtract_copies(new, stored.where(is_own))
-            self.append(arranged_for_partitions(new, TRIP_MONTH, drawn_from=batch))
+            self.append(grouped_evenly(new, TRIP_MONTH, months))
 
         added = self.layer.read(self.name).where(in_months & is_own)
         return dict(added.groupBy(DELIVERY).count().collect())

@@ -37,3 +37,8 @@ def size_in_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether a DataFrame is known to fit into one task. Checking runs no job."""
     return not rows.isStreaming and size_in_bytes(rows) <= SMALL_TABLE_BYTES
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.frames import is_small
+from tripyard.operators.frames import is_small, shuffle_partitions
 
 # A key with about this many rows is spread over several tasks.
 HOT_KEY_ROWS = 100_000
@@ -57,7 +57,7 @@ def _salted(
     rows: DataFrame, table: DataFrame, keys: Mapping[str, str], hot: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot keys out by input partition, and repeat their table rows to match."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
 
     def salt_count(key: Sequence[Column | str]) -> Column:
         return F.when(F.xxhash64(*key).isin(list(hot)), salts).otherwise(1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.frames import is_small
+from tripyard.operators.frames import is_small, shuffle_partitions
 from tripyard.operators.joins import lookup
 from tripyard.storage import materialize
 
@@ -61,6 +61,6 @@ def subtract_copies(rows: DataFrame, taken: DataFrame) -> DataFrame:
     left = signed.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
     runs = left.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _from")
     # A fixed count stops adaptive execution from joining the runs, which look tiny, again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     copies = f"explode(sequence(_from, least(_copies, _from + {COPIES_PER_TASK - 1})))"
     return runs.repartition(tasks, "_from", *columns).selectExpr("*", copies).select(*columns)

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.operators.balance import sorted_ranges
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.joins import lookup
 from tripyard.storage import materialize, work_folder
@@ -16,18 +17,12 @@ from tripyard.storage import materialize, work_folder
 _PLACE_BITS = 33
 
 
-def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into partitions that follow each other and are about equally large.
-
-    Ties are ordered by the partition they came from, so a hot value is cut into several
-    neighbouring ranges. Unlike a random salt, that is the same when a task is run again.
-    """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
-
-
 def with_running_total(
-    rows: DataFrame, order: Sequence[Column | str], name: str, weight: str | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    weight: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the sum of an integer ``weight`` up to and including each row, in ``order``.
 
@@ -36,10 +31,10 @@ def with_running_total(
     """
     spark = rows.sparkSession
     place = F.monotonically_increasing_id() % 2**_PLACE_BITS + 1
-    ranges = materialize(
-        sorted_ranges(rows, order).withColumns({"_range": F.spark_partition_id(), "_place": place}),
-        work_folder(spark, "sorted"),
+    placed = sorted_ranges(rows, order, tasks).withColumns(
+        {"_range": F.spark_partition_id(), "_place": place}
     )
+    ranges = materialize(placed, work_folder(spark, "sorted"))
     sizes = dict(sorted(ranges.groupBy("_range").agg(F.sum(weight or F.lit(1))).collect()))
     starts = literal_frame(
         spark, zip(sizes, accumulate(sizes.values(), initial=0)), "_range int, _start bigint"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.casts import nan_as_null
 from tripyard.functions.dates import within_days
 from tripyard.months import Month
+from tripyard.operators.balance import task_count
 from tripyard.operators.ordering import with_running_total
 from tripyard.operators.profile import filled_counts
 from tripyard.operators.resample import daily_maxima
@@ -55,7 +56,8 @@ def _plausible(trips: DataFrame, service: Service, below: float) -> DataFrame:
 def ranked_by_distance(trips: DataFrame) -> DataFrame:
     """Trips with their ``sort_position`` from the longest; those without a distance are last."""
     measured = trips.withColumn("trip_distance", F.expr(nan_as_null("trip_distance")))
-    return with_running_total(measured, [F.desc_nulls_last("trip_distance")], "sort_position")
+    order, tasks = [F.desc_nulls_last("trip_distance")], task_count(trips.sparkSession, trips.count())
+    return with_running_total(measured, order, "sort_position", tasks=tasks)
 
 
 def year_counts(trips: DataFrame, service: Service, year: int) -> DataFrame:

@@ -5,6 +5,7 @@ Jobs that take a folder of gzip files run on the archive by restoring the files
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.quoting import texts
 from tripyard.months import Month
+from tripyard.operators.balance import task_count
 from tripyard.operators.frames import literal_frame
 from tripyard.services import Service, service_named
 from tripyard.sources.csv_lines import LineFormat
@@ -23,7 +25,8 @@ from tripyard.sources.monthly_files import LINE_END, PIECE_PREFIX
 from tripyard.storage import Storage, temporary_folder
 
 # A file with more lines is restored in pieces, so that no task packs or unpacks all of it.
-LINES_PER_PIECE = 250_000
+WHOLE_FILE_LINES = 100_000
+_PIECES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -90,11 +93,13 @@ class Archive:
         )
         lines = self.lines.unionByName(headers)
         sizes = self.lines.groupBy("source_file").count()
-        large = dict(sizes.where(F.col("count") > LINES_PER_PIECE).collect())
+        large = dict(sizes.where(F.col("count") > WHOLE_FILE_LINES).collect())
 
         self._write(lines.where(f"NOT {_is_one_of(large)}").repartition("source_file"), folder)
         if large:
-            pieces = sum(large.values()) // LINES_PER_PIECE + 1
+            total, cores = sum(large.values()), spark.sparkContext.defaultParallelism
+            small_pieces = min(math.ceil(total / WHOLE_FILE_LINES), _PIECES_PER_CORE * cores)
+            pieces = max(small_pieces, task_count(spark, total))
             in_ranges = lines.where(_is_one_of(large)).repartitionByRange(
                 pieces, "source_file", "line_id"
             )

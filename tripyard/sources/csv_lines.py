@@ -46,9 +46,21 @@ class LineFormat:
         """SQL for whether a line fits this format."""
         return matches(line, ",".join(f"(?:{DECLARED_TYPES[type_]})?" for type_ in self.types))
 
-    def field(self, fields: str, name: str) -> str:
-        """SQL for a column's text in the array ``fields``; null if the format lacks the column."""
-        return f"get({fields}, {self.names.index(name)})" if name in self.names else "string(NULL)"
+    def typed_columns(self, fields: str, columns: Mapping[str, str]) -> list[str]:
+        """SQL for some columns and their SQL types, from the array of a fitting line's fields.
+
+        An empty field is null, and so is a column that the format lacks.
+        """
+        selected = []
+        for name, sql_type in columns.items():
+            value = "NULL"
+            if name in self.names:
+                value = f"nullif(get({fields}, {self.names.index(name)}), '')"
+            if sql_type in INTEGER_TYPES:
+                # Whole numbers may be written as 2.0; within 32 bits, a double holds them exactly.
+                value = f"try_cast({value} AS double)"
+            selected.append(f"try_cast({value} AS {sql_type}) AS {identifier(name)}")
+        return selected
 
 
 def per_file(values: Mapping[str, str], otherwise: str = "NULL") -> str:
@@ -78,38 +90,6 @@ def fitting(formats: Mapping[str, LineFormat]) -> str:
     return _per_format(formats, lambda form: form.fits("line_text"))
 
 
-def typed_field(field: str, sql_type: str) -> str:
-    """SQL that converts a field of a fitting line. An empty field is null."""
-    value = f"nullif({field}, '')"
-    if sql_type in INTEGER_TYPES:
-        # Whole numbers may be written as 2.0; within 32 bits, a double holds them exactly.
-        value = f"try_cast({value} AS double)"
-    return f"try_cast({value} AS {sql_type})"
-
-
-def typed_rows(
-    lines: DataFrame, formats: Mapping[str, LineFormat], columns: Mapping[str, str]
-) -> DataFrame:
-    """``source_file`` and the given columns and SQL types, from lines that are known to fit."""
-
-    def in_column_order(form: LineFormat) -> str:
-        if form.names == tuple(columns):
-            return "fields"
-        return f"array({', '.join(form.field('fields', name) for name in columns)})"
-
-    return (
-        lines.selectExpr("source_file", "split(line_text, ',') AS fields")
-        .selectExpr("source_file", f"{_per_format(formats, in_column_order)} AS fields")
-        .selectExpr(
-            "source_file",
-            *(
-                f"{typed_field(f'get(fields, {place})', sql_type)} AS {identifier(name)}"
-                for place, (name, sql_type) in enumerate(columns.items())
-            ),
-        )
-    )
-
-
 def diagnose(lines: DataFrame, formats: Mapping[str, LineFormat]) -> DataFrame:
     """The lines that do not fit, each with its ``field_count`` and the ``reason``.
 

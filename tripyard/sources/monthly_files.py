@@ -10,17 +10,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.quoting import text
+from tripyard.functions.quoting import schema_text, text
 from tripyard.months import Month
-from tripyard.operators.frames import literal_frame, union_all
+from tripyard.operators.frames import literal_frame, shuffle_partitions, union_all
 from tripyard.operators.merge import subtract_copies
 from tripyard.services import Service
-from tripyard.sources.csv_lines import LINES_SCHEMA, LineFormat, fitting, per_file, typed_rows
-from tripyard.storage import Storage
+from tripyard.sources.csv_lines import LINES_SCHEMA, LineFormat, fitting, per_file
+from tripyard.storage import Entry, Storage
 
 log = logging.getLogger(__name__)
 
@@ -31,20 +32,24 @@ LARGE_STREAM_BYTES = 64 * 1024 * 1024
 _LINES_PER_RUN = 10_000
 
 
-@dataclass(frozen=True)
 class MonthlyFile:
-    """A stored monthly file. ``pieces`` maps the path of each gzip stream to its size."""
+    """A stored monthly file, or a folder of its pieces. ``stored_bytes`` is its compressed size."""
 
-    service: Service
-    name: str
-    header: str
-    modified: int
-    pieces: Mapping[str, int]
+    def __init__(self, storage: Storage, entry: Entry, service: Service) -> None:
+        self._storage = storage
+        self.service = service
+        self.name = entry.name
+        self.path = entry.path
+        self.modified = entry.modified
+        self.in_pieces = entry.is_folder
+        self.stored_bytes = storage.total_size(entry.path) if entry.is_folder else entry.size
 
-    @property
-    def stored_bytes(self) -> int:
-        """The compressed size."""
-        return sum(self.pieces.values())
+    @cached_property
+    def header(self) -> str:
+        """The file's first line."""
+        if not self.in_pieces:
+            return self._storage.first_line(self.path)
+        return self._storage.first_line(self._storage.entries(self.path, f"{PIECE_PREFIX}*")[0].path)
 
 
 @dataclass(frozen=True)
@@ -61,17 +66,13 @@ def find_files(
     """A service's files in month order: all of them, or those of ``months`` that exist."""
     storage = Storage(spark)
     wanted = None if months is None else {service.csv_name(month) for month in months}
-    files = []
-    for entry in storage.entries(folder, service.csv_pattern):
-        if wanted is not None and entry.name not in wanted:
-            continue
-        pieces = storage.entries(entry.path, f"{PIECE_PREFIX}*") if entry.is_folder else [entry]
-        # A file without any bytes is a transfer that has not begun.
-        if pieces and pieces[0].size:
-            header = storage.first_line(pieces[0].path)
-            sizes = {piece.path: piece.size for piece in pieces}
-            files.append(MonthlyFile(service, entry.name, header, entry.modified, sizes))
-    return files
+    files = (
+        MonthlyFile(storage, entry, service)
+        for entry in storage.entries(folder, service.csv_pattern)
+        if wanted is None or entry.name in wanted
+    )
+    # A file without any bytes is a transfer that has not begun.
+    return [file for file in files if file.stored_bytes]
 
 
 def named_lines(scan: DataFrame) -> DataFrame:
@@ -85,16 +86,19 @@ def named_lines(scan: DataFrame) -> DataFrame:
 
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Deal lines out to many tasks in runs, which fall alike if a task is run again."""
-    return lines.repartition(F.expr(f"monotonically_increasing_id() DIV {_LINES_PER_RUN}"))
+    run = F.expr(f"monotonically_increasing_id() DIV {_LINES_PER_RUN}")
+    return lines.repartition(shuffle_partitions(lines.sparkSession), run)
 
 
 def read_lines(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:
     """Every line of the files, headers included."""
-    sizes = {path: size for file in files for path, size in file.pieces.items()}
-    scans = []
-    if usual := [path for path, size in sizes.items() if size <= LARGE_STREAM_BYTES]:
+    usual, large, scans = [], [], []
+    for file in files:
+        is_large = file.stored_bytes > LARGE_STREAM_BYTES and not file.in_pieces
+        (large if is_large else usual).append(file.path)
+    if usual:
         scans.append(named_lines(spark.read.text(usual, lineSep=LINE_END)))
-    if large := [path for path, size in sizes.items() if size > LARGE_STREAM_BYTES]:
+    if large:
         scans.append(spread_lines(named_lines(spark.read.text(large, lineSep=LINE_END))))
     return union_all(scans) if scans else literal_frame(spark, [], LINES_SCHEMA)
 
@@ -120,10 +124,7 @@ class TripFiles:
             else LineFormat.by_header(file.header, file.service.layout)
             for file in files
         }
-        if lines is None:
-            self._lines = read_lines(spark, files)
-        else:
-            self._lines = lines.where(F.col("source_file").isin(list(self._formats)))
+        self._given_lines = lines
         # A scan cannot tell a file's first line from a later copy of it. So no copy of the
         # header counts as fitting, and one copy is taken off whatever reports unfit lines.
         self._is_data = f"line_text != {per_file({f.name: text(f.header) for f in files})}"
@@ -131,7 +132,7 @@ class TripFiles:
 
     def count_lines(self) -> dict[str, LineCounts]:
         """Check every line, in one job for all files, and log the files that have unfit ones."""
-        counted = self._lines.groupBy("source_file").agg(
+        counted = self._lines(self._files).groupBy("source_file").agg(
             F.expr("count(*) - 1"), F.expr(f"count_if(NOT {self._fits}) - 1")
         )
         counts = {file.name: LineCounts(0, 0) for file in self._files}
@@ -146,13 +147,26 @@ class TripFiles:
 
         If :meth:`count_lines` found no unfit line, ``all_fit`` saves checking them again.
         """
-        kept = self._lines.where(self._is_data if all_fit else self._fits)
-        return typed_rows(kept, self._formats, columns)
+        if not self._files:
+            return literal_frame(self._spark, [], f"source_file string, {schema_text(columns)}")
+        # One scan per format fixes each field's place, which keeps the generated code small.
+        return union_all(
+            self._lines([file for file in self._files if self._formats[file.name] == form])
+            .where(self._is_data if all_fit else f"{self._is_data} AND {form.fits('line_text')}")
+            .selectExpr("source_file", "split(line_text, ',') AS fields")
+            .selectExpr("source_file", *form.typed_columns("fields", columns))
+            for form in dict.fromkeys(self._formats.values())
+        )
 
     def unfit_lines(self) -> DataFrame:
         """The data lines that do not fit, blank ones and repeated headers included."""
         headers = [(file.name, file.header) for file in self._files]
         return subtract_copies(
-            self._lines.where(f"NOT {self._fits}"),
+            self._lines(self._files).where(f"NOT {self._fits}"),
             literal_frame(self._spark, headers, LINES_SCHEMA),
         )
+
+    def _lines(self, files: Sequence[MonthlyFile]) -> DataFrame:
+        if self._given_lines is None:
+            return read_lines(self._spark, files)
+        return self._given_lines.where(F.col("source_file").isin([file.name for file in files]))

@@ -76,6 +76,11 @@ class Storage:
         )
         return sorted(found, key=lambda entry: entry.name)
 
+    def total_size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        system, located = self._resolve(folder)
+        return system.getContentSummary(located).getLength()
+
     def is_finished(self, output: str) -> bool:
         """Whether an output of :func:`write_output` was written to the end."""
         return self.exists(f"{output}/{_SUCCESS_MARKER}")

@@ -14,6 +14,7 @@ from tripyard.functions.casts import nan_as_null
 from tripyard.functions.dates import month_label
 from tripyard.functions.quoting import schema_text
 from tripyard.models.staging import stage_trips
+from tripyard.operators.balance import grouped_evenly
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.merge import unseen_rows
 from tripyard.plans.zones import with_zone_name
@@ -29,7 +30,7 @@ from tripyard.streaming.sinks import (
 )
 from tripyard.tips.model import ModelVersions
 from tripyard.tips.serving import RESPONSES_SCHEMA, answer_requests, distinct_requests
-from tripyard.warehouse.layouts import arranged_for_partitions, partition_counts
+from tripyard.warehouse.layouts import partition_counts, partition_sizes
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,9 @@ class StagedTrips(StreamJob):
         month = f"coalesce({month_label('pickup_datetime')}, 'undated') AS pickup_month"
         with temporary_folder(spark, "batch") as scratch:
             staged = materialize(stage_trips(trips, self.service).selectExpr("*", month), scratch)
-            months = [month for (month,) in staged.select("pickup_month").distinct().collect()]
+            months = partition_sizes(staged, "pickup_month")
             new = unseen_rows(staged, self._stored(spark, "{" + ",".join(months) + "}"), "trip_id")
-            writer = arranged_for_partitions(new, "pickup_month", drawn_from=staged).write
+            writer = grouped_evenly(new, "pickup_month", months).write
             writer.partitionBy("pickup_month").mode("append").parquet(f"{self.folder}/trips")
 
     def _stored(self, spark: SparkSession, months: str) -> DataFrame:
@@ -193,8 +194,9 @@ class DayPartitions(RunningFigures):
         return partition_counts(self._dated(trips), "pickup_day")
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+        # An arriving file holds few days, so its rows are written where they are read, unshuffled.
         appending = (
-            arranged_for_partitions(self._dated(stream), "pickup_day")
+            self._dated(stream)
             .writeStream.partitionBy("pickup_day")
             .option("checkpointLocation", f"{self._checkpoint}_of_trips")
             .trigger(**trigger)

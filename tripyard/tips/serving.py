@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripyard.functions.keys import plain_text
+from tripyard.functions.casts import whole_number
 from tripyard.tips.features import NUMBERS
 from tripyard.tips.model import PREDICTION, VERSION, ModelVersions
 
@@ -34,42 +34,20 @@ def answer_requests(requests: DataFrame, versions: ModelVersions) -> DataFrame:
     ``invalid`` or ``unknown_version``; no body can fail the job.
     """
     known = ", ".join(f"{version}L" for version in versions.numbers) or "bigint(NULL)"
-    parsed = (
-        requests.selectExpr(
-            "request_id",
-            f"coalesce({VERSION}, array_max(array({known}))) AS {VERSION}",
-            # Spark's parser stops after the first JSON value. Inside a list that ends with the
-            # body's length, text after that value breaks the list or displaces the length.
-            "try_parse_json('[' || body || ',' || octet_length(body) || ']') AS wrapped",
-            "octet_length(body) AS length",
-        )
-        .selectExpr(
-            "request_id",
-            VERSION,
-            f"if(try_variant_get(wrapped, '$[1]', 'int') = length, {_instances()}, NULL) instances",
-        )
-    )
-    judged = parsed.selectExpr(
-        "*",
+    version = f"coalesce({VERSION}, array_max(array({known})))"
+    judged = _with_trips(requests).selectExpr(
+        "request_id",
+        f"{version} AS {VERSION}",
         f"""CASE
-            WHEN ({_are_valid("instances")}) IS NOT TRUE THEN 'invalid'
-            WHEN {VERSION} IN ({known}) THEN 'ok'
+            WHEN array_min(trips.is_valid) IS NOT TRUE THEN 'invalid'
+            WHEN {version} IN ({known}) THEN 'ok'
             ELSE 'unknown_version'
         END AS status""",
+        "trips",
     )
     trips = judged.selectExpr(
-        "request_id",
-        VERSION,
-        "status",
-        "posexplode_outer(if(status = 'ok', instances, NULL)) AS (place, trip)",
-    ).selectExpr(
-        "request_id",
-        "coalesce(place + 1, 0) AS instance_no",
-        VERSION,
-        "status",
-        *(f"try_cast(trip.{name} AS double) AS {name}" for name in NUMBERS),
-        *(f"{_category(f'trip.{key}')} AS {name}" for name, key in _CATEGORY_KEYS.items()),
-    )
+        "*", "posexplode_outer(if(status = 'ok', trips, NULL)) AS (place, trip)"
+    ).selectExpr("request_id", "coalesce(place + 1, 0) AS instance_no", VERSION, "status", "trip.*")
     return versions.predict(trips).selectExpr(
         "request_id",
         "instance_no",
@@ -79,32 +57,34 @@ def answer_requests(requests: DataFrame, versions: ModelVersions) -> DataFrame:
     )
 
 
-def _instances() -> str:
-    """The listed instances with each value's JSON type intact; null where one is no object."""
-    fields = ", ".join(f"{key}: variant" for key in (*NUMBERS, *_CATEGORY_KEYS.values()))
-    return f"try_variant_get(wrapped, '$[0].instances', 'array<struct<{fields}>>')"
-
+def _with_trips(requests: DataFrame) -> DataFrame:
+    """Add ``trips``: each instance's features and whether it ``is_valid``; null without a list.
 
-def _json_type(value: str) -> str:
-    return f"substring_index(schema_of_variant({value}), '(', 1)"
+    Values are first read as variants, which keep their JSON type, so that ``"9"`` is no number.
+    """
+    # Spark's parser stops after the first JSON value. Inside a list that ends with the body's
+    # length, any text after that value breaks the list or displaces the length.
+    wrapped = "try_parse_json('[' || body || ',' || octet_length(body) || ']')"
+    is_one_value = "try_variant_get(wrapped, '$[1]', 'int') = octet_length(body)"
+    keys = ", ".join(f"{key}: variant" for key in (*NUMBERS, *_CATEGORY_KEYS.values()))
+    instances = f"try_variant_get(wrapped, '$[0].instances', 'array<struct<{keys}>>')"
+
+    is_valid = " AND ".join(["item IS NOT NULL", *(_is_number_or_null(f"item.{n}") for n in NUMBERS)])
+    features = [f"try_cast(item.{name} AS double) AS {name}" for name in NUMBERS]
+    features += [f"{_category(f'item.{key}')} AS {name}" for name, key in _CATEGORY_KEYS.items()]
+    trip = f"struct({is_valid} AS is_valid, {', '.join(features)})"
+    return requests.selectExpr("*", f"{wrapped} AS wrapped").selectExpr(
+        "*", f"transform(if({is_one_value}, {instances}, NULL), item -> {trip}) AS trips"
+    )
 
 
-def _are_valid(instances: str) -> str:
-    numeric = " AND ".join(
-        f"coalesce({_json_type(f'trip.{name}')}, 'VOID') IN ('BIGINT', 'DECIMAL', 'DOUBLE', 'VOID')"
-        for name in NUMBERS
-    )
-    return f"size({instances}) > 0 AND forall({instances}, trip -> trip IS NOT NULL AND {numeric})"
+def _is_number_or_null(value: str) -> str:
+    json_type = f"substring_index(coalesce(schema_of_variant({value}), 'VOID'), '(', 1)"
+    return f"{json_type} IN ('BIGINT', 'DECIMAL', 'DOUBLE', 'VOID')"
 
 
 def _category(value: str) -> str:
     """Text as it is, a whole number as its digits, and anything else as null."""
-    written = f"""CASE {_json_type(value)}
-        WHEN 'BIGINT' THEN string({value})
-        WHEN 'DECIMAL' THEN string({value})
-        WHEN 'DOUBLE' THEN {plain_text(f"try_cast({value} AS double)", "double")}
-    END"""
-    return f"""CASE
-        WHEN schema_of_variant({value}) = 'STRING' THEN string({value})
-        ELSE regexp_substr({written}, '^-?[0-9]+$')
-    END"""
+    written = f"string({value})"
+    digits = f"string({whole_number(written, 'string')})"
+    return f"if(schema_of_variant({value}) = 'STRING', {written}, {digits})"

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tripyard.functions.quoting import identifier, schema_text, text
-from tripyard.sources.csv_lines import LineFormat, typed_field
+from tripyard.sources.csv_lines import LineFormat
 from tripyard.sources.monthly_files import LINE_END
 from tripyard.storage import Storage
 from tripyard.warehouse.layer import Layer
@@ -41,14 +41,10 @@ def define_csv_table(
     """
     files = f"{Storage(layer.spark).qualified(folder)}/{{{','.join(patterns)}}}"
     form = LineFormat.by_position(layout)
-    columns = ", ".join(
-        f"{typed_field(form.field('fields', name), sql_type)} AS {identifier(name)}"
-        for name, sql_type in layout.items()
-    )
     return layer.replace_view(
         table,
         f"""
-        SELECT {columns}
+        SELECT {", ".join(form.typed_columns("fields", layout))}
         FROM (
             SELECT split(value, ',') AS fields
             FROM text.{identifier(files)} WITH ('lineSep' = {text(LINE_END)})

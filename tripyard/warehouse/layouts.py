@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.quoting import text
-from tripyard.operators.frames import is_small
-from tripyard.operators.ordering import sorted_ranges
+from tripyard.operators import balance
 from tripyard.warehouse.layer import Layer
 
 MAX_CLUSTER_COLUMNS = 4
@@ -24,26 +23,25 @@ class DateRangeRequired(ValueError):
     """A table that guards against full scans was read without a range of days."""
 
 
+def partition_sizes(rows: DataFrame, partition: str) -> dict[object, int]:
+    """The rows that each partition would get. Partitions are days or months, so they are few."""
+    return dict(rows.groupBy(partition).count().collect())
+
+
 def arranged_for_partitions(
-    rows: DataFrame,
-    partition: str,
-    cluster_by: Sequence[str] = (),
-    drawn_from: DataFrame | None = None,
+    rows: DataFrame, partition: str, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
     """Shuffle rows so that a small partition becomes one file and a large one many.
 
     With ``cluster_by``, every file is in that order, and the files of a large partition hold
-    ranges that follow each other. If the rows are a part of a table whose size is better known,
-    pass that as ``drawn_from``.
+    ranges that follow each other.
     """
-    if is_small(rows if drawn_from is None else drawn_from):
-        # No partition can be large. The work is opening files, so use all cores for it.
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
-        return rows.sortWithinPartitions(partition, *cluster_by)
-    if cluster_by:
-        return sorted_ranges(rows, [partition, *cluster_by])
-    # Adaptive execution cuts an oversized partition into several tasks.
-    return rows.hint("rebalance", partition)
+    sizes = partition_sizes(rows, partition)
+    if cluster_by and max(sizes.values(), default=0) > balance.MIN_TASK_ROWS:
+        tasks = balance.task_count(rows.sparkSession, sum(sizes.values()))
+        return balance.sorted_ranges(rows, [partition, *cluster_by], tasks)
+    grouped = balance.grouped_evenly(rows, partition, sizes)
+    return grouped.sortWithinPartitions(partition, *cluster_by)
 
 
 def write_clustered(
@@ -51,7 +49,8 @@ def write_clustered(
 ) -> DataFrame:
     """Create or replace an unpartitioned table whose files hold sorted, consecutive ranges."""
     _check_cluster_columns(cluster_by, at_least=1)
-    return layer.replace_table(table, sorted_ranges(rows, cluster_by))
+    tasks = balance.task_count(layer.spark, rows.count())
+    return layer.replace_table(table, balance.sorted_ranges(rows, cluster_by, tasks))
 
 
 def _check_cluster_columns(cluster_by: Sequence[str], at_least: int) -> None:
