@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import empty_the_growing_tables, write_awkward_tables
 from tripyard.operators import balance, frames, joins
 from tripyard.session import local_settings, start_session
+from tripyard.tips import moments
 from tripyard.warehouse.layer import Layer
 
 
@@ -84,4 +85,5 @@ def table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch)
         monkeypatch.setattr(balance, "MAX_TASK_ROWS", 5000)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
         monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+        monkeypatch.setattr(moments, "MAX_COLLECTED_PAIRS", 0)
     return request.param

@@ -4,6 +4,8 @@ import gzip
 import json
 from math import nan
 
+import pytest
+
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -75,6 +77,11 @@ def test_publishing_copies_rows_unchanged_and_may_be_repeated(spark, tmp_path):
         assert_same_rows(spark.read.parquet(f"{target}/*"), trips.collect())
 
 
+def test_a_folder_is_not_published_onto_itself(spark, tmp_path):
+    with pytest.raises(ValueError, match="itself"):
+        lake.publish_months(spark, str(tmp_path), f"file:{tmp_path}/", YELLOW, [Month(2019, 1)])
+
+
 def test_a_failing_month_is_tried_three_times_and_stops_no_other(spark, tmp_path, monkeypatch, caplog):
     source = lake.export_deliveries(three_trips(spark), YELLOW, str(tmp_path / "source"))
     write_output, losses = lake.write_output, {"01.parquet": 2, "02.parquet": 99}

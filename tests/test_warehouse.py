@@ -79,11 +79,14 @@ def test_an_external_csv_table_follows_its_files_and_owns_none(spark, layer, tmp
     assert len(list(tmp_path.iterdir())) == 4
 
 
-def test_an_external_parquet_table_can_be_defined_again_and_dropped(spark, layer, tmp_path):
+def test_the_files_of_an_external_parquet_table_are_never_touched(spark, layer, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "delivery.parquet"))
     files = data_files(tmp_path)
     for _ in range(2):
         assert define_parquet_table(layer, "trips", str(tmp_path)).count() == 3
+    with pytest.raises(ValueError, match="external"):
+        layer.create_if_absent("trips", {"id": "bigint"})
+    layer.replace_table("trips", spark.range(1))
     layer.drop("trips")
     assert data_files(tmp_path) == files
 

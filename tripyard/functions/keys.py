@@ -28,9 +28,9 @@ def plain_text(value: str, sql_type: str) -> str:
     END"""
 
 
-def identifying_texts(service: Service, types: Mapping[str, str]) -> list[str]:
-    """The seven values by which a resent trip is recognised, as text; null is empty."""
-    columns = (
+def identifying_columns(service: Service) -> tuple[str, ...]:
+    """The seven columns by which a resent trip is recognised."""
+    return (
         "vendorid",
         service.pickup,
         service.dropoff,
@@ -39,6 +39,11 @@ def identifying_texts(service: Service, types: Mapping[str, str]) -> list[str]:
         "fare_amount",
         "trip_distance",
     )
+
+
+def identifying_texts(service: Service, types: Mapping[str, str]) -> list[str]:
+    """The identifying columns as text, given their SQL types; null is empty."""
+    columns = identifying_columns(service)
     return [f"coalesce({plain_text(name, types[name])}, '')" for name in columns]
 
 

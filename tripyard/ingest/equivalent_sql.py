@@ -134,6 +134,17 @@ def file_counts(lines: str) -> str:
 GREEN_LANDING = landed(GREEN)
 YELLOW_LANDING = landed(YELLOW)
 
+YELLOW_LOAD_HISTORY = f"""
+    SELECT replace(source_file, '.gz', '') AS filename, if(unfit = 0, 'loaded', 'refused') AS status,
+        line_count, unfit AS unfit_lines, coalesce(added_rows, 0) AS inserted_rows
+    FROM {file_counts(LINES_BY_POSITION)}
+    LEFT JOIN (
+        SELECT filename || '.gz' AS source_file, count(*) AS added_rows
+        FROM ({YELLOW_LANDING}) GROUP BY filename
+    ) USING (source_file)
+    WHERE source_file LIKE 'yellow%'
+"""
+
 DATABASE_TRIPS = f"""
     SELECT {typed_columns(YELLOW.layout)} FROM {LINES_BY_HEADER}
     WHERE source_file = 'yellow_tripdata_2021-01.csv.gz'

@@ -11,7 +11,6 @@ from tripyard.months import Month
 from tripyard.operators.frames import literal_frame, union_all
 from tripyard.services import GREEN, SERVICES, YELLOW, Service
 from tripyard.sources.monthly_files import TripFiles, find_files, read_lines
-from tripyard.storage import write_output
 
 
 def audit_files(
@@ -48,11 +47,11 @@ def audit_files(
 def read_with_quarantine(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
     """The trips of every file of both services in one schema, typed by header name.
 
-    No file is refused. Lines that do not fit are written to ``quarantine`` with their file's
-    name instead, so returned and quarantined lines add up to all data lines.
+    No file is refused. Lines that do not fit are written to the new folder ``quarantine`` with
+    their file's name instead, so returned and quarantined lines add up to all data lines.
     """
     readers = {s: TripFiles(spark, find_files(spark, folder, s)) for s in SERVICES}
-    write_output(union_all(reader.unfit_lines() for reader in readers.values()), quarantine)
+    union_all(reader.unfit_lines() for reader in readers.values()).write.parquet(quarantine)
     green, yellow = (
         service.with_common_times(readers[service].rows(service.layout)).select(
             F.lit(service.name).alias("service"), "*"

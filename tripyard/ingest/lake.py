@@ -41,7 +41,7 @@ def write_months(trips: DataFrame, folder: str, month: Month | None = None) -> N
     Each month that is written replaces its earlier output. All other months are left alone.
     """
     if month is not None:
-        trips = trips.where(f"file_month BETWEEN DATE '{month}-01' AND last_day(DATE '{month}-01')")
+        trips = trips.where(F.col("file_month").between(month.first_day, month.last_day))
     tagged = trips.withColumn(MONTH_COLUMN, F.expr(month_label("file_month")))
     writer = arranged_for_partitions(tagged, MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
@@ -69,6 +69,8 @@ def publish_months(
     A month that fails is tried up to three times, then logged; it does not stop the others.
     """
     storage = Storage(spark)
+    if storage.qualified(source) == storage.qualified(target):
+        raise ValueError(f"publishing {source} to itself would destroy it")
 
     def publish(name: str) -> Publication:
         if not storage.exists(f"{source}/{name}"):

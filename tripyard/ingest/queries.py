@@ -75,19 +75,25 @@ def load_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_green_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every green file into an empty landing table, and return its rows."""
-    return _load_all_files(spark, data_dir, GREEN)
+    return _load_all_files(spark, data_dir, GREEN).rows()
 
 
 def load_yellow_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every yellow file into an empty landing table, and return its rows."""
-    return _load_all_files(spark, data_dir, YELLOW)
+    return _load_all_files(spark, data_dir, YELLOW).rows()
 
 
-def _load_all_files(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
+def landing_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every yellow file, and read from the load log what became of each one's lines."""
+    history = _load_all_files(spark, data_dir, YELLOW).history()
+    return history.select("filename", "status", "line_count", "unfit_lines", "inserted_rows")
+
+
+def _load_all_files(spark: SparkSession, data_dir: str, service: Service) -> Landing:
     landing = Landing(Layer.private(spark, "landing"), service)
     with Archive.open(spark, data_dir).only(service).restored() as folder:
         landing.load_folder(folder)
-    return landing.rows()
+    return landing
 
 
 def backfill_landing_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tripyard.functions.payments import PAYMENT_TYPES
+from tripyard.operators.checks import AcceptedValues, Check, NotNull, Unique
 from tripyard.operators.joins import lookup
 
 # True for a zone that can be placed on the map; null, and so not true, if the borough is null.
@@ -28,3 +30,16 @@ def trip_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
         role = placed.selectExpr("locationid", f"borough AS {end}_borough", f"zone AS {end}_zone")
         facts = lookup(facts, role, {f"{end}_location_id": "locationid"}, how="inner")
     return facts
+
+
+def fact_checks() -> list[Check]:
+    """What users of the fact table take for granted: one row per id, and the documented codes."""
+    return [
+        Unique("trip_id"),
+        NotNull("pickup_datetime"),
+        NotNull("dropoff_datetime"),
+        AcceptedValues("vendor_id", (1, 2)),
+        AcceptedValues("rate_code_id", (1, 2, 3, 4, 5, 6)),
+        AcceptedValues("store_and_fwd_flag", ("Y", "N")),
+        AcceptedValues("payment_type", tuple(PAYMENT_TYPES)),
+    ]

@@ -16,38 +16,28 @@ from tripyard.operators.ordering import with_running_total
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def one_row_each(totals: DataFrame, records: Sequence[Mapping[str, str]]) -> DataFrame:
-    """Turn one wide row of aggregates into a row per record, each mapping names to SQL."""
+def one_row_each(rows: DataFrame, records: Sequence[Mapping[str, str]]) -> DataFrame:
+    """A result row for each record, which maps column names to aggregate SQL, from one pass."""
     structs = (
         "struct(" + ", ".join(f"{value} AS {name}" for name, value in record.items()) + ")"
         for record in records
     )
-    return totals.selectExpr(f"inline(array({', '.join(structs)}))")
+    return rows.selectExpr(f"array({', '.join(structs)}) AS records").selectExpr("inline(records)")
 
 
 def filled_counts(rows: DataFrame) -> DataFrame:
     """Each column's place, type and number of values that are neither null nor NaN."""
-    columns = list(enumerate(rows.dtypes, start=1))
-    totals = rows.selectExpr(
-        "count(*) AS total_rows",
-        *(
-            f"count({nan_as_null(identifier(name), sql_type)}) AS filled_{number}"
-            for number, (name, sql_type) in columns
-        ),
-    )
-    return one_row_each(
-        totals,
-        [
-            {
-                "column_name": text(name.lower()),
-                "column_no": str(number),
-                "data_type": text(sql_type),
-                "non_null_count": f"filled_{number}",
-                "total_rows": "total_rows",
-            }
-            for number, (name, sql_type) in columns
-        ],
-    )
+    records = [
+        {
+            "column_name": text(name.lower()),
+            "column_no": str(number),
+            "data_type": text(sql_type),
+            "non_null_count": f"count({nan_as_null(identifier(name), sql_type)})",
+            "total_rows": "count(*)",
+        }
+        for number, (name, sql_type) in enumerate(rows.dtypes, start=1)
+    ]
+    return one_row_each(rows, records)
 
 
 def describe_numbers(rows: DataFrame) -> DataFrame:
@@ -108,28 +98,17 @@ def approximate_quartiles(
     Each quartile is a finite value of the column whose rank is off by at most ``rank_error``
     times the number of values.
     """
-    values = rows.selectExpr(
-        *(f"{finite(f'double({identifier(name)})')} AS v{i}" for i, name in enumerate(columns))
-    )
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-    totals = values.selectExpr(
-        *(
-            f"""struct(count(v{i}) AS n, min(v{i}) AS low, max(v{i}) AS high,
-                percentile_approx(v{i}, array({shares}), {round(1 / rank_error)}) AS quartiles
-            ) AS s{i}"""
-            for i in range(len(columns))
-        )
-    )
-    return one_row_each(
-        totals,
-        [
-            {
-                "column_name": text(name),
-                "value_count": f"s{i}.n",
-                "min_value": f"s{i}.low",
-                **{quartile: f"s{i}.quartiles[{q}]" for q, quartile in enumerate(QUARTILES)},
-                "max_value": f"s{i}.high",
-            }
-            for i, name in enumerate(columns)
-        ],
-    )
+
+    def record(name: str) -> dict[str, str]:
+        value = finite(f"double({identifier(name)})")
+        sketched = f"percentile_approx({value}, array({shares}), {round(1 / rank_error)})"
+        return {
+            "column_name": text(name),
+            "value_count": f"count({value})",
+            "min_value": f"min({value})",
+            **{quartile: f"{sketched}[{place}]" for place, quartile in enumerate(QUARTILES)},
+            "max_value": f"max({value})",
+        }
+
+    return one_row_each(rows, [record(name) for name in columns])

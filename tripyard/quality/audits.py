@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.keys import fingerprint, identifying_texts
+from tripyard.functions.casts import nan_as_null
+from tripyard.functions.keys import fingerprint, identifying_columns, identifying_texts
 from tripyard.functions.payments import ACCEPTED_PAYMENT_TYPES
 from tripyard.models.core import HAS_KNOWN_BOROUGH
 from tripyard.models.staging import trip_key
@@ -16,6 +17,7 @@ from tripyard.operators.dedup import first_per_key
 from tripyard.operators.frames import union_all
 from tripyard.operators.joins import lookup
 from tripyard.services import GREEN, Service
+from tripyard.storage import materialize, work_folder
 
 
 def repeated_trip_keys(trips: Mapping[Service, DataFrame]) -> DataFrame:
@@ -58,27 +60,54 @@ def pickups_against_file_month(trips: DataFrame, service: Service) -> DataFrame:
 def shared_fingerprints(trips: DataFrame, service: Service) -> DataFrame:
     """The fingerprints that different trips share, which a merge would take for replays.
 
-    Trips with one fingerprint have the same joined text, so they differ exactly if they cut it
-    at other places. The sets that are gathered hold those cuts and the months, and stay small
-    however many rows a fingerprint has.
+    A first pass shuffles just two hashes per trip, of its texts joined and apart, to find the
+    few joined texts that are cut in more than one way. Only their rows are then counted.
     """
     values = identifying_texts(service, dict(trips.dtypes))
     names = [f"text_{number}" for number in range(len(values))]
     as_text = trips.selectExpr(
         "file_month", *(f"{value} AS {name}" for name, value in zip(names, values, strict=True))
+    ).withColumns({"joined": F.xxhash64(F.concat(*names)), "apart": F.xxhash64(*names)})
+    ambiguous = (
+        as_text.groupBy("joined")
+        .agg((F.min("apart") < F.max("apart")).alias("is_ambiguous"))
+        .where("is_ambiguous")
     )
-    cuts = F.concat_ws(",", *(F.length(name) for name in names))
+    stored = materialize(ambiguous, work_folder(trips.sparkSession, "ambiguous"))
     return (
-        as_text.groupBy(F.expr(fingerprint(*names)).alias("unique_row_id"))
+        lookup(as_text, stored, {"joined": "joined"}, how="left_semi")
+        .groupBy(F.expr(fingerprint(*names)).alias("unique_row_id"))
         .agg(
-            F.size(F.collect_set(cuts)).cast("bigint").alias("different_trips"),
+            F.count_distinct(*names).alias("different_trips"),
             F.count("*").alias("row_count"),
-            F.size(F.collect_set("file_month")).cast("bigint").alias("file_months"),
+            F.count_distinct("file_month").alias("file_months"),
         )
         .where("different_trips > 1")
     )
 
 
+def corrected_tips(trips: DataFrame, service: Service) -> DataFrame:
+    """The trips that came in several files and with different tips.
+
+    An insert-only merge keeps the first file's rows, so it never applies such a correction.
+    """
+    tip = nan_as_null("tip_amount")
+    deliveries = {
+        "row_count": "count(*)",
+        "first_file_month": "min(file_month)",
+        "last_file_month": "max(file_month)",
+        "lowest_tip": f"min({tip})",
+        "highest_tip": f"max({tip})",
+    }
+    row_id = fingerprint(*identifying_texts(service, dict(trips.dtypes)))
+    return (
+        trips.groupBy(*identifying_columns(service))
+        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in deliveries.items()))
+        .where("first_file_month < last_file_month AND lowest_tip < highest_tip")
+        .selectExpr(f"{row_id} AS unique_row_id", *deliveries)
+    )
+
+
 def reconcile(trips: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
     """One row that counts every raw trip under the first step that keeps it from the facts."""
     # Rows that tie on these columns share their fate, so no others have to be read or shuffled.

@@ -1,7 +1,7 @@
 """What the checks and audits find, as DuckDB SQL over the data folder's tables, for the tests."""
 
 from tripyard.ingest.equivalent_sql import row_id
-from tripyard.models.equivalent_sql import STAGED_GREEN, STAGED_SERVICES
+from tripyard.models.equivalent_sql import STAGED_GREEN, STAGED_SERVICES, TRIP_FACTS
 from tripyard.plans.equivalent_sql import RAW_TRIPS
 from tripyard.services import YELLOW
 
@@ -22,6 +22,25 @@ STAGING_CHECK_RESULTS = f"""
     ) results(check_name, column_name, failures)
 """
 
+FACT_CHECK_RESULTS = f"""
+    WITH facts AS ({TRIP_FACTS})
+    SELECT *, 'warn' AS severity, if(failures = 0, 'pass', 'warn') AS status FROM (VALUES
+        ('unique', 'trip_id',
+            (SELECT count(*) FROM (SELECT trip_id FROM facts GROUP BY 1 HAVING count(*) > 1))),
+        ('not_null', 'pickup_datetime', (SELECT count(*) - count(pickup_datetime) FROM facts)),
+        ('not_null', 'dropoff_datetime', (SELECT count(*) - count(dropoff_datetime) FROM facts)),
+        ('accepted_values', 'vendor_id',
+            (SELECT count(DISTINCT vendor_id) FROM facts WHERE vendor_id NOT BETWEEN 1 AND 2)),
+        ('accepted_values', 'rate_code_id', (
+            SELECT count(DISTINCT rate_code_id) FROM facts WHERE rate_code_id NOT BETWEEN 1 AND 6)),
+        ('accepted_values', 'store_and_fwd_flag', (
+            SELECT count(DISTINCT store_and_fwd_flag) FROM facts
+            WHERE store_and_fwd_flag NOT IN ('Y', 'N'))),
+        ('accepted_values', 'payment_type', (
+            SELECT count(DISTINCT payment_type) FROM facts WHERE payment_type NOT BETWEEN 1 AND 6))
+    ) results(check_name, column_name, failures)
+"""
+
 REPEATED_TRIP_KEYS = f"""
     SELECT vendorid, pickup AS pickup_datetime,
         count(*) FILTER (service = 'green') AS green_rows,
@@ -68,6 +87,16 @@ SHARED_FINGERPRINTS = f"""
     FROM yellow_trips GROUP BY unique_row_id HAVING different_trips > 1
 """
 
+CORRECTED_TIPS = f"""
+    SELECT {row_id(YELLOW)} AS unique_row_id, count(*) AS row_count,
+        min(file_month) AS first_file_month, max(file_month) AS last_file_month,
+        min(nullif(tip_amount, 'NaN')) AS lowest_tip, max(nullif(tip_amount, 'NaN')) AS highest_tip
+    FROM yellow_trips
+    GROUP BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+        fare_amount, trip_distance
+    HAVING count(DISTINCT file_month) > 1 AND count(DISTINCT nullif(tip_amount, 'NaN')) > 1
+"""
+
 RAW_TO_FACT_COUNTS = f"""
     WITH fates AS (
         SELECT service_type, CASE

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.functions.payments import payment_type_description
-from tripyard.models import staging
+from tripyard.models import core, staging
 from tripyard.operators.checks import NotNull, offending_rows, offending_values, run_checks
 from tripyard.operators.frames import union_all
 from tripyard.quality import audits
@@ -19,6 +19,12 @@ def run_staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(staged, staging.staging_checks(read_zones(spark, data_dir)))
 
 
+def run_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures and status of the tests of ids, times and codes on the fact rows."""
+    staged = staging.stage_services(read_services(spark, data_dir))
+    return run_checks(core.trip_facts(staged, read_zones(spark, data_dir)), core.fact_checks())
+
+
 def check_unique_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw vendor and pickup times that occur more than once; trip ids rest on them."""
     return audits.repeated_trip_keys(read_services(spark, data_dir))
@@ -66,6 +72,11 @@ def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.shared_fingerprints(read_table(spark, data_dir, "yellow_trips"), YELLOW)
 
 
+def resent_tip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow trips that were sent again with another tip, which the monthly load ignores."""
+    return audits.corrected_tips(read_table(spark, data_dir, "yellow_trips"), YELLOW)
+
+
 def reconcile_raw_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each service's raw trips every filter removes on the way to the facts."""
     zones = read_zones(spark, data_dir)

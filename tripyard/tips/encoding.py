@@ -86,24 +86,19 @@ class Encoder:
 
 def feature_info(rows: DataFrame) -> DataFrame:
     """One row per feature: whether it is numeric or categorical, and its statistics."""
-    statistics = {"min_value": "min", "max_value": "max", "mean_value": "avg", "stddev_value": "std"}
-    aggregates, records = [], []
-    for name in FEATURES:
+
+    def record(name: str) -> dict[str, str]:
         is_number = name in NUMBERS
-        measures = {
-            **{
-                column: f"double({function}({name}))" if is_number else "double(NULL)"
-                for column, function in statistics.items()
-            },
+        as_number = f"double({name if is_number else 'NULL'})"
+        return {
+            "feature": text(name),
+            "kind": text("numeric" if is_number else "categorical"),
+            "min_value": f"min({as_number})",
+            "max_value": f"max({as_number})",
+            "mean_value": f"avg({as_number})",
+            "stddev_value": f"stddev_samp({as_number})",
             "category_count": "bigint(NULL)" if is_number else f"count(DISTINCT {name})",
             "null_count": f"count_if({name} IS NULL)",
         }
-        aggregates += [f"{measure} AS {name}_{column}" for column, measure in measures.items()]
-        records.append(
-            {
-                "feature": text(name),
-                "kind": text("numeric" if is_number else "categorical"),
-                **{column: f"{name}_{column}" for column in measures},
-            }
-        )
-    return one_row_each(rows.selectExpr(*aggregates), records)
+
+    return one_row_each(rows, [record(name) for name in FEATURES])

@@ -84,6 +84,14 @@ LATEST_EXPLANATIONS = f"""
     )
 """
 
+FEATURE_IMPORTANCE = f"""
+    SELECT unnest({list(FEATURES)}) AS feature,
+        unnest([{", ".join(f"avg(abs(of_{name}))" for name in FEATURES)}]) AS mean_abs_contribution,
+        unnest([{", ".join(f"max(abs(of_{name}))" for name in FEATURES)}]) AS max_abs_contribution,
+        unnest([{", ".join(f"avg(of_{name})" for name in FEATURES)}]) AS mean_contribution
+    FROM (SELECT {_CONTRIBUTIONS} FROM ({_predicted(FEATURE_ROWS)}) trip)
+"""
+
 VERSION_METRICS = f"""
     WITH errors AS (
         SELECT model_version, tip_amount, tip_amount - predicted_tip_amount AS error
@@ -143,3 +151,12 @@ RESPONSES = f"""
     UNION ALL
     SELECT request_id, 0, model_version, status, NULL FROM judged WHERE status != 'ok'
 """
+
+DAILY_OUTCOMES = f"""
+    SELECT request_day, model_version, status, count(DISTINCT request_id) AS requests,
+        count(*) FILTER (status = 'ok') AS scored_trips, avg(predicted_tip_amount) AS mean_predicted
+    FROM ({RESPONSES})
+    JOIN (SELECT DISTINCT request_id, received_at::DATE AS request_day FROM tip_requests)
+        USING (request_id)
+    GROUP BY ALL
+"""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions.quoting import text
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.joins import lookup
-from tripyard.tips.features import EVAL, LABEL, SPLIT, TRAIN
-from tripyard.tips.model import PREDICTION, VERSION, ModelVersions
+from tripyard.operators.profile import one_row_each
+from tripyard.tips.features import EVAL, FEATURES, LABEL, SPLIT, TRAIN
+from tripyard.tips.model import PREDICTION, VERSION, ModelVersions, TipModel
 
 ROW_SET = "row_set"
 ALL_ROWS = "all"
@@ -70,3 +72,20 @@ def errors_by_pickup_zone(predicted: DataFrame, zones: DataFrame) -> DataFrame:
     return lookup(errors, names, {"pulocationid": "locationid"}).select(
         "pulocationid", "pickup_borough", "pickup_zone", *errors.columns[1:]
     )
+
+
+def feature_importance(model: TipModel, rows: DataFrame) -> DataFrame:
+    """How far each feature moves a model's predictions on some rows, in dollars.
+
+    The signed mean is 0 on the training rows; far from 0, the feature has drifted since.
+    """
+    measures = {
+        "mean_abs_contribution": "avg(abs({}_contribution))",
+        "max_abs_contribution": "max(abs({}_contribution))",
+        "mean_contribution": "avg({}_contribution)",
+    }
+    records = [
+        {"feature": text(feature), **{name: sql.format(feature) for name, sql in measures.items()}}
+        for feature in FEATURES
+    ]
+    return one_row_each(model.contributions(rows), records)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.quoting import number, text
-from tripyard.operators.frames import is_small, literal_frame
+from tripyard.operators.frames import literal_frame
 from tripyard.operators.joins import lookup
 from tripyard.storage import materialize, work_folder
 from tripyard.tips.encoding import Scale, measure_scales
@@ -28,6 +28,8 @@ from tripyard.tips.features import CATEGORIES, LABEL, NUMBERS
 
 # A model's weights are held in memory, which bounds the number of category values.
 MAX_INDICATORS = 2_000_000
+# Up to this many pair counts are collected; more stay on Spark. 265 zones make 75,000 at most.
+MAX_COLLECTED_PAIRS = 1_000_000
 
 _MEASURES = (*NUMBERS, LABEL)
 _MEASURE_PAIRS = tuple(combinations_with_replacement(range(len(_MEASURES)), 2))
@@ -93,7 +95,8 @@ def gather_moments(rows: DataFrame) -> Moments:
         by_measure[i, j] = by_measure[j, i] = averages[f"product_{i}_{j}"].sum() / len(CATEGORIES)
 
     pairs = sums.where("term != other").select("term", "other", "row_count")
-    counts_times = (_in_memory if is_small(sums) else _distributed)(pairs, singles.index)
+    are_few = len(singles) ** 2 / 2 <= MAX_COLLECTED_PAIRS or pairs.count() <= MAX_COLLECTED_PAIRS
+    counts_times = (_in_memory if are_few else _distributed)(pairs, singles.index)
 
     def covariances_times(weights: np.ndarray) -> np.ndarray:
         of_numbers, of_indicators = np.split(weights, [len(NUMBERS)])

@@ -15,7 +15,7 @@ from tripyard.tips.features import feature_rows, labelled, paid_by_card, trainin
 from tripyard.tips.model import ModelVersions, TipModel
 from tripyard.tips.moments import Term, gather_moments
 from tripyard.tips.registry import ModelRegistry
-from tripyard.tips.serving import answer_requests, distinct_requests
+from tripyard.tips.serving import answer_requests, daily_outcomes, distinct_requests
 from tripyard.tips.training import Fit, descend, minimize_loss, train
 from tripyard.warehouse.layer import Layer
 
@@ -154,12 +154,24 @@ def tip_errors_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_pickup_zone(predicted, read_zones(spark, data_dir))
 
 
+def tip_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features dominate the latest exported model's predictions, and which have drifted."""
+    model = _exported(spark, data_dir).latest()
+    return evaluation.feature_importance(model, _features(spark, data_dir))
+
+
 def score_json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged JSON requests, each with the model version that it asks for."""
     requests = distinct_requests(read_table(spark, data_dir, "tip_requests"))
     return answer_requests(requests, _exported(spark, data_dir))
 
 
+def request_outcomes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the logged requests fared on each day, to watch the health of serving."""
+    requests = distinct_requests(read_table(spark, data_dir, "tip_requests"))
+    return daily_outcomes(requests, _exported(spark, data_dir))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_rows(read_table(spark, data_dir, "yellow_trips"))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripyard.functions.casts import whole_number
 from tripyard.tips.features import NUMBERS
@@ -23,11 +26,13 @@ _CATEGORY_KEYS = {
 
 def distinct_requests(logged: DataFrame) -> DataFrame:
     """Each request of a log once. Copies are dropped within each task before the shuffle."""
-    return logged.select("request_id", VERSION, "body").dropDuplicates(["request_id"])
+    return logged.dropDuplicates(["request_id"])
 
 
-def answer_requests(requests: DataFrame, versions: ModelVersions) -> DataFrame:
-    """The responses to requests.
+def answer_requests(
+    requests: DataFrame, versions: ModelVersions, keep: Sequence[str] = ("request_id",)
+) -> DataFrame:
+    """The responses to requests, after the columns to ``keep`` of each request.
 
     A request is scored by the version it names, or else the highest. A valid one gives a row per
     instance with status ``ok``. Any other gives one row with ``instance_no`` 0 and the status
@@ -36,7 +41,7 @@ def answer_requests(requests: DataFrame, versions: ModelVersions) -> DataFrame:
     known = ", ".join(f"{version}L" for version in versions.numbers) or "bigint(NULL)"
     version = f"coalesce({VERSION}, array_max(array({known})))"
     judged = _with_trips(requests).selectExpr(
-        "request_id",
+        *keep,
         f"{version} AS {VERSION}",
         f"""CASE
             WHEN array_min(trips.is_valid) IS NOT TRUE THEN 'invalid'
@@ -47,9 +52,9 @@ def answer_requests(requests: DataFrame, versions: ModelVersions) -> DataFrame:
     )
     trips = judged.selectExpr(
         "*", "posexplode_outer(if(status = 'ok', trips, NULL)) AS (place, trip)"
-    ).selectExpr("request_id", "coalesce(place + 1, 0) AS instance_no", VERSION, "status", "trip.*")
+    ).selectExpr(*keep, "coalesce(place + 1, 0) AS instance_no", VERSION, "status", "trip.*")
     return versions.predict(trips).selectExpr(
-        "request_id",
+        *keep,
         "instance_no",
         VERSION,
         "status",
@@ -57,6 +62,17 @@ def answer_requests(requests: DataFrame, versions: ModelVersions) -> DataFrame:
     )
 
 
+def daily_outcomes(requests: DataFrame, versions: ModelVersions) -> DataFrame:
+    """Requests, scored trips and their mean prediction per day, model version and status."""
+    responses = answer_requests(requests, versions, keep=["received_at"])
+    day = F.col("received_at").cast("date").alias("request_day")
+    return responses.groupBy(day, VERSION, "status").agg(
+        F.count_if(F.col("instance_no") <= 1).alias("requests"),
+        F.count(PREDICTION).alias("scored_trips"),
+        F.avg(PREDICTION).alias("mean_predicted"),
+    )
+
+
 def _with_trips(requests: DataFrame) -> DataFrame:
     """Add ``trips``: each instance's features and whether it ``is_valid``; null without a list.
 

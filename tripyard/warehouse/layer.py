@@ -63,6 +63,10 @@ class Layer:
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Declare a table from its column names and SQL types, unless it exists."""
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            if Storage(self.spark).qualified(self.stored_at(table)) != self.location(table):
+                raise ValueError(f"{table} is an external table, which this layer must not write")
+            return
         clauses = ["USING parquet", f"LOCATION {text(self.location(table))}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({identifier(partition_by)})")

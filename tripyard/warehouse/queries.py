@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.dates import between_instants
 from tripyard.ingest.lake import export_deliveries
 from tripyard.operators.frames import union_all
 from tripyard.services import YELLOW
@@ -102,10 +103,15 @@ def cluster_days_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_by_dropoff_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 2024 yellow trips by dropoff day in vendor order, and count them by both."""
-    layer, name = Layer.private(spark, "warehouse"), "yellow_tripdata_2024_partitioned"
-    trips = read_table(spark, data_dir, "yellow_trips_2024")
-    DayTable.write(layer, name, trips, YELLOW.dropoff, "dropoff_day", cluster_by=["vendorid"])
-    return _trips_per(layer.read(name), "dropoff_day", "vendorid")
+    table = _by_dropoff_day(spark, data_dir)
+    return _trips_per(table.layer.read(table.name), table.day_column, "vendorid")
+
+
+def vendors_from_dropoff_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendors with dropoffs between two instants of March 2024, from those days' partitions."""
+    first, last = datetime(2024, 3, 1), datetime(2024, 3, 15)
+    days = _by_dropoff_day(spark, data_dir).read(first.date(), last.date())
+    return _trips_per(days.where(between_instants(YELLOW.dropoff, first, last)), "vendorid")
 
 
 def cluster_by_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +143,11 @@ def _by_pickup_day(
     )
 
 
+def _by_dropoff_day(spark: SparkSession, data_dir: str) -> DayTable:
+    layer = Layer.private(spark, "warehouse")
+    trips = read_table(spark, data_dir, "yellow_trips_2024")
+    return DayTable.write(layer, _PARTITIONED, trips, YELLOW.dropoff, "dropoff_day", ["vendorid"])
+
+
 def _trips_per(trips: DataFrame, *keys: str) -> DataFrame:
     return trips.groupBy(*keys).agg(F.count("*").alias("trips"))
