@@ -107,7 +107,8 @@ def write_awkward_tables(folder: Path) -> None:
     recent = _trips(draw, GREEN, 200, _TIMES_2025, ["2025-11-01"])
     _write(folder, "green_trips_2025", GREEN.layout | month, recent)
 
-    columns = {"locationid": "bigint", "borough": "string", "zone": "string", "service_zone": "string"}
+    columns = {"locationid": "bigint", "borough": "string", "zone": "string"}
+    columns |= {"service_zone": "string"}
     _write(folder, "zone_lookup", columns, _ZONES)
     _write_archive(folder)
     _write_models_and_requests(draw, folder)
@@ -143,7 +144,8 @@ def _trips(
             "file_month": draw.choice(months),
         }
         values |= {name: draw.choice(_ZONE_IDS) for name in ("pulocationid", "dolocationid")}
-        values |= {name: draw.choice(_AMOUNTS) for name in ("fare_amount", "tip_amount", "tolls_amount")}
+        for name in ("fare_amount", "tip_amount", "tolls_amount"):
+            values[name] = draw.choice(_AMOUNTS)
         rows += [trip(service, **values) for _ in range(draw.choice([1, 1, 1, 3]))]
     return rows
 
@@ -236,5 +238,7 @@ def _write_models_and_requests(draw: random.Random, folder: Path) -> None:
 
 def _write(folder: Path, name: str, columns: Mapping[str, str], rows: Iterable) -> None:
     schema = pa.schema([(column, _ARROW_TYPES[sql_type]) for column, sql_type in columns.items()])
-    records = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows
+    ]
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")

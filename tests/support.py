@@ -57,7 +57,8 @@ def csv_line(service: Service, **changes: object) -> str:
     """An ordinary trip as a CSV line, with some fields written as given."""
     values = {**_ORDINARY_TRIP, **changes}
     values |= {service.pickup: values["pickup"], service.dropoff: values["dropoff"]}
-    return ",".join("" if values.get(name) is None else str(values[name]) for name in service.layout)
+    fields = (values.get(name) for name in service.layout)
+    return ",".join("" if field is None else str(field) for field in fields)
 
 
 def write_csv(

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql
 from tripyard.cli import main
 from tripyard.ingest.equivalent_sql import DATABASE_TRIPS, DATABASE_ZONES
 from tripyard.models.equivalent_sql import TRIP_FACTS_FROM_FILES
@@ -19,7 +19,8 @@ def run(command, **options):
     """The exit status of a subcommand; a list stands for any number of values."""
     arguments = [command]
     for name, value in options.items():
-        arguments += [f"--{name.replace('_', '-')}", *(value if isinstance(value, list) else [value])]
+        arguments.append(f"--{name.replace('_', '-')}")
+        arguments += value if isinstance(value, list) else [value]
     return main(list(map(str, arguments)))
 
 
@@ -42,7 +43,9 @@ def test_every_way_of_loading_leads_to_the_same_facts(spark, awkward_dir, files,
     assert "stg_yellow_tripdata" in capsys.readouterr().out
 
 
-def test_database_loads_take_connection_settings_and_fail_on_a_refused_file(spark, awkward_dir, files, tmp_path):
+def test_database_loads_take_connection_settings_and_fail_on_a_refused_file(
+    spark, awkward_dir, files, tmp_path
+):
     settings = tmp_path / "jdbc.properties"
     # A login made up for the test.
     settings.write_text("user=loader\npassword=not=secret\n")
@@ -59,7 +62,13 @@ def test_files_are_audited_converted_and_published(awkward_dir, files, tmp_path,
     run("audit", files=files, first="2019-01", last="2019-02")
     run("convert", files=files, output=tmp_path, service="yellow", years=[2019, 2020])
     run("publish", trips=tmp_path / "yellow", output=tmp_path / "lake", months=["2019-01"])
-    run("write-month", trips=f"{awkward_dir}/green_trips.parquet", output=tmp_path, year=2019, month=6)
+    run(
+        "write-month",
+        trips=f"{awkward_dir}/green_trips.parquet",
+        output=tmp_path,
+        year=2019,
+        month=6,
+    )
     assert "published=True" in capsys.readouterr().out
     assert [path.name for path in tmp_path.glob("month_label=*")] == ["month_label=2019-06"]
 

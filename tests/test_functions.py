@@ -24,18 +24,23 @@ def evaluate(spark, expression, values, sql_type):
 def test_doubles_are_written_as_shortest_plain_decimals(spark):
     draw = random.Random(1)
     values = [10.0, 0.5, -7.25, 0.0004, 0.001, 9999999.5, 1e7, 12345678.5, 1e-12, 1e15]
-    values += [round(draw.uniform(-1, 1), draw.randint(1, 9)) * 10 ** draw.randint(-6, 9) for _ in range(2000)]
+    for _ in range(2000):
+        values.append(round(draw.uniform(-1, 1), draw.randint(1, 9)) * 10 ** draw.randint(-6, 9))
     expected = [format(Decimal(repr(value + 0.0)).normalize(), "f") for value in values]
     assert evaluate(spark, keys.plain_text("x", "double"), values, "double") == expected
 
 
 def test_special_doubles_have_fixed_text(spark):
-    written = evaluate(spark, keys.plain_text("x", "double"), [nan, inf, -inf, -0.0, None], "double")
+    written = evaluate(
+        spark, keys.plain_text("x", "double"), [nan, inf, -inf, -0.0, None], "double"
+    )
     assert written == ["NaN", "Infinity", "-Infinity", "0", None]
 
 
 def test_fingerprint_joins_seven_values_and_a_separator_tells_lookalikes_apart(spark):
-    trips = trips_frame(spark, GREEN, {}, {"pulocationid": 41, "dolocationid": 7}, {"vendorid": None})
+    trips = trips_frame(
+        spark, GREEN, {}, {"pulocationid": 41, "dolocationid": 7}, {"vendorid": None}
+    )
     values = keys.identifying_texts(GREEN, GREEN.layout)
     first, lookalike, no_vendor = trips.selectExpr(
         keys.fingerprint(*values), keys.fingerprint(*values, separator="|")
@@ -56,7 +61,8 @@ def test_surrogate_key_marks_where_a_null_stands(spark):
     ("sql_type", "values", "expected"),
     [
         ("double", [2.0, -0.0, 1.5, nan, inf, 2.0**63, -(2.0**63)], [2, 0, *[None] * 4, -(2**63)]),
-        ("string", ["2", "2.0", ".0", "1.5", "x", str(2**53 + 1)], [2, 2, 0, None, None, 2**53 + 1]),
+        ("string", ["2", "2.0", ".0", "1.5", "x"], [2, 2, 0, None, None]),
+        ("string", [str(2**53 + 1)], [2**53 + 1]),
         ("int", [7, None], [7, None]),
     ],
 )
@@ -65,7 +71,9 @@ def test_whole_number_never_rounds(spark, sql_type, values, expected):
 
 
 def test_amounts_round_half_up_and_give_null_out_of_range(spark):
-    found = evaluate(spark, casts.amount("x"), [0.1, 1.0000000005, -2.5e-9, 1e29, nan, inf], "double")
+    found = evaluate(
+        spark, casts.amount("x"), [0.1, 1.0000000005, -2.5e-9, 1e29, nan, inf], "double"
+    )
     assert found == [Decimal("0.1"), Decimal("1.000000001"), Decimal("-3e-9"), None, None, None]
 
 
@@ -120,7 +128,11 @@ def test_months_run_across_years():
 
 @pytest.mark.parametrize(
     "mistake",
-    [lambda: Month(2019, 13), lambda: Month(2020, 1).through(Month(2019, 1)), lambda: service_named("blue")],
+    [
+        lambda: Month(2019, 13),
+        lambda: Month(2020, 1).through(Month(2019, 1)),
+        lambda: service_named("blue"),
+    ],
 )
 def test_invalid_months_and_services_are_refused(mistake):
     with pytest.raises(ValueError):

@@ -72,8 +72,10 @@ def test_publishing_copies_rows_unchanged_and_may_be_repeated(spark, tmp_path):
     trips, target = three_trips(spark), str(tmp_path / "lake")
     source = lake.export_deliveries(trips, YELLOW, str(tmp_path / "source"))
     for _ in range(2):
-        report = lake.publish_months(spark, source, target, YELLOW, Month(2019, 1).through(Month(2019, 3)))
-        assert [(each.published, each.row_count) for each in report] == [(True, 2), (True, 1), (False, 0)]
+        months = Month(2019, 1).through(Month(2019, 3))
+        report = lake.publish_months(spark, source, target, YELLOW, months)
+        outcomes = [(each.published, each.row_count) for each in report]
+        assert outcomes == [(True, 2), (True, 1), (False, 0)]
         assert_same_rows(spark.read.parquet(f"{target}/*"), trips.collect())
 
 
@@ -82,7 +84,9 @@ def test_a_folder_is_not_published_onto_itself(spark, tmp_path):
         lake.publish_months(spark, str(tmp_path), f"file:{tmp_path}/", YELLOW, [Month(2019, 1)])
 
 
-def test_a_failing_month_is_tried_three_times_and_stops_no_other(spark, tmp_path, monkeypatch, caplog):
+def test_a_failing_month_is_tried_three_times_and_stops_no_other(
+    spark, tmp_path, monkeypatch, caplog
+):
     source = lake.export_deliveries(three_trips(spark), YELLOW, str(tmp_path / "source"))
     write_output, losses = lake.write_output, {"01.parquet": 2, "02.parquet": 99}
 
@@ -109,7 +113,9 @@ def test_rows_that_would_lose_a_value_are_reported(spark, layer):
 
 def test_the_quarantine_holds_exactly_the_lines_that_are_not_returned(spark, awkward_dir, tmp_path):
     archive, quarantine = Archive.open(spark, awkward_dir), str(tmp_path / "quarantine")
-    trips = inspection.read_with_quarantine(spark, archive.restore(str(tmp_path / "csv")), quarantine)
+    trips = inspection.read_with_quarantine(
+        spark, archive.restore(str(tmp_path / "csv")), quarantine
+    )
     unfit = f"SELECT source_file, line_text FROM {equivalent_sql.LINES_BY_HEADER} WHERE NOT fits"
     assert_matches_sql(spark.read.parquet(quarantine), unfit, awkward_dir)
     assert trips.count() + len(run_sql(unfit, awkward_dir)[1]) == archive.lines.count()

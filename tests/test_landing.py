@@ -74,7 +74,9 @@ def test_each_load_empties_the_staging_table_first(layer, folder):
 def test_a_republished_file_adds_only_its_new_trips(layer, folder, tmp_path):
     landing = Landing(layer, GREEN)
     landing.load_folder(folder)
-    write_csv(tmp_path, GREEN, "2019-01", [csv_line(GREEN, tip_amount=5), csv_line(GREEN, vendorid=5)])
+    write_csv(
+        tmp_path, GREEN, "2019-01", [csv_line(GREEN, tip_amount=5), csv_line(GREEN, vendorid=5)]
+    )
     write_csv(tmp_path, GREEN, "2019-03", [csv_line(GREEN, vendorid=4)])
 
     loads = landing.load_folder(folder)
@@ -149,7 +151,9 @@ def test_a_merge_reads_only_the_months_of_its_batch(spark, layer):
 
 
 def test_merging_a_delivery_again_under_its_name_adds_nothing(spark, layer):
-    trips = trips_frame(spark, YELLOW, {}, {}, {"pickup": None, "dropoff": None, "fare_amount": float("nan")})
+    trips = trips_frame(
+        spark, YELLOW, {}, {}, {"pickup": None, "dropoff": None, "fare_amount": float("nan")}
+    )
     table = InsertOnlyTable(layer, "trips", YELLOW, dict(trips.dtypes))
     assert [table.merge(trips, "only"), table.merge(trips, "only")] == [3, 3]
     assert_same_rows(table.rows().drop(F.col("unique_row_id")), trips.collect())

@@ -48,14 +48,17 @@ def test_no_duplicate_replaces_a_survivor_that_has_no_known_borough(spark, table
 
 
 def test_facts_shuffle_each_service_once(spark, small_dir):
-    plan = plan_of(trip_facts(stage_services(read_services(spark, small_dir)), read_zones(spark, small_dir)))
+    staged = stage_services(read_services(spark, small_dir))
+    plan = plan_of(trip_facts(staged, read_zones(spark, small_dir)))
     assert plan.count("hashpartitioning(") == plan.count("row_number(), 1, Partial") == 2
     assert "SortMergeJoin" not in plan and "Python" not in plan
 
 
 def test_a_test_run_caps_each_view_after_deduplication(spark, data_dir):
     _, staged = run_sql(equivalent_sql.STAGED_SERVICES, data_dir)
-    capped = [(*row[1:], row.service_type) for row in queries.stage_test_run(spark, data_dir).collect()]
+    capped = [
+        (*row[1:], row.service_type) for row in queries.stage_test_run(spark, data_dir).collect()
+    ]
     assert len(set(capped)) == len(capped) and set(capped) <= set(staged)
     for label in ("Green", "Yellow"):
         available = sum(row[-1] == label for row in staged)

@@ -39,13 +39,17 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_lookup_equals_a_plain_join(spark, table_size, how, nulls_match):
     rows = literal_frame(spark, enumerate([1, 1, 1, 2, 3, None, None]), "id int, key int")
-    table = literal_frame(spark, [(1, "a"), (2, "b"), (9, "z"), (None, "n")], "code bigint, name string")
+    table = literal_frame(
+        spark, [(1, "a"), (2, "b"), (9, "z"), (None, "n")], "code bigint, name string"
+    )
     matches = rows.key.eqNullSafe(table.code) if nulls_match else rows.key == table.code
     expected = rows.join(table, matches, how).drop("code").collect()
     assert_same_rows(joins.lookup(rows, table, {"key": "code"}, how, nulls_match), expected)
 
 
-def test_lookup_broadcasts_only_a_small_table_and_salts_hot_keys_otherwise(spark, hot_rows, monkeypatch):
+def test_lookup_broadcasts_only_a_small_table_and_salts_hot_keys_otherwise(
+    spark, hot_rows, monkeypatch
+):
     table = spark.range(90_000).selectExpr("id AS code", "-id AS name")
     with session_settings(spark, EVERY_TASK_KEPT):
         assert "BroadcastHashJoin" in plan_of(joins.lookup(hot_rows, table, {"key": "code"}))
@@ -78,7 +82,9 @@ def test_grouping_evenly_cuts_only_the_hot_group(spark, hot_rows, monkeypatch, p
     grouped = balance.grouped_evenly(rows, "day", sizes)
     assert dict(grouped.groupBy("day").count().collect()) == sizes
     assert largest_task_share(grouped) < 0.2
-    tasks = Counter(day for day, _ in grouped.select("day", F.spark_partition_id()).distinct().collect())
+    tasks = Counter(
+        day for day, _ in grouped.select("day", F.spark_partition_id()).distinct().collect()
+    )
     assert [day for day in tasks if tasks[day] > 1] == [0]
 
 
@@ -137,7 +143,9 @@ def test_alignment_pads_drops_and_sets_lossy_rows_aside(spark):
         [(2.0, 1, "x"), (nan, None, "x"), (1.5, 1, "x"), (3e9, 2**53 + 1, "x")],
         "Riders double, fare bigint, extra string",
     )
-    aligned, set_aside = align_to_schema(batch, StructType.fromDDL("fare double, riders int, tip double"))
+    aligned, set_aside = align_to_schema(
+        batch, StructType.fromDDL("fare double, riders int, tip double")
+    )
     assert aligned.dtypes == [("fare", "double"), ("riders", "int"), ("tip", "double")]
     assert_same_rows(aligned, [(1.0, 2, None), (None, None, None)])
     assert_same_rows(set_aside.select("lossy_columns"), [(["riders"],), (["fare", "riders"],)])
@@ -146,15 +154,25 @@ def test_alignment_pads_drops_and_sets_lossy_rows_aside(spark):
 def test_daily_maxima_keep_empty_days_and_mix_rows(spark):
     rows = literal_frame(
         spark,
-        [(datetime(2025, 1, 1), 5.0, "a"), (datetime(2025, 1, 1, 9), nan, "é"), (datetime(2025, 1, 3), nan, None), (None, 9.0, "z")],
+        [
+            (datetime(2025, 1, 1), 5.0, "a"),
+            (datetime(2025, 1, 1, 9), nan, "é"),
+            (datetime(2025, 1, 3), nan, None),
+            (None, 9.0, "z"),
+        ],
         "moment timestamp_ntz, x double, label string",
     )
-    expected = [(date(2025, 1, 1), 5.0, "é"), (date(2025, 1, 2), None, None), (date(2025, 1, 3), None, None)]
+    expected = [
+        (date(2025, 1, 1), 5.0, "é"),
+        (date(2025, 1, 2), None, None),
+        (date(2025, 1, 3), None, None),
+    ]
     assert_same_rows(daily_maxima(rows, "moment", "day"), expected)
 
 
 def test_checks_count_rows_or_values_and_report_their_severity(spark, table_size):
-    rows = literal_frame(spark, zip([1, 1, 1, 2, 9, 9, 8, None, None]), "x int").withColumn("y", F.lit(1))
+    values = [1, 1, 1, 2, 9, 9, 8, None, None]
+    rows = literal_frame(spark, [(value, 1) for value in values], "x int, y int")
     declared = [
         checks.Unique("x"),
         checks.NotNull("x", severity="error"),

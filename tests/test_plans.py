@@ -38,7 +38,8 @@ def sketched_dir(request):
 def test_distinct_estimates_are_close(spark, sketched_dir):
     _, rows = run_sql(
         """
-        SELECT coalesce(strftime(file_month, '%Y-%m'), 'all'), count(*), count(DISTINCT pulocationid),
+        SELECT coalesce(strftime(file_month, '%Y-%m'), 'all'), count(*),
+            count(DISTINCT pulocationid),
             count(DISTINCT pulocationid || ' ' || dolocationid),
             count(DISTINCT vendorid || ' ' || tpep_pickup_datetime)
         FROM yellow_trips GROUP BY ROLLUP (file_month)
@@ -57,7 +58,8 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, sketched
     for name, count, low, *quartiles, high in described:
         _, rows = run_sql(f"SELECT {name} FROM yellow_trips WHERE {name} IS NOT NULL", sketched_dir)
         values = [value for (value,) in rows if math.isfinite(value)]
-        assert (count, low, high) == (len(values), min(values, default=None), max(values, default=None))
+        assert count == len(values)
+        assert (low, high) == (min(values, default=None), max(values, default=None))
         for share, quartile in zip((0.25, 0.5, 0.75), quartiles, strict=True):
             assert quartile in (values or [None])
             assert sum(value < quartile for value in values) <= (share + 0.001) * count + 1
@@ -67,7 +69,11 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, sketched
 @pytest.mark.parametrize(
     ("query", "pushed", "read"),
     [
-        (queries.vendor_trip_count, "EqualTo(vendorid,1)", "vendorid:bigint,tpep_pickup_datetime:timestamp_ntz"),
+        (
+            queries.vendor_trip_count,
+            "EqualTo(vendorid,1)",
+            "vendorid:bigint,tpep_pickup_datetime:timestamp_ntz",
+        ),
         (queries.zero_fare_count, "EqualTo(fare_amount,0.0)", "fare_amount:double"),
         (
             queries.busiest_pickup_zone,

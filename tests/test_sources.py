@@ -18,7 +18,8 @@ from tripyard.sources.jdbc import Database
 from tripyard.sources.monthly_files import LineCounts, TripFiles, find_files
 
 FILE_CONTENTS = """
-    SELECT source_file, header_text || chr(10) || coalesce(string_agg(line_text || chr(10), '' ORDER BY line_id), '')
+    SELECT source_file, header_text || chr(10)
+        || coalesce(string_agg(line_text || chr(10), '' ORDER BY line_id), '')
     FROM trip_files LEFT JOIN trip_csv_lines USING (source_file) GROUP BY source_file, header_text
 """
 
@@ -35,7 +36,8 @@ def test_restored_files_have_their_lines_in_order(
     monkeypatch.setattr(archive, "WHOLE_FILE_LINES", whole_file_lines)
     Archive.open(spark, awkward_dir).restore(str(tmp_path))
     restored = [path for path in tmp_path.iterdir() if path.suffix != ".crc"]
-    assert {path.name: unpacked(path) for path in restored} == dict(run_sql(FILE_CONTENTS, awkward_dir)[1])
+    _, contents = run_sql(FILE_CONTENTS, awkward_dir)
+    assert {path.name: unpacked(path) for path in restored} == dict(contents)
     assert any(path.is_dir() for path in restored) == has_folders
 
 
@@ -46,11 +48,14 @@ def test_restoring_replaces_no_file(spark, awkward_dir, tmp_path):
     assert unpacked(existing).endswith("mine\n")
 
 
-def test_pieces_and_large_streams_read_like_ordinary_files(spark, awkward_dir, tmp_path, monkeypatch):
+def test_pieces_and_large_streams_read_like_ordinary_files(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     def read(folder):
         Archive.open(spark, awkward_dir).only(GREEN).restore(str(folder))
         files = TripFiles(spark, find_files(spark, str(folder), GREEN))
-        return files.count_lines(), files.rows(GREEN.layout).collect(), files.unfit_lines().collect()
+        rows = files.rows(GREEN.layout).collect()
+        return files.count_lines(), rows, files.unfit_lines().collect()
 
     counts, rows, unfit = read(tmp_path / "whole")
     monkeypatch.setattr(archive, "WHOLE_FILE_LINES", 5)
@@ -108,7 +113,9 @@ def test_ingest_replaces_the_table_and_a_refused_file_leaves_it(spark, database,
 def test_the_database_itself_holds_the_wall_clock_time(spark, database):
     times = literal_frame(spark, [(datetime(2021, 3, 14, 2, 30),)], "moment timestamp_ntz")
     database.replace("times", times, row_count=1)
-    as_text = spark.read.jdbc(database.url, '(SELECT CAST("moment" AS VARCHAR(30)) AS t FROM times) q')
+    as_text = spark.read.jdbc(
+        database.url, '(SELECT CAST("moment" AS VARCHAR(30)) AS t FROM times) q'
+    )
     assert as_text.first()[0].startswith("2021-03-14 02:30:00")
     assert database.read(spark, "times").collect() == times.collect()
 

@@ -5,7 +5,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, csv_line, run_sql, trips_frame, write_csv
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_line,
+    run_sql,
+    trips_frame,
+    write_csv,
+)
 from tripyard.ingest.landing import Landing
 from tripyard.models.equivalent_sql import STAGED_GREEN
 from tripyard.services import GREEN, YELLOW
@@ -36,13 +43,27 @@ def case(request, spark, awkward_dir, tmp_path):
     return {
         "staged": (jobs.StagedTrips(folder, GREEN), "green_trips", STAGED_KEYS),
         "requests": (jobs.RequestScoring(folder, versions), "tip_requests", RESPONSES),
-        "zones": (jobs.ZonePickups(folder, GREEN, zones), "green_trips_2025", equivalent_sql.ZONE_PICKUPS),
-        "quality": (jobs.QualityChecks(folder, zones), "yellow_trips", equivalent_sql.FAILURES_PER_FILE),
-        "partitions": (jobs.DayPartitions(folder, YELLOW), "yellow_trips_2024", equivalent_sql.PARTITION_SIZES),
+        "zones": (
+            jobs.ZonePickups(folder, GREEN, zones),
+            "green_trips_2025",
+            equivalent_sql.ZONE_PICKUPS,
+        ),
+        "quality": (
+            jobs.QualityChecks(folder, zones),
+            "yellow_trips",
+            equivalent_sql.FAILURES_PER_FILE,
+        ),
+        "partitions": (
+            jobs.DayPartitions(folder, YELLOW),
+            "yellow_trips_2024",
+            equivalent_sql.PARTITION_SIZES,
+        ),
     }[request.param]
 
 
-def test_repeated_batches_neither_lose_nor_double_rows(spark, awkward_dir, case, tmp_path, monkeypatch):
+def test_repeated_batches_neither_lose_nor_double_rows(
+    spark, awkward_dir, case, tmp_path, monkeypatch
+):
     job, table, statement = case
     monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
 
@@ -62,12 +83,20 @@ def test_repeated_batches_neither_lose_nor_double_rows(spark, awkward_dir, case,
 def test_streamed_staging_has_the_keys_of_the_view(spark, data_dir):
     staged = queries.stream_staged_trips(spark, data_dir)
     assert staged.columns == run_sql(STAGED_GREEN, data_dir)[0]
-    assert_matches_sql(staged.select("trip_id", "vendor_id", "pickup_datetime"), STAGED_KEYS, data_dir)
+    assert_matches_sql(
+        staged.select("trip_id", "vendor_id", "pickup_datetime"), STAGED_KEYS, data_dir
+    )
 
 
-def test_the_first_row_of_a_key_stays_whole_and_an_old_file_is_still_read(spark, tmp_path, table_size):
+def test_the_first_row_of_a_key_stays_whole_and_an_old_file_is_still_read(
+    spark, tmp_path, table_size
+):
     job, inbox = jobs.StagedTrips(str(tmp_path / "job"), GREEN), tmp_path / "inbox"
-    arrivals = [[{"tip_amount": 9.0}], [{"vendorid": None}], [{"fare_amount": 1.0}, {"pickup": "2001-01-01"}]]
+    arrivals = [
+        [{"tip_amount": 9.0}],
+        [{"vendorid": None}],
+        [{"fare_amount": 1.0}, {"pickup": "2001-01-01"}],
+    ]
     for number, changes in enumerate(arrivals):
         trips = trips_frame(spark, GREEN, *changes)
         trips.write.parquet(str(inbox / str(number)))

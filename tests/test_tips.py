@@ -99,8 +99,11 @@ def test_encoding_standardizes_and_gives_each_value_its_own_slot(spark, trips_di
 
 
 def test_a_stored_encoding_treats_new_rows_alike(spark, layer):
-    Encoder.fit(features_of(spark, {"fare_amount": 8.0}, {"fare_amount": 12.0, "pulocationid": None})).store(layer, "tips")
-    new = features_of(spark, {"fare_amount": 10 + 8**0.5, "trip_distance": 50.0, "dolocationid": 99})
+    rows = features_of(spark, {"fare_amount": 8.0}, {"fare_amount": 12.0, "pulocationid": None})
+    Encoder.fit(rows).store(layer, "tips")
+    new = features_of(
+        spark, {"fare_amount": 10 + 8**0.5, "trip_distance": 50.0, "dolocationid": 99}
+    )
     row = Encoder.load(layer, "tips").encode(new).first()
     assert (row.fare_amount_z, row.trip_distance_z, row.tolls_amount_z) == (pytest.approx(1), 0, 0)
     assert (row.pulocationid_slot, row.dolocationid_slot) == (1, None)
@@ -118,9 +121,15 @@ def test_training_reaches_the_least_squared_error(spark, trips_dir):
     [
         [{}],
         [{}, {}, {"tip_amount": 5.0}],
-        [{"fare_amount": float(n), "trip_distance": 2.0 * n, "tip_amount": 3.0 * n} for n in range(1, 6)],
+        [
+            {"fare_amount": float(n), "trip_distance": 2.0 * n, "tip_amount": 3.0 * n}
+            for n in range(1, 6)
+        ],
         [{"pulocationid": n, "dolocationid": n, "tip_amount": float(n)} for n in range(5)],
-        [{"fare_amount": 1e9 + n, "tolls_amount": 1e-9 * n * n, "tip_amount": float(n % 3)} for n in range(9)],
+        [
+            {"fare_amount": 1e9 + n, "tolls_amount": 1e-9 * n * n, "tip_amount": float(n % 3)}
+            for n in range(9)
+        ],
     ],
     ids=["one row", "constant features", "collinear numbers", "a zone per row", "extreme scales"],
 )
@@ -136,7 +145,9 @@ def test_degenerate_rows_are_fitted_exactly_and_unseen_values_stay_moderate(spar
 def test_pair_counts_left_on_spark_give_the_same_covariances(spark, awkward_dir, table_size):
     found = gather_moments(labelled(feature_rows(read_table(spark, awkward_dir, "yellow_trips"))))
     terms, matrix, _ = design(labelled_table(awkward_dir))
-    order = [terms.index((f, "null" if category is None else category)) for f, category in found.terms]
+    order = [
+        terms.index((f, "null" if category is None else category)) for f, category in found.terms
+    ]
     weights = np.random.default_rng(0).normal(size=len(order))
     expected = np.cov(matrix[:, order].T, bias=True) @ weights
     np.testing.assert_allclose(found.covariances_times(weights), expected, atol=1e-12)
@@ -180,7 +191,9 @@ def test_explanations_add_up_and_rank_the_features(spark, trips_dir):
 def test_each_contribution_averages_zero_over_the_training_rows(spark, awkward_dir):
     rows = training_rows(queries.split_train_eval(spark, awkward_dir))
     table = train(rows).contributions(rows).toPandas()
-    np.testing.assert_allclose(table[[f"{name}_contribution" for name in FEATURES]].mean(), 0, atol=1e-9)
+    np.testing.assert_allclose(
+        table[[f"{name}_contribution" for name in FEATURES]].mean(), 0, atol=1e-9
+    )
 
 
 def test_gradient_descent_takes_the_steps_of_a_loop_over_all_rows(spark, trips_dir):
@@ -199,7 +212,9 @@ def test_ridge_weights_solve_their_normal_equations(spark, trips_dir):
     penalized, expected = np.diag([0.0] + [1.0] * (len(terms) - 1)), []
     for l2 in (0.1, 1.0, 10.0):
         weights = np.linalg.solve(matrix.T @ matrix + len(tips) * l2 * penalized, matrix.T @ tips)
-        expected += [(l2, *term, weight) for term, weight in zip(terms, weights.tolist(), strict=True)]
+        expected += [
+            (l2, *term, weight) for term, weight in zip(terms, weights.tolist(), strict=True)
+        ]
     assert_same_rows(queries.fit_tip_ridge_path(spark, trips_dir), expected)
 
 
@@ -212,7 +227,9 @@ def test_selected_terms_meet_the_conditions_of_the_minimum(spark, trips_dir):
     kept = weights != 0
 
     assert len(found) == len(terms) and abs(errors.mean()) < 1e-9
-    np.testing.assert_allclose((slopes + 0.1 * weights)[kept], -0.001 * np.sign(weights[kept]), atol=1e-9)
+    np.testing.assert_allclose(
+        (slopes + 0.1 * weights)[kept], -0.001 * np.sign(weights[kept]), atol=1e-9
+    )
     assert (np.abs(slopes[~kept]) <= 0.001).all()
     objective = np.mean(errors**2) / 2 + 0.001 * np.abs(weights).sum() + 0.05 * weights @ weights
     assert all(row[3:] == (row.weight != 0, pytest.approx(objective)) for row in found.values())
@@ -220,14 +237,19 @@ def test_selected_terms_meet_the_conditions_of_the_minimum(spark, trips_dir):
 
 def test_lasso_agrees_with_mllib(spark, awkward_dir):
     _, matrix, tips = design(labelled_table(awkward_dir))
-    examples = [(tip, Vectors.dense(row[1:])) for tip, row in zip(tips.tolist(), matrix, strict=True)]
-    lasso = LinearRegression(regParam=0.02, elasticNetParam=1, standardization=False, tol=1e-12, maxIter=999)
+    examples = [
+        (tip, Vectors.dense(row[1:])) for tip, row in zip(tips.tolist(), matrix, strict=True)
+    ]
+    lasso = LinearRegression(
+        regParam=0.02, elasticNetParam=1, standardization=False, tol=1e-12, maxIter=999
+    )
     theirs = lasso.fit(spark.createDataFrame(examples, ["label", "features"]))
 
     rows = labelled(feature_rows(read_table(spark, awkward_dir, "yellow_trips")))
     ours = minimize_loss(gather_moments(rows), l1=0.02)
     np.testing.assert_allclose(sorted(ours.weights), sorted(theirs.coefficients), atol=1e-4)
-    assert 0 < np.count_nonzero(ours.weights) == theirs.coefficients.numNonzeros() < len(ours.weights)
+    kept = np.count_nonzero(ours.weights)
+    assert 0 < kept == theirs.coefficients.numNonzeros() < len(ours.weights)
 
 
 def test_tuning_keeps_the_best_of_five_different_trials(spark, medium_dir):
@@ -236,7 +258,9 @@ def test_tuning_keeps_the_best_of_five_different_trials(spark, medium_dir):
     highest_r2 = 1 - least_mse(table) / np.var(table.tip_amount)
     assert [trial.trial_no for trial in trials] == [1, 2, 3, 4, 5]
     assert len({(trial.l1, trial.l2) for trial in trials}) == 5
-    assert all(0 <= t.l1 <= 20 and t.l2 in tuning.L2_CANDIDATES and t.all_r2 <= highest_r2 for t in trials)
+    assert all(
+        0 <= t.l1 <= 20 and t.l2 in tuning.L2_CANDIDATES and t.all_r2 <= highest_r2 for t in trials
+    )
     (best,) = [trial for trial in trials if trial.is_best]
     assert best.eval_r2 == max(trial.eval_r2 for trial in trials)
     assert best.all_r2 >= highest_r2 - 0.06

@@ -67,7 +67,8 @@ def test_an_external_csv_table_follows_its_files_and_owns_none(spark, layer, tmp
     define("yellow_*_2019-*", "yellow_*_2020-*", "yellow_*_2019-01*")
     assert vendors() == [1]
 
-    piece = write_csv(tmp_path / "yellow_tripdata_2020-05.csv.gz", YELLOW, "2020-05", [csv_line(YELLOW, vendorid="2.0")])
+    in_pieces = tmp_path / "yellow_tripdata_2020-05.csv.gz"
+    piece = write_csv(in_pieces, YELLOW, "2020-05", [csv_line(YELLOW, vendorid="2.0")])
     piece.rename(piece.with_name("part-0.gz"))
     assert vendors() == [1, 2]
     assert not data_files(layer.folder)
@@ -118,7 +119,9 @@ def test_a_guarded_table_reads_only_its_range_and_nothing_without_one(spark, lay
 
 
 @pytest.mark.parametrize("cluster_by", [(), ("vendorid",)])
-def test_a_hot_day_of_a_large_table_is_cut_into_files(spark, layer, skewed_trips, table_size, cluster_by):
+def test_a_hot_day_of_a_large_table_is_cut_into_files(
+    spark, layer, skewed_trips, table_size, cluster_by
+):
     table = DayTable.write(layer, "trips", skewed_trips, YELLOW.pickup, "day", cluster_by)
     files = stored_keys(layer.location("trips"), "vendorid")
     assert table.read().exceptAll(skewed_trips).isEmpty()
@@ -132,7 +135,9 @@ def test_a_hot_day_of_a_large_table_is_cut_into_files(spark, layer, skewed_trips
 
 
 @pytest.mark.parametrize("table_size", ["large"], indirect=True)
-def test_clustered_files_are_sorted_and_overlap_only_at_their_bounds(layer, skewed_trips, table_size):
+def test_clustered_files_are_sorted_and_overlap_only_at_their_bounds(
+    layer, skewed_trips, table_size
+):
     write_clustered(layer, "trips", skewed_trips, ["pulocationid", "dolocationid"])
     files = stored_keys(layer.location("trips"), "pulocationid", "dolocationid")
     assert all(keys == sorted(keys) for keys in files)
@@ -164,13 +169,17 @@ def test_layout_advice_thresholds(spark, days, table_bytes, advice):
 
 def test_layout_advice_measures_the_trip_tables(spark, data_dir):
     advice = queries.layout_advice(spark, data_dir)
-    assert_matches_sql(advice.drop("table_bytes", "advice"), equivalent_sql.WOULD_BE_PARTITIONS, data_dir)
+    assert_matches_sql(
+        advice.drop("table_bytes", "advice"), equivalent_sql.WOULD_BE_PARTITIONS, data_dir
+    )
     for row in advice.collect():
         with open(f"{data_dir}/{row.table_name}.parquet", "rb") as stored:
             assert (row.table_bytes, row.advice) == (len(stored.read()), "none")
 
 
-def test_scan_costs_equal_what_spark_scans_unless_it_skips_pages(spark, layer, skewed_trips, table_size, tmp_path):
+def test_scan_costs_equal_what_spark_scans_unless_it_skips_pages(
+    spark, layer, skewed_trips, table_size, tmp_path
+):
     skewed_trips.write.parquet(str(tmp_path / "trips"))
     tables = LayoutSet(layer, YELLOW)
     define_parquet_table(layer, tables.table("external"), str(tmp_path / "trips"))
@@ -182,13 +191,11 @@ def test_scan_costs_equal_what_spark_scans_unless_it_skips_pages(spark, layer, s
         name = tables.table(layout)
         by_day = layout in comparison.DAY_LAYOUTS
         trips = DayTable.open(layer, name).read(*question.days) if by_day else layer.read(name)
-        wanted = trips.where(" AND ".join(question.conditions(YELLOW).values()))
+        wanted = trips.where(question.filter(YELLOW))
         assert scanned(wanted.select("*")) <= (cost.files_opened, cost.rows_read)
         with session_settings(spark, {"parquet.filter.columnindex.enabled": "false"}):
             assert scanned(wanted) == (cost.files_opened, cost.rows_read)
-    assert costs["partitioned"].rows_read < costs["plain"].rows_read
-    if table_size == "large":
-        assert costs["clustered"].rows_read < costs["partitioned"].rows_read
+    assert costs["clustered"].rows_read < costs["partitioned"].rows_read < costs["plain"].rows_read
     assert_same_rows(tables.answers([question]), [(layout, wanted.count()) for layout in costs])
 
 
@@ -198,4 +205,5 @@ def test_scan_costs_show_the_gain_of_partitions_and_columns(spark, small_dir):
     assert len(read) == len(costs) == 20
     assert read["partitioned", "june_vendors"] < read["plain", "june_vendors"] / 3
     for layout in comparison.LAYOUTS:
-        assert 0 == read[layout, "total_rows"] < read[layout, "pickup_zones"] < read[layout, "routes"]
+        assert read[layout, "total_rows"] == 0
+        assert 0 < read[layout, "pickup_zones"] < read[layout, "routes"]

@@ -76,7 +76,8 @@ def typed_columns(columns: Mapping[str, str]) -> str:
 def _plain_decimal(value: str) -> str:
     written = f"if({value}::TEXT LIKE '%e%', try({value}::DECIMAL(38, 18))::TEXT, {value}::TEXT)"
     return rf"""CASE {value}
-        WHEN 0 THEN '0' WHEN 'NaN' THEN 'NaN' WHEN 'inf' THEN 'Infinity' WHEN '-inf' THEN '-Infinity'
+        WHEN 0 THEN '0' WHEN 'NaN' THEN 'NaN'
+        WHEN 'inf' THEN 'Infinity' WHEN '-inf' THEN '-Infinity'
         ELSE regexp_replace({written}, '\.0*$|(\.\d*[1-9])0*$', '\1') END"""
 
 
@@ -119,7 +120,7 @@ def expected_files(first: str, last: str) -> str:
     """The name of each service's file for a range of months."""
     return f"""(
         SELECT *, service || '_tripdata_' || month_label || '.csv.gz' AS source_file
-        FROM (SELECT unnest(['green', 'yellow']) AS service, month_label FROM {_months(first, last)})
+        FROM (SELECT unnest(['green', 'yellow']) AS service, * FROM {_months(first, last)})
     )"""
 
 
@@ -135,7 +136,8 @@ GREEN_LANDING = landed(GREEN)
 YELLOW_LANDING = landed(YELLOW)
 
 YELLOW_LOAD_HISTORY = f"""
-    SELECT replace(source_file, '.gz', '') AS filename, if(unfit = 0, 'loaded', 'refused') AS status,
+    SELECT replace(source_file, '.gz', '') AS filename,
+        if(unfit = 0, 'loaded', 'refused') AS status,
         line_count, unfit AS unfit_lines, coalesce(added_rows, 0) AS inserted_rows
     FROM {file_counts(LINES_BY_POSITION)}
     LEFT JOIN (
@@ -180,7 +182,7 @@ ON_DEMAND_RUNS = f"""
 BACKFILLED_MONTHS = f"""
     WITH added AS (
         SELECT filename || '.gz' AS source_file, count(*) AS added_rows
-        FROM (SELECT filename FROM ({GREEN_LANDING}) UNION ALL SELECT filename FROM ({YELLOW_LANDING}))
+        FROM (FROM ({GREEN_LANDING}) UNION ALL BY NAME FROM ({YELLOW_LANDING}))
         GROUP BY filename
     )
     SELECT service, replace(source_file, '.gz', '') AS filename,
@@ -223,7 +225,8 @@ MONTH_OUTPUT_SIZES = """
 ALIGNED_TRIPS = """
     WITH later AS (
         SELECT * EXCLUDE (airport_fee) REPLACE (
-            nullif(passenger_count, 'NaN') AS passenger_count, nullif(ratecodeid, 'NaN') AS ratecodeid)
+            nullif(passenger_count, 'NaN') AS passenger_count,
+            nullif(ratecodeid, 'NaN') AS ratecodeid)
         FROM yellow_trips_2024
     )
     SELECT * FROM yellow_trips
@@ -267,7 +270,7 @@ FILE_SIZES = f"""
 """
 
 INFERRED_TYPES = f"""
-    WITH files AS (SELECT source_file, string_split(lower(header_text), ',') AS names FROM trip_files),
+    WITH files AS (SELECT *, string_split(lower(header_text), ',') AS names FROM trip_files),
     named AS (
         SELECT source_file, generate_subscripts(names, 1)::INTEGER AS column_no,
             unnest(names) AS column_name

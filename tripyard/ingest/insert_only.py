@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from tripyard.functions.dates import month_label
 from tripyard.functions.keys import fingerprint, identifying_texts
 from tripyard.functions.quoting import text, texts
-from tripyard.operators.balance import grouped_evenly
+from tripyard.operators.balance import group_sizes, grouped_evenly
 from tripyard.operators.merge import rows_to_insert, subtract_copies
 from tripyard.services import Service
 from tripyard.storage import Storage, temporary_folder
 from tripyard.warehouse.layer import Layer
-from tripyard.warehouse.layouts import partition_sizes
 from tripyard.warehouse.lease import sole_writer
 
 KEY = "unique_row_id"
@@ -78,7 +77,7 @@ class InsertOnlyTable:
         ``batch`` comes from :meth:`keyed` and names each row's ``delivery``. The caller must be
         the :meth:`sole_writer`. Returns the number of rows of each delivery that added any.
         """
-        months = partition_sizes(batch, TRIP_MONTH)
+        months = group_sizes(batch, TRIP_MONTH)
         if not months:
             return {}
         in_months = F.expr(f"{TRIP_MONTH} IN ({texts(months)})")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tripyard.functions.dates import month_label
 from tripyard.months import Month
 from tripyard.operators.align import align_to_schema
+from tripyard.operators.balance import group_sizes, grouped_evenly
 from tripyard.services import Service
 from tripyard.session import side_by_side
 from tripyard.storage import Storage, write_output
 from tripyard.warehouse.layer import Layer
-from tripyard.warehouse.layouts import arranged_for_partitions
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,8 @@ def write_months(trips: DataFrame, folder: str, month: Month | None = None) -> N
     if month is not None:
         trips = trips.where(F.col("file_month").between(month.first_day, month.last_day))
     tagged = trips.withColumn(MONTH_COLUMN, F.expr(month_label("file_month")))
-    writer = arranged_for_partitions(tagged, MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
+    grouped = grouped_evenly(tagged, MONTH_COLUMN, group_sizes(tagged, MONTH_COLUMN))
+    writer = grouped.write.partitionBy(MONTH_COLUMN)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 
 

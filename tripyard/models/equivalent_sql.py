@@ -13,7 +13,7 @@ def _decimal(column: str) -> str:
 
 def _staged(service: Service, source: str) -> str:
     order = [service.dropoff, "pulocationid", "dolocationid", *service.layout]
-    trip_type, ehail_fee = (c if c in service.layout else "NULL" for c in ("trip_type", "ehail_fee"))
+    trip_type, ehail_fee = ("trip_type", "ehail_fee") if service == GREEN else ("NULL", "NULL")
     return f"""
         SELECT md5(vendorid || '-' || coalesce({service.pickup}::TEXT, '<null>')) AS trip_id,
             vendorid AS vendor_id, ratecodeid AS rate_code_id,

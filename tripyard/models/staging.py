@@ -88,7 +88,8 @@ def stage_services(trips: Mapping[Service, DataFrame]) -> DataFrame:
 
 def zone_checks(zones: DataFrame) -> list[Check]:
     """Both ends of a staged trip are in the zone lookup."""
-    return [Relationship(f"{end}_location_id", zones, "locationid") for end in ("pickup", "dropoff")]
+    columns = ("pickup_location_id", "dropoff_location_id")
+    return [Relationship(column, zones, "locationid") for column in columns]
 
 
 def payment_check() -> Check:

@@ -21,7 +21,7 @@ MIN_TASK_ROWS = 25_000
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
-    """Enough tasks to keep each one's rows bounded and, if there is work for them, all cores busy."""
+    """Enough tasks to bound each one's rows and, given enough work, to keep all cores busy."""
     busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_TASK_ROWS)
     return max(math.ceil(row_count / MAX_TASK_ROWS), busy_cores, 1)
 
@@ -40,6 +40,11 @@ def sorted_ranges(
     return ranges.drop("_origin").sortWithinPartitions(*order)
 
 
+def group_sizes(rows: DataFrame, key: str) -> dict[object, int]:
+    """The rows per value of a key that has few values, such as a day or a month."""
+    return dict(rows.groupBy(key).count().collect())
+
+
 def grouped_evenly(rows: DataFrame, key: str, sizes: Mapping[object, int]) -> DataFrame:
     """Shuffle rows so that a small group stays in one task and a large one is cut into many.
 

@@ -152,7 +152,7 @@ def _offences(rows: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> Da
         for number, (check, flag) in enumerate(zip(checks, flags, strict=True))
     )
     suspects = (
-        marked.select(*by, F.expr(f"stack({len(checks)}, {verdicts}) AS (check_no, suspect, value)"))
+        marked.selectExpr(*by, f"stack({len(checks)}, {verdicts}) AS (check_no, suspect, value)")
         .where("suspect")
         .groupBy(*by, "check_no", "value")
         .agg(F.count("*").alias("row_count"))

@@ -60,7 +60,7 @@ def describe_numbers(rows: DataFrame) -> DataFrame:
         F.expr("sum(copies) AS n"),
         F.expr("min(reached - copies) AS earlier"),
         # Clamping keeps rounding from giving a constant column a deviation.
-        F.expr("least(greatest(sum(value * copies) / sum(copies), min(value)), max(value)) AS mean"),
+        F.expr("least(greatest(sum(value * copies) / sum(copies), min(value)), max(value)) mean"),
     )
     # ``totals`` has one row per column.
     described = (

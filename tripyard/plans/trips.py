@@ -56,7 +56,8 @@ def _plausible(trips: DataFrame, service: Service, below: float) -> DataFrame:
 def ranked_by_distance(trips: DataFrame) -> DataFrame:
     """Trips with their ``sort_position`` from the longest; those without a distance are last."""
     measured = trips.withColumn("trip_distance", F.expr(nan_as_null("trip_distance")))
-    order, tasks = [F.desc_nulls_last("trip_distance")], task_count(trips.sparkSession, trips.count())
+    order = [F.desc_nulls_last("trip_distance")]
+    tasks = task_count(trips.sparkSession, trips.count())
     return with_running_total(measured, order, "sort_position", tasks=tasks)
 
 

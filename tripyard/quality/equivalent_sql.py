@@ -11,14 +11,15 @@ STAGING_CHECK_RESULTS = f"""
     WITH staged AS ({STAGED_GREEN})
     SELECT *, 'warn' AS severity, if(failures = 0, 'pass', 'warn') AS status FROM (VALUES
         ('unique', 'trip_id',
-            (SELECT count(trip_id) FROM (SELECT trip_id FROM staged GROUP BY 1 HAVING count(*) > 1))),
+            (SELECT count(*) FROM (SELECT trip_id FROM staged GROUP BY 1 HAVING count(*) > 1))),
         ('not_null', 'trip_id', (SELECT count(*) - count(trip_id) FROM staged)),
         ('relationships', 'pickup_location_id',
             (SELECT count(pickup_location_id) FROM staged WHERE pickup_location_id {_UNLISTED})),
         ('relationships', 'dropoff_location_id',
             (SELECT count(dropoff_location_id) FROM staged WHERE dropoff_location_id {_UNLISTED})),
         ('accepted_values', 'payment_type',
-            (SELECT count(DISTINCT payment_type) FROM staged WHERE payment_type NOT BETWEEN 1 AND 5))
+            (SELECT count(DISTINCT payment_type) FROM staged
+                WHERE payment_type NOT BETWEEN 1 AND 5))
     ) results(check_name, column_name, failures)
 """
 
@@ -72,7 +73,8 @@ UNACCEPTED_PAYMENTS = f"""
 
 PICKUPS_AGAINST_FILE_MONTH = f"""
     SELECT service, file_month, count(*) AS row_count,
-        count(*) FILTER (pickup >= file_month AND pickup < file_month + INTERVAL 1 MONTH) AS in_month,
+        count(*) FILTER (pickup >= file_month AND pickup < file_month + INTERVAL 1 MONTH)
+            AS in_month,
         count(*) FILTER (pickup < file_month) AS before_month,
         count(*) FILTER (pickup >= file_month + INTERVAL 1 MONTH) AS after_month,
         count(*) - count(pickup) AS no_time, min(pickup) AS first_pickup, max(pickup) AS last_pickup

@@ -33,7 +33,7 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
-        """The database that the session names in ``spark.tripyard.jdbc.url``, else an embedded one."""
+        """The database named in ``spark.tripyard.jdbc.url``, or else an embedded one."""
         return cls(spark.conf.get(URL_SETTING, EMBEDDED_URL))
 
     def create_empty(self, table: str, like: DataFrame) -> None:

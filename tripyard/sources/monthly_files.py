@@ -49,7 +49,8 @@ class MonthlyFile:
         """The file's first line."""
         if not self.in_pieces:
             return self._storage.first_line(self.path)
-        return self._storage.first_line(self._storage.entries(self.path, f"{PIECE_PREFIX}*")[0].path)
+        pieces = self._storage.entries(self.path, f"{PIECE_PREFIX}*")
+        return self._storage.first_line(pieces[0].path)
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,8 @@ def row_groups(spark: SparkSession, path: str) -> DataFrame:
         footer = pq.read_metadata(location, filesystem=system)
         for number in range(footer.num_row_groups):
             group = footer.row_group(number)
-            chunks = {c.path_in_schema.lower(): c for c in map(group.column, range(group.num_columns))}
+            stored = map(group.column, range(group.num_columns))
+            chunks = {chunk.path_in_schema.lower(): chunk for chunk in stored}
             ranges = {name: found for name, chunk in chunks.items() if (found := bounds(chunk))}
             yield {
                 "path": uri,

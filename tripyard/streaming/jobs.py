@@ -14,7 +14,7 @@ from tripyard.functions.casts import nan_as_null
 from tripyard.functions.dates import month_label
 from tripyard.functions.quoting import schema_text
 from tripyard.models.staging import stage_trips
-from tripyard.operators.balance import grouped_evenly
+from tripyard.operators.balance import group_sizes, grouped_evenly
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.merge import unseen_rows
 from tripyard.plans.zones import with_zone_name
@@ -30,7 +30,7 @@ from tripyard.streaming.sinks import (
 )
 from tripyard.tips.model import ModelVersions
 from tripyard.tips.serving import RESPONSES_SCHEMA, answer_requests, distinct_requests
-from tripyard.warehouse.layouts import partition_counts, partition_sizes
+from tripyard.warehouse.layouts import partition_counts
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class StagedTrips(StreamJob):
         month = f"coalesce({month_label('pickup_datetime')}, 'undated') AS pickup_month"
         with temporary_folder(spark, "batch") as scratch:
             staged = materialize(stage_trips(trips, self.service).selectExpr("*", month), scratch)
-            months = partition_sizes(staged, "pickup_month")
+            months = group_sizes(staged, "pickup_month")
             new = unseen_rows(staged, self._stored(spark, "{" + ",".join(months) + "}"), "trip_id")
             writer = grouped_evenly(new, "pickup_month", months).write
             writer.partitionBy("pickup_month").mode("append").parquet(f"{self.folder}/trips")

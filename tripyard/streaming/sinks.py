@@ -90,7 +90,8 @@ class FiguresTable:
     def _store(self, changed: DataFrame, batch_no: int) -> None:
         if batch_no and batch_no % SNAPSHOT_EVERY == 0:
             earlier = self._since_snapshot(changed.sparkSession, range(batch_no))
-            changed = self._latest(earlier.unionByName(changed.withColumn(BATCH_NO, F.lit(batch_no))))
+            numbered = changed.withColumn(BATCH_NO, F.lit(batch_no))
+            changed = self._latest(earlier.unionByName(numbered))
         self.changes.write(changed, batch_no)
 
     def _since_snapshot(self, spark: SparkSession, batches: Sequence[int]) -> DataFrame:

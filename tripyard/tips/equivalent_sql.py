@@ -6,6 +6,7 @@ from tripyard.tips.features import CATEGORIES, FEATURE_TABLE, FEATURES, NUMBERS
 
 _COLUMNS = ", ".join(FEATURE_TABLE)
 _LATEST = "(SELECT max(model_version) FROM tip_models)"
+_EACH_VERSION = "unnest((SELECT list(DISTINCT model_version) FROM tip_models))"
 
 FEATURE_ROWS = """
     SELECT passenger_count, if(isfinite(trip_distance), trip_distance, NULL) AS trip_distance,
@@ -67,16 +68,20 @@ FEATURE_STATISTICS = " UNION ALL BY NAME ".join(
 LATEST_PREDICTIONS = f"SELECT {_COLUMNS}, predicted_tip_amount FROM ({_predicted(FEATURE_ROWS)})"
 
 _CONTRIBUTIONS = ", ".join(
-    f"{_sum_over_terms(name, f'{_term_value(name)} - train_mean')} AS of_{name}" for name in FEATURES
+    f"{_sum_over_terms(name, f'{_term_value(name)} - train_mean')} AS of_{name}"
+    for name in FEATURES
+)
+_RANKED = ", ".join(
+    f"{{size: -abs(of_{name}), name: '{name}', part: of_{name}}}" for name in FEATURES
 )
-_RANKED = ", ".join(f"{{size: -abs(of_{name}), name: '{name}', part: of_{name}}}" for name in FEATURES)
 _TOP_THREE = ", ".join(
     f"ranked[{n}].name AS feature_{n}, ranked[{n}].part AS contribution_{n}" for n in (1, 2, 3)
 )
 
 LATEST_EXPLANATIONS = f"""
     SELECT {_COLUMNS}, predicted_tip_amount,
-        (SELECT sum(weight * train_mean) FROM tip_models WHERE model_version = {_LATEST}) AS baseline,
+        (SELECT sum(weight * train_mean) FROM tip_models WHERE model_version = {_LATEST})
+            AS baseline,
         {_TOP_THREE}
     FROM (
         SELECT *, list_sort([{_RANKED}]) AS ranked
@@ -95,10 +100,11 @@ FEATURE_IMPORTANCE = f"""
 VERSION_METRICS = f"""
     WITH errors AS (
         SELECT model_version, tip_amount, tip_amount - predicted_tip_amount AS error
-        FROM ({_predicted(LABELLED_ROWS, "unnest((SELECT list(DISTINCT model_version) FROM tip_models))")})
+        FROM ({_predicted(LABELLED_ROWS, _EACH_VERSION)})
     )
     SELECT model_version, count(error) AS row_count, avg(abs(error)) AS mae,
-        avg(error * error) AS mse, sqrt(mse) AS rmse, 1 - mse / nullif(var_pop(tip_amount), 0) AS r2,
+        avg(error * error) AS mse, sqrt(mse) AS rmse,
+        1 - mse / nullif(var_pop(tip_amount), 0) AS r2,
         1 - var_pop(error) / nullif(var_pop(tip_amount), 0) AS explained_variance,
         mse IS NOT NULL AND row_number() OVER (ORDER BY mse, model_version DESC) = 1 AS is_best
     FROM (SELECT DISTINCT model_version FROM tip_models) LEFT JOIN errors USING (model_version)
@@ -115,7 +121,8 @@ ERRORS_BY_ZONE = f"""
 
 _JSON_NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 _NUMBERS_ARE_NUMBERS = " AND ".join(
-    f"coalesce(nullif(json_type(item, '{name}'), 'NULL') IN {_JSON_NUMBER}, true)" for name in NUMBERS
+    f"coalesce(nullif(json_type(item, '{name}'), 'NULL') IN {_JSON_NUMBER}, true)"
+    for name in NUMBERS
 )
 _REQUESTED_NUMBERS = ", ".join(f"try((item->>'{name}')::DOUBLE) AS {name}" for name in NUMBERS)
 _REQUESTED_CATEGORIES = ", ".join(
@@ -147,7 +154,7 @@ RESPONSES = f"""
         FROM judged WHERE status = 'ok'
     )
     SELECT request_id, instance_no, model_version, status, {_PREDICTION} AS predicted_tip_amount
-    FROM (SELECT * EXCLUDE (item), {_REQUESTED_NUMBERS}, {_REQUESTED_CATEGORIES} FROM instances) trip
+    FROM (SELECT *, {_REQUESTED_NUMBERS}, {_REQUESTED_CATEGORIES} FROM instances) trip
     UNION ALL
     SELECT request_id, 0, model_version, status, NULL FROM judged WHERE status != 'ok'
 """

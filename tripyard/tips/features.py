@@ -30,7 +30,7 @@ _SPLIT_BUCKETS = 10_000
 
 
 def feature_rows(trips: DataFrame) -> DataFrame:
-    """The features and the tip of every trip with a fare other than 0; only finite numbers count."""
+    """The features and tip of every trip with a fare other than 0. NaN and infinity are null."""
     trip_types = {name.lower(): sql_type for name, sql_type in trips.dtypes}
     columns = []
     for name, sql_type in FEATURE_TABLE.items():
@@ -58,7 +58,8 @@ def with_split(rows: DataFrame, eval_share: float = 0.2) -> DataFrame:
     changes sides with the partitioning, a rerun or the arrival of other rows.
     """
     bucket = F.pmod(F.xxhash64(*FEATURE_TABLE), _SPLIT_BUCKETS)
-    return rows.withColumn(SPLIT, F.when(bucket < eval_share * _SPLIT_BUCKETS, EVAL).otherwise(TRAIN))
+    is_held_out = bucket < eval_share * _SPLIT_BUCKETS
+    return rows.withColumn(SPLIT, F.when(is_held_out, EVAL).otherwise(TRAIN))
 
 
 def training_rows(split_rows: DataFrame) -> DataFrame:

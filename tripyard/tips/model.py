@@ -23,6 +23,9 @@ from tripyard.tips.features import CATEGORIES, FEATURES, NUMBERS
 INTERCEPT = "intercept"
 PREDICTION = "predicted_tip_amount"
 VERSION = "model_version"
+TERMS_SCHEMA = (
+    "feature string, category string, weight double, train_mean double, train_stddev double"
+)
 
 # The few numbers per model that are the same for every trip, as aggregates over its terms.
 _CONSTANTS = {
@@ -65,7 +68,7 @@ class TipModel:
             *rows.columns,
             F.expr(f"{_PREDICTED} AS {PREDICTION}"),
             F.expr("_baseline AS baseline"),
-            *(F.expr(f"{_PARTS[name]} - _{name}_usual AS {name}_contribution") for name in FEATURES),
+            *(F.expr(f"{_PARTS[f]} - _{f}_usual AS {f}_contribution") for f in FEATURES),
         )
 
     def explain(self, rows: DataFrame, top: int = 3) -> DataFrame:
@@ -81,7 +84,8 @@ class TipModel:
             f"{name}_contribution AS contribution)"
             for name in FEATURES
         )
-        ranked = self.contributions(rows).selectExpr("*", f"sort_array(array({entries})) AS _ranked")
+        in_order = f"sort_array(array({entries})) AS _ranked"
+        ranked = self.contributions(rows).selectExpr("*", in_order)
         leading = [
             f"_ranked[{place}].{field} AS {field}_{place + 1}"
             for place in range(top)
@@ -100,7 +104,8 @@ class TipModel:
         values = self.terms.selectExpr(*_CONSTANTS.values()).collect()[0]
         if None in values:
             raise ValueError("the model has no terms")
-        return [f"{number(value)} AS {name}" for name, value in zip(_CONSTANTS, values, strict=True)]
+        named = zip(_CONSTANTS, values, strict=True)
+        return [f"{number(value)} AS {name}" for name, value in named]
 
     def _with_weights(self, rows: DataFrame) -> DataFrame:
         return _with_category_weights(rows, self.terms).selectExpr("*", *self._constants)
@@ -134,7 +139,7 @@ class ModelVersions:
         return TipModel(self.terms.where(F.col(VERSION) == self.numbers[-1]).drop(VERSION))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction of each row's own ``model_version``; null if there is no such model."""
+        """Add the prediction of each row's own ``model_version``; null if that is unknown."""
         constants = self.terms.groupBy(VERSION).agg(
             *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _CONSTANTS.items())
         )

@@ -42,7 +42,8 @@ class ModelRegistry:
 
     def load_all(self, name: str) -> ModelVersions:
         """Every version of a model, for requests that choose their own."""
-        return ModelVersions.of({number: self.load(name, number) for number in self._exported(name)})
+        versions = self._exported(name)
+        return ModelVersions.of({version: self.load(name, version) for version in versions})
 
     def _exported(self, name: str) -> list[int]:
         if not (versions := self.versions(name)):

@@ -85,7 +85,8 @@ def _with_trips(requests: DataFrame) -> DataFrame:
     keys = ", ".join(f"{key}: variant" for key in (*NUMBERS, *_CATEGORY_KEYS.values()))
     instances = f"try_variant_get(wrapped, '$[0].instances', 'array<struct<{keys}>>')"
 
-    is_valid = " AND ".join(["item IS NOT NULL", *(_is_number_or_null(f"item.{n}") for n in NUMBERS)])
+    are_numbers = (_is_number_or_null(f"item.{name}") for name in NUMBERS)
+    is_valid = " AND ".join(["item IS NOT NULL", *are_numbers])
     features = [f"try_cast(item.{name} AS double) AS {name}" for name in NUMBERS]
     features += [f"{_category(f'item.{key}')} AS {name}" for name, key in _CATEGORY_KEYS.items()]
     trip = f"struct({is_valid} AS is_valid, {', '.join(features)})"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators.frames import literal_frame
 from tripyard.tips.features import FEATURES
-from tripyard.tips.model import INTERCEPT, TipModel
+from tripyard.tips.model import INTERCEPT, TERMS_SCHEMA, TipModel
 from tripyard.tips.moments import Moments, Term, gather_moments
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,8 @@ class Fit:
                 rows.append((*term, per_unit, scale.mean, scale.stddev))
             else:
                 rows.append((*term, weight, mean, None))
-        schema = "feature string, category string, weight double, train_mean double, train_stddev double"
-        return TipModel(literal_frame(spark, [(INTERCEPT, "", intercept, 1.0, None), *rows], schema))
+        rows.append((INTERCEPT, "", intercept, 1.0, None))
+        return TipModel(literal_frame(spark, rows, TERMS_SCHEMA))
 
 
 def train(rows: DataFrame, l1: float = 0.0, l2: float = 0.0) -> TipModel:

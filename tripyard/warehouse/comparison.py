@@ -44,6 +44,15 @@ class Question:
             conditions["vendorid"] = f"vendorid = {self.vendor:d}"
         return conditions
 
+    def filter(self, service: Service) -> str:
+        """SQL for whether a trip counts."""
+        return " AND ".join(self.conditions(service).values()) or "true"
+
+    def count(self, service: Service) -> str:
+        """Aggregate SQL for the answer."""
+        counted = f"DISTINCT struct({', '.join(self.distinct)})" if self.distinct else "*"
+        return f"count({counted}) FILTER (WHERE {self.filter(service)})"
+
 
 TOTAL_ROWS = Question("total_rows")
 JUNE_VENDORS = Question("june_vendors", ("vendorid",), (date(2019, 6, 1), date(2019, 6, 30)))
@@ -65,11 +74,12 @@ class LayoutSet:
 
     def build_copies(self) -> None:
         """Create or replace the three stored copies. The external table is read only once."""
-        plain = self.layer.replace_table(self.table("plain"), self.layer.read(self.table("external")))
+        external = self.layer.read(self.table("external"))
+        plain = self.layer.replace_table(self.table("plain"), external)
 
         def partition(layout: str) -> DayTable:
-            name, time_column = self.table(layout), self.service.pickup
-            return DayTable.write(self.layer, name, plain, time_column, PICKUP_DAY, DAY_LAYOUTS[layout])
+            name, pickup = self.table(layout), self.service.pickup
+            return DayTable.write(self.layer, name, plain, pickup, PICKUP_DAY, DAY_LAYOUTS[layout])
 
         side_by_side(self.layer.spark, partition, DAY_LAYOUTS, at_once=len(DAY_LAYOUTS))
 
@@ -90,12 +100,9 @@ class LayoutSet:
         return union_all(partial).groupBy("layout").pivot("question", names).max("answer")
 
     def _ask(self, layout: str, trips: DataFrame, questions: Sequence[Question]) -> DataFrame:
-        filters = [" AND ".join(q.conditions(self.service).values()) or "true" for q in questions]
-        counts = []
-        for question, wanted in zip(questions, filters, strict=True):
-            counted = f"DISTINCT struct({', '.join(question.distinct)})" if question.distinct else "*"
-            counts.append(f"{text(question.name)}, count({counted}) FILTER (WHERE {wanted})")
-        answers = trips.where(" OR ".join(filters)).selectExpr(f"map({', '.join(counts)}) AS counts")
-        return answers.select(
-            F.lit(layout).alias("layout"), F.explode("counts").alias("question", "answer")
+        counts = ", ".join(f"{text(q.name)}, {q.count(self.service)}" for q in questions)
+        return (
+            trips.where(" OR ".join(question.filter(self.service) for question in questions))
+            .selectExpr(f"map({counts}) AS counts")
+            .select(F.lit(layout).alias("layout"), F.explode("counts").alias("question", "answer"))
         )

@@ -35,7 +35,8 @@ PARTITION_SIZES = """
 """
 
 JUNE_TRIPS = """
-    SELECT * FROM yellow_trips WHERE tpep_pickup_datetime::DATE BETWEEN '2019-06-01' AND '2019-06-30'
+    SELECT * FROM yellow_trips
+    WHERE tpep_pickup_datetime::DATE BETWEEN '2019-06-01' AND '2019-06-30'
 """
 
 TRIPS_PER_PICKUP_DAY_AND_VENDOR = """

@@ -51,8 +51,8 @@ class Layer:
         """A table or view, read by its qualified name."""
         return self.spark.table(self.qualified(table))
 
-    def properties(self, table: str) -> dict[str, str]:
-        """The properties with which a table was declared."""
+    def options(self, table: str) -> dict[str, str]:
+        """The options with which a table was declared."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
 
     def create_if_absent(
@@ -60,25 +60,28 @@ class Layer:
         table: str,
         columns: Mapping[str, str],
         partition_by: str | None = None,
-        properties: Mapping[str, str] | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> None:
-        """Declare a table from its column names and SQL types, unless it exists."""
+        """Declare a table from its column names and SQL types, unless it exists.
+
+        ``options`` go to the Parquet writer, and are kept as the table's properties.
+        """
+        storage, location = Storage(self.spark), self.location(table)
         if self.spark.catalog.tableExists(self.qualified(table)):
-            if Storage(self.spark).qualified(self.stored_at(table)) != self.location(table):
+            if storage.qualified(self.stored_at(table)) != location:
                 raise ValueError(f"{table} is an external table, which this layer must not write")
             return
-        clauses = ["USING parquet", f"LOCATION {text(self.location(table))}"]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({identifier(partition_by)})")
-            # Overwriting replaces every partition, whatever the session's default.
-            clauses.append("OPTIONS (partitionOverwriteMode 'static')")
-        if properties:
-            pairs = ", ".join(f"{text(key)} = {text(value)}" for key, value in properties.items())
-            clauses.append(f"TBLPROPERTIES ({pairs})")
-        Storage(self.spark).make_folder(self.location(table))
+        # Overwriting replaces every partition, whatever the session's default.
+        settings = {"partitionOverwriteMode": "static", **(options or {})}
+        pairs = ", ".join(f"{text(key)} = {text(value)}" for key, value in settings.items())
+        partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
+        storage.make_folder(location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema_text(columns)}) "
-            + " ".join(clauses)
+            f"""
+            CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema_text(columns)})
+            USING parquet OPTIONS ({pairs}) {partitioning}
+            LOCATION {text(location)} TBLPROPERTIES ({pairs})
+            """
         )
 
     def is_view(self, name: str) -> bool:
@@ -110,11 +113,11 @@ class Layer:
         table: str,
         rows: DataFrame,
         partition_by: str | None = None,
-        properties: Mapping[str, str] | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Create or replace a table with the schema and content of ``rows``, and read it."""
         self.drop(table)
-        self.create_if_absent(table, dict(rows.dtypes), partition_by, properties)
+        self.create_if_absent(table, dict(rows.dtypes), partition_by, options)
         self.refill(table, rows)
         return self.read(table)
 

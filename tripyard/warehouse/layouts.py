@@ -15,6 +15,9 @@ from tripyard.warehouse.layer import Layer
 
 MAX_CLUSTER_COLUMNS = 4
 
+_ROW_GROUPS_PER_FILE = 4
+_SMALLEST_ROW_GROUP = 2000
+
 _DAY_COLUMN = "tripyard.day_column"
 _REQUIRES_RANGE = "tripyard.requires_range"
 
@@ -23,34 +26,21 @@ class DateRangeRequired(ValueError):
     """A table that guards against full scans was read without a range of days."""
 
 
-def partition_sizes(rows: DataFrame, partition: str) -> dict[object, int]:
-    """The rows that each partition would get. Partitions are days or months, so they are few."""
-    return dict(rows.groupBy(partition).count().collect())
-
-
-def arranged_for_partitions(
-    rows: DataFrame, partition: str, cluster_by: Sequence[str] = ()
-) -> DataFrame:
-    """Shuffle rows so that a small partition becomes one file and a large one many.
-
-    With ``cluster_by``, every file is in that order, and the files of a large partition hold
-    ranges that follow each other.
-    """
-    sizes = partition_sizes(rows, partition)
-    if cluster_by and max(sizes.values(), default=0) > balance.MIN_TASK_ROWS:
-        tasks = balance.task_count(rows.sparkSession, sum(sizes.values()))
-        return balance.sorted_ranges(rows, [partition, *cluster_by], tasks)
-    grouped = balance.grouped_evenly(rows, partition, sizes)
-    return grouped.sortWithinPartitions(partition, *cluster_by)
-
-
 def write_clustered(
     layer: Layer, table: str, rows: DataFrame, cluster_by: Sequence[str]
 ) -> DataFrame:
     """Create or replace an unpartitioned table whose files hold sorted, consecutive ranges."""
     _check_cluster_columns(cluster_by, at_least=1)
-    tasks = balance.task_count(layer.spark, rows.count())
-    return layer.replace_table(table, balance.sorted_ranges(rows, cluster_by, tasks))
+    row_count = rows.count()
+    tasks = balance.task_count(layer.spark, row_count)
+    in_ranges = balance.sorted_ranges(rows, cluster_by, tasks)
+    return layer.replace_table(table, in_ranges, options=_skippable_row_groups(row_count // tasks))
+
+
+def _skippable_row_groups(usual_rows: int) -> dict[str, str]:
+    """Options that cut a sorted file into a few row groups, of which a filter can skip most."""
+    group_rows = min(usual_rows, balance.MAX_TASK_ROWS) // _ROW_GROUPS_PER_FILE
+    return {"parquet.block.row.count.limit": str(max(group_rows, _SMALLEST_ROW_GROUP))}
 
 
 def _check_cluster_columns(cluster_by: Sequence[str], at_least: int) -> None:
@@ -80,24 +70,35 @@ class DayTable:
         cluster_by: Sequence[str] = (),
         requires_range: bool = False,
     ) -> DayTable:
-        """Create or replace the table, partitioned by the date of ``time_column``."""
+        """Create or replace the table, partitioned by the date of ``time_column``.
+
+        A small day becomes one file and a large day many. With ``cluster_by``, every file is in
+        that order, and the files of a large day hold ranges that follow each other.
+        """
         _check_cluster_columns(cluster_by, at_least=0)
         dated = rows.withColumn(day_column, F.col(time_column).cast("date"))
-        layer.replace_table(
-            name,
-            arranged_for_partitions(dated, day_column, cluster_by),
-            partition_by=day_column,
-            properties={_DAY_COLUMN: day_column, _REQUIRES_RANGE: str(requires_range).lower()},
-        )
+        sizes = balance.group_sizes(dated, day_column)
+        row_count = sum(sizes.values())
+        options = {_DAY_COLUMN: day_column, _REQUIRES_RANGE: str(requires_range).lower()}
+        if cluster_by:
+            options |= _skippable_row_groups(row_count // max(len(sizes), 1))
+
+        if cluster_by and any(size > balance.MIN_TASK_ROWS for size in sizes.values()):
+            tasks = balance.task_count(layer.spark, row_count)
+            arranged = balance.sorted_ranges(dated, [day_column, *cluster_by], tasks)
+        else:
+            grouped = balance.grouped_evenly(dated, day_column, sizes)
+            arranged = grouped.sortWithinPartitions(day_column, *cluster_by)
+        layer.replace_table(name, arranged, day_column, options)
         return cls(layer, name, day_column, requires_range)
 
     @classmethod
     def open(cls, layer: Layer, name: str) -> DayTable:
         """A table that :meth:`write` made, given its name."""
-        properties = layer.properties(name)
-        if _DAY_COLUMN not in properties:
+        options = layer.options(name)
+        if _DAY_COLUMN not in options:
             raise ValueError(f"{name} is not partitioned by day")
-        return cls(layer, name, properties[_DAY_COLUMN], properties[_REQUIRES_RANGE] == "true")
+        return cls(layer, name, options[_DAY_COLUMN], options[_REQUIRES_RANGE] == "true")
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows of a range of whole days, opening only those days' partitions.
