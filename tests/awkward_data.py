@@ -67,7 +67,13 @@ _BODIES = [
     '"instances"',
     '{"instances": [{"fare_amount": 9.5',
     '{"instances": [{}]} trailing text',
-    '{"instances": [{}]}, 19',
+    '{"instances": [{}]}, {}',
+    '{"instances": [{}]}]}',
+    '{"instances": [3, {"instances": [{}]}]}',
+    '{"instances": [""]}',
+    '{"instances": [{"note": 1, "note": 2}], "error": "none", "length": 0}',
+    "[" * 5000,
+    "null",
     "{'instances': [{}]}",
     '{"instances": []}',
     '{"instances": null}',

@@ -106,6 +106,21 @@ def test_a_restart_completes_a_load_wherever_it_stopped(layer, folder, monkeypat
     assert written.items() <= data_files(layer.location(GREEN.dataset)).items()
 
 
+def test_a_restart_does_not_read_the_groups_that_were_finished(layer, folder, monkeypatch):
+    monkeypatch.setattr("tripyard.ingest.landing.GROUP_BYTES", 1)
+    february = local_path(folder) / f"{FEBRUARY}.gz"
+    complete = february.read_bytes()
+    # Deliberately cut off, like a transfer that broke down.
+    february.write_bytes(complete[:-20])
+    with pytest.raises(Exception, match=f"FAILED_READ_FILE.*{FEBRUARY}"):
+        Landing(layer, GREEN).load_folder(folder)
+
+    february.write_bytes(complete)
+    loads = Landing(layer, GREEN).load_folder(folder)
+    assert [(load.load_no, load.inserted_rows) for load in loads] == [(1, 0), (1, 4), (1, 0)]
+    assert_same_rows(landed(layer), LANDED)
+
+
 def test_a_new_catalog_finds_the_earlier_loads(spark, layer, folder):
     load_month(layer, folder, month=1)
     later = Layer(spark, f"{layer.name}_again", layer.folder)

@@ -141,9 +141,11 @@ def test_a_temporary_folder_goes_even_after_a_failure(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
+def test_a_cluster_must_name_its_shared_folder_and_database(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    with pytest.raises(RuntimeError, match="spark.tripyard.jdbc.url"):
+        Database.of_session(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert storage.shared_folder(named) == "hdfs:///shared"

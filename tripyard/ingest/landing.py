@@ -21,6 +21,10 @@ from tripyard.warehouse.layer import Layer
 
 log = logging.getLogger(__name__)
 
+# Files are loaded and logged in groups of about this compressed size. That bounds the staging
+# table, and the work that a restart has to repeat.
+GROUP_BYTES = 256 * 1024**3
+
 # Where a landing table's types differ from the files': ids stay text as written.
 _LANDING_TYPES = {
     "vendorid": "string",
@@ -70,6 +74,18 @@ def landed_name(source_file: str) -> str:
     return source_file.removesuffix(".gz")
 
 
+def _in_groups(files: Sequence[MonthlyFile]) -> list[list[MonthlyFile]]:
+    """The files in order, cut into at least one group; only a lone file exceeds the size limit."""
+    groups, size = [[]], 0
+    for file in files:
+        size += file.stored_bytes
+        if groups[-1] and size > GROUP_BYTES:
+            groups.append([])
+            size = file.stored_bytes
+        groups[-1].append(file)
+    return groups
+
+
 class Landing:
     """A service's landing table, its staging table and its log of loads, created if absent."""
 
@@ -120,7 +136,7 @@ class Landing:
     def load(
         self, files: Sequence[MonthlyFile], force: bool = False, lines: DataFrame | None = None
     ) -> list[FileLoad]:
-        """Load files in one job, with the result of loading them one at a time in this order.
+        """Load many files at once, with the result of loading them one by one in this order.
 
         Lines are read by position. A file with a line that does not fit adds nothing and does
         not stop the others. A file that has not changed since its last finished load is not
@@ -136,8 +152,8 @@ class Landing:
                 else:
                     load_numbers[file.name] = last.load_no + 1 if last else 1
             if load_numbers or force:
-                due = [file for file in files if file.name in load_numbers]
-                loads.update(self._load(due, load_numbers, lines))
+                for group in _in_groups([file for file in files if file.name in load_numbers]):
+                    loads.update(self._load(group, load_numbers, lines))
             return [loads[file.name] for file in files]
 
     def _earlier_loads(self) -> dict[str, FileLoad]:

@@ -16,7 +16,7 @@ from tripyard.functions.quoting import schema_text
 from tripyard.ingest import database, inspection, lake
 from tripyard.ingest.conversion import convert_years, read_converted
 from tripyard.ingest.insert_only import InsertOnlyTable
-from tripyard.ingest.landing import Landing, backfill, load_month, load_services
+from tripyard.ingest.landing import Landing, backfill, load_month, load_scheduled, load_services
 from tripyard.months import Month
 from tripyard.operators.frames import literal_frame
 from tripyard.services import GREEN, SERVICES, YELLOW, Service
@@ -90,9 +90,13 @@ def landing_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_all_files(spark: SparkSession, data_dir: str, service: Service) -> Landing:
-    landing = Landing(Layer.private(spark, "landing"), service)
-    with Archive.open(spark, data_dir).only(service).restored() as folder:
-        landing.load_folder(folder)
+    """Catch up on the earlier months together, then load the last as its scheduled run does."""
+    layer, archive = Layer.private(spark, "landing"), Archive.open(spark, data_dir).only(service)
+    landing, months = Landing(layer, service), sorted(file.month for file in archive.files)
+    with archive.restored() as folder:
+        landing.load_folder(folder, months[:-1])
+        if months:
+            load_scheduled(layer, folder, service.name, months[-1].first_day)
     return landing
 
 

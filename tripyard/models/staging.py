@@ -32,8 +32,11 @@ _MONEY = (
 
 
 def trip_key(service: Service) -> list[str]:
-    """The raw columns that identify a trip."""
-    return ["vendorid", service.pickup]
+    """The raw columns that identify a trip.
+
+    The time comes first: Spark sorts fastest when the first column settles most comparisons.
+    """
+    return [service.pickup, "vendorid"]
 
 
 def survivor_order(service: Service) -> list[str]:
@@ -104,7 +107,7 @@ def staging_checks(zones: DataFrame) -> list[Check]:
 
 def _staged_columns(service: Service) -> dict[str, str]:
     return {
-        "trip_id": surrogate_key(*trip_key(service)),
+        "trip_id": surrogate_key("vendorid", service.pickup),
         "vendor_id": "vendorid",
         "rate_code_id": "ratecodeid",
         "pickup_location_id": "pulocationid",

@@ -88,27 +88,3 @@ def _interpolated(share: float) -> str:
         for rounded in ("floor", "ceil")
     )
     return f"{below} + ({above} - {below}) * ({share}D * (max(n) - 1) % 1)"
-
-
-def approximate_quartiles(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0005
-) -> DataFrame:
-    """Exact count and extremes, and quartiles from mergeable sketches, in one scan.
-
-    Each quartile is a finite value of the column whose rank is off by at most ``rank_error``
-    times the number of values.
-    """
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-
-    def record(name: str) -> dict[str, str]:
-        value = finite(f"double({identifier(name)})")
-        sketched = f"percentile_approx({value}, array({shares}), {round(1 / rank_error)})"
-        return {
-            "column_name": text(name),
-            "value_count": f"count({value})",
-            "min_value": f"min({value})",
-            **{quartile: f"{sketched}[{place}]" for place, quartile in enumerate(QUARTILES)},
-            "max_value": f"max({value})",
-        }
-
-    return one_row_each(rows, [record(name) for name in columns])

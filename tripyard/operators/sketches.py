@@ -1,16 +1,25 @@
-"""Distinct counts from sketches, for tables where exact ones cost too much."""
+"""Distinct counts and quartiles from sketches, for tables where exact ones cost too much.
+
+The table is read once and only sketches move. They are merged in two steps, so that no task has
+to merge one from every scan task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.quoting import identifier
+from tripyard.functions.casts import finite
+from tripyard.functions.quoting import identifier, text
+from tripyard.operators.profile import QUARTILES, one_row_each
 
 # HyperLogLog with 2^15 buckets has a standard error of about 0.6%.
 _LOG_BUCKETS = 15
+# A KLL sketch of this size misses a rank by under 0.04% of the values, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 8192
+_MERGE_GROUPS = 256
 
 
 def distinct_estimates(
@@ -22,9 +31,9 @@ def distinct_estimates(
     null is not counted. ``row_count`` is exact, and ``is_total`` marks the whole table's row.
     The total merges the groups' sketches, so the table is read once and only sketches move.
     """
-    groups = rows.groupBy(by).agg(
+    groups = rows.groupBy(by, _merge_group()).agg(
         F.count("*").alias("row_count"),
-        *(F.expr(_sketch(columns)).alias(name) for name, columns in counted.items()),
+        *(F.expr(_distinct_sketch(columns)).alias(name) for name, columns in counted.items()),
     )
     in_group_and_total = groups.withColumn("is_total", F.explode(F.lit([False, True])))
     # An empty table still has a total.
@@ -39,7 +48,41 @@ def distinct_estimates(
     )
 
 
-def _sketch(columns: Sequence[str]) -> str:
+def approximate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact count and extremes of each column's finite values, and three of them as quartiles."""
+    values = {name: finite(f"double({identifier(name)})") for name in columns}
+    groups = rows.groupBy(_merge_group()).agg(
+        *(
+            F.expr(
+                f"struct(count({value}) AS n, min({value}) AS low, max({value}) AS high, "
+                f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS sketch)"
+            ).alias(name)
+            for name, value in values.items()
+        )
+    )
+
+    def record(name: str) -> dict[str, str]:
+        part = identifier(name)
+        merged = f"if(sum({part}.n) > 0, kll_merge_agg_double({part}.sketch), NULL)"
+        return {
+            "column_name": text(name),
+            "value_count": f"coalesce(sum({part}.n), 0)",
+            "min_value": f"min({part}.low)",
+            **{
+                quartile: f"kll_sketch_get_quantile_double({merged}, {share}D)"
+                for quartile, share in QUARTILES.items()
+            },
+            "max_value": f"max({part}.high)",
+        }
+
+    return one_row_each(groups, [record(name) for name in columns])
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
+def _distinct_sketch(columns: Sequence[str]) -> str:
     quoted = [identifier(column) for column in columns]
     complete = " AND ".join(f"{column} IS NOT NULL" for column in quoted)
     return f"hll_sketch_agg(if({complete}, xxhash64({', '.join(quoted)}), NULL), {_LOG_BUCKETS})"

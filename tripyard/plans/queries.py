@@ -13,7 +13,7 @@ from tripyard.models.staging import stage_services
 from tripyard.months import Month
 from tripyard.operators import profile
 from tripyard.operators.frames import union_all
-from tripyard.operators.sketches import distinct_estimates
+from tripyard.operators.sketches import approximate_quartiles, distinct_estimates
 from tripyard.plans import trips, zones
 from tripyard.services import GREEN, YELLOW
 from tripyard.sources.datasets import TRIP_TABLES, read_services, read_table, read_zones
@@ -134,7 +134,7 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the distance and every amount of yellow trips."""
     columns = [name for name, sql_type in YELLOW.layout.items() if sql_type == "double"]
-    return profile.approximate_quartiles(read_table(spark, data_dir, "yellow_trips"), columns)
+    return approximate_quartiles(read_table(spark, data_dir, "yellow_trips"), columns)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

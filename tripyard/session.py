@@ -37,6 +37,11 @@ def local_settings(cores: int) -> dict[str, str]:
     }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.quoting import identifier, text
+from tripyard.session import is_local
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,10 @@ class Database:
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
         """The database named in ``spark.tripyard.jdbc.url``, or else an embedded one."""
-        return cls(spark.conf.get(URL_SETTING, EMBEDDED_URL))
+        url = spark.conf.get(URL_SETTING, None)
+        if url is None and not is_local(spark):
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        return cls(url or EMBEDDED_URL)
 
     def create_empty(self, table: str, like: DataFrame) -> None:
         """Replace a table with an empty one that has the schema of ``like``."""

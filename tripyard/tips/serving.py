@@ -22,6 +22,11 @@ _CATEGORY_KEYS = {
     "dolocationid": "DOLocationID",
     "payment_type": "payment_type",
 }
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 
 def distinct_requests(logged: DataFrame) -> DataFrame:
@@ -74,24 +79,30 @@ def daily_outcomes(requests: DataFrame, versions: ModelVersions) -> DataFrame:
 
 
 def _with_trips(requests: DataFrame) -> DataFrame:
-    """Add ``trips``: each instance's features and whether it ``is_valid``; null without a list.
-
-    Values are first read as variants, which keep their JSON type, so that ``"9"`` is no number.
-    """
-    # Spark's parser stops after the first JSON value. Inside a list that ends with the body's
-    # length, any text after that value breaks the list or displaces the length.
-    wrapped = "try_parse_json('[' || body || ',' || octet_length(body) || ']')"
-    is_one_value = "try_variant_get(wrapped, '$[1]', 'int') = octet_length(body)"
-    keys = ", ".join(f"{key}: variant" for key in (*NUMBERS, *_CATEGORY_KEYS.values()))
-    instances = f"try_variant_get(wrapped, '$[0].instances', 'array<struct<{keys}>>')"
-
+    """Add ``trips``: each instance's features and whether it ``is_valid``; null without a list."""
     are_numbers = (_is_number_or_null(f"item.{name}") for name in NUMBERS)
     is_valid = " AND ".join(["item IS NOT NULL", *are_numbers])
     features = [f"try_cast(item.{name} AS double) AS {name}" for name in NUMBERS]
     features += [f"{_category(f'item.{key}')} AS {name}" for name, key in _CATEGORY_KEYS.items()]
     trip = f"struct({is_valid} AS is_valid, {', '.join(features)})"
-    return requests.selectExpr("*", f"{wrapped} AS wrapped").selectExpr(
-        "*", f"transform(if({is_one_value}, {instances}, NULL), item -> {trip}) AS trips"
+    return _with_instances(requests).selectExpr("*", f"transform(instances, item -> {trip}) trips")
+
+
+def _with_instances(requests: DataFrame) -> DataFrame:
+    """Add the ``instances`` of each body that is exactly one JSON object.
+
+    Their values are variants, which keep their JSON type, so that ``"9"`` is no number.
+    """
+    # Spark's parser stops after the first JSON value. In an envelope that ends with the body's
+    # length, any text after that value is an error, a second element or displaces the length.
+    length = F.octet_length("body")
+    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"length":'), length, F.lit("}"))
+    keys = ", ".join(f"{key}: variant" for key in (*NUMBERS, *_CATEGORY_KEYS.values()))
+    schema = f"bodies array<struct<instances: array<struct<{keys}>>>>, length int, error string"
+    is_whole = F.expr("parsed.error IS NULL AND size(parsed.bodies) = 1")
+    return requests.withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON)).withColumn(
+        "instances",
+        F.when(is_whole & (F.col("parsed.length") == length), F.get("parsed.bodies", 0).instances),
     )
 
 
