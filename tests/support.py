@@ -82,6 +82,16 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     return {part: part.stat().st_mtime_ns for part in local_path(str(folder)).rglob("part-*")}
 
 
+def hide_as_uncommitted(folder: Path | str) -> None:
+    """Put a table's files where a killed job leaves those of its finished tasks."""
+    table = local_path(str(folder))
+    partitions = list(table.glob("*=*"))
+    task = table / "_temporary" / "0" / "task_0_0000_m_000000"
+    task.mkdir(parents=True)
+    for partition in partitions:
+        partition.rename(task / partition.name)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as printed:

@@ -7,7 +7,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, csv_line, data_files, local_path, trips_frame, write_csv
+from tests.support import (
+    assert_same_rows,
+    csv_line,
+    data_files,
+    hide_as_uncommitted,
+    local_path,
+    trips_frame,
+    write_csv,
+)
 from tripyard.ingest.insert_only import InsertOnlyTable
 from tripyard.ingest.landing import Landing, backfill, load_month, load_scheduled
 from tripyard.months import Month
@@ -106,6 +114,22 @@ def test_a_restart_completes_a_load_wherever_it_stopped(layer, folder, monkeypat
     assert written.items() <= data_files(layer.location(GREEN.dataset)).items()
 
 
+def test_files_that_a_killed_job_left_uncommitted_are_not_doubled(layer, folder, monkeypatch):
+    first_attempt = Landing(layer, GREEN)
+    append = first_attempt.table.append
+
+    def append_without_commit(rows):
+        append(rows.limit(4))
+        hide_as_uncommitted(layer.location(GREEN.dataset))
+        raise Killed
+
+    monkeypatch.setattr(first_attempt.table, "append", append_without_commit)
+    with pytest.raises(Killed):
+        first_attempt.load_folder(folder)
+    Landing(layer, GREEN).load_folder(folder)
+    assert_same_rows(landed(layer), LANDED)
+
+
 def test_a_restart_does_not_read_the_groups_that_were_finished(layer, folder, monkeypatch):
     monkeypatch.setattr("tripyard.ingest.landing.GROUP_BYTES", 1)
     february = local_path(folder) / f"{FEBRUARY}.gz"

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, run_sql, session_settings
+from tests.support import assert_matches_sql, plan_of, run_sql, session_settings, trips_frame
 from tripyard.plans import queries
 from tripyard.quality import queries as quality
+from tripyard.services import YELLOW
 from tripyard.tips import queries as tips
 
 
@@ -74,7 +75,7 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, sketched
             "EqualTo(vendorid,1)",
             "vendorid:bigint,tpep_pickup_datetime:timestamp_ntz",
         ),
-        (queries.zero_fare_count, "EqualTo(fare_amount,0.0)", "fare_amount:double"),
+        (queries.zero_fare_count, "LessThan(fare_amount,4.9E-324)", "fare_amount:double"),
         (
             queries.busiest_pickup_zone,
             "GreaterThanOrEqual(lpep_pickup_datetime,2025-11-18T00:00)",
@@ -116,3 +117,9 @@ def test_plans_need_no_cross_join_and_no_python(spark, small_dir, query):
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, small_dir, query):
     assert ") Exchange" not in plan_of(query(spark, small_dir))
+
+
+def test_a_fare_of_negative_zero_counts_in_a_file_without_plain_zeros(spark, tmp_path):
+    trips = trips_frame(spark, YELLOW, *[{"fare_amount": -0.0}, {}] * 500)
+    trips.write.parquet(str(tmp_path / "yellow_trips_2024.parquet"))
+    assert queries.zero_fare_count(spark, str(tmp_path)).first().zero_fare_trips == 500

@@ -9,6 +9,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     csv_line,
+    hide_as_uncommitted,
     run_sql,
     trips_frame,
     write_csv,
@@ -80,6 +81,19 @@ def test_repeated_batches_neither_lose_nor_double_rows(
         assert_same_rows(partition_counts(job.trips(spark), "pickup_day"), rows)
 
 
+def test_staging_does_not_double_what_a_killed_batch_left_uncommitted(spark, tmp_path):
+    job = jobs.StagedTrips(str(tmp_path), GREEN)
+
+    def kill_and_catch_up(stream):
+        job.catch_up(stream)
+        hide_as_uncommitted(tmp_path / "trips")
+        forget_last_commit(tmp_path / "checkpoint")
+        job.catch_up(stream)
+
+    replay(trips_frame(spark, GREEN, {}, {"vendorid": 2}), kill_and_catch_up, waves=1)
+    assert_same_rows(job.result(spark).select("vendor_id"), [(1,), (2,)])
+
+
 def test_streamed_staging_has_the_keys_of_the_view(spark, data_dir):
     staged = queries.stream_staged_trips(spark, data_dir)
     assert staged.columns == run_sql(STAGED_GREEN, data_dir)[0]

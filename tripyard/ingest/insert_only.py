@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tripyard.functions.quoting import text, texts
 from tripyard.operators.balance import group_sizes, grouped_evenly
 from tripyard.operators.merge import rows_to_insert, subtract_copies
 from tripyard.services import Service
-from tripyard.storage import Storage, temporary_folder
+from tripyard.storage import Storage, settle_appends, temporary_folder
 from tripyard.warehouse.layer import Layer
 from tripyard.warehouse.lease import sole_writer
 
@@ -58,9 +58,15 @@ class InsertOnlyTable:
             f"{key} AS {KEY}", "*", f"coalesce({month}, 'undated') AS {TRIP_MONTH}"
         )
 
-    def sole_writer(self) -> AbstractContextManager[None]:
-        """Wait for other runs to finish with the table; two at once could insert a trip twice."""
-        return sole_writer(self.layer.spark, self.layer.location(f"_leases/{self.name}"))
+    @contextmanager
+    def sole_writer(self) -> Iterator[None]:
+        """Take the table over from other runs, waiting for any that is still at work.
+
+        Two runs at once could both insert a trip.
+        """
+        with sole_writer(self.layer.spark, self.layer.location(f"_leases/{self.name}")):
+            settle_appends(self.layer.spark, self.layer.location(self.name))
+            yield
 
     def merge(self, trips: DataFrame, delivery: str) -> int:
         """Merge one delivery and return how many rows it has added.

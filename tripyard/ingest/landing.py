@@ -17,6 +17,7 @@ from tripyard.services import SERVICES, Service, service_named
 from tripyard.session import side_by_side
 from tripyard.sources.csv_lines import per_file
 from tripyard.sources.monthly_files import MonthlyFile, TripFiles, find_files
+from tripyard.storage import settle_appends
 from tripyard.warehouse.layer import Layer
 
 log = logging.getLogger(__name__)
@@ -158,6 +159,7 @@ class Landing:
 
     def _earlier_loads(self) -> dict[str, FileLoad]:
         """The last finished load of each file, whichever session made it."""
+        settle_appends(self.layer.spark, self.layer.location(self._log))
         self.layer.spark.catalog.refreshTable(self.layer.qualified(self._log))
         loads = sorted(self.history().collect(), key=lambda row: row.load_no)
         return {row.filename: FileLoad(*row) for row in loads}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +101,9 @@ def vendor_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of yellow trips in the 2024 table that have a fare of zero."""
-    free = read_table(spark, data_dir, "yellow_trips_2024").where("fare_amount = 0")
+    # Parquet tells -0.0 from 0.0 and would skip it on an equality; this range holds just the two.
+    fare, step = F.col("fare_amount"), math.ulp(0.0)
+    free = read_table(spark, data_dir, "yellow_trips_2024").where((fare > -step) & (fare < step))
     return free.agg(F.count("fare_amount").alias("zero_fare_trips"))
 
 

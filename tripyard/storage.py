@@ -142,6 +142,19 @@ def write_output(rows: DataFrame, output: str) -> None:
     rows.write.options(**marking).mode("overwrite").parquet(output)
 
 
+def settle_appends(spark: SparkSession, folder: str) -> None:
+    """Bring to light the rows that a killed append has left hidden in a table's folder.
+
+    Finished tasks keep their files under ``_temporary`` until their job commits, and whichever
+    job commits next publishes them all. Before a restart can tell which rows are missing, an
+    empty append therefore has to go first. Nobody else may be writing to the folder.
+    """
+    if Storage(spark).exists(f"{folder}/_temporary"):
+        # A partitioned write of no rows adds no file.
+        nothing = spark.range(0).selectExpr("id", "id AS part")
+        nothing.write.partitionBy("part").mode("append").parquet(folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share for intermediate data: ``spark.checkpoint.dir``."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -20,7 +20,7 @@ from tripyard.operators.merge import unseen_rows
 from tripyard.plans.zones import with_zone_name
 from tripyard.quality.audits import failures_per_file
 from tripyard.services import Service
-from tripyard.storage import Storage, materialize, temporary_folder
+from tripyard.storage import Storage, materialize, settle_appends, temporary_folder
 from tripyard.streaming.sinks import (
     UNTIL_CAUGHT_UP,
     BatchTable,
@@ -81,6 +81,7 @@ class StagedTrips(StreamJob):
     def _append_unseen(self, trips: DataFrame, _batch_no: int) -> None:
         spark = trips.sparkSession
         month = f"coalesce({month_label('pickup_datetime')}, 'undated') AS pickup_month"
+        settle_appends(spark, f"{self.folder}/trips")
         with temporary_folder(spark, "batch") as scratch:
             staged = materialize(stage_trips(trips, self.service).selectExpr("*", month), scratch)
             months = group_sizes(staged, "pickup_month")

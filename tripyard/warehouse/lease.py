@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import random
 import threading
 import time
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from tripyard.storage import Storage
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 60.0
 _RENEWALS_PER_LEASE = 6
 
@@ -35,6 +38,7 @@ def sole_writer(
                 with _renewed(storage, marker, lease_seconds / _RENEWALS_PER_LEASE):
                     yield
                 return
+        log.info("waiting for the run that holds the lease in %s", folder)
         # Runs that saw each other's marker must not try again in step.
         time.sleep(random.uniform(0, lease_seconds / 20))
 
