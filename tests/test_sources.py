@@ -1,6 +1,7 @@
 """Monthly files, the archive they are restored from, databases and the shared folder."""
 
 import gzip
+from collections import Counter
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -132,6 +133,16 @@ def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(spark, database, monk
     assert_same_rows(database.read(spark, "doubled", split_on="id"), zip(range(5)))
 
 
+def test_a_parallel_read_is_even_and_whole_despite_stray_codes(spark, database):
+    codes = [*range(100), None, -7, 2**62 + 1]
+    database.replace("codes", literal_frame(spark, zip(codes), "code bigint"), len(codes))
+    read = database.read(spark, "codes", split_on="code")
+    assert_same_rows(read, zip(codes))
+    assert_same_rows(read.where("code = 99"), [(99,)])
+    tasks = Counter(task for (task,) in read.selectExpr("spark_partition_id()").collect())
+    assert len(tasks) == database.connections and max(tasks.values()) < 30
+
+
 def test_a_temporary_folder_goes_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), storage.temporary_folder(spark, "test") as folder:
         spark.range(1).write.parquet(folder)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.quoting import identifier, text
@@ -62,33 +63,37 @@ class Database:
         for _ in range(_ATTEMPTS):
             self.create_empty(table, rows)
             self.append(table, rows, batch_size)
-            (stored,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}")
+            (stored,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}").first()
             if stored == row_count:
                 return
             log.warning("%s holds %d rows instead of %d", table, stored, row_count)
         raise RuntimeError(f"{table} does not hold the loaded rows after {_ATTEMPTS} attempts")
 
     def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
-        """Read a table, in parallel if ``split_on`` names one of its integer columns."""
-        reader = self._reader(spark).option("dbtable", table).option("fetchsize", BATCH_SIZE)
-        if split_on:
-            bounds = f'SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {table}'
-            low, high = self._ask(spark, bounds)
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_on,
-                    lowerBound=low,
-                    upperBound=high,
-                    numPartitions=self.connections,
-                )
-        return _as_wall_clock(reader.load())
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, **self.properties)
-
-    def _ask(self, spark: SparkSession, query: str) -> tuple:
-        """The one row of a query that the database answers itself."""
-        return tuple(self._reader(spark).option("query", query).load().collect()[0])
+        """Read a table, in parallel if ``split_on`` names one of its integer code columns."""
+        shares = self._even_shares(spark, table, f'"{split_on}"') if split_on else None
+        properties = {"fetchsize": str(BATCH_SIZE), **self.properties}
+        rows = spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        return _as_wall_clock(rows)
+
+    def _even_shares(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+        """Conditions that give each connection a range of about equally many rows.
+
+        Spark's own ranges are equally wide instead, so one stray code would leave most empty.
+        """
+        counting = f"SELECT {column} AS code, COUNT(*) AS n FROM {table} GROUP BY {column}"
+        shares = [number / self.connections for number in range(1, self.connections + 1)]
+        counts = self._ask(spark, counting).toDF("code", "n")
+        (quantiles,) = counts.select(F.percentile("code", shares, F.col("n"))).first()
+        if quantiles is None:
+            return None
+        cuts = sorted({int(quantile) for quantile in quantiles})
+        inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+        return [f"{column} <= {cuts[0]} OR {column} > {cuts[-1]} OR {column} IS NULL", *inner]
+
+    def _ask(self, spark: SparkSession, query: str) -> DataFrame:
+        """The result of a query that the database answers itself."""
+        return spark.read.load(format="jdbc", url=self.url, query=query, **self.properties)
 
 
 def _jvm_zone(rows: DataFrame) -> str:
