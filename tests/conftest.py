@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import empty_the_growing_tables, write_awkward_tables
+from tripyard.ingest import insert_only
 from tripyard.operators import balance, frames, joins
 from tripyard.session import local_settings, start_session
 from tripyard.tips import moments
@@ -83,6 +84,7 @@ def table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch)
         monkeypatch.setattr(frames, "SMALL_TABLE_BYTES", -1)
         monkeypatch.setattr(balance, "MIN_TASK_ROWS", 1)
         monkeypatch.setattr(balance, "MAX_TASK_ROWS", 5000)
+        monkeypatch.setattr(insert_only, "MAX_STRAY_ROWS", 4)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
         monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
         monkeypatch.setattr(moments, "MAX_COLLECTED_PAIRS", 0)

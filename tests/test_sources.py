@@ -1,6 +1,7 @@
 """Monthly files, the archive they are restored from, databases and the shared folder."""
 
 import gzip
+import time
 from collections import Counter
 from datetime import datetime
 from types import SimpleNamespace
@@ -75,6 +76,15 @@ def test_only_the_first_copy_of_the_header_is_not_a_data_line(spark, tmp_path):
     assert_same_rows(files.unfit_lines(), [(name, header), (name, header), (name, "")])
 
 
+def test_a_late_bad_field_does_not_make_the_check_retry_earlier_ones(spark, tmp_path):
+    # Made up: each of these fields can be matched in nine ways, which multiply if retried.
+    padded = {name: "0" * 30 for name, sql_type in YELLOW.layout.items() if sql_type == "bigint"}
+    write_csv(tmp_path, YELLOW, "2019-01", [csv_line(YELLOW, **padded, total_amount="x")] * 50)
+    files, started = TripFiles(spark, find_files(spark, str(tmp_path), YELLOW)), time.monotonic()
+    assert list(files.count_lines().values()) == [LineCounts(lines=50, unfit=50)]
+    assert time.monotonic() - started < 30
+
+
 def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
     write_csv(tmp_path, GREEN, "2019-01", ["2"], header="\N{BYTE ORDER MARK}VendorID")
     files = TripFiles(spark, find_files(spark, str(tmp_path), GREEN))
@@ -121,6 +131,15 @@ def test_the_database_itself_holds_the_wall_clock_time(spark, database):
     assert database.read(spark, "times").collect() == times.collect()
 
 
+def test_a_time_that_jdbc_would_shift_is_refused_before_the_table_is_touched(spark, database):
+    database.replace("unshifted", spark.range(2), row_count=2)
+    skipped_in_berlin = [(datetime(2021, 3, 28, 2, 30),), (None,)]
+    times = literal_frame(spark, skipped_in_berlin, "moment timestamp_ntz")
+    with pytest.raises(ValueError, match="user.timezone"):
+        database.replace("unshifted", times, row_count=2)
+    assert_same_rows(database.read(spark, "unshifted"), [(0,), (1,)])
+
+
 def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(spark, database, monkeypatch):
     append, copies = Database.append, iter([2, 1])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tripyard.warehouse.lease import sole_writer
 KEY = "unique_row_id"
 DELIVERY = "delivery"
 TRIP_MONTH = "trip_month"
+# The most fingerprints of a batch that are broadcast, about 16 MB.
+MAX_STRAY_ROWS = 500_000
 
 
 class InsertOnlyTable:
@@ -94,12 +97,15 @@ class InsertOnlyTable:
         stored = self.layer.read(self.name).where(in_months)
         with temporary_folder(self.layer.spark, "merge") as scratch:
             new = batch
-            if meets_stored_rows or len(deliveries) > 1:
-                new = rows_to_insert(batch, stored.where(~is_own), KEY, arrival, scratch)
-            # An append is not atomic: an earlier attempt may have left any part of these rows,
-            # even some of a row's copies. Only the rest is written now.
-            if meets_stored_rows and not stored.where(is_own).isEmpty():
-                new = subtract_copies(new, stored.where(is_own))
+            if meets_stored_rows:
+                rivals = _sifted(stored.where(~is_own), batch, months)
+                new = rows_to_insert(batch, rivals, KEY, arrival, scratch)
+                # An append is not atomic: an earlier attempt may have left any part of these
+                # rows, even some of a row's copies. Only the rest is written now.
+                if not stored.where(is_own).isEmpty():
+                    new = subtract_copies(new, stored.where(is_own))
+            elif len(deliveries) > 1:
+                new = rows_to_insert(batch, stored, KEY, arrival, scratch)
             self.append(grouped_evenly(new, TRIP_MONTH, months))
 
         added = self.layer.read(self.name).where(in_months & is_own)
@@ -121,3 +127,17 @@ class InsertOnlyTable:
             partitions = " ".join(f"PARTITION ({TRIP_MONTH} = {text(month)})" for month in months)
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         return months
+
+
+def _sifted(stored: DataFrame, batch: DataFrame, months: Mapping[str, int]) -> DataFrame:
+    """The stored rows, less most of those that cannot match the batch's rows per month.
+
+    A few late or misdated trips reach into many stored months. Broadcasting their fingerprints
+    means that those months are scanned, but not shuffled.
+    """
+    smallest_first = sorted(months, key=months.get)
+    totals = zip(smallest_first, accumulate(map(months.get, smallest_first)), strict=True)
+    is_stray = F.col(TRIP_MONTH).isin([month for month, rows in totals if rows <= MAX_STRAY_ROWS])
+    stray_keys = F.broadcast(batch.where(is_stray).select(KEY))
+    matching = stored.where(is_stray).join(stray_keys, KEY, "left_semi")
+    return stored.where(~is_stray).unionByName(matching)

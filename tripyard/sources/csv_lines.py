@@ -44,7 +44,9 @@ class LineFormat:
 
     def fits(self, line: str) -> str:
         """SQL for whether a line fits this format."""
-        return matches(line, ",".join(f"(?:{DECLARED_TYPES[type_]})?" for type_ in self.types))
+        # Each field is an atomic group, so a bad one never makes the match retry earlier ones.
+        fields = (f"(?>(?:{DECLARED_TYPES[sql_type]}|)(?![^,]))" for sql_type in self.types)
+        return matches(line, ",".join(fields))
 
     def typed_columns(self, fields: str, columns: Mapping[str, str]) -> list[str]:
         """SQL for some columns and their SQL types, from the array of a fitting line's fields.

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,7 @@ class Database:
         A task whose executor is lost just after its commit is run again and inserts its rows
         twice. The table is therefore counted, and loaded afresh if the count is off.
         """
+        _check_times_survive(rows)
         for _ in range(_ATTEMPTS):
             self.create_empty(table, rows)
             self.append(table, rows, batch_size)
@@ -96,13 +98,24 @@ class Database:
         return spark.read.load(format="jdbc", url=self.url, query=query, **self.properties)
 
 
-def _jvm_zone(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.java.time.ZoneId.systemDefault().getId()
+def _jvm_zone(rows: DataFrame) -> JavaObject:
+    return rows.sparkSession._jvm.java.time.ZoneId.systemDefault()
+
+
+def _check_times_survive(rows: DataFrame) -> None:
+    """Refuse times that the JVM's own clock skips for daylight saving, as JDBC would shift them."""
+    times = [name for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"]
+    if not times or _jvm_zone(rows).getRules().isFixedOffset():
+        return
+    sent = rows.select(*times, F.struct(*times).alias("_original"))
+    returned = _as_wall_clock(_as_local_instants(sent))
+    if not returned.where(F.struct(*times) != F.col("_original")).isEmpty():
+        raise ValueError("some times do not exist in the JVM's zone; set -Duser.timezone=UTC")
 
 
 def _as_local_instants(rows: DataFrame) -> DataFrame:
     """JDBC passes times as instants and stores what the JVM's own clock shows for them."""
-    zone = text(_jvm_zone(rows))
+    zone = text(_jvm_zone(rows).getId())
     return rows.withColumns(
         {
             name: F.expr(f"CAST({identifier(name)} || ' ' || {zone} AS timestamp_ltz)")
@@ -114,7 +127,7 @@ def _as_local_instants(rows: DataFrame) -> DataFrame:
 
 def _as_wall_clock(rows: DataFrame) -> DataFrame:
     """The reverse of :func:`_as_local_instants`."""
-    zone = text(_jvm_zone(rows))
+    zone = text(_jvm_zone(rows).getId())
     in_utc = "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01')"
     return rows.withColumns(
         {

@@ -117,7 +117,7 @@ class RequestScoring(StreamJob):
         with temporary_folder(spark, "batch") as scratch:
             requests = materialize(distinct_requests(logged), scratch)
             low, high = requests.agg(F.min("request_id"), F.max("request_id")).collect()[0]
-            # Ids rise over time, so their range lets Parquet skip most of the earlier responses.
+            # Where ids rise over time, their range lets Parquet skip most earlier responses.
             answered = self._responses.read_batches(spark, range(batch_no)).where(
                 F.col("request_id").between(low, high) & (F.col("instance_no") <= 1)
             )
