@@ -69,8 +69,10 @@ def test_first_per_key_puts_nulls_last_and_reduces_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan_of(kept)
 
 
-def test_sorted_ranges_cut_a_hot_value(spark, hot_rows):
-    assert largest_task_share(balance.sorted_ranges(hot_rows.select("key"), ["key"], tasks=8)) < 0.2
+def test_sorted_ranges_cut_a_hot_value(hot_rows):
+    copies, one_partition = hot_rows.select("key"), hot_rows.coalesce(1)
+    for rows in (copies, one_partition):
+        assert largest_task_share(balance.sorted_ranges(rows, ["key"], tasks=8)) < 0.2
 
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "copies"])

@@ -146,3 +146,23 @@ def test_files_in_pieces_are_streamed_whole(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(archive, "WHOLE_FILE_LINES", 5)
     landed = queries.stream_monthly_files_to_landing(spark, awkward_dir)
     assert_matches_sql(landed, equivalent_sql.GREEN_LANDING_BY_PUBLICATION, awkward_dir)
+
+
+def test_a_job_that_is_left_running_keeps_its_table_current(spark, tmp_path):
+    job, inbox = jobs.DayPartitions(str(tmp_path / "job"), YELLOW), tmp_path / "inbox"
+    trips = trips_frame(spark, YELLOW, {}, {"pickup": None})
+    inbox.mkdir()
+    running = job.start(
+        read_inbox(spark, str(inbox), trips.schema), {"processingTime": "0 seconds"}
+    )
+    try:
+        for arrivals in (1, 2):
+            trips.write.parquet(str(tmp_path / "next"))
+            (tmp_path / "next").rename(inbox / str(arrivals))
+            for query in running:
+                query.processAllAvailable()
+            assert_same_rows(job.result(spark), [("20190105", arrivals), (None, arrivals)])
+            assert job.trips(spark).count() == 2 * arrivals
+    finally:
+        for query in running:
+            query.stop()

@@ -121,8 +121,7 @@ class InsertOnlyTable:
         A new catalog knows none, and a run may have stopped before it registered its own.
         """
         spark, table = self.layer.spark, self.layer.qualified(self.name)
-        folders = Storage(spark).entries(self.layer.location(self.name), f"{TRIP_MONTH}=*")
-        months = {folder.name.partition("=")[2] for folder in folders}
+        months = set(Storage(spark).partitions(self.layer.location(self.name), TRIP_MONTH))
         if months:
             partitions = " ".join(f"PARTITION ({TRIP_MONTH} = {text(month)})" for month in months)
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")

@@ -56,9 +56,8 @@ def export_deliveries(trips: DataFrame, service: Service, folder: str) -> str:
     storage = Storage(trips.sparkSession)
     with storage.temporary_path(folder, "_exporting") as draft:
         write_months(trips, draft)
-        for written in storage.entries(draft, f"{MONTH_COLUMN}=*"):
-            month = Month.parse(written.name.partition("=")[2])
-            storage.move(written.path, f"{folder}/{service.parquet_name(month)}")
+        for month, written in storage.partitions(draft, MONTH_COLUMN).items():
+            storage.move(written, f"{folder}/{service.parquet_name(Month.parse(month))}")
     return folder
 
 

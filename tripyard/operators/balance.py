@@ -18,6 +18,7 @@ from tripyard.operators.joins import lookup
 # A task writes at most about 100 MB of trips, and fewer rows than the minimum are not shared out.
 MAX_TASK_ROWS = 2_500_000
 MIN_TASK_ROWS = 25_000
+_SALTS_PER_TASK = 16
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -31,13 +32,12 @@ def sorted_ranges(
 ) -> DataFrame:
     """Sort rows into partitions that follow each other and have about equally many rows.
 
-    Ties are ordered by the partition they came from, so a hot value is cut into several
-    neighbouring ranges. Unlike a random salt, that is the same when a task is run again. Leave
-    the number of ``tasks`` to Spark only if no row is repeated.
+    Ties are ordered by a salt, so a hot value is cut into several neighbouring ranges. Leave the
+    number of ``tasks`` to Spark only if no row is repeated.
     """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = tagged.repartitionByRange(*([tasks] if tasks else []), *order, "_origin")
-    return ranges.drop("_origin").sortWithinPartitions(*order)
+    salted = rows.withColumn("_salt", F.pmod(_salt(rows), _SALTS_PER_TASK * (tasks or 1)))
+    ranges = salted.repartitionByRange(*([tasks] if tasks else []), *order, "_salt")
+    return ranges.drop("_salt").sortWithinPartitions(*order)
 
 
 def group_sizes(rows: DataFrame, key: str) -> dict[object, int]:
@@ -63,7 +63,14 @@ def grouped_evenly(rows: DataFrame, key: str, sizes: Mapping[object, int]) -> Da
 
     schema = f"_value {dict(rows.dtypes)[key]}, _first_task int, _pieces int"
     placed = lookup(rows, literal_frame(spark, places, schema), {key: "_value"}, nulls_match=True)
-    # The hash parts different rows, and the input partition parts copies of one row.
-    piece = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), "_pieces")
-    task = F.col("_first_task") + F.when(F.col("_pieces") > 1, piece.cast("int")).otherwise(0)
+    piece = F.pmod(_salt(rows), "_pieces").cast("int")
+    task = F.col("_first_task") + F.when(F.col("_pieces") > 1, piece).otherwise(0)
     return placed.withColumn("_task", task).repartitionById(tasks, "_task").select(rows.columns)
+
+
+def _salt(rows: DataFrame) -> Column:
+    """A number that, unlike a random one, is the same when a lost task is run again.
+
+    The hash parts different rows, and the input partition parts copies of one row.
+    """
+    return F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()

@@ -120,10 +120,9 @@ class Archive:
         with storage.temporary_path(folder, "_restoring") as draft:
             writer = in_order.write.partitionBy("source_file")
             writer.text(draft, compression="gzip", lineSep=LINE_END)
-            for written in storage.entries(draft, "source_file=*"):
-                pieces = storage.entries(written.path, f"{PIECE_PREFIX}*")
-                whole = pieces[0] if len(pieces) == 1 else written
-                storage.move(whole.path, f"{folder}/{written.name.partition('=')[2]}")
+            for name, written in storage.partitions(draft, "source_file").items():
+                pieces = storage.entries(written, f"{PIECE_PREFIX}*")
+                storage.move(pieces[0].path if len(pieces) == 1 else written, f"{folder}/{name}")
 
 
 def _is_one_of(names: Iterable[str]) -> str:

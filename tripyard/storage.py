@@ -78,6 +78,11 @@ class Storage:
         )
         return sorted(found, key=lambda entry: entry.name)
 
+    def partitions(self, table: str, column: str) -> dict[str, str]:
+        """The folder of each value of a table's partition column."""
+        folders = self.entries(table, f"{column}=*")
+        return {folder.name.removeprefix(f"{column}="): folder.path for folder in folders}
+
     def total_size(self, folder: str) -> int:
         """The bytes of all files below a folder."""
         system, located = self._resolve(folder)

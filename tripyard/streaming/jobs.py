@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Container
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -22,6 +23,7 @@ from tripyard.quality.audits import failures_per_file
 from tripyard.services import Service
 from tripyard.storage import Storage, materialize, settle_appends, temporary_folder
 from tripyard.streaming.sinks import (
+    BATCH_NO,
     UNTIL_CAUGHT_UP,
     BatchTable,
     FiguresTable,
@@ -76,7 +78,7 @@ class StagedTrips(StreamJob):
         return [for_each_batch(stream, self._append_unseen, self._checkpoint, trigger)]
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark, "*")
+        return self._stored(spark)
 
     def _append_unseen(self, trips: DataFrame, _batch_no: int) -> None:
         spark = trips.sparkSession
@@ -85,15 +87,16 @@ class StagedTrips(StreamJob):
         with temporary_folder(spark, "batch") as scratch:
             staged = materialize(stage_trips(trips, self.service).selectExpr("*", month), scratch)
             months = group_sizes(staged, "pickup_month")
-            new = unseen_rows(staged, self._stored(spark, "{" + ",".join(months) + "}"), "trip_id")
+            new = unseen_rows(staged, self._stored(spark, months), "trip_id")
             writer = grouped_evenly(new, "pickup_month", months).write
             writer.partitionBy("pickup_month").mode("append").parquet(f"{self.folder}/trips")
 
-    def _stored(self, spark: SparkSession, months: str) -> DataFrame:
+    def _stored(self, spark: SparkSession, months: Container[str] | None = None) -> DataFrame:
+        """The stored trips, or those of some months without even listing the others' files."""
+        folders = Storage(spark).partitions(f"{self.folder}/trips", "pickup_month")
+        wanted = [folders[month] for month in folders if months is None or month in months]
         no_trips = literal_frame(spark, [], schema_text(self.service.layout))
-        partitions = Storage(spark).entries(f"{self.folder}/trips", f"pickup_month={months}")
-        reader = spark.read.schema(stage_trips(no_trips, self.service).schema)
-        return reader.parquet(*(partition.path for partition in partitions))
+        return spark.read.schema(stage_trips(no_trips, self.service).schema).parquet(*wanted)
 
 
 @dataclass(frozen=True)
@@ -195,19 +198,21 @@ class DayPartitions(RunningFigures):
         return partition_counts(self._dated(trips), "pickup_day")
 
     def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        # An arriving file holds few days, so its rows are written where they are read, unshuffled.
-        appending = (
-            self._dated(stream)
-            .writeStream.partitionBy("pickup_day")
-            .option("checkpointLocation", f"{self._checkpoint}_of_trips")
-            .trigger(**trigger)
-            .start(f"{self.folder}/trips", format="parquet")
-        )
+        appending = for_each_batch(stream, self._append, f"{self._checkpoint}_of_trips", trigger)
         return [appending, *super().start(stream, trigger)]
 
     def trips(self, spark: SparkSession) -> DataFrame:
         """The stored trips, with their ``pickup_day``."""
-        return spark.read.parquet(f"{self.folder}/trips")
+        return spark.read.parquet(f"{self.folder}/trips").drop(BATCH_NO)
+
+    def _append(self, trips: DataFrame, batch_no: int) -> None:
+        """Give the batch its own folder within each day, so that a repeat replaces itself."""
+        dated = self._dated(trips)
+        grouped = grouped_evenly(dated, "pickup_day", group_sizes(dated, "pickup_day"))
+        writer = grouped.withColumn(BATCH_NO, F.lit(batch_no)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            f"{self.folder}/trips", partitionBy=["pickup_day", BATCH_NO]
+        )
 
     def _dated(self, trips: DataFrame) -> DataFrame:
         return trips.withColumn("pickup_day", F.col(self.service.pickup).cast("date"))

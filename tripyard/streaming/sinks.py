@@ -47,8 +47,7 @@ class BatchTable:
     def finished_batches(self, spark: SparkSession) -> list[int]:
         """The batches that are stored in full. Only the last can be unfinished."""
         storage = Storage(spark)
-        folders = storage.entries(self.folder, f"{BATCH_NO}=*")
-        batches = sorted(int(folder.name.partition("=")[2]) for folder in folders)
+        batches = sorted(map(int, storage.partitions(self.folder, BATCH_NO)))
         if batches and not storage.is_finished(self._partition(batches[-1])):
             batches.pop()
         return batches
