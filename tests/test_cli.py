@@ -32,8 +32,21 @@ def files(spark, awkward_dir, tmp_path_factory):
     return folder
 
 
-def test_every_way_of_loading_leads_to_the_same_facts(spark, awkward_dir, files, tmp_path, capsys):
-    places = {"files": files, "warehouse": tmp_path / "ware house"}
+@pytest.fixture(scope="module")
+def warehouse(tmp_path_factory):
+    return tmp_path_factory.mktemp("layers") / "ware house"
+
+
+def test_trips_are_laid_out_by_day_or_by_cluster(spark, awkward_dir, warehouse, capsys):
+    options = {"trips": f"{awkward_dir}/green_trips.parquet", "warehouse": warehouse, "table": "t"}
+    for layout in ({"by_day_of": "lpep_pickup_datetime"}, {"cluster_by": ["vendorid", "extra"]}):
+        run("lay-out", **options, **layout)
+        assert_matches_sql(spark.table("trips_core.t").drop("day"), "FROM green_trips", awkward_dir)
+    assert "20190601" in capsys.readouterr().out
+
+
+def test_every_way_of_loading_leads_to_the_same_facts(spark, awkward_dir, files, warehouse, capsys):
+    places = {"files": files, "warehouse": warehouse}
     run("load-month", **places)
     run("load-scheduled", **places, service="green", scheduled_for="2019-02-01")
     run("backfill", **places, first="2019-01", last="2021-07")

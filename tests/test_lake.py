@@ -68,6 +68,13 @@ def test_rewriting_a_month_touches_no_other(spark, tmp_path, table_size):
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
+def test_rewriting_a_month_without_rows_changes_nothing(spark, tmp_path):
+    lake.write_months(three_trips(spark), str(tmp_path))
+    written = data_files(tmp_path)
+    lake.write_months(three_trips(spark), str(tmp_path), Month(2019, 3))
+    assert data_files(tmp_path) == written
+
+
 def test_publishing_copies_rows_unchanged_and_may_be_repeated(spark, tmp_path):
     trips, target = three_trips(spark), str(tmp_path / "lake")
     source = lake.export_deliveries(trips, YELLOW, str(tmp_path / "source"))

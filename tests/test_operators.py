@@ -90,6 +90,17 @@ def test_grouping_evenly_cuts_only_the_hot_group(spark, hot_rows, monkeypatch, p
     assert [day for day in tasks if tasks[day] > 1] == [0]
 
 
+def test_a_task_that_is_run_again_sends_each_row_where_it_went_before(hot_rows, monkeypatch):
+    monkeypatch.setattr(balance, "MIN_TASK_ROWS", 1)
+    rows = hot_rows.selectExpr("0 AS day", "key")
+
+    def destinations(in_some_order):
+        grouped = balance.grouped_evenly(in_some_order, "day", {0: 90_000})
+        return Counter(grouped.select("key", F.spark_partition_id()).collect())
+
+    assert destinations(rows) == destinations(rows.sortWithinPartitions(F.desc("key")))
+
+
 def test_positions_have_no_gaps_across_ranges(spark, hot_rows):
     with session_settings(spark, EVERY_TASK_KEPT):
         numbered = with_running_total(hot_rows, [F.desc("key")], "position")

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support import (
     assert_matches_sql,
@@ -97,6 +98,27 @@ def test_a_layer_refuses_a_second_folder(spark, layer, tmp_path):
         Layer(spark, layer.name, str(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["", "..", "../other"])
+def test_no_table_name_leads_out_of_its_layer(layer, name):
+    with pytest.raises(ValueError, match="table name"):
+        layer.create_if_absent(name, {"id": "bigint"})
+
+
+def test_a_table_can_be_replaced_in_any_other_layout(spark, layer):
+    for column, partition_by in [("a", "a"), ("b", "b"), ("c", None), ("a", "a")]:
+        rows = spark.range(3).selectExpr("id", f"id * 2 AS {column}")
+        replaced = layer.replace_table("trips", rows, partition_by)
+        assert replaced.columns == rows.columns
+        assert_same_rows(replaced, rows.collect())
+
+
+def test_a_table_is_not_destroyed_by_replacing_it_with_its_own_rows(spark, layer):
+    stored = layer.replace_table("trips", spark.range(3))
+    with pytest.raises(AnalysisException, match="UNSUPPORTED_OVERWRITE"):
+        layer.replace_table("trips", stored.where("id > 0"))
+    assert layer.read("trips").count() == 3
+
+
 def test_writing_a_day_table_again_replaces_every_partition(spark, layer):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for days in (["2019-01-01", "2019-01-02"], ["2019-01-03", None, None]):

@@ -26,6 +26,7 @@ from tripyard.streaming.jobs import RequestScoring
 from tripyard.tips import evaluation, features, training, tuning
 from tripyard.tips.registry import ModelRegistry
 from tripyard.tips.serving import REQUESTS_SCHEMA
+from tripyard.warehouse.layouts import DayTable, write_clustered
 
 log = logging.getLogger(__name__)
 
@@ -137,6 +138,24 @@ def build(
     return star.inventory()
 
 
+def lay_out(
+    spark: SparkSession,
+    trips: str,
+    warehouse: str,
+    table: str,
+    by_day_of: str | None = None,
+    cluster_by: Sequence[str] = (),
+    require_range: bool = False,
+) -> DataFrame | None:
+    """Store trips as a core table, partitioned by day or clustered or both."""
+    layer, rows = StarSchema.at(spark, warehouse).core, spark.read.parquet(trips)
+    if by_day_of is None:
+        write_clustered(layer, table, rows, cluster_by)
+        return None
+    stored = DayTable.write(layer, table, rows, by_day_of, "day", cluster_by, require_range)
+    return stored.partition_stats()
+
+
 def convert(
     spark: SparkSession, files: str, output: str, service: str, years: Sequence[int]
 ) -> list[conversion.Conversion]:
@@ -206,6 +225,7 @@ _COMMANDS = (
     backfill,
     watch,
     build,
+    lay_out,
     convert,
     publish,
     write_month,
@@ -216,6 +236,8 @@ _COMMANDS = (
 
 _OPTIONS = {
     "batch_size": {"type": int, "help": "rows per insert batch"},
+    "by_day_of": {"help": "time column whose date partitions the table"},
+    "cluster_by": {"nargs": "+", "help": "one to four columns that order the files"},
     "data": {"help": "data folder with one <table>.parquet per table"},
     "files": {"help": "folder of monthly gzip CSV files"},
     "first": {"type": Month.parse, "help": "first month, as yyyy-MM"},
@@ -225,14 +247,15 @@ _OPTIONS = {
     "model": {"help": "name of the model in the registry"},
     "month": {"type": int, "choices": range(1, 13), "metavar": "1..12"},
     "months": {"type": Month.parse, "nargs": "+", "help": "months, as yyyy-MM"},
-    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "as listed below"},
     "output": {"help": "folder to write to"},
     "registry": {"help": "folder of exported models"},
     "requests": {"help": "folder in which Parquet request logs arrive"},
+    "require_range": {"action": "store_true", "help": "refuse reads without a range of days"},
     "scheduled_for": {"type": date.fromisoformat, "help": "the run's date, as yyyy-MM-dd"},
     "service": {"choices": _SERVICE_NAMES},
     "services": {"choices": _SERVICE_NAMES, "nargs": "+"},
-    "table": {"help": "database table to replace"},
+    "table": {"help": "table to replace"},
     "test_run": {"action": "store_true", "help": "cap each staging view at 100 rows"},
     "trips": {"help": "path of typed trips in Parquet"},
     "tune": {"action": "store_true", "help": "search L1 and L2 penalties and keep the best"},
@@ -267,7 +290,13 @@ def _parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
-        subcommand = subcommands.add_parser(name, help=summary, description=summary)
+        subcommand = subcommands.add_parser(
+            name,
+            help=summary,
+            description=summary,
+            epilog=_query_summaries() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subcommand.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
@@ -281,6 +310,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _query_summaries() -> str:
+    return "named queries:\n" + "\n".join(
+        f"  {name}\n      {function.__doc__.splitlines()[0]}"
+        for name, function in named_queries().items()
+    )
+
+
 def _database(url: str, properties_file: Path | None) -> Database:
     lines = properties_file.read_text().splitlines() if properties_file else []
     return Database(url, dict(line.split("=", 1) for line in lines if "=" in line))

@@ -67,7 +67,7 @@ class InsertOnlyTable:
 
         Two runs at once could both insert a trip.
         """
-        with sole_writer(self.layer.spark, self.layer.location(f"_leases/{self.name}")):
+        with sole_writer(self.layer.spark, f"{self.layer.folder}/_leases/{self.name}"):
             settle_appends(self.layer.spark, self.layer.location(self.name))
             yield
 

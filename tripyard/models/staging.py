@@ -45,26 +45,56 @@ def survivor_order(service: Service) -> list[str]:
     return leading + [name for name in service.layout if name not in leading + trip_key(service)]
 
 
+def trip_id(service: Service) -> str:
+    """SQL for a trip's id, which is the same in every run and for both services."""
+    return surrogate_key("vendorid", service.pickup)
+
+
+def typed_columns(service: Service, source_types: Mapping[str, str]) -> list[str]:
+    """The select list that brings a source, whose ids may be text, into the layout's types."""
+    stored = {name.lower(): sql_type for name, sql_type in source_types.items()}
+    columns = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in _GREEN_ONLY.items()}
+    for name, sql_type in service.layout.items():
+        is_integer = sql_type == "bigint"
+        columns[name] = whole_number(name, stored[name]) if is_integer else f"{name}::{sql_type}"
+    return [f"{expression} AS {name}" for name, expression in columns.items()]
+
+
+def staged_columns(service: Service) -> list[str]:
+    """The select list that turns :func:`typed_columns` into a staged trip."""
+    return [
+        f"{trip_id(service)} AS trip_id",
+        "vendorid AS vendor_id",
+        "ratecodeid AS rate_code_id",
+        "pulocationid AS pickup_location_id",
+        "dolocationid AS dropoff_location_id",
+        f"{service.pickup} AS pickup_datetime",
+        f"{service.dropoff} AS dropoff_datetime",
+        "store_and_fwd_flag",
+        "passenger_count",
+        f"{amount('trip_distance')} AS trip_distance",
+        "trip_type",
+        *(f"{amount(name)} AS {name}" for name in _MONEY),
+        "coalesce(payment_type, 0) AS payment_type",
+        f"{payment_type_description('payment_type')} AS payment_type_description",
+    ]
+
+
 def staging_sql(
     source: str, source_types: Mapping[str, str], service: Service, test_run: bool = False
 ) -> str:
-    """The query that stages the table ``source``, whose ids may be numbers or text.
+    """The query that stages the table ``source``, given its column types.
 
     Trips without a vendor are dropped. A ``test_run`` caps the result after deduplication.
     """
-    stored = {name.lower(): sql_type for name, sql_type in source_types.items()}
-    typed = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in _GREEN_ONLY.items()}
-    for name, sql_type in service.layout.items():
-        is_integer = sql_type == "bigint"
-        typed[name] = whole_number(name, stored[name]) if is_integer else f"{name}::{sql_type}"
     return f"""
-        WITH typed AS (SELECT {_select_list(typed)} FROM {source}),
+        WITH typed AS (SELECT {", ".join(typed_columns(service, source_types))} FROM {source}),
         ranked AS (
             SELECT *, {rank_within_key(trip_key(service), survivor_order(service))} AS place
             FROM typed
             WHERE vendorid IS NOT NULL
         )
-        SELECT {_select_list(_staged_columns(service))}
+        SELECT {", ".join(staged_columns(service))}
         FROM ranked
         WHERE place = 1
         LIMIT {TEST_RUN_ROWS if test_run else "ALL"}
@@ -103,26 +133,3 @@ def payment_check() -> Check:
 def staging_checks(zones: DataFrame) -> list[Check]:
     """The data tests of a staging view. They only warn, and remove no rows."""
     return [Unique("trip_id"), NotNull("trip_id"), *zone_checks(zones), payment_check()]
-
-
-def _staged_columns(service: Service) -> dict[str, str]:
-    return {
-        "trip_id": surrogate_key("vendorid", service.pickup),
-        "vendor_id": "vendorid",
-        "rate_code_id": "ratecodeid",
-        "pickup_location_id": "pulocationid",
-        "dropoff_location_id": "dolocationid",
-        "pickup_datetime": service.pickup,
-        "dropoff_datetime": service.dropoff,
-        "store_and_fwd_flag": "store_and_fwd_flag",
-        "passenger_count": "passenger_count",
-        "trip_distance": amount("trip_distance"),
-        "trip_type": "trip_type",
-        **{name: amount(name) for name in _MONEY},
-        "payment_type": "coalesce(payment_type, 0)",
-        "payment_type_description": payment_type_description("payment_type"),
-    }
-
-
-def _select_list(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"{expression} AS {name}" for name, expression in columns.items())

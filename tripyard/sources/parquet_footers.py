@@ -25,6 +25,7 @@ def row_groups(spark: SparkSession, path: str) -> DataFrame:
 
     ``column_bytes`` has each column's stored size. ``lowest`` and ``highest`` bound the 64-bit
     integer columns, times included, and have no entry for a column that is wholly null.
+    Tasks open the files through Arrow, which must know the file system and its credentials.
     """
     schema = StructType.fromDDL(_ROW_GROUPS)
     arrow_schema = to_arrow_schema(schema)

@@ -14,8 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.functions.casts import nan_as_null
 from tripyard.functions.dates import month_label
 from tripyard.functions.quoting import schema_text
-from tripyard.models.staging import stage_trips
+from tripyard.models.staging import (
+    stage_trips,
+    staged_columns,
+    survivor_order,
+    trip_id,
+    trip_key,
+    typed_columns,
+)
 from tripyard.operators.balance import group_sizes, grouped_evenly
+from tripyard.operators.dedup import first_per_key
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.merge import unseen_rows
 from tripyard.plans.zones import with_zone_name
@@ -81,14 +89,20 @@ class StagedTrips(StreamJob):
         return self._stored(spark)
 
     def _append_unseen(self, trips: DataFrame, _batch_no: int) -> None:
-        spark = trips.sparkSession
-        month = f"coalesce({month_label('pickup_datetime')}, 'undated') AS pickup_month"
+        spark, service = trips.sparkSession, self.service
         settle_appends(spark, f"{self.folder}/trips")
+        typed = trips.selectExpr(
+            *typed_columns(service, dict(trips.dtypes)),
+            f"coalesce({month_label(service.pickup)}, 'undated') AS pickup_month",
+        ).where("vendorid IS NOT NULL")
+        survivors = first_per_key(typed, trip_key(service), survivor_order(service))
         with temporary_folder(spark, "batch") as scratch:
-            staged = materialize(stage_trips(trips, self.service).selectExpr("*", month), scratch)
-            months = group_sizes(staged, "pickup_month")
-            new = unseen_rows(staged, self._stored(spark, months), "trip_id")
-            writer = grouped_evenly(new, "pickup_month", months).write
+            batch = materialize(survivors, scratch).withColumn("trip_id", F.expr(trip_id(service)))
+            months = group_sizes(batch, "pickup_month")
+            new = unseen_rows(batch, self._stored(spark, months), "trip_id").drop("trip_id")
+            # Ids and decimals are bulky, so they are made only after the last shuffle.
+            grouped = grouped_evenly(new, "pickup_month", months)
+            writer = grouped.selectExpr(*staged_columns(service), "pickup_month").write
             writer.partitionBy("pickup_month").mode("append").parquet(f"{self.folder}/trips")
 
     def _stored(self, spark: SparkSession, months: Container[str] | None = None) -> DataFrame:

@@ -79,25 +79,20 @@ def gather_moments(rows: DataFrame) -> Moments:
     sums = materialize(
         _sums_per_indicator_pair(rows, scales, label), work_folder(rows.sparkSession, "moments")
     )
-    singles = sums.where("term = other").limit(MAX_INDICATORS + 1).toArrow().to_pandas()
-    if len(singles) > MAX_INDICATORS:
-        raise ValueError(f"the categorical features have over {MAX_INDICATORS} different values")
-    singles = singles.set_index("term").sort_index()
-    indicators = [_term(key) for key in singles.index]
+    singles = _single_indicators(sums)
+    counts_times = _pair_counts_product(sums, singles.index)
 
-    # Every row has one indicator per categorical feature, so is in that many of the groups.
+    # Every row has one indicator per categorical feature, so it is in that many of the sums.
     row_count = int(singles["row_count"].sum()) // len(CATEGORIES)
-    averages = singles.drop(columns="other") / max(row_count, 1)
+    averages = singles / max(row_count, 1)
     shares = averages["row_count"].to_numpy()
+    # The measures are centred, so these are their covariances with each indicator and with each
+    # other. The label is the last measure.
     by_indicator = averages[list(_MEASURES)].to_numpy()
     by_measure = np.zeros((len(_MEASURES), len(_MEASURES)))
     for i, j in _MEASURE_PAIRS:
         by_measure[i, j] = by_measure[j, i] = averages[f"product_{i}_{j}"].sum() / len(CATEGORIES)
 
-    pairs = sums.where("term != other").select("term", "other", "row_count")
-    are_few = len(singles) ** 2 / 2 <= MAX_COLLECTED_PAIRS or pairs.count() <= MAX_COLLECTED_PAIRS
-    counts_times = (_in_memory if are_few else _distributed)(pairs, singles.index)
-
     def covariances_times(weights: np.ndarray) -> np.ndarray:
         of_numbers, of_indicators = np.split(weights, [len(NUMBERS)])
         return np.concatenate(
@@ -111,7 +106,7 @@ def gather_moments(rows: DataFrame) -> Moments:
 
     return Moments(
         row_count=row_count,
-        terms=[*(Term(name, "") for name in NUMBERS), *indicators],
+        terms=[*(Term(name, "") for name in NUMBERS), *map(_term, singles.index)],
         scales=scales,
         label_mean=label.mean,
         label_variance=float(by_measure[-1, -1]),
@@ -160,8 +155,23 @@ def _term(key: str) -> Term:
     return Term(feature, category if has_value else None)
 
 
+def _single_indicators(sums: DataFrame) -> pd.DataFrame:
+    """The sums of each indicator on its own, indexed by its key."""
+    singles = sums.where("term = other").drop("other").limit(MAX_INDICATORS + 1).toArrow()
+    if len(singles) > MAX_INDICATORS:
+        raise ValueError(f"the categorical features have over {MAX_INDICATORS} different values")
+    return singles.to_pandas().set_index("term").sort_index()
+
+
+def _pair_counts_product(sums: DataFrame, indicators: pd.Index) -> Product:
+    """The product with the symmetric matrix of how often two different indicators meet."""
+    pairs = sums.where("term != other").select("term", "other", "row_count")
+    most_pairs = len(indicators) ** 2 / 2
+    are_few = most_pairs <= MAX_COLLECTED_PAIRS or pairs.count() <= MAX_COLLECTED_PAIRS
+    return _in_memory(pairs, indicators) if are_few else _distributed(pairs, indicators)
+
+
 def _in_memory(pairs: DataFrame, indicators: pd.Index) -> Product:
-    """The product with the symmetric matrix of pair counts, when those are checked to be few."""
     found = pairs.toArrow().to_pandas().sort_values(["term", "other"])
     one, other = indicators.get_indexer(found["term"]), indicators.get_indexer(found["other"])
     targets, sources = np.concatenate([one, other]), np.concatenate([other, one])
@@ -170,7 +180,7 @@ def _in_memory(pairs: DataFrame, indicators: pd.Index) -> Product:
 
 
 def _distributed(pairs: DataFrame, indicators: pd.Index) -> Product:
-    """The same product as a Spark job over the stored pairs, however many they are."""
+    """Each product is a Spark job over the stored pairs, however many they are."""
     both_ways = pairs.selectExpr(
         "stack(2, term, other, other, term) AS (target, source)", "row_count"
     )

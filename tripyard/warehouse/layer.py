@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 from urllib.parse import unquote
@@ -39,7 +40,9 @@ class Layer:
         return f"{identifier(self.name)}.{identifier(table)}"
 
     def location(self, table: str) -> str:
-        """The folder of one of the layer's own tables."""
+        """The folder of one of the layer's own tables. No name can lead out of the layer."""
+        if not re.fullmatch(r"\w+", table):
+            raise ValueError(f"a table name has only letters, digits and underscores: {table!r}")
         return f"{self.folder}/{table}"
 
     def stored_at(self, table: str) -> str:
@@ -71,8 +74,13 @@ class Layer:
             if storage.qualified(self.stored_at(table)) != location:
                 raise ValueError(f"{table} is an external table, which this layer must not write")
             return
-        # Overwriting replaces every partition, whatever the session's default.
-        settings = {"partitionOverwriteMode": "static", **(options or {})}
+        if partition_by:
+            # Overwriting replaces every partition, whatever the session's default.
+            settings = {"partitionOverwriteMode": "static"}
+        else:
+            # Partition folders of a table that this one replaces must not add a column.
+            settings = {"recursiveFileLookup": "true"}
+        settings.update(options or {})
         pairs = ", ".join(f"{text(key)} = {text(value)}" for key, value in settings.items())
         partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
         storage.make_folder(location)
