@@ -50,7 +50,7 @@ def test_lookup_equals_a_plain_join(spark, table_size, how, nulls_match):
 def test_lookup_broadcasts_only_a_small_table_and_salts_hot_keys_otherwise(
     spark, hot_rows, monkeypatch
 ):
-    table = spark.range(90_000).selectExpr("id AS code", "-id AS name")
+    table = spark.range(90_000).selectExpr("int(id) AS code", "-id AS name")
     with session_settings(spark, EVERY_TASK_KEPT):
         assert "BroadcastHashJoin" in plan_of(joins.lookup(hot_rows, table, {"key": "code"}))
 

@@ -17,7 +17,6 @@ from tests.support import (
 from tripyard.ingest.landing import Landing
 from tripyard.models.equivalent_sql import STAGED_GREEN
 from tripyard.services import GREEN, YELLOW
-from tripyard.sources import archive
 from tripyard.sources.datasets import read_table, read_zones
 from tripyard.streaming import equivalent_sql, jobs, queries, sinks
 from tripyard.streaming.file_watch import watch_folder
@@ -142,8 +141,17 @@ def test_files_are_merged_in_order_of_arrival(layer, tmp_path, stops_after, capl
     assert "2019-04.csv.gz is refused" in caplog.text
 
 
-def test_files_in_pieces_are_streamed_whole(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(archive, "WHOLE_FILE_LINES", 5)
+@pytest.mark.parametrize(
+    ("limit", "value"),
+    [
+        ("sources.archive.WHOLE_FILE_LINES", 5),
+        ("sources.monthly_files.LARGE_STREAM_BYTES", 1),
+        ("ingest.landing.GROUP_BYTES", 1200),
+    ],
+    ids=["in pieces", "large streams", "several groups"],
+)
+def test_large_files_are_streamed_whole(spark, awkward_dir, monkeypatch, limit, value):
+    monkeypatch.setattr(f"tripyard.{limit}", value)
     landed = queries.stream_monthly_files_to_landing(spark, awkward_dir)
     assert_matches_sql(landed, equivalent_sql.GREEN_LANDING_BY_PUBLICATION, awkward_dir)
 

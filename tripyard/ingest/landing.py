@@ -153,8 +153,11 @@ class Landing:
                 else:
                     load_numbers[file.name] = last.load_no + 1 if last else 1
             if load_numbers or force:
-                for group in _in_groups([file for file in files if file.name in load_numbers]):
-                    loads.update(self._load(group, load_numbers, lines))
+                groups = _in_groups([file for file in files if file.name in load_numbers])
+                # Of several groups, each reads its own files rather than sifting all the lines.
+                shared = lines if len(groups) == 1 else None
+                for group in groups:
+                    loads.update(self._load(group, load_numbers, shared))
             return [loads[file.name] for file in files]
 
     def _earlier_loads(self) -> dict[str, FileLoad]:

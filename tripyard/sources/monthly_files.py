@@ -44,6 +44,11 @@ class MonthlyFile:
         self.in_pieces = entry.is_folder
         self.stored_bytes = storage.total_size(entry.path) if entry.is_folder else entry.size
 
+    @property
+    def is_large_stream(self) -> bool:
+        """Whether one task would take too long to parse what it unpacks."""
+        return not self.in_pieces and self.stored_bytes > LARGE_STREAM_BYTES
+
     @cached_property
     def header(self) -> str:
         """The file's first line."""
@@ -95,8 +100,7 @@ def read_lines(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:
     """Every line of the files, headers included."""
     usual, large, scans = [], [], []
     for file in files:
-        is_large = file.stored_bytes > LARGE_STREAM_BYTES and not file.in_pieces
-        (large if is_large else usual).append(file.path)
+        (large if file.is_large_stream else usual).append(file.path)
     if usual:
         scans.append(named_lines(spark.read.text(usual, lineSep=LINE_END)))
     if large:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,19 +18,15 @@ def watch_folder(
 
     Files must be moved into the folder whole. A batch takes all that have arrived, because the
     pieces of a large file are accepted or refused together. A refused file is logged and does
-    not stop the stream.
+    not stop the stream. Spark takes each name once, so load a repaired file on demand.
     """
     spark, service = landing.layer.spark, landing.service
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        # Unpacked once and shared out, for the passes that check and stage the lines.
-        lines = spread_lines(batch).persist(StorageLevel.DISK_ONLY)
-        try:
-            names = {name for (name,) in lines.select("source_file").distinct().collect()}
-            files = [file for file in find_files(spark, folder, service) if file.name in names]
-            landing.load(sorted(files, key=lambda file: (file.modified, file.name)), lines=lines)
-        finally:
-            lines.unpersist()
+        names = {name for (name,) in batch.select("source_file").distinct().collect()}
+        files = [file for file in find_files(spark, folder, service) if file.name in names]
+        lines = spread_lines(batch) if any(file.is_large_stream for file in files) else batch
+        landing.load(sorted(files, key=lambda file: (file.modified, file.name)), lines=lines)
 
     scan = spark.readStream.options(**EVERY_FILE).text(
         f"{folder}/{service.csv_pattern}", lineSep=LINE_END
