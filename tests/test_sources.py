@@ -10,12 +10,14 @@ import pytest
 
 from tests.support import assert_same_rows, csv_line, local_path, run_sql, write_csv
 from tripyard import storage
+from tripyard.ingest import queries
 from tripyard.ingest.database import FileRefused, ingest_month
 from tripyard.months import Month
 from tripyard.operators.frames import literal_frame
 from tripyard.services import GREEN, YELLOW
 from tripyard.sources import archive, monthly_files
 from tripyard.sources.archive import Archive
+from tripyard.sources.datasets import read_table
 from tripyard.sources.jdbc import Database
 from tripyard.sources.monthly_files import LineCounts, TripFiles, find_files
 
@@ -121,6 +123,17 @@ def test_ingest_replaces_the_table_and_a_refused_file_leaves_it(spark, database,
     assert [row.vendorid for row in database.read(spark, "replaced").collect()] == [2, 2, 2]
 
 
+def test_the_named_query_returns_no_rows_if_its_file_is_missing(spark, awkward_dir, tmp_path):
+    loaded = queries.ingest_csv_to_database(spark, awkward_dir)
+    row_count = loaded.count()
+    for name in ("trip_files", "trip_csv_lines"):
+        others = read_table(spark, awkward_dir, name).where("source_file NOT LIKE '%2021-01%'")
+        others.write.parquet(str(tmp_path / f"{name}.parquet"))
+    refused = queries.ingest_csv_to_database(spark, str(tmp_path))
+    assert refused.isEmpty() and refused.dtypes == loaded.dtypes
+    assert loaded.count() == row_count > 0
+
+
 def test_the_database_itself_holds_the_wall_clock_time(spark, database):
     times = literal_frame(spark, [(datetime(2021, 3, 14, 2, 30),)], "moment timestamp_ntz")
     database.replace("times", times, row_count=1)

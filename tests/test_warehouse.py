@@ -225,6 +225,7 @@ def test_scan_costs_show_the_gain_of_partitions_and_columns(spark, small_dir):
     costs = queries.layout_scan_costs(spark, small_dir).collect()
     read = {(row.layout, row.question): row.data_bytes for row in costs}
     assert len(read) == len(costs) == 20
+    assert all(row.bytes_read == row.footer_bytes + row.data_bytes for row in costs)
     assert read["partitioned", "june_vendors"] < read["plain", "june_vendors"] / 3
     for layout in comparison.LAYOUTS:
         assert read[layout, "total_rows"] == 0

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.quoting import number, text
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.joins import lookup
-from tripyard.storage import materialize, work_folder
+from tripyard.storage import materialize, temporary_folder, work_folder
 from tripyard.tips.encoding import Scale, measure_scales
 from tripyard.tips.features import CATEGORIES, LABEL, NUMBERS
 
@@ -76,11 +76,10 @@ def gather_moments(rows: DataFrame) -> Moments:
     """The moments of labelled feature rows."""
     scales = measure_scales(rows, _MEASURES)
     label = scales.pop(LABEL)
-    sums = materialize(
-        _sums_per_indicator_pair(rows, scales, label), work_folder(rows.sparkSession, "moments")
-    )
-    singles = _single_indicators(sums)
-    counts_times = _pair_counts_product(sums, singles.index)
+    with temporary_folder(rows.sparkSession, "moments") as scratch:
+        sums = materialize(_sums_per_indicator_pair(rows, scales, label), scratch)
+        singles = _single_indicators(sums)
+        counts_times = _pair_counts_product(sums, singles.index)
 
     # Every row has one indicator per categorical feature, so it is in that many of the sums.
     row_count = int(singles["row_count"].sum()) // len(CATEGORIES)
@@ -181,8 +180,9 @@ def _in_memory(pairs: DataFrame, indicators: pd.Index) -> Product:
 
 def _distributed(pairs: DataFrame, indicators: pd.Index) -> Product:
     """Each product is a Spark job over the stored pairs, however many they are."""
-    both_ways = pairs.selectExpr(
-        "stack(2, term, other, other, term) AS (target, source)", "row_count"
+    both_ways = materialize(
+        pairs.selectExpr("stack(2, term, other, other, term) AS (target, source)", "row_count"),
+        work_folder(pairs.sparkSession, "pairs"),
     )
 
     def counts_times(weights: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ def scan_costs(tables: LayoutSet, questions: Sequence[Question]) -> DataFrame:
     A scan opens the files of the partitions in range, keeps the row groups whose statistics
     admit its filters and reads the columns it needs. The footers give the size of all that
     exactly, without running the question. Spark may skip some pages of a row group besides, so
-    ``rows_read`` and ``data_bytes`` are upper bounds. All four tables must be Parquet.
+    the rows and bytes are upper bounds. All four tables must be Parquet.
     """
     layer = tables.layer
     groups = union_all(
@@ -42,6 +42,7 @@ def scan_costs(tables: LayoutSet, questions: Sequence[Question]) -> DataFrame:
             F.expr("sum(if(opens_file AND reads_group, needed_bytes, 0)) AS data_bytes"),
             F.expr("sum(reduce(map_values(column_bytes), 0L, (a, b) -> a + b)) AS table_bytes"),
         )
+        .selectExpr("*", "footer_bytes + data_bytes AS bytes_read")
     )
 
 
