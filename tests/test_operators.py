@@ -6,16 +6,18 @@ from datetime import date, datetime
 from itertools import accumulate
 from math import nan
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, plan_of, session_settings
-from tripyard.operators import balance, checks, frames, joins, merge
+from tripyard.operators import balance, checks, frames, joins, merge, sketches
 from tripyard.operators.align import align_to_schema
 from tripyard.operators.dedup import first_per_key
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.ordering import with_running_total
+from tripyard.operators.profile import describe_numbers
 from tripyard.operators.resample import daily_maxima
 
 EVERY_TASK_KEPT = {
@@ -183,6 +185,24 @@ def test_daily_maxima_keep_empty_days_and_mix_rows(spark):
     assert_same_rows(daily_maxima(rows, "moment", "day"), expected)
 
 
+def test_sketches_stay_accurate_when_many_tasks_are_merged(spark):
+    size = 1_000_000
+    rows = spark.range(0, size, 1, 40).selectExpr("id", "id % 2 AS half")
+    (described,) = sketches.approximate_quartiles(rows, ["id"]).collect()
+    assert described[2:] == pytest.approx([size * n / 4 for n in range(5)], abs=size / 1000)
+    for group in sketches.distinct_estimates(rows, "half", {"ids": ["id"]}).collect():
+        assert group.ids == pytest.approx(size if group.is_total else size / 2, rel=0.03)
+
+
+def test_exact_quartiles_interpolate_across_ranges(spark):
+    values = np.random.default_rng(5).lognormal(size=3002).round(3)
+    values[::3] = 1.25
+    with session_settings(spark, EVERY_TASK_KEPT):
+        described = describe_numbers(literal_frame(spark, zip(values), "x double")).first()
+    quantiles = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+    assert described[1:] == pytest.approx((3002, values.mean(), values.std(ddof=1), *quantiles))
+
+
 def test_checks_count_rows_or_values_and_report_their_severity(spark, table_size):
     values = [1, 1, 1, 2, 9, 9, 8, None, None]
     rows = literal_frame(spark, [(value, 1) for value in values], "x int, y int")

@@ -18,7 +18,7 @@ from tripyard.operators.joins import lookup
 # A task writes at most about 100 MB of trips, and fewer rows than the minimum are not shared out.
 MAX_TASK_ROWS = 2_500_000
 MIN_TASK_ROWS = 25_000
-_SALTS_PER_TASK = 16
+_SALTS_PER_PARTITION = 16
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -35,7 +35,7 @@ def sorted_ranges(
     Ties are ordered by a salt, so a hot value is cut into several neighbouring ranges. Leave the
     number of ``tasks`` to Spark only if no row is repeated.
     """
-    salted = rows.withColumn("_salt", F.pmod(_salt(rows), _SALTS_PER_TASK * (tasks or 1)))
+    salted = rows.withColumn("_salt", _salt(rows))
     ranges = salted.repartitionByRange(*([tasks] if tasks else []), *order, "_salt")
     return ranges.drop("_salt").sortWithinPartitions(*order)
 
@@ -63,14 +63,15 @@ def grouped_evenly(rows: DataFrame, key: str, sizes: Mapping[object, int]) -> Da
 
     schema = f"_value {dict(rows.dtypes)[key]}, _first_task int, _pieces int"
     placed = lookup(rows, literal_frame(spark, places, schema), {key: "_value"}, nulls_match=True)
-    piece = F.pmod(_salt(rows), "_pieces").cast("int")
-    task = F.col("_first_task") + F.when(F.col("_pieces") > 1, piece).otherwise(0)
+    piece = F.when(F.col("_pieces") > 1, _salt(rows) % F.col("_pieces")).otherwise(0)
+    task = F.col("_first_task") + piece
     return placed.withColumn("_task", task).repartitionById(tasks, "_task").select(rows.columns)
 
 
 def _salt(rows: DataFrame) -> Column:
     """A number that, unlike a random one, is the same when a lost task is run again.
 
-    The hash parts different rows, and the input partition parts copies of one row.
+    The input partition parts even copies of one row. A hash parts a partition's other rows, but
+    only a few ways, so that it does not send tiny shuffle blocks to thousands of tasks.
     """
-    return F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    return F.spark_partition_id() + F.pmod(F.hash(*rows.columns), _SALTS_PER_PARTITION)

@@ -2,9 +2,13 @@
 
 from tripyard.ingest.equivalent_sql import landed
 from tripyard.services import GREEN
+from tripyard.tips.equivalent_sql import RESPONSES
 
 GREEN_LANDING_BY_PUBLICATION = landed(GREEN, order="published_at")
 
+# The stream answers exactly as the batch job does.
+STREAMED_RESPONSES = RESPONSES
+
 PARTITION_SIZES = """
     SELECT strftime(tpep_pickup_datetime, '%Y%m%d') AS partition_id, count(*) AS total_rows
     FROM yellow_trips_2024 GROUP BY ALL

@@ -49,6 +49,11 @@ TRIPS_PER_DROPOFF_DAY_AND_VENDOR = """
     FROM yellow_trips_2024 GROUP BY ALL
 """
 
+MARCH_DROPOFF_VENDORS = """
+    SELECT vendorid, count(*) AS trips FROM yellow_trips_2024
+    WHERE tpep_dropoff_datetime BETWEEN '2024-03-01 00:00:00' AND '2024-03-15 00:00:00' GROUP BY ALL
+"""
+
 TRIPS_PER_ROUTE = """
     SELECT pulocationid, dolocationid, count(*) AS trips FROM yellow_trips GROUP BY ALL
 """
