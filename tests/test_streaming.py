@@ -18,9 +18,12 @@ from tripyard.ingest.landing import Landing
 from tripyard.models.equivalent_sql import STAGED_GREEN
 from tripyard.services import GREEN, YELLOW
 from tripyard.sources.datasets import read_table, read_zones
-from tripyard.streaming import equivalent_sql, jobs, queries, sinks
+from tripyard.streaming import equivalent_sql, queries, sinks
+from tripyard.streaming.figures import DayPartitions, QualityChecks, ZonePickups
 from tripyard.streaming.file_watch import watch_folder
 from tripyard.streaming.inbox import read_inbox, replay
+from tripyard.streaming.scoring import RequestScoring
+from tripyard.streaming.staging import StagedTrips
 from tripyard.tips.equivalent_sql import RESPONSES
 from tripyard.tips.model import ModelVersions
 from tripyard.warehouse.layouts import partition_counts
@@ -41,20 +44,20 @@ def case(request, spark, awkward_dir, tmp_path):
     folder, zones = str(tmp_path), read_zones(spark, awkward_dir)
     versions = ModelVersions(read_table(spark, awkward_dir, "tip_models"))
     return {
-        "staged": (jobs.StagedTrips(folder, GREEN), "green_trips", STAGED_KEYS),
-        "requests": (jobs.RequestScoring(folder, versions), "tip_requests", RESPONSES),
+        "staged": (StagedTrips(folder, GREEN), "green_trips", STAGED_KEYS),
+        "requests": (RequestScoring(folder, versions), "tip_requests", RESPONSES),
         "zones": (
-            jobs.ZonePickups(folder, GREEN, zones),
+            ZonePickups(folder, GREEN, zones),
             "green_trips_2025",
             equivalent_sql.ZONE_PICKUPS,
         ),
         "quality": (
-            jobs.QualityChecks(folder, zones),
+            QualityChecks(folder, zones),
             "yellow_trips",
             equivalent_sql.FAILURES_PER_FILE,
         ),
         "partitions": (
-            jobs.DayPartitions(folder, YELLOW),
+            DayPartitions(folder, YELLOW),
             "yellow_trips_2024",
             equivalent_sql.PARTITION_SIZES,
         ),
@@ -76,12 +79,12 @@ def test_repeated_batches_neither_lose_nor_double_rows(
     replay(read_table(spark, awkward_dir, table), fail_once_and_catch_up, waves=4)
     columns, rows = run_sql(statement, awkward_dir)
     assert_same_rows(job.result(spark).select(columns), rows)
-    if isinstance(job, jobs.DayPartitions):
+    if isinstance(job, DayPartitions):
         assert_same_rows(partition_counts(job.trips(spark), "pickup_day"), rows)
 
 
 def test_staging_does_not_double_what_a_killed_batch_left_uncommitted(spark, tmp_path):
-    job = jobs.StagedTrips(str(tmp_path), GREEN)
+    job = StagedTrips(str(tmp_path), GREEN)
 
     def kill_and_catch_up(stream):
         job.catch_up(stream)
@@ -104,7 +107,7 @@ def test_streamed_staging_has_the_keys_of_the_view(spark, data_dir):
 def test_the_first_row_of_a_key_stays_whole_and_an_old_file_is_still_read(
     spark, tmp_path, table_size
 ):
-    job, inbox = jobs.StagedTrips(str(tmp_path / "job"), GREEN), tmp_path / "inbox"
+    job, inbox = StagedTrips(str(tmp_path / "job"), GREEN), tmp_path / "inbox"
     arrivals = [
         [{"tip_amount": 9.0}],
         [{"vendorid": None}],
@@ -157,7 +160,7 @@ def test_large_files_are_streamed_whole(spark, awkward_dir, monkeypatch, limit,
 
 
 def test_a_job_that_is_left_running_keeps_its_table_current(spark, tmp_path):
-    job, inbox = jobs.DayPartitions(str(tmp_path / "job"), YELLOW), tmp_path / "inbox"
+    job, inbox = DayPartitions(str(tmp_path / "job"), YELLOW), tmp_path / "inbox"
     trips = trips_frame(spark, YELLOW, {}, {"pickup": None})
     inbox.mkdir()
     running = job.start(

@@ -22,7 +22,7 @@ from tripyard.sources.jdbc import BATCH_SIZE, Database
 from tripyard.sources.lookup_csv import read_lookup_csv
 from tripyard.streaming.file_watch import watch_folder
 from tripyard.streaming.inbox import read_inbox
-from tripyard.streaming.jobs import RequestScoring
+from tripyard.streaming.scoring import RequestScoring
 from tripyard.tips import evaluation, features, training, tuning
 from tripyard.tips.registry import ModelRegistry
 from tripyard.tips.serving import REQUESTS_SCHEMA

@@ -14,9 +14,12 @@ from tripyard.services import GREEN, YELLOW
 from tripyard.sources.archive import Archive
 from tripyard.sources.datasets import read_table, read_zones
 from tripyard.storage import Storage, work_folder
-from tripyard.streaming import jobs
+from tripyard.streaming.figures import DayPartitions, QualityChecks, ZonePickups
 from tripyard.streaming.file_watch import watch_folder
 from tripyard.streaming.inbox import replay
+from tripyard.streaming.job import StreamJob
+from tripyard.streaming.scoring import RequestScoring
+from tripyard.streaming.staging import StagedTrips
 from tripyard.tips.model import ModelVersions
 from tripyard.warehouse.layer import Layer
 
@@ -40,35 +43,35 @@ def stream_monthly_files_to_landing(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage green trips as they arrive, and return the staged table."""
-    job = jobs.StagedTrips(work_folder(spark, "stream"), GREEN)
+    job = StagedTrips(work_folder(spark, "stream"), GREEN)
     return _run(job, read_table(spark, data_dir, "green_trips"))
 
 
 def stream_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the 2024 yellow trips to day partitions as they arrive, and return their counts."""
-    job = jobs.DayPartitions(work_folder(spark, "stream"), YELLOW)
+    job = DayPartitions(work_folder(spark, "stream"), YELLOW)
     return _run(job, read_table(spark, data_dir, "yellow_trips_2024"))
 
 
 def stream_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily pickups and the largest tip per zone current as the 2025 green trips arrive."""
-    job = jobs.ZonePickups(work_folder(spark, "stream"), GREEN, read_zones(spark, data_dir))
+    job = ZonePickups(work_folder(spark, "stream"), GREEN, read_zones(spark, data_dir))
     return _run(job, read_table(spark, data_dir, "green_trips_2025"))
 
 
 def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep null, zone and payment failures per monthly file current as yellow trips arrive."""
-    job = jobs.QualityChecks(work_folder(spark, "stream"), read_zones(spark, data_dir))
+    job = QualityChecks(work_folder(spark, "stream"), read_zones(spark, data_dir))
     return _run(job, read_table(spark, data_dir, "yellow_trips"))
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer JSON scoring requests as they arrive, each exactly once; return the responses."""
     versions = ModelVersions(read_table(spark, data_dir, "tip_models"))
-    job = jobs.RequestScoring(work_folder(spark, "stream"), versions)
+    job = RequestScoring(work_folder(spark, "stream"), versions)
     return _run(job, read_table(spark, data_dir, "tip_requests"))
 
 
-def _run(job: jobs.StreamJob, table: DataFrame) -> DataFrame:
+def _run(job: StreamJob, table: DataFrame) -> DataFrame:
     replay(table, job.catch_up)
     return job.result(table.sparkSession)
