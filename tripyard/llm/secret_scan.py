@@ -68,7 +68,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     those of different kinds may overlap. A null or empty text has none. Every row stays, whatever
     its other columns hold or repeat; an earlier ``secrets`` column is replaced.
     """
-    spans = _scanned(_Scanner.spans, rules, "array<struct<kind string, start long, end long>>")
+    spans = _scanned(Scanner.spans, rules, "array<struct<kind string, start long, end long>>")
     return docs.withColumn("secrets", spans)
 
 
@@ -80,17 +80,18 @@ def mask_secrets(
     Overlapping secrets share one mask. All rows and other columns stay, and a text without
     secrets, such as an empty or null one, is unchanged.
     """
-    return with_new_text(docs, _scanned(partial(_Scanner.masked, mask=mask), rules, "string"))
+    return with_new_text(docs, _scanned(partial(Scanner.masked, mask=mask), rules, "string"))
 
 
 def _scanned(method: Callable, rules: Sequence[SecretRule], result_type: str) -> Column:
-    work = partial(method, _compiled(tuple(rules)))
+    work = partial(method, compiled_scanner(tuple(rules)))
     return blockwise(lambda: work, result_type, text_of())
 
 
 @cache
-def _compiled(rules: tuple[SecretRule, ...]) -> _Scanner:
-    return _Scanner(rules)
+def compiled_scanner(rules: tuple[SecretRule, ...]) -> Scanner:
+    """The automata of some rules, which are compiled once per process."""
+    return Scanner(rules)
 
 
 class _Resolver:
@@ -130,13 +131,16 @@ class _Resolver:
         return starts
 
 
-class _Scanner:
+class Scanner:
+    """Scans blocks of texts for the secrets of all rules at once."""
+
     def __init__(self, rules: Sequence[SecretRule]) -> None:
         self._kinds = pa.array([rule.kind for rule in rules], pa.string())
         self._resolvers = [_Resolver(rule) for rule in rules]
         self._combined = compile_patterns([one.pattern for one in self._resolvers], anywhere=True)
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
+        """The secrets of each text."""
         data, offsets = utf8(texts)
         found = sorted(self._secrets(np.insert(data, offsets[1:], BARRIER).tobytes()))
         starts, rules, ends = np.array(found, np.int64).reshape(-1, 3).T
@@ -147,6 +151,7 @@ class _Scanner:
         return lists_by_owner(spans, owners, len(texts))
 
     def masked(self, texts: pa.Array, mask: str) -> pa.Array:
+        """Each text with its secrets masked, or null if it has none."""
         rewritten = [
             replace_spans(text.as_py(), spans, mask) if spans else None
             for text, spans in zip(texts, self.spans(texts).to_pylist())

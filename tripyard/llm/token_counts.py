@@ -34,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``n_tokens`` column is replaced.
     """
     model = open_model(tokenizer_path)
-    work = partial(_count_block, model, whole_tokens(model))
+    work = partial(count_block, model, whole_tokens(model))
     return docs.withColumn("n_tokens", blockwise(lambda: work, "long", text_of()))
 
 
@@ -110,7 +110,8 @@ def whole_tokens(model: PieceModel | ByteModel) -> pa.Array:
     return pa.array(proven, pa.large_string())
 
 
-def _count_block(model: PieceModel | ByteModel, whole: pa.Array, texts: pa.Array) -> pa.Array:
+def count_block(model: PieceModel | ByteModel, whole: pa.Array, texts: pa.Array) -> pa.Array:
+    """The number of tokens of each text."""
     pre_tokens, bounds = model.split(texts)
     pre_tokens = pre_tokens.dictionary_encode()
     distinct = pre_tokens.dictionary
