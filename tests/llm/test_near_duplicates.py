@@ -24,8 +24,9 @@ def classes_of_all_pairs(texts):
         starts = range(max(len(words) - 4, 1) if words else 0)
         counts[text] = Counter(tuple(words[start : start + 5]) for start in starts)
     frequency, total = Counter(s for own in counts.values() for s in own), len(counts) + 1
+    idf = {shingle: 1 + math.log(total / n, total) for shingle, n in frequency.items()}
     weights = {
-        text: {s: n * (1 + math.log(total / frequency[s], total)) for s, n in own.items()}
+        text: {shingle: (1 + math.log(n)) * idf[shingle] for shingle, n in own.items()}
         for text, own in counts.items()
     }
     classes = {text: {n for n, other in enumerate(texts) if other == text} for text in counts}
@@ -98,6 +99,11 @@ def test_a_huge_family_takes_few_comparisons_per_member(spark, monkeypatch):
     assert sum(compared) < 5 * len(texts)
 
 
+def test_a_shared_refrain_does_not_link_different_texts(spark):
+    texts = [prose(n, 30) + " la di" * 500 for n in range(2)]
+    assert_same_rows(duplicate_classes(documents(spark, texts)), [(0, 0, 1), (1, 1, 1)])
+
+
 def test_odd_rows_have_defined_results(spark):
     docs = odd_documents(spark, prose(0, 100_000))
     expected = [(1, 1, 4)] * 3 + [(None, 1, 4), (2, 2, 3), (3, 2, 3), (None, 2, 3)]

@@ -52,8 +52,9 @@ _SET = pa.schema(
 
 @dataclass(frozen=True)
 class Weighting:
-    """A shingle of ``words`` words weighs ``tf * (idf_floor + log(N / df) / log(N))``.
+    """A shingle of ``words`` words weighs ``(1 + log(tf)) * (idf_floor + log(N / df) / log(N))``.
 
+    The logarithm keeps a refrain that two texts both repeat from outweighing all their differences.
     N is one more than the number of texts. A floor of 0 is classic TF-IDF, under which a large
     family of near copies makes all that it shares weightless and so escapes. With a floor of 1, a
     shingle that every text has still weighs half as much as one that only one has.
@@ -159,10 +160,15 @@ def _sets_of_block(
 ) -> pa.Table:
     note, answers = _notes_and_others(letters)
     digests, (sizes, _) = note["digests"][0].as_py(), _unpacked(note["counts"], np.int64)
-    slots, keys, occurrences, frequencies = _shared_shingles(note, answers)
-    weights = occurrences * weighting.idf(frequencies, texts)
+    noted = _unpacked(note["holders"], np.int32)[0], _unpacked(note["shingles"], np.uint64)[0]
+    slots, keys, occurrences = _term_frequencies(*noted)
+    damped = 1 + np.log(occurrences)
+    sizes = sizes - np.bincount(slots, occurrences - damped, len(digests))
+
+    slots, keys, damped, frequencies = _shared_shingles(answers, slots, keys, damped)
+    weights = damped * weighting.idf(frequencies, texts)
     shared = np.bincount(slots, weights, len(digests))
-    private = (sizes - np.bincount(slots, occurrences, len(digests))) * weighting.idf(1, texts)
+    private = (sizes - np.bincount(slots, damped, len(digests))).round(6) * weighting.idf(1, texts)
 
     order = np.argsort(slots, kind="stable")
     bounds = offsets_of(np.bincount(slots, minlength=len(digests)))
@@ -178,19 +184,22 @@ def _sets_of_block(
     return pa.Table.from_pylist([dict(zip(_SET.names, row)) for row in rows], _SET)
 
 
-def _shared_shingles(note: pa.Table, answers: pa.Table) -> list[np.ndarray]:
-    """Slot, hash, term frequency and document frequency of what a block's texts share with any."""
+def _shared_shingles(
+    answers: pa.Table, slots: np.ndarray, keys: np.ndarray, damped: np.ndarray
+) -> list[np.ndarray]:
+    """Slot, hash, damped term frequency and document frequency of what a block's texts share.
+
+    The first three are given for the shingles that the block has noted.
+    """
     shingles, _ = _unpacked(answers["shingles"], np.uint64)
     holders, _ = _unpacked(answers["holders"], np.int32)
     frequencies, _ = _unpacked(answers["counts"], np.int64)
     alone = holders >= 0
-    direct = holders[alone], shingles[alone], np.ones(alone.sum(), np.int64), frequencies[alone]
+    direct = holders[alone], shingles[alone], np.ones(alone.sum()), frequencies[alone]
 
-    noted = _unpacked(note["holders"], np.int32)[0], _unpacked(note["shingles"], np.uint64)[0]
-    slots, keys, occurrences = _term_frequencies(*noted)
     answer = pc.index_in(keys, pa.array(shingles[~alone])).fill_null(-1).to_numpy()
     found = answer >= 0
-    others = slots[found], keys[found], occurrences[found], frequencies[~alone][answer[found]]
+    others = slots[found], keys[found], damped[found], frequencies[~alone][answer[found]]
     return [np.concatenate(both) for both in zip(direct, others)]
 
 
