@@ -30,6 +30,12 @@ def test_doubles_are_written_as_shortest_plain_decimals(spark):
     assert evaluate(spark, keys.plain_text("x", "double"), values, "double") == expected
 
 
+def test_extreme_doubles_are_written_in_their_fewest_digits(spark):
+    values = [2e23, -2.82879384806159e17, 1e23, 1.7976931348623157e308, -2.5e-300, 1e7 + 0.1]
+    expected = [format(Decimal(repr(value)).normalize(), "f") for value in values]
+    assert evaluate(spark, keys.plain_text("x", "double"), values, "double") == expected
+
+
 def test_special_doubles_have_fixed_text(spark):
     written = evaluate(
         spark, keys.plain_text("x", "double"), [nan, inf, -inf, -0.0, None], "double"

@@ -8,8 +8,8 @@ from tripyard.functions.casts import FLOAT_TYPES
 from tripyard.functions.quoting import text
 from tripyard.services import Service
 
-# Enough optional decimals for the smallest double.
-_PLAIN_DECIMAL = "'0.' || repeat('#', 340)"
+# More places than the decimal point of any double is from its first digit.
+_PLACES = 330
 
 
 def plain_text(value: str, sql_type: str) -> str:
@@ -23,11 +23,25 @@ def plain_text(value: str, sql_type: str) -> str:
         WHEN abs({value}) < 1e7 AND {value} = rint({value})
             THEN CAST(CAST({value} AS bigint) AS string)
         WHEN abs({value}) < 1e-3 OR (abs({value}) >= 1e7 AND abs({value}) < double('Infinity'))
-            THEN format_number({value}, {_PLAIN_DECIMAL})
+            THEN if({value} < 0, '-', '') || {_shortest_plain(f"abs({value})")}
         ELSE CAST({value} AS string)
     END"""
 
 
+def _shortest_plain(positive: str) -> str:
+    """A double in the fewest of 15 to 17 digits that give it back, which Java does not promise."""
+    tries = " ".join(
+        f"WHEN double(format_string('%.{decimals}e', {positive})) THEN '%.{decimals}e'"
+        for decimals in (14, 15)
+    )
+    scientific = f"format_string(CASE {positive} {tries} ELSE '%.16e' END, {positive})"
+    digits = f"replace(substring_index({scientific}, 'e', 1), '.')"
+    point = f"{_PLACES + 2} + int(substring_index({scientific}, 'e', -1))"
+    zeros = f"repeat('0', {_PLACES})"
+    padded = f"overlay({zeros} || {digits} || {zeros} PLACING '.' FROM {point} FOR 0)"
+    return rf"regexp_extract({padded}, r'^0*(\d+(\.\d*[1-9])?)')"
+
+
 def identifying_columns(service: Service) -> tuple[str, ...]:
     """The seven columns by which a resent trip is recognised."""
     return (

@@ -17,7 +17,7 @@ from tripyard.operators.dedup import first_per_key
 from tripyard.operators.frames import union_all
 from tripyard.operators.joins import lookup
 from tripyard.services import GREEN, Service
-from tripyard.storage import materialize, work_folder
+from tripyard.storage import materialize, temporary_folder, work_folder
 
 
 def repeated_trip_keys(trips: Mapping[Service, DataFrame]) -> DataFrame:
@@ -73,37 +73,45 @@ def shared_fingerprints(trips: DataFrame, service: Service) -> DataFrame:
         .agg((F.min("apart") < F.max("apart")).alias("is_ambiguous"))
         .where("is_ambiguous")
     )
-    stored = materialize(ambiguous, work_folder(trips.sparkSession, "ambiguous"))
-    return (
-        lookup(as_text, stored, {"joined": "joined"}, how="left_semi")
-        .groupBy(F.expr(fingerprint(*names)).alias("unique_row_id"))
-        .agg(
-            F.count_distinct(*names).alias("different_trips"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("file_month").alias("file_months"),
+    with temporary_folder(trips.sparkSession, "ambiguous") as scratch:
+        shared = (
+            lookup(as_text, materialize(ambiguous, scratch), {"joined": "joined"}, how="left_semi")
+            .groupBy(F.expr(fingerprint(*names)).alias("unique_row_id"))
+            .agg(
+                F.count_distinct(*names).alias("different_trips"),
+                F.count("*").alias("row_count"),
+                F.count_distinct("file_month").alias("file_months"),
+            )
+            .where("different_trips > 1")
         )
-        .where("different_trips > 1")
-    )
+        return materialize(shared, work_folder(trips.sparkSession, "shared-fingerprints"))
 
 
 def corrected_tips(trips: DataFrame, service: Service) -> DataFrame:
-    """The trips that came in several files and with different tips.
+    """The trips for which a later file brought a tip that no row of their first file has.
 
-    An insert-only merge keeps the first file's rows, so it never applies such a correction.
+    An insert-only merge keeps the first file's rows, so it never applies such a correction. An
+    unknown tip is a value like any other.
     """
-    tip = nan_as_null("tip_amount")
+    trip = identifying_columns(service)
+    per_tip = trips.groupBy(*trip, F.expr(f"{nan_as_null('tip_amount')} AS tip")).agg(
+        F.count("*").alias("copies"),
+        F.min("file_month").alias("first_sent"),
+        F.max("file_month").alias("last_sent"),
+    )
     deliveries = {
-        "row_count": "count(*)",
-        "first_file_month": "min(file_month)",
-        "last_file_month": "max(file_month)",
-        "lowest_tip": f"min({tip})",
-        "highest_tip": f"max({tip})",
+        "row_count": "sum(copies)",
+        "first_file_month": "min(first_sent)",
+        "last_file_month": "max(last_sent)",
+        "lowest_tip": "min(tip)",
+        "highest_tip": "max(tip)",
     }
+    measures = (F.expr(f"{measure} AS {name}") for name, measure in deliveries.items())
     row_id = fingerprint(*identifying_texts(service, dict(trips.dtypes)))
     return (
-        trips.groupBy(*identifying_columns(service))
-        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in deliveries.items()))
-        .where("first_file_month < last_file_month AND lowest_tip < highest_tip")
+        per_tip.groupBy(*trip)
+        .agg(F.max("first_sent").alias("last_new_tip"), *measures)
+        .where("first_file_month < last_new_tip")
         .selectExpr(f"{row_id} AS unique_row_id", *deliveries)
     )
 

@@ -93,10 +93,17 @@ CORRECTED_TIPS = f"""
     SELECT {row_id(YELLOW)} AS unique_row_id, count(*) AS row_count,
         min(file_month) AS first_file_month, max(file_month) AS last_file_month,
         min(nullif(tip_amount, 'NaN')) AS lowest_tip, max(nullif(tip_amount, 'NaN')) AS highest_tip
-    FROM yellow_trips
+    FROM (
+        SELECT *, file_month = min(file_month) OVER (
+            PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
+                dolocationid, fare_amount, trip_distance
+        ) AS in_first_file
+        FROM yellow_trips
+    )
     GROUP BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
         fare_amount, trip_distance
-    HAVING count(DISTINCT file_month) > 1 AND count(DISTINCT nullif(tip_amount, 'NaN')) > 1
+    HAVING count(DISTINCT [nullif(tip_amount, 'NaN')])
+        > count(DISTINCT [nullif(tip_amount, 'NaN')]) FILTER (in_first_file)
 """
 
 RAW_TO_FACT_COUNTS = f"""
