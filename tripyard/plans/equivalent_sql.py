@@ -101,6 +101,12 @@ YEAR_COUNTS = f"""
     GROUP BY service
 """
 
+TRIPS_PER_YEAR = f"""
+    SELECT service, year(pickup)::INTEGER AS pickup_year,
+        date_trunc('year', pickup)::TIMESTAMP AS year_start, count(*) AS trips
+    FROM {RAW_TRIPS} GROUP BY ALL
+"""
+
 JUNE_VENDORS = """
     SELECT vendorid, count(*) AS trips FROM yellow_trips
     WHERE strftime(tpep_pickup_datetime, '%Y-%m') = '2019-06' GROUP BY vendorid

@@ -81,6 +81,12 @@ def trips_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(trips.year_counts(table, service, 2020) for service, table in tables.items())
 
 
+def trips_per_pickup_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's trips per pickup year, which also shows the stray years of wrong clocks."""
+    tables = read_services(spark, data_dir)
+    return union_all(trips.trips_per_year(table, service) for service, table in tables.items())
+
+
 def vendors_in_pickup_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors with yellow pickups in June 2019."""
     in_range = within_days(YELLOW.pickup, date(2019, 6, 1), date(2019, 6, 30))

@@ -73,6 +73,17 @@ def year_counts(trips: DataFrame, service: Service, year: int) -> DataFrame:
     )
 
 
+def trips_per_year(trips: DataFrame, service: Service) -> DataFrame:
+    """The trips of every pickup year, with its first instant. No time is a year of null."""
+    year = F.year(F.col(service.pickup).cast("date")).alias("pickup_year")
+    return trips.groupBy(year).count().select(
+        F.lit(service.name).alias("service"),
+        "pickup_year",
+        F.expr("make_timestamp_ntz(pickup_year, 1, 1, 0, 0, 0) AS year_start"),
+        F.col("count").alias("trips"),
+    )
+
+
 def trips_per_vendor(trips: DataFrame) -> DataFrame:
     """The vendors that occur, null being one, with their numbers of trips."""
     return trips.groupBy("vendorid").agg(F.count("*").alias("trips"))
