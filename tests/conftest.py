@@ -49,6 +49,12 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """A data folder with ten times the rows of the medium one."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder of nulls, NaN, ties, repeats, boundary times and damaged lines."""
@@ -87,5 +93,5 @@ def table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch)
         monkeypatch.setattr(insert_only, "MAX_STRAY_ROWS", 4)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
         monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
-        monkeypatch.setattr(moments, "MAX_COLLECTED_PAIRS", 0)
+        monkeypatch.setattr(moments, "COLLECTED_PAIRS", 0)
     return request.param

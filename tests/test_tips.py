@@ -9,9 +9,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
 from tests.support import assert_matches_sql, assert_same_rows, data_files, run_sql, trips_frame
+from tripyard.operators.frames import literal_frame
 from tripyard.services import YELLOW
 from tripyard.sources.datasets import read_table
-from tripyard.tips import moments, queries, tuning
+from tripyard.tips import moments, queries, training, tuning
 from tripyard.tips.encoding import Encoder
 from tripyard.tips.equivalent_sql import LABELLED_ROWS
 from tripyard.tips.evaluation import compare_versions
@@ -23,12 +24,15 @@ from tripyard.tips.features import (
     feature_rows,
     labelled,
     training_rows,
+    with_hold_out,
     with_split,
 )
 from tripyard.tips.model import ModelVersions
-from tripyard.tips.moments import gather_moments
+from tripyard.tips.moments import gathered_moments
 from tripyard.tips.registry import ModelRegistry
-from tripyard.tips.training import minimize_loss, train
+from tripyard.tips.release import train_on_table
+from tripyard.tips.serving import REQUESTS_SCHEMA, answer_requests
+from tripyard.tips.training import NotConverged, minimize_losses, train
 
 
 def labelled_table(data_dir):
@@ -61,6 +65,11 @@ def features_of(spark, *changes):
     return feature_rows(trips_frame(spark, YELLOW, *changes))
 
 
+@pytest.fixture
+def awkward_rows(spark, awkward_dir):
+    return labelled(feature_rows(read_table(spark, awkward_dir, "yellow_trips")))
+
+
 @pytest.fixture(params=["small", "awkward"])
 def trips_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
@@ -142,21 +151,86 @@ def test_degenerate_rows_are_fitted_exactly_and_unseen_values_stay_moderate(spar
     assert abs(model.predict(features_of(spark, unseen)).first().predicted_tip_amount) < 10
 
 
-def test_pair_counts_left_on_spark_give_the_same_covariances(spark, awkward_dir, table_size):
-    found = gather_moments(labelled(feature_rows(read_table(spark, awkward_dir, "yellow_trips"))))
+def test_pair_counts_left_on_spark_give_the_same_covariances(awkward_dir, awkward_rows, table_size):
     terms, matrix, _ = design(labelled_table(awkward_dir))
-    order = [
-        terms.index((f, "null" if category is None else category)) for f, category in found.terms
-    ]
-    weights = np.random.default_rng(0).normal(size=len(order))
-    expected = np.cov(matrix[:, order].T, bias=True) @ weights
-    np.testing.assert_allclose(found.covariances_times(weights), expected, atol=1e-12)
-
-
-def test_too_many_category_values_are_refused_rather_than_dropped(spark, monkeypatch):
-    monkeypatch.setattr(moments, "MAX_INDICATORS", 3)
-    with pytest.raises(ValueError, match="different values"):
-        train(features_of(spark, {}, {"pulocationid": 5}))
+    with gathered_moments(awkward_rows) as found:
+        order = [terms.index((f, "null" if value is None else value)) for f, value in found.terms]
+        weights = np.random.default_rng(0).normal(size=len(order))
+        expected = np.cov(matrix[:, order].T, bias=True) @ weights
+        np.testing.assert_allclose(found.covariances_times(weights), expected, atol=1e-12)
+
+
+@pytest.mark.parametrize("collected_pairs", [0, 150])
+def test_fits_do_not_depend_on_how_many_pairs_are_collected(
+    awkward_rows, monkeypatch, collected_pairs
+):
+    def fitted():
+        with gathered_moments(awkward_rows) as found:
+            plain, *penalized = minimize_losses(found, [(0.0, 0.0), (0.001, 0.1), (0.02, 0.0)])
+            return plain.mse, np.array([fit.weights for fit in penalized])
+
+    error, weights = fitted()
+    monkeypatch.setattr(moments, "COLLECTED_PAIRS", collected_pairs)
+    found_error, found_weights = fitted()
+    assert found_error == pytest.approx(error, rel=1e-10)
+    np.testing.assert_allclose(found_weights, weights, atol=1e-5)
+    assert ((found_weights == 0) == (weights == 0)).all()
+
+
+@pytest.mark.parametrize("l1", [0.0, 0.001])
+def test_an_unconverged_fit_is_never_returned(awkward_rows, monkeypatch, l1):
+    monkeypatch.setattr(training, "_MAX_ITERATIONS", 3)
+    with pytest.raises(NotConverged):
+        train(awkward_rows, l1=l1)
+
+
+def test_a_fifth_is_held_out_even_if_one_row_is_a_third(spark):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS x", "string(NULL) AS y")
+    split = with_hold_out(rows).collect()
+    assert Counter(row.data_split for row in split if row.x == 0)["eval"] == 400
+    assert np.mean([row.data_split == "eval" for row in split]) == pytest.approx(0.2, abs=0.02)
+    assert_same_rows(with_hold_out(rows.repartition(5)), split)
+
+
+@pytest.mark.parametrize("features", [["a.b", "zone=id"], ["a.b"], ["zone=id"], []])
+def test_any_label_is_fitted_on_any_columns(spark, layer, features):
+    values = {"a.b": "id % 5", "zone=id": "nullif(string(id % 3), '0')"}
+    parts = {"a.b": "2 * (id % 5)", "zone=id": "pow(id % 3, 2)"}
+    label = f"if(id = 0, double('NaN'), {' + '.join(['7', *map(parts.get, features)])}) AS y"
+    table = spark.range(200).selectExpr(label, *(f"{values[f]} AS `{f}`" for f in features))
+    found = train_on_table(layer, "model", table, "y").toPandas()
+    assert len(found) == 199
+    np.testing.assert_allclose(found.predicted_y, found.y)
+
+
+def test_the_total_amount_is_fitted_to_the_least_error(spark, trips_dir):
+    table = queries.train_chosen_label_model(spark, trips_dir).toPandas()
+    rows = table[table.data_split == "train"]
+    numbers, codes = rows.iloc[:, :5], pd.get_dummies(rows.iloc[:, 5:9], dummy_na=True)
+    matrix = np.column_stack([((numbers - numbers.mean()) / numbers.std()).fillna(0), codes])
+    best = matrix @ np.linalg.lstsq(matrix, rows.total_amount)[0]
+    np.testing.assert_allclose(rows.predicted_total_amount, best, atol=1e-5)
+    assert np.isfinite(table.predicted_total_amount).all()
+
+
+def test_the_whole_chain_answers_with_the_model_that_it_trained(spark, data_dir):
+    rows = with_hold_out(labelled(feature_rows(read_table(spark, data_dir, "yellow_trips"))))
+    versions = ModelVersions.of({1: train(training_rows(rows))})
+    expected = answer_requests(read_table(spark, data_dir, "tip_requests").distinct(), versions)
+    assert_same_rows(queries.trips_to_served_tips(spark, data_dir), expected.collect())
+
+
+def test_a_body_must_be_one_json_object_whatever_it_holds(spark):
+    statuses = {
+        '{"instances":[{}]}],"x":[1': "invalid",
+        '{"instances":[{}]}],"length":36}junk': "invalid",
+        '1],"bodies":[{"instances":[{}]}': "invalid",
+        '{"instances":[{"PULocationID":{"a":1,"a":2}}]}': "ok",
+    }
+    logged = [(number, None, None, body) for number, body in enumerate(statuses)]
+    versions = ModelVersions.of({1: train(features_of(spark, {}))})
+    found = answer_requests(literal_frame(spark, logged, REQUESTS_SCHEMA), versions)
+    assert_same_rows(found.select("request_id", "status"), enumerate(statuses.values()))
 
 
 def test_evaluation_measures_each_set_of_rows(spark, medium_dir):
@@ -235,7 +309,7 @@ def test_selected_terms_meet_the_conditions_of_the_minimum(spark, trips_dir):
     assert all(row[3:] == (row.weight != 0, pytest.approx(objective)) for row in found.values())
 
 
-def test_lasso_agrees_with_mllib(spark, awkward_dir):
+def test_lasso_agrees_with_mllib(spark, awkward_dir, awkward_rows):
     _, matrix, tips = design(labelled_table(awkward_dir))
     examples = [
         (tip, Vectors.dense(row[1:])) for tip, row in zip(tips.tolist(), matrix, strict=True)
@@ -245,8 +319,8 @@ def test_lasso_agrees_with_mllib(spark, awkward_dir):
     )
     theirs = lasso.fit(spark.createDataFrame(examples, ["label", "features"]))
 
-    rows = labelled(feature_rows(read_table(spark, awkward_dir, "yellow_trips")))
-    ours = minimize_loss(gather_moments(rows), l1=0.02)
+    with gathered_moments(awkward_rows) as found:
+        (ours,) = minimize_losses(found, [(0.02, 0.0)])
     np.testing.assert_allclose(sorted(ours.weights), sorted(theirs.coefficients), atol=1e-4)
     kept = np.count_nonzero(ours.weights)
     assert 0 < kept == theirs.coefficients.numNonzeros() < len(ours.weights)

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.quoting import identifier
 from tripyard.operators.frames import is_small, shuffle_partitions
 
 # A key with about this many rows is spread over several tasks.
@@ -33,13 +34,11 @@ def lookup(
     """
     keys = {column: f"_key_{number}" for number, column in enumerate(on)}
     table = table.withColumnsRenamed({on[column]: key for column, key in keys.items()})
-    matches = [
-        F.col(column).eqNullSafe(F.col(key)) if nulls_match else F.col(column) == F.col(key)
-        for column, key in keys.items()
-    ]
+    equals = "<=>" if nulls_match else "="
+    matches = [F.expr(f"{identifier(column)} {equals} {key}") for column, key in keys.items()]
     if is_small(table):
         table = F.broadcast(table)
-    elif not rows.isStreaming and (hot := _hot_key_hashes(rows, list(keys))):
+    elif not rows.isStreaming and (hot := _hot_key_hashes(rows, [*map(identifier, keys)])):
         rows, table = _salted(rows, table, keys, hot)
         matches.append(F.col("_row_salt") == F.col("_key_salt"))
     joined = rows.join(table, reduce(operator.and_, matches), how)
@@ -63,7 +62,8 @@ def _salted(
         return F.when(F.xxhash64(*key).isin(list(hot)), salts).otherwise(1)
 
     table_key = [F.col(key).try_cast(rows.schema[column].dataType) for column, key in keys.items()]
+    row_key = [identifier(column) for column in keys]
     return (
-        rows.withColumn("_row_salt", F.spark_partition_id() % salt_count(list(keys))),
+        rows.withColumn("_row_salt", F.spark_partition_id() % salt_count(row_key)),
         table.withColumn("_key_salt", F.explode(F.sequence(F.lit(0), salt_count(table_key) - 1))),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.quoting import identifier
 from tripyard.operators.frames import is_small, shuffle_partitions
 from tripyard.operators.joins import lookup
 from tripyard.storage import materialize
@@ -21,8 +22,8 @@ def rows_to_insert(
     """The rows of ``batch`` whose key was neither stored nor brought by an earlier arrival.
 
     ``arrival`` numbers the batch's deliveries from 1, so the result equals merging them one at
-    a time. Repeats within a delivery all stay. Only keys are shuffled, combined map-side; the
-    keys that are contested, usually few, are written to ``scratch`` and looked up from there.
+    a time. Repeats within a delivery all stay. Keys are combined map-side and shuffled to find the
+    contested ones, which are written to ``scratch``. Only if those are many is the batch shuffled.
     """
     claims = batch.select(key, arrival.alias("_arrival")).unionByName(
         stored.select(key, F.lit(_STORED_ARRIVAL).alias("_arrival"))
@@ -58,9 +59,18 @@ def subtract_copies(rows: DataFrame, taken: DataFrame) -> DataFrame:
     signed = rows.withColumn("_copies", F.lit(1)).unionByName(
         taken.select(*columns, F.lit(-1).alias("_copies"))
     )
-    left = signed.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
-    runs = left.selectExpr("*", f"explode(sequence(1L, _copies, {COPIES_PER_TASK}L)) AS _from")
+    return repeat_rows(signed.groupBy(*columns).agg(F.sum("_copies").alias("_copies")), "_copies")
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, without that column.
+
+    Many tasks share the copies of a hot row.
+    """
+    columns = [identifier(name) for name in rows.columns if name != copies]
+    starts = f"explode(sequence(1L, {copies}, {COPIES_PER_TASK}L)) AS _from"
+    runs = rows.where(f"{copies} > 0").selectExpr("*", starts)
     # A fixed count stops adaptive execution from joining the runs, which look tiny, again.
     tasks = shuffle_partitions(rows.sparkSession)
-    copies = f"explode(sequence(_from, least(_copies, _from + {COPIES_PER_TASK - 1})))"
-    return runs.repartition(tasks, "_from", *columns).selectExpr("*", copies).select(*columns)
+    each = f"explode(sequence(_from, least({copies}, _from + {COPIES_PER_TASK - 1}))) AS _copy"
+    return runs.repartition(tasks, "_from", *columns).selectExpr("*", each).select(*columns)

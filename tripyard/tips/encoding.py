@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.quoting import number, text
+from tripyard.functions.quoting import identifier, number, text
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.joins import lookup
 from tripyard.operators.ordering import with_running_total
@@ -16,13 +16,23 @@ from tripyard.operators.profile import one_row_each
 from tripyard.tips.features import CATEGORIES, FEATURES, NUMBERS
 from tripyard.warehouse.layer import Layer
 
+_SCALES_SCHEMA = (
+    "feature string, mean double, stddev double, value_count bigint, least double, greatest double"
+)
+
 
 @dataclass(frozen=True)
 class Scale:
-    """The mean and sample deviation of a column's values; 0 where they are undefined."""
+    """The mean and sample deviation of a column's values; 0 where they are undefined.
+
+    It also tells how many values there are, and their extremes if there are any.
+    """
 
     mean: float
     stddev: float
+    value_count: int
+    least: float | None
+    greatest: float | None
 
     def standardized(self, value: str) -> str:
         """SQL for a value in deviations from the mean; 0 if it is null or nothing deviates."""
@@ -33,10 +43,11 @@ class Scale:
 
 def measure_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """The scale of each column, from one pass."""
-    found = rows.selectExpr(*(f"array(avg({name}), stddev_samp({name}))" for name in columns))
+    measures = "array(avg({0}), stddev_samp({0}), count({0}), min({0}), max({0}))"
+    found = rows.selectExpr(*(measures.format(f"double({identifier(name)})") for name in columns))
     return {
-        name: Scale(mean or 0.0, stddev or 0.0)
-        for name, (mean, stddev) in zip(columns, found.collect()[0], strict=True)
+        name: Scale(mean or 0.0, stddev or 0.0, int(count), *extremes)
+        for name, (mean, stddev, count, *extremes) in zip(columns, found.collect()[0], strict=True)
     }
 
 
@@ -61,9 +72,8 @@ class Encoder:
 
     def store(self, layer: Layer, name: str) -> None:
         """Keep the encoding as the tables ``<name>_scales`` and ``<name>_slots``."""
-        scales = [(feature, scale.mean, scale.stddev) for feature, scale in self.scales.items()]
-        schema = "feature string, mean double, stddev double"
-        layer.replace_table(f"{name}_scales", literal_frame(layer.spark, scales, schema))
+        scales = [(feature, *astuple(scale)) for feature, scale in self.scales.items()]
+        layer.replace_table(f"{name}_scales", literal_frame(layer.spark, scales, _SCALES_SCHEMA))
         layer.replace_table(f"{name}_slots", self.slots)
 
     @classmethod

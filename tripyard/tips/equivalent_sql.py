@@ -44,25 +44,38 @@ def _predicted(rows: str, version: str = _LATEST) -> str:
     """
 
 
-FEATURE_STATISTICS = " UNION ALL BY NAME ".join(
-    [
-        f"""
-        SELECT '{name}' AS feature, 'numeric' AS kind, min({name})::DOUBLE AS min_value,
-            max({name})::DOUBLE AS max_value, avg({name}) AS mean_value,
-            stddev_samp({name}) AS stddev_value, NULL::BIGINT AS category_count,
-            count(*) - count({name}) AS null_count
-        FROM ({LABELLED_ROWS})
-        """
-        for name in NUMBERS
-    ]
-    + [
-        f"""
-        SELECT '{name}' AS feature, 'categorical' AS kind, count(DISTINCT {name}) AS category_count,
-            count(*) - count({name}) AS null_count
-        FROM ({LABELLED_ROWS})
-        """
-        for name in CATEGORIES
-    ]
+def _feature_statistics(rows: str) -> str:
+    return " UNION ALL BY NAME ".join(
+        [
+            f"""
+            SELECT '{name}' AS feature, 'numeric' AS kind, min({name})::DOUBLE AS min_value,
+                max({name})::DOUBLE AS max_value, avg({name}) AS mean_value,
+                stddev_samp({name}) AS stddev_value, NULL::BIGINT AS category_count,
+                count(*) - count({name}) AS null_count
+            FROM ({rows})
+            """
+            for name in NUMBERS
+        ]
+        + [
+            f"""
+            SELECT '{name}' AS feature, 'categorical' AS kind,
+                count(DISTINCT {name}) AS category_count, count(*) - count({name}) AS null_count
+            FROM ({rows})
+            """
+            for name in CATEGORIES
+        ]
+    )
+
+
+FEATURE_STATISTICS = _feature_statistics(LABELLED_ROWS)
+
+_CARD_ROWS = f"FROM ({LABELLED_ROWS}) WHERE payment_type = '1'"
+EXPORTED_FEATURE_STATISTICS = " UNION ALL ".join(
+    f"""
+    SELECT {version}::BIGINT AS model_version, *, (SELECT count(*) FROM ({rows})) AS training_rows
+    FROM ({_feature_statistics(rows)})
+    """
+    for version, rows in {1: LABELLED_ROWS, 2: _CARD_ROWS}.items()
 )
 
 LATEST_PREDICTIONS = f"SELECT {_COLUMNS}, predicted_tip_amount FROM ({_predicted(FEATURE_ROWS)})"

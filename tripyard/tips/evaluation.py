@@ -10,7 +10,7 @@ from tripyard.operators.frames import literal_frame
 from tripyard.operators.joins import lookup
 from tripyard.operators.profile import one_row_each
 from tripyard.tips.features import EVAL, FEATURES, LABEL, SPLIT, TRAIN
-from tripyard.tips.model import PREDICTION, VERSION, ModelVersions, TipModel
+from tripyard.tips.model import PREDICTION, VERSION, LinearModel, ModelVersions
 
 ROW_SET = "row_set"
 ALL_ROWS = "all"
@@ -74,7 +74,7 @@ def errors_by_pickup_zone(predicted: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def feature_importance(model: TipModel, rows: DataFrame) -> DataFrame:
+def feature_importance(model: LinearModel, rows: DataFrame) -> DataFrame:
     """How far each feature moves a model's predictions on some rows, in dollars.
 
     The signed mean is 0 on the training rows; far from 0, the feature has drifted since.

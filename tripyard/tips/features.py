@@ -1,12 +1,18 @@
-"""The inputs of the tip model, and their split into training and held-out rows."""
+"""The inputs of a model, and their split into training and held-out rows."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
-from tripyard.functions.casts import finite, whole_number
+from tripyard.functions.casts import FLOAT_TYPES, finite, whole_number
 from tripyard.functions.payments import CARD_PAYMENT
+from tripyard.functions.quoting import identifier
+from tripyard.operators.merge import repeat_rows
+from tripyard.storage import materialize, work_folder
 
 LABEL = "tip_amount"
 # The feature table. Zones and the payment type are text, because their codes have no order.
@@ -27,6 +33,50 @@ NUMBERS = tuple(name for name in FEATURES if name not in CATEGORIES)
 SPLIT = "data_split"
 TRAIN, EVAL = "train", "eval"
 _SPLIT_BUCKETS = 10_000
+INTERCEPT = "intercept"
+
+
+@dataclass(frozen=True)
+class Design:
+    """What a model predicts, and from which numeric and which categorical columns."""
+
+    label: str
+    numbers: tuple[str, ...]
+    categories: tuple[str, ...]
+
+    @classmethod
+    def of(cls, table: DataFrame, label: str) -> Design:
+        """Every column but the label is a feature: numeric if a number, categorical if text."""
+        numbers, texts = (
+            tuple(field.name for field in table.schema if isinstance(field.dataType, kind))
+            for kind in (NumericType, StringType)
+        )
+        if label not in numbers:
+            raise ValueError(f"the label must be one of the numeric columns {numbers}")
+        if others := set(table.columns) - {*numbers, *texts}:
+            raise ValueError(f"features must be numbers or texts, unlike {sorted(others)}")
+        if taken := {INTERCEPT, SPLIT} & set(table.columns):
+            raise ValueError(f"no feature can be called {sorted(taken)}")
+        return cls(label, tuple(name for name in numbers if name != label), texts)
+
+    @property
+    def features(self) -> list[str]:
+        """All features, by name."""
+        return sorted((*self.numbers, *self.categories))
+
+    @property
+    def prediction(self) -> str:
+        """The name of the predicted label."""
+        return f"predicted_{self.label}"
+
+    def usable_rows(self, table: DataFrame) -> DataFrame:
+        """The rows that have a label, once NaN and the infinities are null."""
+        floats = (name for name, sql_type in table.dtypes if sql_type in FLOAT_TYPES)
+        cleaned = table.withColumns({name: F.expr(finite(identifier(name))) for name in floats})
+        return cleaned.where(f"{identifier(self.label)} IS NOT NULL")
+
+
+TIPS = Design(LABEL, NUMBERS, CATEGORIES)
 
 
 def feature_rows(trips: DataFrame) -> DataFrame:
@@ -62,6 +112,22 @@ def with_split(rows: DataFrame, eval_share: float = 0.2) -> DataFrame:
     return rows.withColumn(SPLIT, F.when(is_held_out, EVAL).otherwise(TRAIN))
 
 
+def with_hold_out(rows: DataFrame, eval_share: float = 0.2) -> DataFrame:
+    """Add ``data_split`` so that ``eval_share`` is held out even if one row has many copies.
+
+    Of a row's ``n`` copies, ``floor(eval_share * n + u)`` are held out, where ``u`` is a hash of
+    the row between 0 and 1. That is the same on every run and under any partitioning. The result is
+    stored, as training reads it several times.
+    """
+    columns = [identifier(name) for name in rows.columns]
+    chance = F.pmod(F.xxhash64(*columns), _SPLIT_BUCKETS) / _SPLIT_BUCKETS
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("_all"))
+    sides = counted.withColumn("_out", F.floor(eval_share * F.col("_all") + chance)).selectExpr(
+        *columns, f"stack(2, '{TRAIN}', _all - _out, '{EVAL}', _out) AS ({SPLIT}, _copies)"
+    )
+    return materialize(repeat_rows(sides, "_copies"), work_folder(rows.sparkSession, "hold-out"))
+
+
 def training_rows(split_rows: DataFrame) -> DataFrame:
-    """The rows that :func:`with_split` did not hold out."""
+    """The rows that are not held out."""
     return split_rows.where(F.col(SPLIT) == TRAIN)

@@ -1,4 +1,4 @@
-"""Applying linear tip models that are held as tables of terms.
+"""Applying linear models that are held as tables of terms.
 
 A term has a ``feature``, a ``category``, a ``weight`` and the ``train_mean`` of its value. That
 value is 1 for the intercept; the trip's number, or the training mean if it is null; and for a
@@ -12,50 +12,46 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.quoting import number, text
+from tripyard.functions.quoting import identifier, number, text
 from tripyard.operators.frames import union_all
 from tripyard.operators.joins import lookup
-from tripyard.tips.features import CATEGORIES, FEATURES, NUMBERS
+from tripyard.operators.profile import one_row_each
+from tripyard.tips.features import INTERCEPT, TIPS, Design
 
-INTERCEPT = "intercept"
-PREDICTION = "predicted_tip_amount"
+PREDICTION = TIPS.prediction
 VERSION = "model_version"
+# The terms that training gives. ``train_rows`` counts the rows that had a value for the term, and
+# only numbers have a deviation and extremes. Predicting needs the first four columns alone.
 TERMS_SCHEMA = (
-    "feature string, category string, weight double, train_mean double, train_stddev double"
+    "feature string, category string, weight double, train_mean double, train_rows bigint, "
+    "train_stddev double, train_min double, train_max double, label string"
 )
 
-# The few numbers per model that are the same for every trip, as aggregates over its terms.
-_CONSTANTS = {
-    **{
-        f"_{name}_weight": f"sum(if(feature = {text(name)}, weight, 0D))"
-        for name in (INTERCEPT, *NUMBERS)
-    },
-    **{
-        f"_{name}_usual": f"sum(if(feature = {text(name)}, weight * train_mean, 0D))"
-        for name in FEATURES
-    },
-    "_baseline": "sum(weight * train_mean)",
-}
-# Each feature's part of a prediction.
-_PARTS = {
-    **{name: f"coalesce({name} * _{name}_weight, _{name}_usual)" for name in NUMBERS},
-    **{name: f"coalesce(_{name}_weight, 0D)" for name in CATEGORIES},
-}
-_PREDICTED = " + ".join([f"_{INTERCEPT}_weight", *_PARTS.values()])
-
 
 @dataclass(frozen=True)
-class TipModel:
+class LinearModel:
     """One model. Its terms are all that it needs, preprocessing included."""
 
     terms: DataFrame
+    design: Design = TIPS
 
-    def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
-        """Add the predicted tip in dollars, unclipped. An unseen category adds nothing."""
-        return self._with_weights(rows).select(*rows.columns, F.expr(_PREDICTED).alias(name))
+    @classmethod
+    def stored(cls, terms: DataFrame) -> LinearModel:
+        """A trained model from its stored terms, which also name its label and features."""
+        kinds = terms.selectExpr("feature", "train_stddev IS NOT NULL AS is_number", "label")
+        found = sorted(kinds.distinct().collect())
+        features = [row for row in found if row.feature != INTERCEPT]
+        numbers = tuple(row.feature for row in features if row.is_number)
+        categories = tuple(row.feature for row in features if not row.is_number)
+        return cls(terms, Design(found[0].label, numbers, categories))
+
+    def predict(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Add the predicted label, unclipped. An unseen category adds nothing."""
+        predicted = _predicted(self.design).alias(name or self.design.prediction)
+        return self._with_weights(rows).select(*map(identifier, rows.columns), predicted)
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         """Add the prediction, its ``baseline`` and every ``<feature>_contribution``.
@@ -65,10 +61,13 @@ class TipModel:
         contributions add up to the prediction.
         """
         return self._with_weights(rows).select(
-            *rows.columns,
-            F.expr(f"{_PREDICTED} AS {PREDICTION}"),
-            F.expr("_baseline AS baseline"),
-            *(F.expr(f"{_PARTS[f]} - _{f}_usual AS {f}_contribution") for f in FEATURES),
+            *map(identifier, rows.columns),
+            _predicted(self.design).alias(self.design.prediction),
+            F.col("_baseline").alias("baseline"),
+            *(
+                F.expr(f"{part} - {_usual(name)}").alias(f"{name}_contribution")
+                for name, part in _parts(self.design).items()
+            ),
         )
 
     def explain(self, rows: DataFrame, top: int = 3) -> DataFrame:
@@ -77,12 +76,12 @@ class TipModel:
         ``feature_<n>`` and ``contribution_<n>`` come by falling absolute contribution, ties by
         name; ``other_contribution`` is the sum of the rest.
         """
-        if not 1 <= top <= len(FEATURES):
-            raise ValueError(f"top must be from 1 to {len(FEATURES)}, not {top}")
+        parts = {name: identifier(f"{name}_contribution") for name in self.design.features}
+        if not 1 <= top <= len(parts):
+            raise ValueError(f"top must be from 1 to {len(parts)}, not {top}")
         entries = ", ".join(
-            f"struct(-abs({name}_contribution) AS rank, {text(name)} AS feature, "
-            f"{name}_contribution AS contribution)"
-            for name in FEATURES
+            f"struct(-abs({part}) AS rank, {text(name)} AS feature, {part} AS contribution)"
+            for name, part in parts.items()
         )
         in_order = f"sort_array(array({entries})) AS _ranked"
         ranked = self.contributions(rows).selectExpr("*", in_order)
@@ -91,34 +90,57 @@ class TipModel:
             for place in range(top)
             for field in ("feature", "contribution")
         ]
-        rest = ["0D", *(f"_ranked[{place}].contribution" for place in range(top, len(FEATURES)))]
-        return ranked.select(
-            *rows.columns,
-            PREDICTION,
-            "baseline",
-            *map(F.expr, [*leading, f"{' + '.join(rest)} AS other_contribution"]),
+        rest = ["0D", *(f"_ranked[{place}].contribution" for place in range(top, len(parts)))]
+        return ranked.selectExpr(
+            *map(identifier, [*rows.columns, self.design.prediction, "baseline"]),
+            *leading,
+            f"{' + '.join(rest)} AS other_contribution",
         )
 
+    def feature_info(self) -> DataFrame:
+        """How a trained model saw each feature, from its terms alone."""
+        training_rows = f"max(if(feature = {text(INTERCEPT)}, train_rows, NULL))"
+
+        def record(name: str) -> dict[str, str]:
+            is_number = name in self.design.numbers
+            own = f"feature = {text(name)} AND category IS NOT NULL"
+            seen = f"{own} AND train_rows > 0"
+            return {
+                "feature": text(name),
+                "kind": text("numeric" if is_number else "categorical"),
+                "min_value": f"max(if({seen}, train_min, NULL))",
+                "max_value": f"max(if({seen}, train_max, NULL))",
+                "mean_value": f"max(if({seen} AND {is_number}, train_mean, NULL))",
+                "stddev_value": f"max(if({own} AND train_rows > 1, train_stddev, NULL))",
+                "category_count": "bigint(NULL)" if is_number else f"count_if({seen})",
+                "null_count": f"{training_rows} - sum(if({own}, train_rows, 0))",
+                "training_rows": training_rows,
+            }
+
+        return one_row_each(self.terms, [record(name) for name in self.design.features])
+
     @cached_property
-    def _constants(self) -> list[str]:
-        values = self.terms.selectExpr(*_CONSTANTS.values()).collect()[0]
+    def _constant_values(self) -> list[str]:
+        constants = _constants(self.design)
+        values = self.terms.selectExpr(*constants.values()).collect()[0]
         if None in values:
             raise ValueError("the model has no terms")
-        named = zip(_CONSTANTS, values, strict=True)
+        named = zip(constants, values, strict=True)
         return [f"{number(value)} AS {name}" for name, value in named]
 
     def _with_weights(self, rows: DataFrame) -> DataFrame:
-        return _with_category_weights(rows, self.terms).selectExpr("*", *self._constants)
+        weighted = _with_category_weights(rows, self.terms, self.design)
+        return weighted.selectExpr("*", *self._constant_values)
 
 
 @dataclass(frozen=True)
 class ModelVersions:
-    """Several models, told apart by the ``model_version`` of their terms."""
+    """Several tip models, told apart by the ``model_version`` of their terms."""
 
     terms: DataFrame
 
     @classmethod
-    def of(cls, models: Mapping[int, TipModel]) -> ModelVersions:
+    def of(cls, models: Mapping[int, LinearModel]) -> ModelVersions:
         """Put models together under their version numbers."""
         return cls(
             union_all(
@@ -132,20 +154,20 @@ class ModelVersions:
         """The versions there are, in rising order."""
         return sorted(version for (version,) in self.terms.select(VERSION).distinct().collect())
 
-    def latest(self) -> TipModel:
+    def latest(self) -> LinearModel:
         """The model with the highest version."""
         if not self.numbers:
             raise LookupError("there is no model version")
-        return TipModel(self.terms.where(F.col(VERSION) == self.numbers[-1]).drop(VERSION))
+        return LinearModel(self.terms.where(F.col(VERSION) == self.numbers[-1]).drop(VERSION))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the prediction of each row's own ``model_version``; null if that is unknown."""
         constants = self.terms.groupBy(VERSION).agg(
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _CONSTANTS.items())
+            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _constants(TIPS).items())
         )
-        weighted = _with_category_weights(rows, self.terms, also_on=[VERSION])
+        weighted = _with_category_weights(rows, self.terms, TIPS, also_on=[VERSION])
         return lookup(weighted, constants, {VERSION: VERSION}).select(
-            *rows.columns, F.expr(f"{_PREDICTED} AS {PREDICTION}")
+            *rows.columns, _predicted(TIPS).alias(PREDICTION)
         )
 
     def predict_with_each(self, rows: DataFrame) -> DataFrame:
@@ -154,12 +176,47 @@ class ModelVersions:
         return self.predict(rows.withColumn(VERSION, F.explode(versions)))
 
 
+def _weight(feature: str) -> str:
+    return identifier(f"_{feature}_weight")
+
+
+def _usual(feature: str) -> str:
+    return identifier(f"_{feature}_usual")
+
+
+def _constants(design: Design) -> dict[str, str]:
+    """The few numbers per model that are the same for every row, as aggregates over its terms."""
+
+    def total(feature: str, value: str) -> str:
+        return f"sum(if(feature = {text(feature)}, {value}, 0D))"
+
+    return {
+        **{_weight(name): total(name, "weight") for name in (INTERCEPT, *design.numbers)},
+        **{_usual(name): total(name, "weight * train_mean") for name in design.features},
+        "_baseline": "sum(weight * train_mean)",
+    }
+
+
+def _parts(design: Design) -> dict[str, str]:
+    """Each feature's part of a prediction."""
+    return {
+        name: f"coalesce({identifier(name)} * {_weight(name)}, {_usual(name)})"
+        if name in design.numbers
+        else f"coalesce({_weight(name)}, 0D)"
+        for name in design.features
+    }
+
+
+def _predicted(design: Design) -> Column:
+    return F.expr(" + ".join([_weight(INTERCEPT), *_parts(design).values()]))
+
+
 def _with_category_weights(
-    rows: DataFrame, terms: DataFrame, also_on: Sequence[str] = ()
+    rows: DataFrame, terms: DataFrame, design: Design, also_on: Sequence[str] = ()
 ) -> DataFrame:
-    for name in CATEGORIES:
+    for name in design.categories:
         weights = terms.where(f"feature = {text(name)}").selectExpr(
-            *also_on, "category", f"weight AS _{name}_weight"
+            *also_on, "category", f"weight AS {_weight(name)}"
         )
         keys = {name: "category", **{column: column for column in also_on}}
         rows = lookup(rows, weights, keys, nulls_match=True)

@@ -4,14 +4,17 @@ Squared error depends on the rows only through the means of the terms, of the la
 pairwise products. Spark gathers those in two passes, whatever the number of rows. Every penalty,
 trial and descent step is then worked out from them, without reading the rows again.
 
-The terms are the standardized numbers, then one 0/1 indicator per category value.
+The terms are the standardized numbers, then one 0/1 indicator per category value. How often two
+indicators meet is the only part that can outgrow the model. The commonest of those pairs are
+collected; the rest, the *tail*, stays on Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import accumulate, combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -19,22 +22,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.quoting import number, text
+from tripyard.functions.quoting import identifier, number
 from tripyard.operators.frames import literal_frame
 from tripyard.operators.joins import lookup
-from tripyard.storage import materialize, temporary_folder, work_folder
+from tripyard.storage import materialize, temporary_folder
 from tripyard.tips.encoding import Scale, measure_scales
-from tripyard.tips.features import CATEGORIES, LABEL, NUMBERS
+from tripyard.tips.features import TIPS, Design
 
-# A model's weights are held in memory, which bounds the number of category values.
-MAX_INDICATORS = 2_000_000
-# Up to this many pair counts are collected; more stay on Spark. 265 zones make 75,000 at most.
-MAX_COLLECTED_PAIRS = 1_000_000
+# The most pairs that are collected. It decides how many Spark jobs a fit takes, never its result.
+COLLECTED_PAIRS = 1_000_000
 
-_MEASURES = (*NUMBERS, LABEL)
-_MEASURE_PAIRS = tuple(combinations_with_replacement(range(len(_MEASURES)), 2))
-
-Product = Callable[[np.ndarray], np.ndarray]
+# The key of the indicator that every row has, under which the sums over all rows are found.
+_EVERY_ROW = "all"
 
 
 class Term(NamedTuple):
@@ -48,6 +47,7 @@ class Term(NamedTuple):
 class Moments:
     """Averages over the training rows; each array has one entry per term."""
 
+    design: Design
     row_count: int
     terms: Sequence[Term]
     scales: Mapping[str, Scale]
@@ -56,8 +56,14 @@ class Moments:
     means: np.ndarray
     mean_squares: np.ndarray
     label_covariances: np.ndarray
-    # Multiplies the covariance matrix of the terms, which is never built, with a vector.
-    covariances_times: Product
+    # The covariance matrix of the terms is never built. It is the sum of a collected part, which
+    # multiplies one vector, and the tail, which multiplies all rows of a matrix in one job.
+    collected_times: Callable[[np.ndarray], np.ndarray]
+    tail_times: Callable[[np.ndarray], np.ndarray]
+
+    def covariances_times(self, weights: np.ndarray) -> np.ndarray:
+        """The product of the whole covariance matrix with a vector."""
+        return self.collected_times(weights) + self.tail_times(weights[None])[0]
 
     def best_intercept(self, weights: np.ndarray) -> float:
         """The intercept with which some weights predict the label's mean on average."""
@@ -72,125 +78,132 @@ class Moments:
         return max(float(self.label_variance - explained), 0.0) + bias**2
 
 
-def gather_moments(rows: DataFrame) -> Moments:
-    """The moments of labelled feature rows."""
-    scales = measure_scales(rows, _MEASURES)
-    label = scales.pop(LABEL)
+@contextmanager
+def gathered_moments(rows: DataFrame, design: Design = TIPS) -> Iterator[Moments]:
+    """The moments of labelled rows. Their tail is removed when the block ends."""
+    scales = measure_scales(rows, (*design.numbers, design.label))
+    label = scales.pop(design.label)
     with temporary_folder(rows.sparkSession, "moments") as scratch:
-        sums = materialize(_sums_per_indicator_pair(rows, scales, label), scratch)
-        singles = _single_indicators(sums)
-        counts_times = _pair_counts_product(sums, singles.index)
-
-    # Every row has one indicator per categorical feature, so it is in that many of the sums.
-    row_count = int(singles["row_count"].sum()) // len(CATEGORIES)
-    averages = singles / max(row_count, 1)
-    shares = averages["row_count"].to_numpy()
-    # The measures are centred, so these are their covariances with each indicator and with each
-    # other. The label is the last measure.
-    by_indicator = averages[list(_MEASURES)].to_numpy()
-    by_measure = np.zeros((len(_MEASURES), len(_MEASURES)))
-    for i, j in _MEASURE_PAIRS:
-        by_measure[i, j] = by_measure[j, i] = averages[f"product_{i}_{j}"].sum() / len(CATEGORIES)
-
-    def covariances_times(weights: np.ndarray) -> np.ndarray:
-        of_numbers, of_indicators = np.split(weights, [len(NUMBERS)])
-        return np.concatenate(
-            [
-                by_measure[:-1, :-1] @ of_numbers + by_indicator[:, :-1].T @ of_indicators,
-                by_indicator[:, :-1] @ of_numbers
-                + counts_times(of_indicators) / max(row_count, 1)
-                + shares * (of_indicators - shares @ of_indicators),
-            ]
-        )
-
-    return Moments(
-        row_count=row_count,
-        terms=[*(Term(name, "") for name in NUMBERS), *map(_term, singles.index)],
-        scales=scales,
-        label_mean=label.mean,
-        label_variance=float(by_measure[-1, -1]),
-        means=np.concatenate([np.zeros(len(NUMBERS)), shares]),
-        mean_squares=np.concatenate([by_measure.diagonal()[:-1], shares]),
-        label_covariances=np.concatenate([by_measure[:-1, -1], by_indicator[:, -1]]),
-        covariances_times=covariances_times,
-    )
+        sums = materialize(_sums_per_indicator_pair(rows, design, scales, label), scratch)
+        yield _moments(sums, design, scales, label)
 
 
 def _sums_per_indicator_pair(
-    rows: DataFrame, scales: Mapping[str, Scale], label: Scale
+    rows: DataFrame, design: Design, scales: Mapping[str, Scale], label: Scale
 ) -> DataFrame:
-    """The ``row_count`` of every two indicators that occur together.
+    """The ``row_count`` of every two indicators, ``term`` and ``other``, that occur together.
 
-    An indicator paired with itself also has the sums of the centred measures and their products.
+    An indicator paired with itself also has the ``sums`` of the centred measures, of which the
+    label is the last. That of every row has the sums of their ``products`` too.
     """
-    centred = rows.selectExpr(
-        *CATEGORIES,
-        *(f"{scales[name].standardized(name)} AS {name}" for name in NUMBERS),
-        f"{LABEL} - {number(label.mean)} AS {LABEL}",
-    )
-    summed = {name: name for name in _MEASURES}
-    summed |= {f"product_{i}_{j}": f"{_MEASURES[i]} * {_MEASURES[j]}" for i, j in _MEASURE_PAIRS}
-    cells = centred.groupBy(*CATEGORIES).agg(
-        F.expr("count(*) AS row_count"),
-        *(F.expr(f"sum({value}) AS {name}") for name, value in summed.items()),
-    )
-    keys = [f"concat_ws('=', {text(name)}, {name})" for name in CATEGORIES]
-    pairs = ", ".join(
-        f"struct({term} AS term, {other} AS other)"
-        for term, other in combinations_with_replacement(keys, 2)
+    values = [scales[name].standardized(identifier(name)) for name in design.numbers]
+    values.append(f"{identifier(design.label)} - {number(label.mean)}")
+    measures = {f"measure_{place}": value for place, value in enumerate(values)}
+    keys = {
+        f"key_{place}": f"concat_ws('=', '{place}', {identifier(name)})"
+        for place, name in enumerate(design.categories)
+    }
+    products = {f"{a}_{b}": f"{a} * {b}" for a, b in combinations_with_replacement(measures, 2)}
+    cells = (
+        rows.selectExpr(*(f"{value} AS {name}" for name, value in (keys | measures).items()))
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS row_count"),
+            *(F.expr(f"sum({products.get(name, name)}) AS {name}") for name in measures | products),
+        )
     )
+    pairs = [(f"'{_EVERY_ROW}'",) * 2, *combinations_with_replacement(keys, 2)]
+    structs = ", ".join(f"struct({term} AS term, {other} AS other)" for term, other in pairs)
+
+    def totals(names: Sequence[str]) -> str:
+        return f"array({', '.join(f'coalesce(sum({name}), 0)' for name in names)})"
+
     return (
-        cells.selectExpr("*", f"inline(array({pairs}))")
+        cells.selectExpr("*", f"inline(array({structs}))")
         .groupBy("term", "other")
         .agg(
             F.expr("sum(row_count) AS row_count"),
-            *(F.expr(f"if(term = other, sum({name}), NULL) AS {name}") for name in summed),
+            F.expr(f"if(term = other, {totals(measures)}, NULL) AS sums"),
+            F.expr(f"if(term = '{_EVERY_ROW}', {totals(products)}, NULL) AS products"),
         )
     )
 
 
-def _term(key: str) -> Term:
-    feature, has_value, category = key.partition("=")
-    return Term(feature, category if has_value else None)
+def _moments(sums: DataFrame, design: Design, scales: Mapping[str, Scale], label: Scale) -> Moments:
+    numbers = len(design.numbers)
+    singles = sums.where("term = other").drop("other").toArrow().to_pandas().set_index("term")
+    overall, singles = singles[singles.index == _EVERY_ROW], singles[singles.index != _EVERY_ROW]
+    singles, row_count = singles.sort_index(), int(overall["row_count"].sum())
+    divisor = max(row_count, 1)
+    shares = singles["row_count"].to_numpy() / divisor
+    # The measures are centred, so these are their covariances with each indicator and each other.
+    by_indicator = np.reshape(singles["sums"].tolist(), (-1, numbers + 1)) / divisor
+    by_measure, upper = np.zeros((numbers + 1, numbers + 1)), np.triu_indices(numbers + 1)
+    by_measure[upper] = by_measure.T[upper] = sum(overall["products"]) / divisor
+
+    pairs = sums.where("term != other").selectExpr(
+        "term", "other", f"row_count / {divisor}D AS share", "int(log2(row_count)) AS magnitude"
+    )
+    tail_magnitude = _largest_in_tail(pairs, len(singles))
+    keys = pd.Index([*(f"number {name}" for name in design.numbers), *singles.index])
+    pairs_times = _in_memory(pairs.where(F.col("magnitude") > tail_magnitude), keys)
+    tail = pairs.where(F.col("magnitude") <= tail_magnitude)
+
+    def collected_times(weights: np.ndarray) -> np.ndarray:
+        of_numbers, of_indicators = np.split(weights, [numbers])
+        for_numbers = by_measure[:-1, :-1] @ of_numbers + by_indicator[:, :-1].T @ of_indicators
+        centred = of_indicators - shares @ of_indicators
+        for_indicators = by_indicator[:, :-1] @ of_numbers + shares * centred
+        return np.concatenate([for_numbers, for_indicators]) + pairs_times(weights)
 
+    return Moments(
+        design=design,
+        row_count=row_count,
+        terms=[Term(name, "") for name in design.numbers] + _terms(singles.index, design),
+        scales=scales,
+        label_mean=label.mean,
+        label_variance=float(by_measure[-1, -1]),
+        means=np.concatenate([np.zeros(numbers), shares]),
+        mean_squares=np.concatenate([by_measure.diagonal()[:-1], shares]),
+        label_covariances=np.concatenate([by_measure[:-1, -1], by_indicator[:, -1]]),
+        collected_times=collected_times,
+        tail_times=np.zeros_like if tail_magnitude < 0 else _on_spark(tail, keys),
+    )
 
-def _single_indicators(sums: DataFrame) -> pd.DataFrame:
-    """The sums of each indicator on its own, indexed by its key."""
-    singles = sums.where("term = other").drop("other").limit(MAX_INDICATORS + 1).toArrow()
-    if len(singles) > MAX_INDICATORS:
-        raise ValueError(f"the categorical features have over {MAX_INDICATORS} different values")
-    return singles.to_pandas().set_index("term").sort_index()
 
+def _terms(keys: pd.Index, design: Design) -> list[Term]:
+    return [
+        Term(design.categories[int(place)], category if has_value else None)
+        for place, has_value, category in (key.partition("=") for key in keys)
+    ]
 
-def _pair_counts_product(sums: DataFrame, indicators: pd.Index) -> Product:
-    """The product with the symmetric matrix of how often two different indicators meet."""
-    pairs = sums.where("term != other").select("term", "other", "row_count")
-    most_pairs = len(indicators) ** 2 / 2
-    are_few = most_pairs <= MAX_COLLECTED_PAIRS or pairs.count() <= MAX_COLLECTED_PAIRS
-    return _in_memory(pairs, indicators) if are_few else _distributed(pairs, indicators)
 
+def _largest_in_tail(pairs: DataFrame, indicators: int) -> int:
+    """The magnitude above which few enough pairs are left to collect, or -1 if all of them are."""
+    if indicators**2 / 2 <= COLLECTED_PAIRS:
+        return -1
+    sizes = dict(sorted(pairs.groupBy("magnitude").count().collect(), reverse=True))
+    totals = zip(sizes, accumulate(sizes.values()), strict=True)
+    return next((magnitude for magnitude, total in totals if total > COLLECTED_PAIRS), -1)
 
-def _in_memory(pairs: DataFrame, indicators: pd.Index) -> Product:
+
+def _in_memory(pairs: DataFrame, keys: pd.Index) -> Callable[[np.ndarray], np.ndarray]:
     found = pairs.toArrow().to_pandas().sort_values(["term", "other"])
-    one, other = indicators.get_indexer(found["term"]), indicators.get_indexer(found["other"])
+    one, other = keys.get_indexer(found["term"]), keys.get_indexer(found["other"])
     targets, sources = np.concatenate([one, other]), np.concatenate([other, one])
-    counts = np.tile(found["row_count"].to_numpy(float), 2)
-    return lambda weights: np.bincount(targets, counts * weights[sources], len(indicators))
+    shares = np.tile(found["share"].to_numpy(float), 2)
+    return lambda weights: np.bincount(targets, shares * weights[sources], len(keys))
 
 
-def _distributed(pairs: DataFrame, indicators: pd.Index) -> Product:
-    """Each product is a Spark job over the stored pairs, however many they are."""
-    both_ways = materialize(
-        pairs.selectExpr("stack(2, term, other, other, term) AS (target, source)", "row_count"),
-        work_folder(pairs.sparkSession, "pairs"),
-    )
+def _on_spark(pairs: DataFrame, keys: pd.Index) -> Callable[[np.ndarray], np.ndarray]:
+    both_ways = pairs.selectExpr("stack(2, term, other, other, term) AS (target, source)", "share")
 
-    def counts_times(weights: np.ndarray) -> np.ndarray:
-        weight_of = literal_frame(
-            pairs.sparkSession, zip(indicators, weights, strict=True), "term string, weight double"
-        )
-        weighted = lookup(both_ways, weight_of, {"source": "term"}, how="inner")
-        totals = weighted.groupBy("target").agg(F.expr("sum(row_count * weight) AS total"))
-        return totals.toArrow().to_pandas().set_index("target")["total"][indicators].to_numpy()
+    def times(vectors: np.ndarray) -> np.ndarray:
+        by_term = zip(keys, vectors.T.tolist(), strict=True)
+        weights = literal_frame(pairs.sparkSession, by_term, "term string, weights array<double>")
+        weighted = lookup(both_ways, weights, {"source": "term"}, how="inner")
+        totals = (F.expr(f"sum(share * weights[{place}])") for place in range(len(vectors)))
+        found = weighted.groupBy("target").agg(*totals).toArrow().to_pandas()
+        return found.set_index("target").reindex(keys, fill_value=0.0).to_numpy().T
 
-    return counts_times
+    return times

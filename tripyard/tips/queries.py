@@ -9,14 +9,21 @@ from tripyard.operators.frames import literal_frame, union_all
 from tripyard.session import side_by_side
 from tripyard.sources.datasets import read_table, read_zones
 from tripyard.storage import work_folder
-from tripyard.tips import evaluation, tuning
+from tripyard.tips import evaluation, release, tuning
 from tripyard.tips.encoding import Encoder, feature_info
-from tripyard.tips.features import feature_rows, labelled, paid_by_card, training_rows, with_split
-from tripyard.tips.model import ModelVersions, TipModel
-from tripyard.tips.moments import Term, gather_moments
+from tripyard.tips.features import (
+    feature_rows,
+    labelled,
+    paid_by_card,
+    training_rows,
+    with_hold_out,
+    with_split,
+)
+from tripyard.tips.model import VERSION, LinearModel, ModelVersions
+from tripyard.tips.moments import Term, gathered_moments
 from tripyard.tips.registry import ModelRegistry
 from tripyard.tips.serving import answer_requests, daily_outcomes, distinct_requests
-from tripyard.tips.training import Fit, descend, minimize_loss, train
+from tripyard.tips.training import Fit, descend, minimize_losses, train
 from tripyard.warehouse.layer import Layer
 
 MODEL_NAME = "tip_model"
@@ -47,14 +54,14 @@ def encode_tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table, train and store the model, and predict with the stored one."""
     layer = Layer.private(spark, "tips")
-    rows = with_split(labelled(layer.replace_table("tip_features", _features(spark, data_dir))))
+    rows = with_hold_out(labelled(layer.replace_table("tip_features", _features(spark, data_dir))))
     layer.replace_table(MODEL_NAME, train(training_rows(rows)).terms)
-    return TipModel(layer.read(MODEL_NAME)).predict(rows)
+    return LinearModel(layer.read(MODEL_NAME)).predict(rows)
 
 
 def evaluate_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all payments and on cards only; measure each on training, held-out and all rows."""
-    rows = with_split(_labelled(spark, data_dir))
+    rows = with_hold_out(_labelled(spark, data_dir))
     by_payments = {"any": rows, "card": paid_by_card(rows)}
 
     def evaluate(payments: str) -> DataFrame:
@@ -67,13 +74,13 @@ def evaluate_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model, and explain each prediction by its three most influential features."""
-    rows = with_split(_labelled(spark, data_dir))
+    rows = with_hold_out(_labelled(spark, data_dir))
     return train(training_rows(rows)).explain(rows)
 
 
 def tune_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try five pairs of penalties, store the best model and report every trial."""
-    trials = tuning.run_trials(with_split(_labelled(spark, data_dir)), tuning.search_plan())
+    trials = tuning.run_trials(with_hold_out(_labelled(spark, data_dir)), tuning.search_plan())
     best = tuning.best_trial(trials)
     Layer.private(spark, "tips").replace_table(f"tuned_{MODEL_NAME}", best.model.terms)
     return literal_frame(
@@ -86,33 +93,57 @@ def tune_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a model of all trips and one of card trips, then load the latest and roll back."""
     rows = _labelled(spark, data_dir)
-    first, second = side_by_side(spark, train, [rows, paid_by_card(rows)], at_once=2)
-    registry = ModelRegistry(spark, work_folder(spark, "exports"))
-    registry.export(MODEL_NAME, 1, first)
-    registry.export(MODEL_NAME, 2, second)
+    registry, (first, _) = _export_all_and_card(rows)
     rows = first.predict(rows, "trained_prediction")
     rows = registry.load(MODEL_NAME).predict(rows, "latest_prediction")
     return registry.load(MODEL_NAME, version=1).predict(rows, "rollback_prediction")
 
 
+def exported_model_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export two versions, and report from their files alone how each saw its features."""
+    registry, _ = _export_all_and_card(_labelled(spark, data_dir))
+    return union_all(
+        registry.load(MODEL_NAME, number).feature_info().selectExpr(f"{number}L AS {VERSION}", "*")
+        for number in registry.versions(MODEL_NAME)
+    )
+
+
+def train_chosen_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a model of the 2024 trips' total amount, and predict with the stored one."""
+    numbers = ["passenger_count", "trip_distance", "fare_amount", "tolls_amount", "airport_fee"]
+    codes = ["vendorid", "store_and_fwd_flag", "pulocationid", "payment_type"]
+    table = read_table(spark, data_dir, "yellow_trips_2024").select(
+        *numbers, *(F.col(name).cast("string") for name in codes), "total_amount"
+    )
+    layer = Layer.private(spark, "tips")
+    return release.train_on_table(layer, "total_model", table, label="total_amount")
+
+
+def trips_to_served_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole chain from the yellow trips to answering the logged requests."""
+    trips, requests = (read_table(spark, data_dir, n) for n in ("yellow_trips", "tip_requests"))
+    layer = Layer.private(spark, "tips")
+    registry = ModelRegistry(spark, work_folder(spark, "exports"))
+    return release.serve_from_trips(layer, trips, requests, registry, MODEL_NAME, version=1)
+
+
 def fit_tip_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take 20 steps of gradient descent, store the last model and report the loss at each."""
-    fits = list(descend(gather_moments(_labelled(spark, data_dir)), steps=20, rate=0.1))
-    Layer.private(spark, "tips").replace_table(MODEL_NAME, fits[-1].to_model(spark).terms)
-    return literal_frame(
-        spark,
-        [
-            (step_no, fit.mse, fit.intercept, fit.weight_by_term()[Term("fare_amount", "")])
-            for step_no, fit in enumerate(fits)
-        ],
-        "step_no int, mse double, intercept double, fare_weight double",
-    )
+    with gathered_moments(_labelled(spark, data_dir)) as moments:
+        steps = []
+        for step_no, fit in enumerate(descend(moments, steps=20, rate=0.1)):
+            fare_weight = fit.weight_by_term()[Term("fare_amount", "")]
+            steps.append((step_no, fit.mse, fit.intercept, fare_weight))
+    Layer.private(spark, "tips").replace_table(MODEL_NAME, fit.to_model(spark).terms)
+    schema = "step_no int, mse double, intercept double, fare_weight double"
+    return literal_frame(spark, steps, schema)
 
 
 def fit_tip_ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight at each positive L2 candidate, to show how the penalty shrinks them."""
-    moments = gather_moments(_labelled(spark, data_dir))
-    fits = {l2: minimize_loss(moments, l2=l2) for l2 in tuning.L2_CANDIDATES if l2}
+    candidates = [l2 for l2 in tuning.L2_CANDIDATES if l2]
+    with gathered_moments(_labelled(spark, data_dir)) as moments:
+        fits = dict(zip(candidates, minimize_losses(moments, [(0.0, l2) for l2 in candidates])))
     return literal_frame(
         spark,
         [(l2, *weight) for l2, fit in fits.items() for weight in _listed_weights(fit)],
@@ -123,8 +154,9 @@ def fit_tip_ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_tip_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weight under both penalties, which leave unimportant indicators at exactly zero."""
     l1, l2 = 0.001, 0.1
-    fit = minimize_loss(gather_moments(_labelled(spark, data_dir)), l1, l2)
-    objective = fit.loss(l1, l2)
+    with gathered_moments(_labelled(spark, data_dir)) as moments:
+        (fit,) = minimize_losses(moments, [(l1, l2)])
+        objective = fit.loss(l1, l2)
     return literal_frame(
         spark,
         [(*term, weight, weight != 0, objective) for *term, weight in _listed_weights(fit)],
@@ -180,6 +212,16 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(_features(spark, data_dir))
 
 
+def _export_all_and_card(rows: DataFrame) -> tuple[ModelRegistry, list[LinearModel]]:
+    """Export a model of all rows as version 1, and one of card payments as version 2."""
+    spark = rows.sparkSession
+    models = side_by_side(spark, train, [rows, paid_by_card(rows)], at_once=2)
+    registry = ModelRegistry(spark, work_folder(spark, "exports"))
+    for version, model in enumerate(models, start=1):
+        registry.export(MODEL_NAME, version, model)
+    return registry, models
+
+
 def _exported(spark: SparkSession, data_dir: str) -> ModelVersions:
     return ModelVersions(read_table(spark, data_dir, "tip_models"))
 

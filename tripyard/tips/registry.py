@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tripyard.storage import Storage, write_output
-from tripyard.tips.model import ModelVersions, TipModel
+from tripyard.tips.model import LinearModel, ModelVersions
 
 
 @dataclass(frozen=True)
@@ -17,7 +17,7 @@ class ModelRegistry:
     spark: SparkSession
     folder: str
 
-    def export(self, name: str, version: int, model: TipModel) -> None:
+    def export(self, name: str, version: int, model: LinearModel) -> None:
         """Write a model under a version that is not taken."""
         path = self._path(name, version)
         if Storage(self.spark).is_finished(path):
@@ -33,12 +33,12 @@ class ModelRegistry:
             if entry.name.isdecimal() and storage.is_finished(entry.path)
         )
 
-    def load(self, name: str, version: int | None = None) -> TipModel:
+    def load(self, name: str, version: int | None = None) -> LinearModel:
         """A version, by default the highest, from its exported files alone."""
         path = self._path(name, self._exported(name)[-1] if version is None else version)
         if not Storage(self.spark).is_finished(path):
             raise LookupError(f"{name} has no version {version}")
-        return TipModel(self.spark.read.parquet(path))
+        return LinearModel.stored(self.spark.read.parquet(path))
 
     def load_all(self, name: str) -> ModelVersions:
         """Every version of a model, for requests that choose their own."""

@@ -27,6 +27,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# Spark gives every JSON value as its text. This mark is first put at the start of each string,
+# keys included, so that ``"9"`` can still be told from ``9``.
+_STRING_MARK = "_"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def distinct_requests(logged: DataFrame) -> DataFrame:
@@ -80,10 +84,11 @@ def daily_outcomes(requests: DataFrame, versions: ModelVersions) -> DataFrame:
 
 def _with_trips(requests: DataFrame) -> DataFrame:
     """Add ``trips``: each instance's features and whether it ``is_valid``; null without a list."""
-    are_numbers = (_is_number_or_null(f"item.{name}") for name in NUMBERS)
+    value = f"item.{_STRING_MARK}{{}}".format
+    are_numbers = (_is_number_or_null(value(name)) for name in NUMBERS)
     is_valid = " AND ".join(["item IS NOT NULL", *are_numbers])
-    features = [f"try_cast(item.{name} AS double) AS {name}" for name in NUMBERS]
-    features += [f"{_category(f'item.{key}')} AS {name}" for name, key in _CATEGORY_KEYS.items()]
+    features = [f"try_cast({value(name)} AS double) AS {name}" for name in NUMBERS]
+    features += [f"{_category(value(key))} AS {name}" for name, key in _CATEGORY_KEYS.items()]
     trip = f"struct({is_valid} AS is_valid, {', '.join(features)})"
     return _with_instances(requests).selectExpr("*", f"transform(instances, item -> {trip}) trips")
 
@@ -91,28 +96,30 @@ def _with_trips(requests: DataFrame) -> DataFrame:
 def _with_instances(requests: DataFrame) -> DataFrame:
     """Add the ``instances`` of each body that is exactly one JSON object.
 
-    Their values are variants, which keep their JSON type, so that ``"9"`` is no number.
+    Spark's parser stops after the first JSON value, so the body is parsed inside a list and inside
+    an object. Whatever follows that value, be it a comma or either bracket, breaks one of the two.
     """
-    # Spark's parser stops after the first JSON value. In an envelope that ends with the body's
-    # length, any text after that value is an error, a second element or displaces the length.
-    length = F.octet_length("body")
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"length":'), length, F.lit("}"))
-    keys = ", ".join(f"{key}: variant" for key in (*NUMBERS, *_CATEGORY_KEYS.values()))
-    schema = f"bodies array<struct<instances: array<struct<{keys}>>>>, length int, error string"
-    is_whole = F.expr("parsed.error IS NULL AND size(parsed.bodies) = 1")
-    return requests.withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON)).withColumn(
-        "instances",
-        F.when(is_whole & (F.col("parsed.length") == length), F.get("parsed.bodies", 0).instances),
+    keys = ", ".join(f"{_STRING_MARK}{key}: string" for key in (*NUMBERS, *_CATEGORY_KEYS.values()))
+    bodies = f"bodies array<struct<{_STRING_MARK}instances: array<struct<{keys}>>>>"
+    marked = F.regexp_replace("body", _JSON_STRING, f'"{_STRING_MARK}$1')
+    in_list = F.concat(F.lit('{"bodies":['), marked, F.lit("]}"))
+    in_object = F.concat(F.lit('{"body":'), "body", F.lit(',"end":1}'))
+    parsed = requests.withColumns(
+        {
+            "listed": F.from_json(in_list, f"{bodies}, error string", _STRICT_JSON),
+            "nested": F.from_json(in_object, "end int, error string", _STRICT_JSON),
+        }
     )
+    is_whole = "coalesce(listed.error, nested.error) IS NULL AND size(listed.bodies) = 1"
+    instances = f"get(listed.bodies, 0).{_STRING_MARK}instances"
+    return parsed.selectExpr("*", f"if({is_whole}, {instances}, NULL) AS instances")
 
 
 def _is_number_or_null(value: str) -> str:
-    json_type = f"substring_index(coalesce(schema_of_variant({value}), 'VOID'), '(', 1)"
-    return f"{json_type} IN ('BIGINT', 'DECIMAL', 'DOUBLE', 'VOID')"
+    return f"coalesce(left({value}, 1) NOT IN ('{_STRING_MARK}', '{{', '[', 't', 'f'), true)"
 
 
 def _category(value: str) -> str:
     """Text as it is, a whole number as its digits, and anything else as null."""
-    written = f"string({value})"
-    digits = f"string({whole_number(written, 'string')})"
-    return f"if(schema_of_variant({value}) = 'STRING', {written}, {digits})"
+    digits = f"string({whole_number(value, 'string')})"
+    return f"if(startswith({value}, '{_STRING_MARK}'), substring({value}, 2), {digits})"

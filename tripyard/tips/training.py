@@ -1,4 +1,4 @@
-"""Fitting the tip model to the moments of its training rows.
+"""Fitting a linear model to the moments of its training rows.
 
 The loss is ``mse / 2 + l1 * sum(|w|) + l2 / 2 * sum(w^2)``. Numbers are weighted per standard
 deviation and indicators as they are; the intercept is not penalized.
@@ -6,23 +6,26 @@ deviation and indicators as they are; the intercept is not penalized.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators.frames import literal_frame
-from tripyard.tips.features import FEATURES
-from tripyard.tips.model import INTERCEPT, TERMS_SCHEMA, TipModel
-from tripyard.tips.moments import Moments, Term, gather_moments
+from tripyard.tips.features import INTERCEPT, TIPS, Design
+from tripyard.tips.model import TERMS_SCHEMA, LinearModel
+from tripyard.tips.moments import Moments, Term, gathered_moments
 
-log = logging.getLogger(__name__)
+# A fit has converged once it changes by less than this share of the label's deviation: from one
+# step in memory to the next, and from one Spark job over the tail to the next.
+_STEP_TOLERANCE = 1e-11
+_JOB_TOLERANCE = 1e-7
+_MAX_ITERATIONS = 1_000_000
 
-# A fit has converged once it changes by less than this share of the label's deviation.
-_TOLERANCE = 1e-11
-_MAX_ITERATIONS = 20_000
+
+class NotConverged(ArithmeticError):
+    """The weights did not settle, so there is no model."""
 
 
 @dataclass(frozen=True)
@@ -48,36 +51,52 @@ class Fit:
         weights = zip(self.moments.terms, self.weights.tolist(), strict=True)
         return {Term(INTERCEPT, ""): self.intercept, **dict(weights)}
 
-    def to_model(self, spark: SparkSession) -> TipModel:
+    def to_model(self, spark: SparkSession) -> LinearModel:
         """The fit as a model of raw features, with the standardization folded into its weights."""
         moments, intercept, rows = self.moments, self.intercept, []
         for term, weight, mean in zip(moments.terms, self.weights, moments.means, strict=True):
             if scale := moments.scales.get(term.feature):
                 per_unit = weight / scale.stddev if scale.stddev else 0.0
                 intercept -= per_unit * scale.mean
-                rows.append((*term, per_unit, scale.mean, scale.stddev))
+                spread = scale.stddev, scale.least, scale.greatest
+                rows.append((*term, per_unit, scale.mean, scale.value_count, *spread))
             else:
-                rows.append((*term, weight, mean, None))
-        rows.append((INTERCEPT, "", intercept, 1.0, None))
-        return TipModel(literal_frame(spark, rows, TERMS_SCHEMA))
+                rows.append((*term, weight, mean, round(mean * moments.row_count), *[None] * 3))
+        if not moments.row_count:
+            # The terms must still name the categorical features.
+            rows += [(name, None, 0.0, 0.0, 0, *[None] * 3) for name in moments.design.categories]
+        rows.append((INTERCEPT, "", intercept, 1.0, moments.row_count, *[None] * 3))
+        labelled = [(*row, moments.design.label) for row in rows]
+        return LinearModel(literal_frame(spark, labelled, TERMS_SCHEMA), moments.design)
 
 
-def train(rows: DataFrame, l1: float = 0.0, l2: float = 0.0) -> TipModel:
-    """Fit the tip of labelled feature rows. Preprocessing is learned from these rows alone."""
-    return minimize_loss(gather_moments(rows), l1, l2).to_model(rows.sparkSession)
+def train(rows: DataFrame, l1: float = 0.0, l2: float = 0.0, design: Design = TIPS) -> LinearModel:
+    """Fit the label of labelled rows. Preprocessing is learned from these rows alone."""
+    with gathered_moments(rows, design) as moments:
+        return minimize_losses(moments, [(l1, l2)])[0].to_model(rows.sparkSession)
 
 
-def minimize_loss(moments: Moments, l1: float = 0.0, l2: float = 0.0) -> Fit:
-    """The weights with the least loss. Those that ``l1`` removes are exactly 0."""
-    if l1 < 0 or l2 < 0:
-        raise ValueError(f"penalties cannot be negative: l1={l1}, l2={l2}")
-    # Scaling each step by its term's curvature lets rare zones converge as fast as common ones.
-    curvature = np.where(moments.mean_squares > 0, moments.mean_squares, 1.0)
-    if l1:
-        weights = _proximal_gradient(moments, l1, l2, len(FEATURES) * curvature + l2)
-    else:
-        weights = _conjugate_gradient(moments, l2, curvature + l2)
-    return Fit(moments, weights, moments.best_intercept(weights))
+def minimize_losses(moments: Moments, penalties: Sequence[tuple[float, float]]) -> list[Fit]:
+    """For each ``(l1, l2)``, the weights with the least loss. Those that L1 removes are exactly 0.
+
+    The tail of the covariances is at most its row sums on the diagonal. Putting those in its place
+    gives an upper bound that touches the loss at the current weights and can be minimized in
+    memory. That is repeated, with one product with the tail for all penalties, until the bound is
+    tight; without a tail, it is at once.
+    """
+    if any(penalty < 0 for pair in penalties for penalty in pair):
+        raise ValueError(f"penalties cannot be negative: {penalties}")
+    slack = moments.tail_times(np.ones((1, len(moments.terms))))[0]
+    searches = [_Momentum(np.zeros(len(slack)), slack) for _ in penalties]
+    for _ in _iterations():
+        tails = moments.tail_times(np.array([search.ahead for search in searches]))
+        changes = []
+        for search, tail, (l1, l2) in zip(searches, tails, penalties, strict=True):
+            target = moments.label_covariances + slack * search.ahead - tail
+            best = _minimize_bound(moments, slack + l2, target, l1, search.ahead)
+            changes.append(search.move(best))
+        if _has_settled(max(changes), _JOB_TOLERANCE, moments):
+            return [Fit(moments, s.weights, moments.best_intercept(s.weights)) for s in searches]
 
 
 def descend(moments: Moments, steps: int, rate: float) -> Iterator[Fit]:
@@ -91,19 +110,76 @@ def descend(moments: Moments, steps: int, rate: float) -> Iterator[Fit]:
         intercept -= rate * mean_error
 
 
-def _conjugate_gradient(moments: Moments, l2: float, curvature: np.ndarray) -> np.ndarray:
+class _Momentum:
+    """Weights, and the point ``ahead`` of them from which the next step is taken.
+
+    This is FISTA (Beck and Teboulle, 2009), restarted whenever its momentum points uphill.
+    """
+
+    def __init__(self, weights: np.ndarray, curvature: np.ndarray) -> None:
+        self.weights = self.ahead = weights
+        self._curvature, self._run = curvature, 0
+
+    def move(self, to: np.ndarray) -> float:
+        """Take a step, and return its squared length."""
+        step, progress = to - self.ahead, to - self.weights
+        self._run = 0 if step * self._curvature @ progress < 0 else self._run + 1
+        self.weights, self.ahead = to, to + self._run / (self._run + 3) * progress
+        return step**2 @ self._curvature
+
+
+def _iterations() -> Iterator[int]:
+    yield from range(_MAX_ITERATIONS)
+    raise NotConverged(f"the fit did not converge in {_MAX_ITERATIONS} iterations")
+
+
+def _has_settled(squared_change: float, tolerance: float, moments: Moments) -> bool:
+    if not np.isfinite(squared_change + moments.label_variance):
+        raise NotConverged("some values are too large to be squared")
+    return squared_change <= tolerance**2 * moments.label_variance
+
+
+def _minimize_bound(
+    moments: Moments, diagonal: np.ndarray, target: np.ndarray, l1: float, start: np.ndarray
+) -> np.ndarray:
+    """Minimize ``w @ A @ w / 2 - target @ w`` and L1, for the collected part plus a diagonal."""
+
+    def times(weights: np.ndarray) -> np.ndarray:
+        return moments.collected_times(weights) + diagonal * weights
+
+    # Scaling each step by its term's curvature lets rare zones converge as fast as common ones.
+    own = np.where(moments.mean_squares > 0, moments.mean_squares, 1.0)
+    if not l1:
+        return _conjugate_gradient(moments, times, target, own + diagonal, start)
+    # A row has one term per feature, which bounds the curvature: no step length is searched for.
+    curvature = len(moments.design.features) * own + diagonal
+    search = _Momentum(start, curvature)
+    for _ in _iterations():
+        moved = search.ahead - (times(search.ahead) - target) / curvature
+        change = search.move(moved - np.clip(moved, -l1 / curvature, l1 / curvature))
+        if _has_settled(change, _STEP_TOLERANCE, moments):
+            return search.weights
+
+
+def _conjugate_gradient(
+    moments: Moments,
+    times: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    curvature: np.ndarray,
+    weights: np.ndarray,
+) -> np.ndarray:
     """Solve the normal equations (Hestenes and Stiefel, 1952).
 
     Without a penalty they have many solutions, as a feature's indicators add up to 1. This finds
     the one whose weights average 0 over the rows, so an unseen value predicts like a typical one.
     """
-    weights, residual = np.zeros(len(curvature)), moments.label_covariances
+    residual = target - times(weights)
     direction = residual / curvature
     remaining = residual @ direction
-    for _ in range(_MAX_ITERATIONS):
-        if remaining <= _TOLERANCE**2 * moments.label_variance:
+    for _ in _iterations():
+        if _has_settled(remaining, _STEP_TOLERANCE, moments):
             return weights
-        effect = moments.covariances_times(direction) + l2 * direction
+        effect = times(direction)
         if direction @ effect <= np.finfo(float).eps * (direction**2 @ curvature):
             # All that is left is rounding noise, along weights that change no prediction.
             return weights
@@ -111,25 +187,3 @@ def _conjugate_gradient(moments: Moments, l2: float, curvature: np.ndarray) -> n
         weights, residual = weights + length * direction, residual - length * effect
         remaining, before = residual @ (residual / curvature), remaining
         direction = residual / curvature + remaining / before * direction
-    log.warning("the fit did not converge in %d iterations", _MAX_ITERATIONS)
-    return weights
-
-
-def _proximal_gradient(moments: Moments, l1: float, l2: float, curvature: np.ndarray) -> np.ndarray:
-    """FISTA (Beck and Teboulle, 2009), restarted whenever its momentum points uphill.
-
-    A row has one term per feature, so the number of features times a term's mean square bounds
-    the curvature, and no step length has to be searched for.
-    """
-    weights = ahead = np.zeros(len(curvature))
-    run = 0
-    for _ in range(_MAX_ITERATIONS):
-        slope = moments.covariances_times(ahead) + l2 * ahead - moments.label_covariances
-        moved = ahead - slope / curvature
-        shrunk = moved - np.clip(moved, -l1 / curvature, l1 / curvature)
-        if (shrunk - ahead) ** 2 @ curvature <= _TOLERANCE**2 * moments.label_variance:
-            return shrunk
-        run = 0 if (ahead - shrunk) * curvature @ (shrunk - weights) > 0 else run + 1
-        weights, ahead = shrunk, shrunk + run / (run + 3) * (shrunk - weights)
-    log.warning("the fit did not converge in %d iterations", _MAX_ITERATIONS)
-    return weights

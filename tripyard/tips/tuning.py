@@ -11,12 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tripyard.operators.frames import literal_frame
-from tripyard.session import side_by_side
 from tripyard.tips.evaluation import ALL_ROWS, ROW_SET, in_row_sets, metrics
 from tripyard.tips.features import EVAL, training_rows
-from tripyard.tips.model import VERSION, ModelVersions, TipModel
-from tripyard.tips.moments import gather_moments
-from tripyard.tips.training import minimize_loss
+from tripyard.tips.model import VERSION, LinearModel, ModelVersions
+from tripyard.tips.moments import gathered_moments
+from tripyard.tips.training import minimize_losses
 
 # The search space: L1 anywhere up to the maximum, and L2 one of the candidates.
 L1_MAX = 20.0
@@ -33,7 +32,7 @@ class Trial:
     l2: float
     eval_r2: float | None
     all_r2: float | None
-    model: TipModel
+    model: LinearModel
 
 
 def search_plan(trials: int = 5) -> list[tuple[float, float]]:
@@ -48,16 +47,14 @@ def search_plan(trials: int = 5) -> list[tuple[float, float]]:
     return [(0.0, 0.0), *zip((float(f"{l1:.3g}") for l1 in l1_values), cycle(L2_CANDIDATES))]
 
 
-def run_trials(
-    split_rows: DataFrame, penalties: Sequence[tuple[float, float]], at_once: int = 2
-) -> list[Trial]:
-    """Fit each pair of penalties to the training rows, ``at_once`` at a time, and measure it.
+def run_trials(split_rows: DataFrame, penalties: Sequence[tuple[float, float]]) -> list[Trial]:
+    """Fit each pair of penalties to the training rows, and measure it.
 
     The rows are read three times in all, however many trials there are.
     """
     spark = split_rows.sparkSession
-    moments = gather_moments(training_rows(split_rows))
-    fits = side_by_side(spark, lambda pair: minimize_loss(moments, *pair), penalties, at_once)
+    with gathered_moments(training_rows(split_rows)) as moments:
+        fits = minimize_losses(moments, penalties)
     models = {number: fit.to_model(spark) for number, fit in enumerate(fits, start=1)}
 
     groups = [(number, row_set) for number in models for row_set in (EVAL, ALL_ROWS)]
