@@ -69,6 +69,11 @@ _BODIES = [
     '{"instances": [{}]} trailing text',
     '{"instances": [{}]}, {}',
     '{"instances": [{}]}]}',
+    '{"instances":[{}]}],"x":[1',
+    '{"instances":[{}]}],"length":36}junk',
+    '{"instances":[{}]},"x":1',
+    '{"instances":[{"PULocationID":{"a":1,"a":2}}]}',
+    r'{"note": "\"\\", "instances": [{"PULocationID": "\u0034"}]}',
     '{"instances": [3, {"instances": [{}]}]}',
     '{"instances": [""]}',
     '{"instances": [{"note": 1, "note": 2}], "error": "none", "length": 0}',
@@ -117,6 +122,7 @@ def write_awkward_tables(folder: Path) -> None:
     columns |= {"service_zone": "string"}
     _write(folder, "zone_lookup", columns, _ZONES)
     _write_archive(folder)
+    _write_releases(folder)
     _write_models_and_requests(draw, folder)
 
 
@@ -124,7 +130,7 @@ def empty_the_growing_tables(source: Path, folder: Path) -> None:
     """Copy a data folder, keeping only the schema of trips, CSV lines and requests."""
     for path in source.glob("*.parquet"):
         table = pq.read_table(path)
-        is_fixed = path.stem in ("zone_lookup", "trip_files", "tip_models")
+        is_fixed = path.stem in ("zone_lookup", "trip_files", "republished_files", "tip_models")
         pq.write_table(table if is_fixed else table.slice(0, 0), folder / path.name)
 
 
@@ -201,6 +207,29 @@ def _write_archive(folder: Path) -> None:
     _write(folder, "trip_csv_lines", columns, reversed(numbered))
 
 
+def _write_releases(folder: Path) -> None:
+    """Repairs, new damage, and one new trip that later and earlier months both claim."""
+    releases, lines = [], []
+    for service in (GREEN, YELLOW):
+        new, tipped = (csv_line(service, vendorid=11, tip_amount=tip) for tip in (1, 2))
+        for day, label, data in [
+            (3, "2021-02", [csv_line(service, vendorid=8), csv_line(service, vendorid=12)]),
+            (2, "2021-01", [new, new]),
+            (2, "2019-01", [tipped, csv_line(service, vendorid=11, fare_amount=3)]),
+            (1, "2021-02", [new, ""]),
+            (4, "2019-02", []),
+        ]:
+            month, published = Month.parse(label), datetime(2022, 2, day)
+            lines += [(len(lines) + n, len(releases), line) for n, line in enumerate(data)]
+            file = service.csv_name(month), service.name, month.first_day
+            releases.append((len(releases), *file, published, ",".join(service.layout)))
+    columns = {"release_id": "bigint", "source_file": "string", "service": "string"}
+    columns |= {"file_month": "date", "published_at": "timestamp_ntz", "header_text": "string"}
+    _write(folder, "republished_files", columns, releases)
+    columns = {"line_id": "bigint", "release_id": "bigint", "line_text": "string"}
+    _write(folder, "republished_csv_lines", columns, lines)
+
+
 def _csv_lines(service: Service, header: str) -> tuple[list[str], list[str], list[str]]:
     usual = [csv_line(service, pickup=time) for time in _OLD_TIMES if time != "2019-03-10 02:30:00"]
     written_oddly = [

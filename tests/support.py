@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -144,6 +145,13 @@ def assert_matches_sql(found: DataFrame, query: str, data_dir: str) -> None:
     assert_same_rows(found, rows)
 
 
+def assert_parsed_by_many_tasks(trips: DataFrame) -> None:
+    """The lines of one gzip stream are matched only after a shuffle has shared them out."""
+    steps = re.findall(r"\) Exchange|RLIKE", plan_of(trips))
+    assert steps[0].endswith("Exchange") and "RLIKE" in steps
+    assert trips.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values come first, so that rounding in floats seldom affects the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -1,5 +1,6 @@
 """Loads add each trip once, whatever is replayed, resent, interrupted or run at the same time."""
 
+import gzip
 import os
 import time
 from datetime import date
@@ -21,9 +22,9 @@ from tripyard.ingest.landing import Landing, backfill, load_month, load_schedule
 from tripyard.months import Month
 from tripyard.services import GREEN, YELLOW
 from tripyard.session import side_by_side
-from tripyard.storage import shared_folder
+from tripyard.storage import Storage, shared_folder
 from tripyard.warehouse.layer import Layer
-from tripyard.warehouse.lease import sole_writer
+from tripyard.warehouse.lease import LeaseLost, sole_writer
 
 JANUARY, FEBRUARY = "green_tripdata_2019-01.csv", "green_tripdata_2019-02.csv"
 LANDED = [(JANUARY, "1", 2.0)] * 2 + [(JANUARY, "2", 2.0)] + [(FEBRUARY, "3", 2.0)] * 4
@@ -130,21 +131,63 @@ def test_files_that_a_killed_job_left_uncommitted_are_not_doubled(layer, folder,
     assert_same_rows(landed(layer), LANDED)
 
 
-def test_a_restart_does_not_read_the_groups_that_were_finished(layer, folder, monkeypatch):
-    monkeypatch.setattr("tripyard.ingest.landing.GROUP_BYTES", 1)
+@pytest.mark.parametrize(
+    "damage",
+    [lambda gz: gz[:-20], lambda gz: gz[:30], lambda gz: gz[:-8] + bytes(8), bytes.upper],
+    ids=["cut off", "cut in the header", "wrong checksum", "scrambled"],
+)
+def test_a_damaged_gzip_file_is_refused_while_other_months_load(layer, folder, damage, caplog):
     february = local_path(folder) / f"{FEBRUARY}.gz"
     complete = february.read_bytes()
-    # Deliberately cut off, like a transfer that broke down.
-    february.write_bytes(complete[:-20])
-    with pytest.raises(Exception, match=f"FAILED_READ_FILE.*{FEBRUARY}"):
-        Landing(layer, GREEN).load_folder(folder)
+    # Deliberately damaged, like a transfer that broke down.
+    february.write_bytes(damage(complete))
+    loads = Landing(layer, GREEN).load_folder(folder)
+    assert [load.status for load in loads] == ["loaded", "refused", "refused"]
+    assert f"{FEBRUARY}.gz is refused: it cannot be unpacked" in caplog.text
+    assert_same_rows(landed(layer), LANDED[:3])
 
     february.write_bytes(complete)
     loads = Landing(layer, GREEN).load_folder(folder)
-    assert [(load.load_no, load.inserted_rows) for load in loads] == [(1, 0), (1, 4), (1, 0)]
+    assert [(load.load_no, load.inserted_rows) for load in loads] == [(1, 0), (2, 4), (1, 0)]
     assert_same_rows(landed(layer), LANDED)
 
 
+def test_ordinary_csv_files_load_in_any_form(layer, tmp_path):
+    def quoted(line):
+        return ",".join(f'"{field}"' for field in line.split(","))
+
+    header = ",".join(GREEN.layout)
+    held = quoted(csv_line(GREEN, vendorid=2)).replace('"N"', '"Y, ""held"""')
+    files = {
+        "01.csv": f"{header}\r\n{csv_line(GREEN, congestion_surcharge=2.5)}\r\n",
+        "02.csv.gz": f"{quoted(header)}\n{held}",
+        "03.csv": f"{header}\n{csv_line(GREEN, vendorid=3, congestion_surcharge=1)}\r\n",
+        "04.csv": f"{header}\n{csv_line(GREEN, vendorid=4, store_and_fwd_flag='"open')}\n",
+    }
+    for ending, content in files.items():
+        pack = gzip.compress if ending.endswith(".gz") else bytes
+        (tmp_path / f"green_tripdata_2019-{ending}").write_bytes(pack(content.encode()))
+    landing = Landing(layer, GREEN, ordinary_csv=True)
+    loads = landing.load_folder(str(tmp_path))
+    assert [load.status for load in loads] == ["loaded", "loaded", "refused", "refused"]
+    rows = landing.rows().select("filename", "store_and_fwd_flag", "congestion_surcharge")
+    assert_same_rows(rows, [(JANUARY, "N", 2.5), (FEBRUARY, 'Y, "held"', None)])
+
+
+def test_a_run_that_has_lost_its_lease_does_not_append(spark, layer, tmp_path, monkeypatch):
+    def unreachable(*_):
+        raise OSError("the storage is down")
+
+    trips = trips_frame(spark, YELLOW, {})
+    table = InsertOnlyTable(layer, "trips", YELLOW, dict(trips.dtypes))
+    with pytest.raises(LeaseLost), sole_writer(spark, str(tmp_path), lease_seconds=1) as lease:
+        with monkeypatch.context() as outage:
+            outage.setattr(Storage, "touch", unreachable)
+            time.sleep(0.5)
+        table.merge_keyed(table.keyed(trips.selectExpr("*", "'a' AS delivery")), ["a"], lease)
+    assert table.rows().isEmpty()
+
+
 def test_a_new_catalog_finds_the_earlier_loads(spark, layer, folder):
     load_month(layer, folder, month=1)
     later = Layer(spark, f"{layer.name}_again", layer.folder)

@@ -8,7 +8,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, csv_line, local_path, run_sql, write_csv
+from tests.support import (
+    assert_parsed_by_many_tasks,
+    assert_same_rows,
+    csv_line,
+    local_path,
+    run_sql,
+    session_settings,
+    write_csv,
+)
 from tripyard import storage
 from tripyard.ingest import queries
 from tripyard.ingest.database import FileRefused, ingest_month
@@ -19,7 +27,8 @@ from tripyard.sources import archive, monthly_files
 from tripyard.sources.archive import Archive
 from tripyard.sources.datasets import read_table
 from tripyard.sources.jdbc import Database
-from tripyard.sources.monthly_files import LineCounts, TripFiles, find_files
+from tripyard.sources.monthly_files import TripFiles, find_files
+from tripyard.sources.unpacking import LineCounts, unpack
 
 FILE_CONTENTS = """
     SELECT source_file, header_text || chr(10)
@@ -33,16 +42,23 @@ def unpacked(path):
     return gzip.decompress(b"".join(piece.read_bytes() for piece in pieces)).decode()
 
 
-@pytest.mark.parametrize(("whole_file_lines", "has_folders"), [(1000, False), (5, True)])
-def test_restored_files_have_their_lines_in_order(
-    spark, awkward_dir, tmp_path, monkeypatch, whole_file_lines, has_folders
+def line_counts(spark, folder, service):
+    files = find_files(spark, str(folder), service)
+    with storage.temporary_folder(spark, "test") as scratch:
+        return unpack(spark, files, service.layout, scratch).counts
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+@pytest.mark.parametrize("lines_per_packer", [1000, 5])
+def test_restored_files_have_their_lines_in_order_and_the_form_asked_for(
+    spark, awkward_dir, tmp_path, monkeypatch, lines_per_packer, in_pieces
 ):
-    monkeypatch.setattr(archive, "WHOLE_FILE_LINES", whole_file_lines)
-    Archive.open(spark, awkward_dir).restore(str(tmp_path))
+    monkeypatch.setattr(archive, "LINES_PER_PACKER", lines_per_packer)
+    Archive.open(spark, awkward_dir).restore(str(tmp_path), in_pieces)
     restored = [path for path in tmp_path.iterdir() if path.suffix != ".crc"]
     _, contents = run_sql(FILE_CONTENTS, awkward_dir)
     assert {path.name: unpacked(path) for path in restored} == dict(contents)
-    assert any(path.is_dir() for path in restored) == has_folders
+    assert {path.is_dir() for path in restored} == {in_pieces}
 
 
 def test_restoring_replaces_no_file(spark, awkward_dir, tmp_path):
@@ -56,13 +72,13 @@ def test_pieces_and_large_streams_read_like_ordinary_files(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     def read(folder):
-        Archive.open(spark, awkward_dir).only(GREEN).restore(str(folder))
+        Archive.open(spark, awkward_dir).only(GREEN).restore(str(folder), folder.name == "pieces")
         files = TripFiles(spark, find_files(spark, str(folder), GREEN))
         rows = files.rows(GREEN.layout).collect()
-        return files.count_lines(), rows, files.unfit_lines().collect()
+        return line_counts(spark, folder, GREEN), rows, files.unfit_lines().collect()
 
     counts, rows, unfit = read(tmp_path / "whole")
-    monkeypatch.setattr(archive, "WHOLE_FILE_LINES", 5)
+    monkeypatch.setattr(archive, "LINES_PER_PACKER", 5)
     monkeypatch.setattr(monthly_files, "LARGE_STREAM_BYTES", 150)
     piece_counts, piece_rows, piece_unfit = read(tmp_path / "pieces")
     assert piece_counts == counts
@@ -74,7 +90,7 @@ def test_only_the_first_copy_of_the_header_is_not_a_data_line(spark, tmp_path):
     header = ",".join(GREEN.layout)
     name = write_csv(tmp_path, GREEN, "2019-01", [header, "", csv_line(GREEN), header]).name
     files = TripFiles(spark, find_files(spark, str(tmp_path), GREEN))
-    assert files.count_lines() == {name: LineCounts(lines=4, unfit=3)}
+    assert line_counts(spark, tmp_path, GREEN) == {name: LineCounts(lines=4, unfit=3)}
     assert_same_rows(files.unfit_lines(), [(name, header), (name, header), (name, "")])
 
 
@@ -82,15 +98,31 @@ def test_a_late_bad_field_does_not_make_the_check_retry_earlier_ones(spark, tmp_
     # Made up: each of these fields can be matched in nine ways, which multiply if retried.
     padded = {name: "0" * 30 for name, sql_type in YELLOW.layout.items() if sql_type == "bigint"}
     write_csv(tmp_path, YELLOW, "2019-01", [csv_line(YELLOW, **padded, total_amount="x")] * 50)
-    files, started = TripFiles(spark, find_files(spark, str(tmp_path), YELLOW)), time.monotonic()
-    assert list(files.count_lines().values()) == [LineCounts(lines=50, unfit=50)]
+    started = time.monotonic()
+    assert list(line_counts(spark, tmp_path, YELLOW).values()) == [LineCounts(lines=50, unfit=50)]
     assert time.monotonic() - started < 30
 
 
 def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
     write_csv(tmp_path, GREEN, "2019-01", ["2"], header="\N{BYTE ORDER MARK}VendorID")
     files = TripFiles(spark, find_files(spark, str(tmp_path), GREEN))
-    assert [row.vendorid for row in files.rows(GREEN.layout, all_fit=True).collect()] == [2]
+    assert [row.vendorid for row in files.rows(GREEN.layout).collect()] == [2]
+
+
+def test_crlf_is_reported_or_read_as_ordinary_csv(spark, tmp_path, caplog):
+    lines = [f"{csv_line(GREEN, congestion_surcharge=2.5)}\r"]
+    write_csv(tmp_path, GREEN, "2019-01", lines, header=f"{','.join(GREEN.layout)}\r")
+    files = TripFiles(spark, find_files(spark, str(tmp_path), GREEN, ordinary_csv=True))
+    assert files.rows(GREEN.layout).first().congestion_surcharge == 2.5 and not caplog.text
+    line_counts(spark, tmp_path, GREEN)
+    assert "has CRLF line ends" in caplog.text and "congestion_surcharge\\r" in caplog.text
+
+
+def test_a_large_stream_is_parsed_after_it_is_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_files, "LARGE_STREAM_BYTES", 1)
+    write_csv(tmp_path, GREEN, "2019-01", [csv_line(GREEN)] * 50_000)
+    rows = TripFiles(spark, find_files(spark, str(tmp_path), GREEN)).rows(GREEN.layout)
+    assert_parsed_by_many_tasks(rows)
 
 
 def test_only_the_wanted_files_are_found(spark, tmp_path):
@@ -144,23 +176,26 @@ def test_the_database_itself_holds_the_wall_clock_time(spark, database):
     assert database.read(spark, "times").collect() == times.collect()
 
 
-def test_a_time_that_jdbc_would_shift_is_refused_before_the_table_is_touched(spark, database):
-    database.replace("unshifted", spark.range(2), row_count=2)
-    skipped_in_berlin = [(datetime(2021, 3, 28, 2, 30),), (None,)]
-    times = literal_frame(spark, skipped_in_berlin, "moment timestamp_ntz")
-    with pytest.raises(ValueError, match="user.timezone"):
-        database.replace("unshifted", times, row_count=2)
-    assert_same_rows(database.read(spark, "unshifted"), [(0,), (1,)])
+def test_times_that_the_jvm_skips_come_back_unchanged(spark):
+    skipped_in_berlin, before_the_reform = datetime(2021, 3, 28, 2, 30), datetime(1582, 10, 10, 1)
+    moments = [skipped_in_berlin, before_the_reform, datetime.min, datetime.max, None]
+    times = literal_frame(spark, zip(moments), "moment timestamp_ntz")
+    with session_settings(spark, {"spark.tripyard.jdbc.connections": "3"}):
+        database = Database.of_session(spark)
+    database.replace("unshifted", times, row_count=5)
+    read = database.read(spark, "unshifted", split_on="moment")
+    assert_same_rows(read, zip(moments))
+    assert read.rdd.getNumPartitions() == 3
 
 
 def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(spark, database, monkeypatch):
-    append, copies = Database.append, iter([2, 1])
+    append, copies = Database._send, iter([2, 1])
 
     def append_with_a_repeat(self, *arguments):
         for _ in range(next(copies)):
             append(self, *arguments)
 
-    monkeypatch.setattr(Database, "append", append_with_a_repeat)
+    monkeypatch.setattr(Database, "_send", append_with_a_repeat)
     database.replace("doubled", spark.range(5), row_count=5)
     assert_same_rows(database.read(spark, "doubled", split_on="id"), zip(range(5)))
 

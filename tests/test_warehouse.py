@@ -5,10 +5,11 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import (
     assert_matches_sql,
+    assert_parsed_by_many_tasks,
     assert_same_rows,
     csv_line,
     data_files,
@@ -21,9 +22,9 @@ from tripyard.warehouse import comparison, equivalent_sql, queries
 from tripyard.warehouse.advice import advise_layout
 from tripyard.warehouse.comparison import LayoutSet
 from tripyard.warehouse.external import define_csv_table, define_parquet_table
-from tripyard.warehouse.layer import Layer
-from tripyard.warehouse.layouts import DateRangeRequired, DayTable, write_clustered
-from tripyard.warehouse.scan_costs import scan_costs
+from tripyard.warehouse.layer import DateRangeRequired, Layer
+from tripyard.warehouse.layouts import DayTable, write_clustered
+from tripyard.warehouse.measurement import scan_costs
 
 
 @pytest.fixture
@@ -112,11 +113,31 @@ def test_a_table_can_be_replaced_in_any_other_layout(spark, layer):
         assert_same_rows(replaced, rows.collect())
 
 
-def test_a_table_is_not_destroyed_by_replacing_it_with_its_own_rows(spark, layer):
+def test_a_table_can_be_replaced_with_its_own_rows(spark, layer):
     stored = layer.replace_table("trips", spark.range(3))
-    with pytest.raises(AnalysisException, match="UNSUPPORTED_OVERWRITE"):
-        layer.replace_table("trips", stored.where("id > 0"))
-    assert layer.read("trips").count() == 3
+    layer.replace_table("trips", stored.where("id > 0"))
+    assert_same_rows(layer.read("trips"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_failed_rebuild_leaves_the_old_rows(spark, layer, partition_by):
+    old = spark.range(5).selectExpr("id", "id % 2 AS part")
+    layer.replace_table("trips", old, partition_by)
+    failing = spark.range(0, 64, 1, 32).selectExpr("if(id < 63, 0, raise_error('')) id", "7 part")
+    with pytest.raises(SparkRuntimeException):
+        layer.replace_table("trips", failing, partition_by)
+    for reader in (layer, Layer(spark, f"{layer.name}_later", layer.folder)):
+        assert_same_rows(reader.read("trips"), old.collect())
+
+
+def test_an_external_csv_table_shares_out_its_lines_and_reports_crlf(layer, tmp_path, caplog):
+    header, line = f"{','.join(GREEN.layout)}\r", f"{csv_line(GREEN)}\r"
+    write_csv(tmp_path, GREEN, "2019-01", [line] * 50_000, header)
+    arguments = layer, "trips", str(tmp_path), ["*.gz"], GREEN.layout
+    assert define_csv_table(*arguments).isEmpty() and "has CRLF line ends" in caplog.text
+    trips = define_csv_table(*arguments, ordinary_csv=True)
+    assert trips.count() == 50_000
+    assert_parsed_by_many_tasks(trips)
 
 
 def test_writing_a_day_table_again_replaces_every_partition(spark, layer):
@@ -133,7 +154,11 @@ def test_a_guarded_table_reads_only_its_range_and_nothing_without_one(spark, lay
     times = ["2019-05-31 23:59:59", "2019-06-01", "2019-06-30 23:59:59", "2019-07-01", None]
     trips = trips_frame(spark, YELLOW, *({"pickup": time} for time in times))
     DayTable.write(layer, "trips", trips, YELLOW.pickup, "day", requires_range=True)
-    table = DayTable.open(layer, "trips")
+    later = Layer(spark, f"{layer.name}_later", layer.folder)
+    for reader in (layer, later):
+        with pytest.raises(DateRangeRequired):
+            reader.read("trips")
+    table = DayTable.open(later, "trips")
     assert scanned(table.read(date(2019, 6, 1), date(2019, 6, 30))) == (2, 2)
     for bounds in ({}, {"first": date(2019, 6, 1)}, {"last": date(2019, 6, 1)}):
         with pytest.raises(DateRangeRequired):
@@ -199,9 +224,7 @@ def test_layout_advice_measures_the_trip_tables(spark, data_dir):
             assert (row.table_bytes, row.advice) == (len(stored.read()), "none")
 
 
-def test_scan_costs_equal_what_spark_scans_unless_it_skips_pages(
-    spark, layer, skewed_trips, table_size, tmp_path
-):
+def test_scan_costs_are_what_each_scan_reads(spark, layer, skewed_trips, table_size, tmp_path):
     skewed_trips.write.parquet(str(tmp_path / "trips"))
     tables = LayoutSet(layer, YELLOW)
     define_parquet_table(layer, tables.table("external"), str(tmp_path / "trips"))
@@ -210,23 +233,19 @@ def test_scan_costs_equal_what_spark_scans_unless_it_skips_pages(
     costs = {row.layout: row for row in scan_costs(tables, [question]).collect()}
 
     for layout, cost in costs.items():
-        name = tables.table(layout)
-        by_day = layout in comparison.DAY_LAYOUTS
-        trips = DayTable.open(layer, name).read(*question.days) if by_day else layer.read(name)
-        wanted = trips.where(question.filter(YELLOW))
-        assert scanned(wanted.select("*")) <= (cost.files_opened, cost.rows_read)
-        with session_settings(spark, {"parquet.filter.columnindex.enabled": "false"}):
-            assert scanned(wanted) == (cost.files_opened, cost.rows_read)
+        wanted = tables.trips(layout, question).where(question.filter(YELLOW))
+        assert (wanted.count(), *scanned(wanted)) == cost[2:5]
     assert costs["clustered"].rows_read < costs["partitioned"].rows_read < costs["plain"].rows_read
     assert_same_rows(tables.answers([question]), [(layout, wanted.count()) for layout in costs])
 
 
-def test_scan_costs_show_the_gain_of_partitions_and_columns(spark, small_dir):
-    costs = queries.layout_scan_costs(spark, small_dir).collect()
-    read = {(row.layout, row.question): row.data_bytes for row in costs}
-    assert len(read) == len(costs) == 20
-    assert all(row.bytes_read == row.footer_bytes + row.data_bytes for row in costs)
-    assert read["partitioned", "june_vendors"] < read["plain", "june_vendors"] / 3
-    for layout in comparison.LAYOUTS:
-        assert read[layout, "total_rows"] == 0
-        assert 0 < read[layout, "pickup_zones"] < read[layout, "routes"]
+def test_scan_costs_show_the_gain_of_partitions_and_columns(spark, large_dir):
+    costs = {row[:2]: row for row in queries.layout_scan_costs(spark, large_dir).collect()}
+    assert len(costs) == 20
+    by_day, plain = costs["partitioned", "june_vendors"], costs["plain", "june_vendors"]
+    assert by_day.rows_read < plain.rows_read / 3 and by_day.answer == plain.answer
+    assert by_day.bytes_read < costs["partitioned", "total_rows"].bytes_read / 3
+    # The file of one day is smaller than a read buffer, so it is fetched whole for any column.
+    for layout in ("external", "plain"):
+        read = [costs[layout, name].bytes_read for name in ("total_rows", "pickup_zones", "routes")]
+        assert 0 < read[0] < read[1] < read[2]

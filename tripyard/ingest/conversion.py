@@ -12,8 +12,8 @@ from tripyard.functions.quoting import schema_text
 from tripyard.months import Month, months_of
 from tripyard.operators.frames import literal_frame
 from tripyard.services import Service, service_named
-from tripyard.session import side_by_side
-from tripyard.sources.monthly_files import TripFiles, find_files
+from tripyard.sources.monthly_files import find_files
+from tripyard.sources.unpacking import Unpacked, unpack
 from tripyard.storage import Storage, write_output
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,12 @@ def output_name(service: Service, month: Month) -> str:
 
 
 def convert_years(
-    spark: SparkSession, source: str, target: str, service: str, years: Iterable[int]
+    spark: SparkSession,
+    source: str,
+    target: str,
+    service: str,
+    years: Iterable[int],
+    ordinary_csv: bool = False,
 ) -> list[Conversion]:
     """Convert each month of some years to ``target/<service>/<name>.parquet``.
 
@@ -48,30 +53,38 @@ def convert_years(
     """
     chosen, months = service_named(service), months_of(years)
     storage = Storage(spark)
-    stored = {file.name: file for file in find_files(spark, source, chosen, months)}
+    stored = {file.name: file for file in find_files(spark, source, chosen, months, ordinary_csv)}
     files = {month: stored.get(chosen.csv_name(month)) for month in months}
     outputs = {month: f"{target}/{output_name(chosen, month)}" for month in months}
     due = [files[m] for m in months if files[m] and not storage.is_finished(outputs[m])]
-    counts = TripFiles(spark, due).count_lines()
 
-    def convert(month: Month) -> Conversion:
-        file = files[month]
+    def convert(month: Month, unpacked: Unpacked) -> Conversion:
+        file, counts = files[month], unpacked.counts
         if file is None:
             log.warning("%s is missing", chosen.csv_name(month))
             return Conversion(month, "missing", None)
         if file.name not in counts:
             return Conversion(month, "skipped", outputs[month])
+        if counts[file.name].fault:
+            return Conversion(month, "refused", None)
         if not counts[file.name].lines:
             log.warning("%s has no data lines", file.name)
             return Conversion(month, "empty", None)
-        if counts[file.name].unfit:
-            return Conversion(month, "refused", None)
-        trips = TripFiles(spark, [file]).rows(chosen.layout, all_fit=True)
-        write_output(trips.drop("source_file"), outputs[month])
+        _publish(spark, storage, unpacked.folders[file.name], outputs[month])
         return Conversion(month, "converted", outputs[month])
 
-    # Each month commits on its own, and may be a single task, so many must run at once.
-    return side_by_side(spark, convert, months, at_once=spark.sparkContext.defaultParallelism)
+    with storage.temporary_path(target, "_converting") as draft:
+        unpacked = unpack(spark, due, chosen.layout, draft)
+        return [convert(month, unpacked) for month in months]
+
+
+def _publish(spark: SparkSession, storage: Storage, draft: str, output: str) -> None:
+    """Move a month's files into place. Only the remains of another run have to be written over."""
+    if storage.exists(output):
+        write_output(spark.read.parquet(draft), output)
+    else:
+        storage.move(draft, output)
+        storage.mark_finished(output)
 
 
 def read_converted(

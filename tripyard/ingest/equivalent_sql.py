@@ -23,14 +23,15 @@ _DECLARED = ", ".join(
     for name, sql_type in service.layout.items()
 )
 _TEXT_IDS = ("vendorid", "ratecodeid", "pulocationid", "dolocationid")
+_FIRST_VERSIONS = "trip_csv_lines JOIN trip_files USING (source_file)"
 
 
-def _judged_lines(names: str) -> str:
+def _judged_lines(names: str, listed: str = _FIRST_VERSIONS) -> str:
     """Every line of a listed file with its fields, their ``names`` and whether it fits."""
     return f"""(
         WITH lines AS (
             SELECT *, string_split(line_text, ',') AS fields, {names} AS names
-            FROM trip_csv_lines JOIN trip_files USING (source_file)
+            FROM {listed}
         ),
         cells AS (
             SELECT line_id, service, unnest(names) AS name, unnest(fields) AS field,
@@ -53,8 +54,19 @@ def _judged_lines(names: str) -> str:
 
 
 LINES_BY_HEADER = _judged_lines("string_split(lower(header_text), ',')")
-LINES_BY_POSITION = _judged_lines(
-    f"CASE service WHEN 'green' THEN {list(GREEN.layout)} ELSE {list(YELLOW.layout)} END"
+_LAYOUT_NAMES = f"if(service = 'green', {list(GREEN.layout)}, {list(YELLOW.layout)})"
+LINES_BY_POSITION = _judged_lines(_LAYOUT_NAMES)
+# The lines of all versions. That of a later one has the release behind its file's name.
+_LINES_OF_ALL_VERSIONS = _judged_lines(
+    _LAYOUT_NAMES,
+    f"""(
+        SELECT [0, line_id] AS line_id, line_text, source_file, service, file_month
+        FROM {_FIRST_VERSIONS}
+        UNION ALL BY NAME
+        SELECT [1, line_id] AS line_id, line_text, source_file || release_id AS source_file,
+            service, published_at, release_id
+        FROM republished_csv_lines JOIN republished_files USING (release_id)
+    )""",
 )
 
 
@@ -89,7 +101,9 @@ def row_id(service: Service) -> str:
         {_plain_decimal("fare_amount")}, {_plain_decimal("trip_distance")}))"""
 
 
-def landed(service: Service, order: str = "file_month", files: str = "true") -> str:
+def landed(
+    service: Service, order: str = "file_month", files: str = "true", lines: str = LINES_BY_POSITION
+) -> str:
     """The landing table after loading a service's files in some order."""
     types = {
         name: "string" if name in _TEXT_IDS else sql_type.replace("bigint", "int")
@@ -98,9 +112,9 @@ def landed(service: Service, order: str = "file_month", files: str = "true") ->
     return f"""
         SELECT * EXCLUDE (arrival) FROM (
             SELECT {row_id(service)} AS unique_row_id, * FROM (
-                SELECT replace(source_file, '.gz', '') AS filename, {typed_columns(types)},
+                SELECT split_part(source_file, '.gz', 1) AS filename, {typed_columns(types)},
                     dense_rank() OVER (ORDER BY {order}, source_file) AS arrival
-                FROM {LINES_BY_POSITION}
+                FROM {lines}
                 WHERE service = '{service.name}' AND {files}
                 QUALIFY bool_and(fits) OVER (PARTITION BY source_file)
             )
@@ -135,6 +149,16 @@ def file_counts(lines: str) -> str:
 GREEN_LANDING = landed(GREEN)
 YELLOW_LANDING = landed(YELLOW)
 
+_VERSION_ORDER = "file_month NULLS LAST, published_at, release_id"
+LANDINGS_AFTER_RELEASES = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT '{service.name}' AS service,
+        * RENAME ({service.pickup} AS pickup_datetime, {service.dropoff} AS dropoff_datetime)
+    FROM ({landed(service, _VERSION_ORDER, lines=_LINES_OF_ALL_VERSIONS)})
+    """
+    for service in (GREEN, YELLOW)
+)
+
 YELLOW_LOAD_HISTORY = f"""
     SELECT replace(source_file, '.gz', '') AS filename,
         if(unfit = 0, 'loaded', 'refused') AS status,

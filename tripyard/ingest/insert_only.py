@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripyard.functions.dates import month_label
@@ -17,7 +18,7 @@ from tripyard.operators.merge import rows_to_insert, subtract_copies
 from tripyard.services import Service
 from tripyard.storage import Storage, settle_appends, temporary_folder
 from tripyard.warehouse.layer import Layer
-from tripyard.warehouse.lease import sole_writer
+from tripyard.warehouse.lease import Lease, sole_writer
 
 KEY = "unique_row_id"
 DELIVERY = "delivery"
@@ -62,14 +63,14 @@ class InsertOnlyTable:
         )
 
     @contextmanager
-    def sole_writer(self) -> Iterator[None]:
+    def sole_writer(self) -> Iterator[Lease]:
         """Take the table over from other runs, waiting for any that is still at work.
 
         Two runs at once could both insert a trip.
         """
-        with sole_writer(self.layer.spark, f"{self.layer.folder}/_leases/{self.name}"):
+        with sole_writer(self.layer.spark, f"{self.layer.folder}/_leases/{self.name}") as lease:
             settle_appends(self.layer.spark, self.layer.location(self.name))
-            yield
+            yield lease
 
     def merge(self, trips: DataFrame, delivery: str) -> int:
         """Merge one delivery and return how many rows it has added.
@@ -77,14 +78,16 @@ class InsertOnlyTable:
         If the run is cut short, merging the delivery again under the same name completes it.
         """
         batch = self.keyed(trips.withColumn(DELIVERY, F.lit(delivery)))
-        with self.sole_writer():
-            return self.merge_keyed(batch, [delivery]).get(delivery, 0)
+        with self.sole_writer() as lease:
+            return self.merge_keyed(batch, [delivery], lease).get(delivery, 0)
 
-    def merge_keyed(self, batch: DataFrame, deliveries: Sequence[str]) -> dict[str, int]:
+    def merge_keyed(
+        self, batch: DataFrame, deliveries: Sequence[str], lease: Lease
+    ) -> dict[str, int]:
         """Merge several deliveries in one job, as if one after another in the order given.
 
-        ``batch`` comes from :meth:`keyed` and names each row's ``delivery``. The caller must be
-        the :meth:`sole_writer`. Returns the number of rows of each delivery that added any.
+        ``batch`` comes from :meth:`keyed` and names each row's ``delivery``, and ``lease`` from
+        :meth:`sole_writer`. Returns the number of rows that each delivery has added.
         """
         months = group_sizes(batch, TRIP_MONTH)
         if not months:
@@ -94,20 +97,26 @@ class InsertOnlyTable:
         arrival = F.expr(f"int(array_position(array({texts(deliveries)}), {DELIVERY}))")
 
         meets_stored_rows = not self._register_months().isdisjoint(months)
+        is_resumed = self._mark_begun(deliveries)
         stored = self.layer.read(self.name).where(in_months)
         with temporary_folder(self.layer.spark, "merge") as scratch:
             new = batch
             if meets_stored_rows:
                 rivals = _sifted(stored.where(~is_own), batch, months)
                 new = rows_to_insert(batch, rivals, KEY, arrival, scratch)
-                # An append is not atomic: an earlier attempt may have left any part of these
-                # rows, even some of a row's copies. Only the rest is written now.
-                if not stored.where(is_own).isEmpty():
-                    new = subtract_copies(new, stored.where(is_own))
             elif len(deliveries) > 1:
                 new = rows_to_insert(batch, stored, KEY, arrival, scratch)
-            self.append(grouped_evenly(new, TRIP_MONTH, months))
-
+            if is_resumed:
+                # An append is not atomic: an earlier attempt may have left any part of these
+                # rows, even some of a row's copies. Only the rest is written now.
+                new = subtract_copies(new, stored.where(is_own))
+            written = Observation()
+            counts = (F.count_if(F.col(DELIVERY) == name).alias(name) for name in deliveries)
+            lease.check()
+            self.append(grouped_evenly(new, TRIP_MONTH, months).observe(written, *counts))
+
+        if not is_resumed:
+            return written.get
         added = self.layer.read(self.name).where(in_months & is_own)
         return dict(added.groupBy(DELIVERY).count().collect())
 
@@ -115,6 +124,15 @@ class InsertOnlyTable:
         """Write the rows that a merge has chosen."""
         self.layer.append(self.name, rows)
 
+    def _mark_begun(self, deliveries: Sequence[str]) -> bool:
+        """Note that some deliveries may have rows from now on, and tell whether any already may."""
+        storage, folder = Storage(self.layer.spark), f"{self.layer.folder}/_begun/{self.name}"
+        markers = [f"{folder}/{hashlib.sha256(name.encode()).hexdigest()}" for name in deliveries]
+        were_begun = any(map(storage.exists, markers))
+        for marker in markers:
+            storage.touch(marker)
+        return were_begun
+
     def _register_months(self) -> set[str]:
         """Tell the catalog about every month that has a folder, and return those months.
 

@@ -16,16 +16,14 @@ from tripyard.operators.frames import literal_frame
 from tripyard.services import SERVICES, Service, service_named
 from tripyard.session import side_by_side
 from tripyard.sources.csv_lines import per_file
-from tripyard.sources.monthly_files import MonthlyFile, TripFiles, find_files
-from tripyard.storage import settle_appends
+from tripyard.sources.monthly_files import MonthlyFile, find_files
+from tripyard.sources.unpacking import unpack
+from tripyard.storage import settle_appends, temporary_folder
 from tripyard.warehouse.layer import Layer
+from tripyard.warehouse.lease import Lease
 
 log = logging.getLogger(__name__)
 
-# Files are loaded and logged in groups of about this compressed size. That bounds the staging
-# table, and the work that a restart has to repeat.
-GROUP_BYTES = 256 * 1024**3
-
 # Where a landing table's types differ from the files': ids stay text as written.
 _LANDING_TYPES = {
     "vendorid": "string",
@@ -75,24 +73,16 @@ def landed_name(source_file: str) -> str:
     return source_file.removesuffix(".gz")
 
 
-def _in_groups(files: Sequence[MonthlyFile]) -> list[list[MonthlyFile]]:
-    """The files in order, cut into at least one group; only a lone file exceeds the size limit."""
-    groups, size = [[]], 0
-    for file in files:
-        size += file.stored_bytes
-        if groups[-1] and size > GROUP_BYTES:
-            groups.append([])
-            size = file.stored_bytes
-        groups[-1].append(file)
-    return groups
-
-
 class Landing:
-    """A service's landing table, its staging table and its log of loads, created if absent."""
+    """A service's landing table, its staging table and its log of loads, created if absent.
 
-    def __init__(self, layer: Layer, service: Service) -> None:
+    With ``ordinary_csv``, it also takes plain files, CRLF line ends and quoted fields.
+    """
+
+    def __init__(self, layer: Layer, service: Service, ordinary_csv: bool = False) -> None:
         self.layer = layer
         self.service = service
+        self.ordinary_csv = ordinary_csv
         self._types = {
             name: _LANDING_TYPES.get(name, sql_type) for name, sql_type in service.layout.items()
         }
@@ -126,7 +116,8 @@ class Landing:
         self, folder: str, months: Sequence[Month] | None = None, force: bool = False
     ) -> list[FileLoad]:
         """Load the service's files in a folder in month order: all, or those of ``months``."""
-        loads = self.load(find_files(self.layer.spark, folder, self.service, months), force)
+        files = find_files(self.layer.spark, folder, self.service, months, self.ordinary_csv)
+        loads = self.load(files, force)
         found = {load.filename for load in loads}
         for month in months or ():
             if (filename := landed_name(self.service.csv_name(month))) not in found:
@@ -134,17 +125,15 @@ class Landing:
                 loads.append(FileLoad(filename, "missing"))
         return sorted(loads, key=lambda load: load.filename)
 
-    def load(
-        self, files: Sequence[MonthlyFile], force: bool = False, lines: DataFrame | None = None
-    ) -> list[FileLoad]:
+    def load(self, files: Sequence[MonthlyFile], force: bool = False) -> list[FileLoad]:
         """Load many files at once, with the result of loading them one by one in this order.
 
-        Lines are read by position. A file with a line that does not fit adds nothing and does
-        not stop the others. A file that has not changed since its last finished load is not
-        read again, unless ``force`` is set. ``lines`` are the files' lines, if already read.
+        Lines are read by position. A file that is damaged, or has a line that does not fit, adds
+        nothing and does not stop the others. A file that has not changed since its last finished
+        load is not read again, unless ``force`` is set.
         """
-        with self.table.sole_writer():
-            earlier = self._earlier_loads()
+        with self.table.sole_writer() as lease:
+            earlier = self._earlier_loads([landed_name(file.name) for file in files])
             loads, load_numbers = {}, {}
             for file in files:
                 last = earlier.get(landed_name(file.name))
@@ -153,22 +142,20 @@ class Landing:
                 else:
                     load_numbers[file.name] = last.load_no + 1 if last else 1
             if load_numbers or force:
-                groups = _in_groups([file for file in files if file.name in load_numbers])
-                # Of several groups, each reads its own files rather than sifting all the lines.
-                shared = lines if len(groups) == 1 else None
-                for group in groups:
-                    loads.update(self._load(group, load_numbers, shared))
+                due = [file for file in files if file.name in load_numbers]
+                loads.update(self._load(due, load_numbers, lease))
             return [loads[file.name] for file in files]
 
-    def _earlier_loads(self) -> dict[str, FileLoad]:
-        """The last finished load of each file, whichever session made it."""
+    def _earlier_loads(self, filenames: Sequence[str]) -> dict[str, FileLoad]:
+        """The last finished load of some files, whichever session made it."""
         settle_appends(self.layer.spark, self.layer.location(self._log))
         self.layer.spark.catalog.refreshTable(self.layer.qualified(self._log))
-        loads = sorted(self.history().collect(), key=lambda row: row.load_no)
-        return {row.filename: FileLoad(*row) for row in loads}
+        loads = self.history().where(F.col("filename").isin(filenames))
+        last = loads.groupBy("filename").agg(F.max_by(F.struct(*_LOG_COLUMNS), "load_no"))
+        return {filename: FileLoad(*load) for filename, load in last.collect()}
 
     def _load(
-        self, files: Sequence[MonthlyFile], load_numbers: Mapping[str, int], lines: DataFrame | None
+        self, files: Sequence[MonthlyFile], load_numbers: Mapping[str, int], lease: Lease
     ) -> dict[str, FileLoad]:
         """Check, stage, merge and log files.
 
@@ -176,12 +163,14 @@ class Landing:
         which the merge recognises the rows that are already written.
         """
         spark = self.layer.spark
-        counts = TripFiles(spark, files, by_position=True, lines=lines).count_lines()
-        accepted = [file for file in files if not counts[file.name].unfit]
-        self._stage(TripFiles(spark, accepted, by_position=True, lines=lines), load_numbers)
+        with temporary_folder(spark, "unpacked") as scratch:
+            unpacked = unpack(spark, files, self._types, scratch, by_position=True)
+            self._stage(unpacked.rows(), load_numbers)
+        counts = unpacked.counts
 
+        accepted = [file for file in files if not counts[file.name].fault]
         deliveries = {f.name: f"{landed_name(f.name)}#{load_numbers[f.name]}" for f in accepted}
-        inserted = self.table.merge_keyed(self.staged_rows(), list(deliveries.values()))
+        inserted = self.table.merge_keyed(self.staged_rows(), list(deliveries.values()), lease)
 
         loads = {
             file.name: FileLoad(
@@ -200,12 +189,10 @@ class Landing:
         self.layer.append(self._log, logged.coalesce(1))
         return loads
 
-    def _stage(self, files: TripFiles, load_numbers: Mapping[str, int]) -> None:
+    def _stage(self, rows: DataFrame, load_numbers: Mapping[str, int]) -> None:
         load_no = per_file({name: str(number) for name, number in load_numbers.items()})
-        trips = (
-            files.rows(self._types, all_fit=True)
-            .selectExpr("*", "substring_index(source_file, '.gz', 1) AS filename")
-            .selectExpr("* EXCEPT (source_file)", f"filename || '#' || {load_no} AS {DELIVERY}")
+        trips = rows.selectExpr("*", "substring_index(source_file, '.gz', 1) filename").selectExpr(
+            "* EXCEPT (source_file)", f"filename || '#' || {load_no} AS {DELIVERY}"
         )
         self.layer.refill(self._staging, self.table.keyed(trips))
 

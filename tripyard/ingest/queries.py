@@ -16,15 +16,17 @@ from tripyard.functions.quoting import schema_text
 from tripyard.ingest import database, inspection, lake
 from tripyard.ingest.conversion import convert_years, read_converted
 from tripyard.ingest.insert_only import InsertOnlyTable
-from tripyard.ingest.landing import Landing, backfill, load_month, load_scheduled, load_services
+from tripyard.ingest.landing import Landing, backfill, load_month, load_services
 from tripyard.months import Month
 from tripyard.operators.frames import literal_frame
 from tripyard.services import GREEN, SERVICES, YELLOW, Service
+from tripyard.session import side_by_side
 from tripyard.sources import csv_lines
 from tripyard.sources.archive import Archive
 from tripyard.sources.datasets import read_table, read_zones
 from tripyard.sources.jdbc import Database
 from tripyard.sources.lookup_csv import write_lookup_csv
+from tripyard.sources.monthly_files import find_files
 from tripyard.storage import temporary_folder, work_folder
 from tripyard.warehouse.layer import Layer
 
@@ -43,7 +45,7 @@ def ingest_csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
         except database.FileRefused as refusal:
             log.warning("nothing was loaded: %s", refusal)
             return literal_frame(spark, [], schema_text(YELLOW.layout))
-    return target.read(spark, table, split_on="dolocationid")
+    return target.read(spark, table, split_on=YELLOW.pickup)
 
 
 def load_zones_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +92,33 @@ def landing_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_all_files(spark: SparkSession, data_dir: str, service: Service) -> Landing:
-    """Catch up on the earlier months together, then load the last as its scheduled run does."""
-    layer, archive = Layer.private(spark, "landing"), Archive.open(spark, data_dir).only(service)
-    landing, months = Landing(layer, service), sorted(file.month for file in archive.files)
-    with archive.restored() as folder:
-        landing.load_folder(folder, months[:-1])
-        if months:
-            load_scheduled(layer, folder, service.name, months[-1].first_day)
+    """All months are merged at once, which equals their scheduled runs one after another."""
+    landing = Landing(Layer.private(spark, "landing"), service)
+    with Archive.open(spark, data_dir).only(service).restored() as folder:
+        landing.load_folder(folder)
     return landing
 
 
+def reload_republished_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every file and then each later version of one, and return both landing tables."""
+    layer, first_versions = Layer.private(spark, "landing"), Archive.open(spark, data_dir)
+
+    def load(service: Service) -> DataFrame:
+        landing = Landing(layer, service)
+        with first_versions.only(service).restored() as folder:
+            landing.load_folder(folder)
+        for releases in Archive.releases(spark, data_dir, service):
+            with releases.restored() as folder:
+                stored = {file.name: file for file in find_files(spark, folder, service)}
+                for outcome in landing.load([stored[file.name] for file in releases.files]):
+                    log.info("a new version was published: %s", outcome)
+        trips = service.with_common_times(landing.rows())
+        return trips.select(F.lit(service.name).alias("service"), "*")
+
+    green, yellow = side_by_side(spark, load, [GREEN, YELLOW], at_once=2)
+    return green.unionByName(yellow, allowMissingColumns=True)
+
+
 def backfill_landing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill 2021-01 to 2021-07 onto the earlier months, and report what each month added."""
     first, last = Month(2021, 1), Month(2021, 7)

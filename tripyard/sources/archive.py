@@ -10,11 +10,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.quoting import texts
+from tripyard.functions.quoting import text, texts
 from tripyard.months import Month
 from tripyard.operators.balance import task_count
 from tripyard.operators.frames import literal_frame
@@ -24,8 +25,8 @@ from tripyard.sources.datasets import read_table
 from tripyard.sources.monthly_files import LINE_END, PIECE_PREFIX
 from tripyard.storage import Storage, temporary_folder
 
-# A file with more lines is restored in pieces, so that no task packs or unpacks all of it.
-WHOLE_FILE_LINES = 100_000
+# A file with more lines is packed by several tasks. That does not change the form it is stored in.
+LINES_PER_PACKER = 100_000
 _PIECES_PER_CORE = 4
 
 
@@ -39,6 +40,12 @@ class ArchivedFile:
     published_at: datetime
     header: str
 
+    @classmethod
+    def of(cls, row: Row) -> ArchivedFile:
+        """From a row of a table of files."""
+        service, month = service_named(row.service), Month.of(row.file_month)
+        return cls(row.source_file, service, month, row.published_at, row.header_text)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -50,17 +57,32 @@ class Archive:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Archive:
         """The archive held by the tables ``trip_files`` and ``trip_csv_lines``."""
-        files = [
-            ArchivedFile(
-                row.source_file,
-                service_named(row.service),
-                Month.of(row.file_month),
-                row.published_at,
-                row.header_text,
+        listed = read_table(spark, data_dir, "trip_files").collect()
+        return cls([*map(ArchivedFile.of, listed)], read_table(spark, data_dir, "trip_csv_lines"))
+
+    @classmethod
+    def releases(cls, spark: SparkSession, data_dir: str, service: Service) -> list[Archive]:
+        """A service's later versions of files, from ``republished_files`` and their lines.
+
+        They come in order of publication, in as few archives as hold no name twice.
+        """
+        listed = read_table(spark, data_dir, "republished_files")
+        lines, runs = read_table(spark, data_dir, "republished_csv_lines"), []
+        own = listed.where(F.col("service") == service.name).collect()
+        for row in sorted(own, key=lambda row: (row.published_at, row.release_id)):
+            if not runs or row.source_file in runs[-1]:
+                runs.append({})
+            runs[-1][row.source_file] = row
+
+        def archive(run: dict[str, Row]) -> Archive:
+            names = {row.release_id: text(name) for name, row in run.items()}
+            cases = " ".join(f"WHEN {release} THEN {name}" for release, name in names.items())
+            named = lines.where(F.col("release_id").isin(*names)).selectExpr(
+                "line_id", f"CASE release_id {cases} END AS source_file", "line_text"
             )
-            for row in read_table(spark, data_dir, "trip_files").collect()
-        ]
-        return cls(files, read_table(spark, data_dir, "trip_csv_lines"))
+            return cls([ArchivedFile.of(row) for row in run.values()], named)
+
+        return [archive(run) for run in runs]
 
     def only(self, service: Service, months: Iterable[Month] | None = None) -> Archive:
         """The part of the archive that belongs to a service and, if given, to some months."""
@@ -80,11 +102,17 @@ class Archive:
         """The format that each file's header declares."""
         return {f.name: LineFormat.by_header(f.header, f.service.layout) for f in self.files}
 
-    def restore(self, folder: str) -> str:
-        """Store each file gzip-compressed under its name in ``folder``, and return the folder.
+    def restore(self, folder: str, in_pieces: bool = False, line_end: str = LINE_END) -> str:
+        """Store each file under its name in ``folder``, and return the folder.
 
-        Files appear whole or not at all, and none that exists is replaced.
+        Names that end in ``.gz`` are compressed. The pieces that tasks pack are joined into one
+        file, which any gzip reader opens. With ``in_pieces``, each name is a folder of those pieces
+        instead, which many tasks can unpack. Files appear whole or not at all, and none that exists
+        is replaced.
         """
+        is_packed = any(file.name.endswith(".gz") for file in self.files)
+        options = {"compression": "gzip" if is_packed else "none", "lineSep": line_end}
+        write = partial(_write_pieces, folder=folder, in_pieces=in_pieces, options=options)
         spark = self.all_lines.sparkSession
         headers = literal_frame(
             spark,
@@ -93,17 +121,17 @@ class Archive:
         )
         lines = self.lines.unionByName(headers)
         sizes = self.lines.groupBy("source_file").count()
-        large = dict(sizes.where(F.col("count") > WHOLE_FILE_LINES).collect())
+        large = dict(sizes.where(F.col("count") > LINES_PER_PACKER).collect())
 
-        self._write(lines.where(f"NOT {_is_one_of(large)}").repartition("source_file"), folder)
+        write(lines.where(f"NOT {_is_one_of(large)}").repartition("source_file"))
         if large:
             total, cores = sum(large.values()), spark.sparkContext.defaultParallelism
-            small_pieces = min(math.ceil(total / WHOLE_FILE_LINES), _PIECES_PER_CORE * cores)
+            small_pieces = min(math.ceil(total / LINES_PER_PACKER), _PIECES_PER_CORE * cores)
             pieces = max(small_pieces, task_count(spark, total))
             in_ranges = lines.where(_is_one_of(large)).repartitionByRange(
                 pieces, "source_file", "line_id"
             )
-            self._write(in_ranges, folder)
+            write(in_ranges)
         return folder
 
     @contextmanager
@@ -112,17 +140,16 @@ class Archive:
         with temporary_folder(self.all_lines.sparkSession, "csv") as folder:
             yield self.restore(folder)
 
-    @staticmethod
-    def _write(lines: DataFrame, folder: str) -> None:
-        """Write one gzip stream per file and partition. The header, without an id, sorts first."""
-        storage = Storage(lines.sparkSession)
-        in_order = lines.sortWithinPartitions("source_file", "line_id").drop("line_id")
-        with storage.temporary_path(folder, "_restoring") as draft:
-            writer = in_order.write.partitionBy("source_file")
-            writer.text(draft, compression="gzip", lineSep=LINE_END)
-            for name, written in storage.partitions(draft, "source_file").items():
-                pieces = storage.entries(written, f"{PIECE_PREFIX}*")
-                storage.move(pieces[0].path if len(pieces) == 1 else written, f"{folder}/{name}")
+
+def _write_pieces(lines: DataFrame, folder: str, in_pieces: bool, options: dict[str, str]) -> None:
+    """Write one piece per file and partition. The header, without an id, sorts first."""
+    storage = Storage(lines.sparkSession)
+    in_order = lines.sortWithinPartitions("source_file", "line_id").drop("line_id")
+    with storage.temporary_path(folder, "_restoring") as draft:
+        in_order.write.partitionBy("source_file").options(**options).text(draft)
+        for name, written in storage.partitions(draft, "source_file").items():
+            pieces = [piece.path for piece in storage.entries(written, f"{PIECE_PREFIX}*")]
+            storage.move(written if in_pieces else storage.join_files(pieces), f"{folder}/{name}")
 
 
 def _is_one_of(names: Iterable[str]) -> str:

@@ -4,10 +4,14 @@ Fields are split at every comma, without quoting or trimming. A line *fits* its
 it has one field per column, each empty or of the column's type. Spark's own CSV reader cannot
 state that rule: it skips blank lines, rejects ``2.0`` as an integer and checks only the columns
 that a query happens to read.
+
+In a format that ``may_be_quoted``, a field can also be enclosed in double quotes, inside which a
+comma is text and a doubled quote is one quote.
 """
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -19,7 +23,7 @@ from tripyard.functions.casts import INTEGER_TYPES
 from tripyard.functions.quoting import identifier, text, texts
 from tripyard.operators.frames import literal_frame
 from tripyard.sources import field_patterns
-from tripyard.sources.field_patterns import DECLARED_TYPES, matches
+from tripyard.sources.field_patterns import DECLARED_TYPES, QUOTED_TEXT, field_of, matches
 
 LINES_SCHEMA = "source_file string, line_text string"
 
@@ -30,23 +34,34 @@ class LineFormat:
 
     names: tuple[str, ...]
     types: tuple[str, ...]
+    may_be_quoted: bool = False
 
     @classmethod
-    def by_position(cls, layout: Mapping[str, str]) -> LineFormat:
+    def by_position(cls, layout: Mapping[str, str], may_be_quoted: bool = False) -> LineFormat:
         """Fields in the order of a layout, whatever the file's header says."""
-        return cls(tuple(layout), tuple(layout.values()))
+        return cls(tuple(layout), tuple(layout.values()), may_be_quoted)
 
     @classmethod
-    def by_header(cls, header: str, layout: Mapping[str, str]) -> LineFormat:
+    def by_header(
+        cls, header: str, layout: Mapping[str, str], may_be_quoted: bool = False
+    ) -> LineFormat:
         """Fields as a header names them, in any case. Those outside the layout are text."""
-        names = tuple(header.lower().split(","))
-        return cls(names, tuple(layout.get(name, "string") for name in names))
+        header = header.lower()
+        names = tuple(next(csv.reader([header])) if may_be_quoted else header.split(","))
+        return cls(names, tuple(layout.get(name, "string") for name in names), may_be_quoted)
 
     def fits(self, line: str) -> str:
         """SQL for whether a line fits this format."""
-        # Each field is an atomic group, so a bad one never makes the match retry earlier ones.
-        fields = (f"(?>(?:{DECLARED_TYPES[sql_type]}|)(?![^,]))" for sql_type in self.types)
-        return matches(line, ",".join(fields))
+        return matches(line, ",".join(field_of(kind, self.may_be_quoted) for kind in self.types))
+
+    def fields(self, line: str) -> str:
+        """SQL for the array of a line's values, or null if it does not fit."""
+        values = f"split({line}, ',')"
+        if self.may_be_quoted:
+            written = f"regexp_extract_all({line} || ',', r'({QUOTED_TEXT}|[^,]*+),')"
+            inside = """replace(substring(f, 2, length(f) - 2), '""', '"')"""
+            values = f"""transform({written}, f -> if(startswith(f, '"'), {inside}, f))"""
+        return f"if({self.fits(line)}, {values}, NULL)"
 
     def typed_columns(self, fields: str, columns: Mapping[str, str]) -> list[str]:
         """SQL for some columns and their SQL types, from the array of a fitting line's fields.
@@ -65,6 +80,14 @@ class LineFormat:
         return selected
 
 
+def in_place(value: str) -> str:
+    """SQL that selects a value where it stands in a plan, and only once.
+
+    Catalyst would push a filter on a plain alias below the shuffle that shares out the lines.
+    """
+    return f"explode(array({value}))"
+
+
 def per_file(values: Mapping[str, str], otherwise: str = "NULL") -> str:
     """SQL that picks an expression by ``source_file``, from a mapping of names to SQL.
 

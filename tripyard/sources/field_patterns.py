@@ -34,6 +34,7 @@ TIMESTAMP = (
     rf"(?:(?!0000)\d{{4}}-(?:{_ORDINARY_DAY})|{_LEAP_DAY}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 )
 ANY_TEXT = r"[^,]++"
+QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
 
 # What a field of each declared type may hold, unless it is empty.
 DECLARED_TYPES = {
@@ -44,6 +45,18 @@ DECLARED_TYPES = {
 }
 
 
+def field_of(sql_type: str, may_be_quoted: bool) -> str:
+    """A whole field that is empty or of a declared type.
+
+    It is an atomic group, so a bad field never makes the match of a line retry earlier ones.
+    """
+    value = f"{DECLARED_TYPES[sql_type]}|"
+    if may_be_quoted:
+        quoted = QUOTED_TEXT if sql_type == "string" else f'"(?:{value})"'
+        value = f'{quoted}|(?!")(?:{value})'
+    return f"(?>(?:{value})(?![^,]))"
+
+
 def matches(value: str, pattern: str) -> str:
     """SQL for whether the whole of a text matches a pattern."""
     return rf"{value} RLIKE r'\A(?:{pattern})\z'"

@@ -1,26 +1,53 @@
-"""Tables in a relational database."""
+"""Tables in a relational database.
+
+JDBC passes times through the JVM's time zone and an old calendar, which shifts some of them. So
+times travel as text in both directions, and the database converts them.
+"""
 
 from __future__ import annotations
 
 import logging
+import re
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.quoting import identifier, text
+from tripyard.functions.quoting import identifier
 from tripyard.session import is_local
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tripyard.jdbc.url"
+CONNECTIONS_SETTING = "spark.tripyard.jdbc.connections"
 # Ships with Spark and lives inside the JVM that opens it, so it serves local sessions only.
 EMBEDDED_URL = "jdbc:derby:memory:tripyard;create=true"
 BATCH_SIZE = 100_000
+CONNECTIONS = 4
 _ATTEMPTS = 3
+_TIME_TYPES = ("timestamp", "timestamp_ntz")
+
+
+class _TimeSyntax(NamedTuple):
+    """A database's SQL for the time that a text spells, and for the text of a time."""
+
+    from_text: str
+    to_text: str
+
+
+_STANDARD = _TimeSyntax("CAST({0} AS TIMESTAMP)", "CAST({0} AS VARCHAR(30))")
+# Derby's casts go through the JVM's calendar too, but its functions do not.
+_DERBY = _TimeSyntax(
+    "TIMESTAMP(CAST({0} AS VARCHAR(30)))",
+    "SUBSTR(CHAR(10000 + YEAR({0})), 2, 4) || '-' || TRIM(CHAR(MONTH({0}))) || '-' "
+    "|| TRIM(CHAR(DAY({0}))) || ' ' || TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0}))) "
+    "|| SUBSTR(CAST({0} AS VARCHAR(30)), 17)",
+)
 
 
 @dataclass(frozen=True)
@@ -32,7 +59,7 @@ class Database:
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+    connections: int = CONNECTIONS
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
@@ -40,99 +67,115 @@ class Database:
         url = spark.conf.get(URL_SETTING, None)
         if url is None and not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(url or EMBEDDED_URL)
+        connections = spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS))
+        return cls(url or EMBEDDED_URL, connections=int(connections))
 
     def create_empty(self, table: str, like: DataFrame) -> None:
         """Replace a table with an empty one that has the schema of ``like``."""
         like.limit(0).write.jdbc(self.url, table, "overwrite", dict(self.properties))
 
-    def append(self, table: str, rows: DataFrame, batch_size: int = BATCH_SIZE) -> None:
-        """Insert rows in batches, shared evenly among the connections."""
-        writer = _as_local_instants(rows).repartition(self.connections).write
-        writer.option("batchsize", batch_size).jdbc(
-            self.url, table, "append", dict(self.properties)
-        )
-
-    def replace(
+    def append(
         self, table: str, rows: DataFrame, row_count: int, batch_size: int = BATCH_SIZE
     ) -> None:
-        """Make a table hold exactly the ``row_count`` given rows.
+        """Insert exactly the ``row_count`` given rows, or none of them.
 
-        A task whose executor is lost just after its commit is run again and inserts its rows
-        twice. The table is therefore counted, and loaded afresh if the count is off.
+        They are sent in batches to a table of this run's own, and moved on in one statement. A task
+        whose executor is lost just after its commit is run again and sends its rows twice, so that
+        table is counted first, and loaded afresh if the count is off.
         """
-        _check_times_survive(rows)
-        for _ in range(_ATTEMPTS):
-            self.create_empty(table, rows)
-            self.append(table, rows, batch_size)
-            (stored,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}").first()
-            if stored == row_count:
-                return
-            log.warning("%s holds %d rows instead of %d", table, stored, row_count)
-        raise RuntimeError(f"{table} does not hold the loaded rows after {_ATTEMPTS} attempts")
+        spark, draft = rows.sparkSession, f"tripyard_{uuid.uuid4().hex}"
+        times = _times_of(rows)
+        as_text = rows.withColumns({name: F.col(identifier(name)).cast("string") for name in times})
+        self.create_empty(draft, as_text)
+        try:
+            for _ in range(_ATTEMPTS):
+                self._send(draft, as_text, batch_size)
+                if (stored := self._value(spark, f"SELECT COUNT(*) n FROM {draft}")) == row_count:
+                    names, values = _listed(rows, "{0}"), _listed(rows, self._syntax.from_text)
+                    move = f"INSERT INTO {table} ({names}) SELECT {values} FROM {draft}"
+                    return self._execute(spark, move)
+                log.warning("%d rows arrived for %s instead of %d", stored, table, row_count)
+                self.create_empty(draft, as_text)
+            raise RuntimeError(f"the rows for {table} did not arrive in {_ATTEMPTS} attempts")
+        finally:
+            self._execute(spark, f"DROP TABLE {draft}")
+
+    def replace(
+        self, table: str, rows: DataFrame, row_count: int, batch_size: int = BATCH_SIZE
+    ) -> None:
+        """Make a table hold exactly the ``row_count`` given rows."""
+        self.create_empty(table, rows)
+        self.append(table, rows, row_count, batch_size)
 
     def read(self, spark: SparkSession, table: str, split_on: str | None = None) -> DataFrame:
-        """Read a table, in parallel if ``split_on`` names one of its integer code columns."""
-        shares = self._even_shares(spark, table, f'"{split_on}"') if split_on else None
+        """Read a table, in parallel if ``split_on`` names one of its time or integer columns.
+
+        Rows that are equal in that column share a connection, so choose one with many values.
+        """
+        stored = self._ask(spark, f"SELECT * FROM {table}")
+        values, names = _listed(stored, self._syntax.to_text), _listed(stored, "{0}")
+        key = f'"{split_on}"' if split_on else "0"
+        as_text = f"(SELECT {values}, {key} FROM {table}) AS as_text ({names}, split_key)"
+        is_time = split_on in _times_of(stored)
+        shares = self._even_shares(spark, table, key, is_time) if split_on else None
         properties = {"fetchsize": str(BATCH_SIZE), **self.properties}
-        rows = spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
-        return _as_wall_clock(rows)
+        rows = spark.read.jdbc(self.url, as_text, predicates=shares, properties=properties)
+        times = {name: F.col(identifier(name)).cast("timestamp_ntz") for name in _times_of(stored)}
+        return rows.withColumns(times).drop("split_key")
 
-    def _even_shares(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+    @property
+    def _syntax(self) -> _TimeSyntax:
+        return _DERBY if self.url.startswith("jdbc:derby:") else _STANDARD
+
+    def _even_shares(
+        self, spark: SparkSession, table: str, column: str, is_time: bool
+    ) -> list[str] | None:
         """Conditions that give each connection a range of about equally many rows.
 
-        Spark's own ranges are equally wide instead, so one stray code would leave most empty.
+        Spark's own ranges are equally wide instead, so one stray clock would leave most empty.
         """
-        counting = f"SELECT {column} AS code, COUNT(*) AS n FROM {table} GROUP BY {column}"
-        shares = [number / self.connections for number in range(1, self.connections + 1)]
-        counts = self._ask(spark, counting).toDF("code", "n")
-        (quantiles,) = counts.select(F.percentile("code", shares, F.col("n"))).first()
-        if quantiles is None:
+        count = self._value(spark, f"SELECT COUNT({column}) n FROM {table}")
+        shown = self._syntax.to_text.format(column) if is_time else column
+        in_order = f"SELECT {shown} v FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+        places = sorted({count * n // self.connections for n in range(self.connections)} - {0})
+        picks = (f"{in_order} OFFSET {place} ROWS FETCH NEXT ROW ONLY" for place in places)
+        cuts = [self._value(spark, pick) for pick in picks]
+        if not cuts:
             return None
-        cuts = sorted({int(quantile) for quantile in quantiles})
-        inner = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
-        return [f"{column} <= {cuts[0]} OR {column} > {cuts[-1]} OR {column} IS NULL", *inner]
+        if is_time:
+            cuts = [self._syntax.from_text.format(f"'{_zero_padded(cut)}'") for cut in cuts]
+        inner = [f"split_key >= {low} AND split_key < {high}" for low, high in pairwise(cuts)]
+        return [f"split_key < {cuts[0]} OR split_key IS NULL", *inner, f"split_key >= {cuts[-1]}"]
+
+    def _send(self, table: str, rows: DataFrame, batch_size: int) -> None:
+        writer = rows.repartition(self.connections).write.option("batchsize", batch_size)
+        writer.jdbc(self.url, table, "append", dict(self.properties))
 
     def _ask(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query that the database answers itself."""
         return spark.read.load(format="jdbc", url=self.url, query=query, **self.properties)
 
+    def _value(self, spark: SparkSession, query: str) -> object:
+        return self._ask(spark, query).collect()[0][0]
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement on a database whose JDBC package Spark has already loaded."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
+
+
+def _times_of(rows: DataFrame) -> list[str]:
+    return [name for name, sql_type in rows.dtypes if sql_type in _TIME_TYPES]
+
+
+def _listed(rows: DataFrame, time_syntax: str) -> str:
+    """The columns in the database's SQL, with each time put into ``time_syntax``."""
+    times = _times_of(rows)
+    return ", ".join((time_syntax if c in times else "{0}").format(f'"{c}"') for c in rows.columns)
+
 
-def _jvm_zone(rows: DataFrame) -> JavaObject:
-    return rows.sparkSession._jvm.java.time.ZoneId.systemDefault()
-
-
-def _check_times_survive(rows: DataFrame) -> None:
-    """Refuse times that the JVM's own clock skips for daylight saving, as JDBC would shift them."""
-    times = [name for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"]
-    if not times or _jvm_zone(rows).getRules().isFixedOffset():
-        return
-    sent = rows.select(*times, F.struct(*times).alias("_original"))
-    returned = _as_wall_clock(_as_local_instants(sent))
-    if not returned.where(F.struct(*times) != F.col("_original")).isEmpty():
-        raise ValueError("some times do not exist in the JVM's zone; set -Duser.timezone=UTC")
-
-
-def _as_local_instants(rows: DataFrame) -> DataFrame:
-    """JDBC passes times as instants and stores what the JVM's own clock shows for them."""
-    zone = text(_jvm_zone(rows).getId())
-    return rows.withColumns(
-        {
-            name: F.expr(f"CAST({identifier(name)} || ' ' || {zone} AS timestamp_ltz)")
-            for name, sql_type in rows.dtypes
-            if sql_type == "timestamp_ntz"
-        }
-    )
-
-
-def _as_wall_clock(rows: DataFrame) -> DataFrame:
-    """The reverse of :func:`_as_local_instants`."""
-    zone = text(_jvm_zone(rows).getId())
-    in_utc = "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01')"
-    return rows.withColumns(
-        {
-            name: F.expr(f"convert_timezone('UTC', {zone}, {in_utc.format(identifier(name))})")
-            for name, sql_type in rows.dtypes
-            if sql_type == "timestamp"
-        }
-    )
+def _zero_padded(time: str) -> str:
+    return re.sub(r"(?<=[- :])(\d)\b", r"0\1", time)

@@ -3,13 +3,16 @@
 A gzip stream can only be unpacked from its start, by one task. A month that is too large for
 that may be a folder under the file's name, with the file cut into gzip pieces called ``part-*``
 that follow each other by name. Every reader here accepts both forms.
+
+As published, lines end with a line feed and nothing is quoted. Files from elsewhere can be read as
+*ordinary CSV*: plain or gzip, with the line end that their header has, and with quoted fields.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from tripyard.months import Month
 from tripyard.operators.frames import literal_frame, shuffle_partitions, union_all
 from tripyard.operators.merge import subtract_copies
 from tripyard.services import Service
-from tripyard.sources.csv_lines import LINES_SCHEMA, LineFormat, fitting, per_file
+from tripyard.sources.csv_lines import LINES_SCHEMA, LineFormat, fitting, in_place, per_file
 from tripyard.storage import Entry, Storage
 
 log = logging.getLogger(__name__)
@@ -29,14 +32,16 @@ LINE_END = "\n"
 PIECE_PREFIX = "part-"
 # The task that unpacks a larger gzip stream only hands its lines on, for others to parse.
 LARGE_STREAM_BYTES = 64 * 1024 * 1024
-_LINES_PER_RUN = 10_000
+# Lines are handed on in runs, which fall alike if a task is run again.
+RUN_OF_LINES = "monotonically_increasing_id() DIV 10000"
 
 
 class MonthlyFile:
     """A stored monthly file, or a folder of its pieces. ``stored_bytes`` is its compressed size."""
 
-    def __init__(self, storage: Storage, entry: Entry, service: Service) -> None:
+    def __init__(self, storage: Storage, entry: Entry, service: Service, is_ordinary: bool) -> None:
         self._storage = storage
+        self.is_ordinary = is_ordinary
         self.service = service
         self.name = entry.name
         self.path = entry.path
@@ -47,131 +52,129 @@ class MonthlyFile:
     @property
     def is_large_stream(self) -> bool:
         """Whether one task would take too long to parse what it unpacks."""
-        return not self.in_pieces and self.stored_bytes > LARGE_STREAM_BYTES
+        is_one_stream = self.name.endswith(".gz") and not self.in_pieces
+        return is_one_stream and self.stored_bytes > LARGE_STREAM_BYTES
 
-    @cached_property
+    @property
     def header(self) -> str:
         """The file's first line."""
+        return self._first_line.removesuffix("\r") if self.is_ordinary else self._first_line
+
+    @property
+    def line_end(self) -> str:
+        """What ends each line."""
+        return "\r\n" if self.is_ordinary and self._first_line.endswith("\r") else LINE_END
+
+    def line_format(self, by_position: bool) -> LineFormat:
+        """The format of the lines: that of the service's layout, or that of the header."""
+        layout = self.service.layout
+        if self.header.endswith("\r"):
+            log.warning("%s has CRLF line ends, and should be read as ordinary CSV", self.name)
+        if by_position:
+            return LineFormat.by_position(layout, self.is_ordinary)
+        form = LineFormat.by_header(self.header, layout, self.is_ordinary)
+        if unknown := [name for name in form.names if name not in layout]:
+            log.warning("%s has unknown columns, which are ignored: %s", self.name, unknown)
+        return form
+
+    @cached_property
+    def _first_line(self) -> str:
         if not self.in_pieces:
             return self._storage.first_line(self.path)
         pieces = self._storage.entries(self.path, f"{PIECE_PREFIX}*")
         return self._storage.first_line(pieces[0].path)
 
 
-@dataclass(frozen=True)
-class LineCounts:
-    """How many data lines a file has, and how many of them do not fit."""
-
-    lines: int
-    unfit: int
+def file_pattern(service: Service, ordinary_csv: bool) -> str:
+    """The wildcard pattern of a service's files."""
+    return service.csv_pattern.replace(".gz", "{,.gz}") if ordinary_csv else service.csv_pattern
 
 
 def find_files(
-    spark: SparkSession, folder: str, service: Service, months: Iterable[Month] | None = None
+    spark: SparkSession,
+    folder: str,
+    service: Service,
+    months: Iterable[Month] | None = None,
+    ordinary_csv: bool = False,
 ) -> list[MonthlyFile]:
-    """A service's files in month order: all of them, or those of ``months`` that exist."""
+    """A service's files in month order: all of them, or those of ``months`` that exist.
+
+    If an ordinary CSV file is there both plain and compressed, the newer one counts.
+    """
     storage = Storage(spark)
+    pattern = file_pattern(service, ordinary_csv)
     wanted = None if months is None else {service.csv_name(month) for month in months}
-    files = (
-        MonthlyFile(storage, entry, service)
-        for entry in storage.entries(folder, service.csv_pattern)
-        if wanted is None or entry.name in wanted
-    )
-    # A file without any bytes is a transfer that has not begun.
-    return [file for file in files if file.stored_bytes]
-
+    files = {}
+    for entry in sorted(storage.entries(folder, pattern), key=lambda entry: entry.modified):
+        published_name = f"{entry.name.removesuffix('.gz')}.gz"
+        if wanted is None or published_name in wanted:
+            # A file without any bytes is a transfer that has not begun.
+            if (file := MonthlyFile(storage, entry, service, ordinary_csv)).stored_bytes:
+                files[published_name] = file
+    return [files[name] for name in sorted(files)]
 
-def named_lines(scan: DataFrame) -> DataFrame:
-    """``source_file`` and ``line_text`` from a batch or streaming text scan of monthly files."""
-    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    is_piece = f"startswith(_metadata.file_name, {text(PIECE_PREFIX)})"
-    return scan.selectExpr(
-        f"if({is_piece}, {folder}, _metadata.file_name) AS source_file", "value AS line_text"
-    )
 
-
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Deal lines out to many tasks in runs, which fall alike if a task is run again."""
-    run = F.expr(f"monotonically_increasing_id() DIV {_LINES_PER_RUN}")
-    return lines.repartition(shuffle_partitions(lines.sparkSession), run)
+def file_name_in(path: str) -> str:
+    """SQL for the name of the monthly file that a path leads to, or to a piece of."""
+    name = f"substring_index({path}, '/', -1)"
+    folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
+    return f"if(startswith({name}, {text(PIECE_PREFIX)}), {folder}, {name})"
 
 
 def read_lines(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:
-    """Every line of the files, headers included."""
-    usual, large, scans = [], [], []
+    """``source_file`` and ``line_text`` of every line of the files, headers included."""
+    paths, scans = defaultdict(list), []
     for file in files:
-        (large if file.is_large_stream else usual).append(file.path)
-    if usual:
-        scans.append(named_lines(spark.read.text(usual, lineSep=LINE_END)))
-    if large:
-        scans.append(spread_lines(named_lines(spark.read.text(large, lineSep=LINE_END))))
+        paths[file.line_end, file.is_large_stream].append(file.path)
+    for (line_end, is_large), alike in paths.items():
+        lines = spark.read.text(alike, lineSep=line_end).selectExpr(
+            f"{file_name_in('_metadata.file_path')} AS source_file", "value AS line_text"
+        )
+        if is_large:
+            lines = lines.repartition(shuffle_partitions(spark), F.expr(RUN_OF_LINES))
+        scans.append(lines)
     return union_all(scans) if scans else literal_frame(spark, [], LINES_SCHEMA)
 
 
 class TripFiles:
-    """Monthly files that are read together, by header name or by position in their layout.
-
-    A caller that already has the files' lines, as a stream does, passes them as ``lines``.
-    """
+    """Monthly files that are read together, by header name or by position in their layout."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        files: Sequence[MonthlyFile],
-        by_position: bool = False,
-        lines: DataFrame | None = None,
+        self, spark: SparkSession, files: Sequence[MonthlyFile], by_position: bool = False
     ) -> None:
         self._spark = spark
         self._files = files
-        self._formats = {
-            file.name: LineFormat.by_position(file.service.layout)
-            if by_position
-            else LineFormat.by_header(file.header, file.service.layout)
-            for file in files
-        }
-        self._given_lines = lines
+        self._formats = {file.name: file.line_format(by_position) for file in files}
         # A scan cannot tell a file's first line from a later copy of it. So no copy of the
         # header counts as fitting, and one copy is taken off whatever reports unfit lines.
         self._is_data = f"line_text != {per_file({f.name: text(f.header) for f in files})}"
-        self._fits = f"({self._is_data} AND {fitting(self._formats)})"
 
-    def count_lines(self) -> dict[str, LineCounts]:
-        """Check every line, in one job for all files, and log the files that have unfit ones."""
-        counted = self._lines(self._files).groupBy("source_file").agg(
-            F.expr("count(*) - 1"), F.expr(f"count_if(NOT {self._fits}) - 1")
-        )
-        counts = {file.name: LineCounts(0, 0) for file in self._files}
-        for name, lines, unfit in sorted(counted.collect()):
-            counts[name] = LineCounts(lines, unfit)
-            if unfit:
-                log.warning("%s is refused: %d of its %d lines do not fit", name, unfit, lines)
-        return counts
-
-    def rows(self, columns: Mapping[str, str], all_fit: bool = False) -> DataFrame:
-        """``source_file`` and the typed columns of the lines that fit.
-
-        If :meth:`count_lines` found no unfit line, ``all_fit`` saves checking them again.
-        """
+    def checked_rows(self, columns: Mapping[str, str]) -> DataFrame:
+        """For every line its ``source_file``, whether it ``fits``, and if so its typed columns."""
         if not self._files:
-            return literal_frame(self._spark, [], f"source_file string, {schema_text(columns)}")
+            schema = f"source_file string, fits boolean, {schema_text(columns)}"
+            return literal_frame(self._spark, [], schema)
+
+        def typed(form: LineFormat) -> DataFrame:
+            files = [file for file in self._files if self._formats[file.name] == form]
+            fields = in_place(f"if({self._is_data}, {form.fields('line_text')}, NULL)")
+            split = read_lines(self._spark, files).selectExpr("source_file", f"{fields} AS fields")
+            return split.selectExpr(
+                "source_file", "fields IS NOT NULL AS fits", *form.typed_columns("fields", columns)
+            )
+
         # One scan per format fixes each field's place, which keeps the generated code small.
-        return union_all(
-            self._lines([file for file in self._files if self._formats[file.name] == form])
-            .where(self._is_data if all_fit else f"{self._is_data} AND {form.fits('line_text')}")
-            .selectExpr("source_file", "split(line_text, ',') AS fields")
-            .selectExpr("source_file", *form.typed_columns("fields", columns))
-            for form in dict.fromkeys(self._formats.values())
-        )
+        return union_all(map(typed, dict.fromkeys(self._formats.values())))
+
+    def rows(self, columns: Mapping[str, str]) -> DataFrame:
+        """``source_file`` and the typed columns of the lines that fit."""
+        return self.checked_rows(columns).where("fits").drop("fits")
 
     def unfit_lines(self) -> DataFrame:
         """The data lines that do not fit, blank ones and repeated headers included."""
         headers = [(file.name, file.header) for file in self._files]
+        is_unfit = f"NOT ({self._is_data} AND {fitting(self._formats)})"
         return subtract_copies(
-            self._lines(self._files).where(f"NOT {self._fits}"),
+            read_lines(self._spark, self._files).where(is_unfit),
             literal_frame(self._spark, headers, LINES_SCHEMA),
         )
-
-    def _lines(self, files: Sequence[MonthlyFile]) -> DataFrame:
-        if self._given_lines is None:
-            return read_lines(self._spark, files)
-        return self._given_lines.where(F.col("source_file").isin([file.name for file in files]))

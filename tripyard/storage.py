@@ -6,18 +6,21 @@ Only metadata passes through here; rows are read and written by Spark.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.session import is_local
 
 _SUCCESS_MARKER = "_SUCCESS"
+_LOCAL_FOLDER_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -92,6 +95,10 @@ class Storage:
         """Whether an output of :func:`write_output` was written to the end."""
         return self.exists(f"{output}/{_SUCCESS_MARKER}")
 
+    def mark_finished(self, output: str) -> None:
+        """Mark a folder of complete Parquet files as :func:`write_output` does."""
+        self.touch(f"{output}/{_SUCCESS_MARKER}")
+
     def first_line(self, path: str) -> str:
         """The first line of a text file, which may be compressed; the rest is not read."""
         system, located = self._resolve(path)
@@ -120,6 +127,34 @@ class Storage:
         if not system.rename(self._path(source), located):
             raise OSError(f"could not move {source} to {target}")
 
+    def write_line(self, path: str, line: str) -> None:
+        """Write a new file of one line, which appears whole or not at all."""
+        with self.temporary_path(path.rpartition("/")[0], "_draft") as draft:
+            system, located = self._resolve(draft)
+            with closing(system.create(located)) as stream:
+                stream.write(f"{line}\n".encode())
+            self.move(draft, path)
+
+    def join_files(self, pieces: Sequence[str]) -> str:
+        """Make one file of a folder's pieces, which may be used up, and return its path.
+
+        File systems that can relink blocks do so; on the others the bytes are copied.
+        """
+        first, *rest = pieces
+        if not rest:
+            return first
+        system, located = self._resolve(first)
+        if system.hasPathCapability(located, "fs.capability.paths.concat"):
+            sources = SparkContext._gateway.new_array(self._path, len(rest))
+            sources[:] = [self._path(piece) for piece in rest]
+            system.concat(located, sources)
+            return first
+        with closing(system.create(self._path(f"{first}.joined"))) as joined:
+            for piece in pieces:
+                with closing(system.open(self._path(piece))) as stream:
+                    stream.transferTo(joined)
+        return f"{first}.joined"
+
     def set_modified(self, path: str, milliseconds: int) -> None:
         """Set the modification time of a file or folder."""
         system, located = self._resolve(path)
@@ -167,8 +202,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripyard-"))
-    return spark.sparkContext.getCheckpointDir()
+    with _LOCAL_FOLDER_LOCK:
+        return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for a shared folder on one machine, and is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tripyard-", ignore_cleanup_errors=True)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

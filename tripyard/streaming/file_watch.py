@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.ingest.landing import Landing
-from tripyard.sources.monthly_files import LINE_END, find_files, named_lines, spread_lines
+from tripyard.sources.monthly_files import file_name_in, file_pattern, find_files
 from tripyard.streaming.inbox import EVERY_FILE
 from tripyard.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, for_each_batch
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def watch_folder(
     landing: Landing, folder: str, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -20,15 +22,15 @@ def watch_folder(
     pieces of a large file are accepted or refused together. A refused file is logged and does
     not stop the stream. Spark takes each name once, so load a repaired file on demand.
     """
-    spark, service = landing.layer.spark, landing.service
+    spark, service, ordinary_csv = landing.layer.spark, landing.service, landing.ordinary_csv
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        names = {name for (name,) in batch.select("source_file").distinct().collect()}
-        files = [file for file in find_files(spark, folder, service) if file.name in names]
-        lines = spread_lines(batch) if any(file.is_large_stream for file in files) else batch
-        landing.load(sorted(files, key=lambda file: (file.modified, file.name)), lines=lines)
-
-    scan = spark.readStream.options(**EVERY_FILE).text(
-        f"{folder}/{service.csv_pattern}", lineSep=LINE_END
-    )
-    return for_each_batch(named_lines(scan), load, checkpoint, trigger)
+        names = {name for (name,) in batch.distinct().collect()}
+        files = find_files(spark, folder, service, ordinary_csv=ordinary_csv)
+        arrived = (file for file in files if file.name in names)
+        landing.load(sorted(arrived, key=lambda file: (file.modified, file.name)))
+
+    # The stream carries only names, so that the load is the first to unpack a file.
+    listing = spark.readStream.format("binaryFile").schema(_LISTING).options(**EVERY_FILE)
+    paths = listing.load(f"{folder}/{file_pattern(service, ordinary_csv)}")
+    return for_each_batch(paths.selectExpr(file_name_in("path")), load, checkpoint, trigger)

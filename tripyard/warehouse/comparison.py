@@ -35,18 +35,10 @@ class Question:
     days: tuple[date, date] | None = None
     vendor: int | None = None
 
-    def conditions(self, service: Service) -> dict[str, str]:
-        """The question's filters, by the column that each one reads."""
-        conditions = {}
-        if self.days:
-            conditions[service.pickup] = within_days(service.pickup, *self.days)
-        if self.vendor is not None:
-            conditions["vendorid"] = f"vendorid = {self.vendor:d}"
-        return conditions
-
     def filter(self, service: Service) -> str:
         """SQL for whether a trip counts."""
-        return " AND ".join(self.conditions(service).values()) or "true"
+        in_days = within_days(service.pickup, *self.days) if self.days else "true"
+        return in_days if self.vendor is None else f"{in_days} AND vendorid = {self.vendor:d}"
 
     def count(self, service: Service) -> str:
         """Aggregate SQL for the answer."""
@@ -83,6 +75,12 @@ class LayoutSet:
 
         side_by_side(self.layer.spark, partition, DAY_LAYOUTS, at_once=len(DAY_LAYOUTS))
 
+    def trips(self, layout: str, question: Question) -> DataFrame:
+        """The rows of a layout, within the question's days if the layout can skip the others."""
+        if layout in DAY_LAYOUTS:
+            return DayTable.open(self.layer, self.table(layout)).read(*question.days or ())
+        return self.layer.read(self.table(layout))
+
     def answers(self, questions: Sequence[Question]) -> DataFrame:
         """One row per layout, with its own answer to each question.
 
@@ -92,8 +90,7 @@ class LayoutSet:
         partial = []
         for layout in LAYOUTS:
             if layout in DAY_LAYOUTS:
-                table = DayTable.open(self.layer, self.table(layout))
-                partial += [self._ask(layout, table.read(*q.days or ()), [q]) for q in questions]
+                partial += [self._ask(layout, self.trips(layout, q), [q]) for q in questions]
             else:
                 partial.append(self._ask(layout, self.layer.read(self.table(layout)), questions))
         names = [question.name for question in questions]

@@ -67,3 +67,14 @@ WOULD_BE_PARTITIONS = " UNION ALL ".join(
     """
     for table, service in TRIP_TABLES.items()
 )
+
+REOPENED_DAILY_TRIPS = """
+    SELECT 'yellow_tripdata_partitioned' AS table_name, tpep_pickup_datetime::DATE AS partition_day,
+        count(*) AS trips, 'tpep_pickup_datetime' AS day_column, NULL AS clustered_by,
+        true AS full_read_refused
+    FROM yellow_trips WHERE partition_day BETWEEN '2019-06-01' AND '2019-06-30' GROUP BY ALL
+    UNION ALL
+    SELECT 'yellow_tripdata_2024_partitioned', tpep_dropoff_datetime::DATE AS partition_day,
+        count(*), 'tpep_dropoff_datetime', 'vendorid', false
+    FROM yellow_trips_2024 WHERE partition_day BETWEEN '2024-03-01' AND '2024-03-15' GROUP BY ALL
+"""

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tripyard.functions.quoting import identifier, schema_text, text
-from tripyard.sources.csv_lines import LineFormat
-from tripyard.sources.monthly_files import LINE_END
+from tripyard.operators.frames import shuffle_partitions
+from tripyard.sources.csv_lines import LineFormat, in_place
+from tripyard.sources.monthly_files import LINE_END, RUN_OF_LINES
 from tripyard.storage import Storage
 from tripyard.warehouse.layer import Layer
 
+log = logging.getLogger(__name__)
+
 
 def define_parquet_table(
     layer: Layer, table: str, path: str, columns: Mapping[str, str] | None = None
@@ -31,24 +35,36 @@ def define_parquet_table(
 
 
 def define_csv_table(
-    layer: Layer, table: str, folder: str, patterns: Sequence[str], layout: Mapping[str, str]
+    layer: Layer,
+    table: str,
+    folder: str,
+    patterns: Sequence[str],
+    layout: Mapping[str, str],
+    ordinary_csv: bool = False,
 ) -> DataFrame:
     """Create or replace a table over the CSV files that match wildcard patterns, and read it.
 
     Lines are read by position; those that do not fit the layout, such as headers, are left out.
     In the catalog it is a view, so the patterns are matched anew by every query. A file that
-    matches several is read once, and at least one file must match.
+    matches several is read once, and at least one file must match. The task that unpacks a file
+    only hands its lines on, for others to parse. ``ordinary_csv`` allows CRLF and quoted fields.
     """
-    files = f"{Storage(layer.spark).qualified(folder)}/{{{','.join(patterns)}}}"
-    form = LineFormat.by_position(layout)
+    storage, names = Storage(layer.spark), f"{{{','.join(patterns)}}}"
+    for entry in [] if ordinary_csv else storage.entries(folder, names):
+        if not entry.is_folder and storage.first_line(entry.path).endswith("\r"):
+            log.warning("%s has CRLF line ends, and should be read as ordinary CSV", entry.name)
+    files = identifier(f"{storage.qualified(folder)}/{names}")
+    line_end = "" if ordinary_csv else f"WITH ('lineSep' = {text(LINE_END)})"
+    form = LineFormat.by_position(layout, ordinary_csv)
     return layer.replace_view(
         table,
         f"""
-        SELECT {", ".join(form.typed_columns("fields", layout))}
-        FROM (
-            SELECT split(value, ',') AS fields
-            FROM text.{identifier(files)} WITH ('lineSep' = {text(LINE_END)})
-            WHERE {form.fits("value")}
+        WITH lines AS (SELECT value, {RUN_OF_LINES} AS run FROM text.{files} {line_end}),
+        shared_out AS (
+            SELECT /*+ REPARTITION({shuffle_partitions(layer.spark)}, run) */ * FROM lines
         )
+        SELECT {", ".join(form.typed_columns("fields", layout))}
+        FROM (SELECT {in_place(form.fields("value"))} AS fields FROM shared_out)
+        WHERE fields IS NOT NULL
         """,
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Mapping
@@ -12,18 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard.functions.quoting import identifier, schema_text, text
 from tripyard.storage import Storage, work_folder
 
+# The option by which a table refuses to be read whole.
+REQUIRES_RANGE = "tripyard.requires_range"
+
+
+class DateRangeRequired(ValueError):
+    """A table that guards against full scans was read without a range of days."""
+
 
 class Layer:
-    """A database called ``name`` that keeps each table in ``folder/<table>``.
+    """A database called ``name`` that keeps its tables below ``folder``; it is created if absent.
 
-    It is created if absent. Tables name their location, so a session with a new catalog finds
-    the rows of earlier runs again when it declares them.
+    A table that only grows lies in ``folder/<table>``, where a session with a new catalog finds
+    it again by declaring it. One that is replaced gets a new version in ``<table>.versions``, which
+    counts once its numbered declaration is written there; any session reads it by name.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
         self.spark = spark
         self.name = name
-        storage = Storage(spark)
+        self._storage = storage = Storage(spark)
         self.folder = storage.qualified(folder)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {text(self.folder)}")
         known = unquote(spark.catalog.getDatabase(name).locationUri)
@@ -40,50 +49,71 @@ class Layer:
         return f"{identifier(self.name)}.{identifier(table)}"
 
     def location(self, table: str) -> str:
-        """The folder of one of the layer's own tables. No name can lead out of the layer."""
+        """The folder that now holds the rows of one of the layer's own tables."""
+        latest = self._latest_version(table)
+        return f"{self._versions(table)}/{latest['folder']}" if latest else self._home(table)
+
+    def _home(self, table: str) -> str:
+        """No name can lead out of the layer."""
         if not re.fullmatch(r"\w+", table):
             raise ValueError(f"a table name has only letters, digits and underscores: {table!r}")
         return f"{self.folder}/{table}"
 
+    def _versions(self, table: str) -> str:
+        return f"{self._home(table)}.versions"
+
+    def _latest_version(self, table: str) -> dict | None:
+        declarations = self._storage.entries(self._versions(table), "*.json")
+        return json.loads(self._storage.first_line(declarations[-1].path)) if declarations else None
+
     def stored_at(self, table: str) -> str:
         """Where the catalog has a table's files, which for an external table is anywhere."""
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
         return {name: value for name, value, _ in details}["Location"]
 
     def read(self, table: str) -> DataFrame:
-        """A table or view, read by its qualified name."""
+        """A table or view by name, unless it may only be read by a range of days."""
+        if self.options(table).get(REQUIRES_RANGE) == "true":
+            raise DateRangeRequired(f"{table} can only be read with a first and a last day")
         return self.spark.table(self.qualified(table))
 
     def options(self, table: str) -> dict[str, str]:
-        """The options with which a table was declared."""
+        """The options with which a table was declared, in this session or an earlier one."""
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            self.declare_latest(table)
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
 
     def create_if_absent(
+        self, table: str, columns: Mapping[str, str], partition_by: str | None = None
+    ) -> None:
+        """Declare a table from its column names and SQL types, unless it exists."""
+        location = self.location(table)
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            self._storage.make_folder(location)
+            self._declare(table, location, columns, partition_by, {})
+        elif self._storage.qualified(self.stored_at(table)) != location:
+            raise ValueError(f"{table} is an external table, which this layer must not write")
+
+    def declare_latest(self, table: str) -> None:
+        """Point the catalog at a replaced table's latest version, whichever session wrote it."""
+        if latest := self._latest_version(table):
+            self.drop(table)
+            self._declare(table, f"{self._versions(table)}/{latest.pop('folder')}", **latest)
+            if latest["partition_by"]:
+                self.spark.catalog.recoverPartitions(self.qualified(table))
+
+    def _declare(
         self,
         table: str,
+        location: str,
         columns: Mapping[str, str],
-        partition_by: str | None = None,
-        options: Mapping[str, str] | None = None,
+        partition_by: str | None,
+        options: Mapping[str, str],
     ) -> None:
-        """Declare a table from its column names and SQL types, unless it exists.
-
-        ``options`` go to the Parquet writer, and are kept as the table's properties.
-        """
-        storage, location = Storage(self.spark), self.location(table)
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            if storage.qualified(self.stored_at(table)) != location:
-                raise ValueError(f"{table} is an external table, which this layer must not write")
-            return
-        if partition_by:
-            # Overwriting replaces every partition, whatever the session's default.
-            settings = {"partitionOverwriteMode": "static"}
-        else:
-            # Partition folders of a table that this one replaces must not add a column.
-            settings = {"recursiveFileLookup": "true"}
-        settings.update(options or {})
+        # Overwriting replaces every partition, whatever the session's default.
+        settings = {"partitionOverwriteMode": "static", **options}
         pairs = ", ".join(f"{text(key)} = {text(value)}" for key, value in settings.items())
         partitioning = f"PARTITIONED BY ({identifier(partition_by)})" if partition_by else ""
-        storage.make_folder(location)
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema_text(columns)})
@@ -111,7 +141,8 @@ class Layer:
         self._insert(table, rows, overwrite=True)
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
-        in_order = rows.selectExpr(*map(identifier, self.read(table).columns))
+        columns = self.spark.table(self.qualified(table)).columns
+        in_order = rows.selectExpr(*map(identifier, columns))
         in_order.write.insertInto(self.qualified(table), overwrite)
         # A stream's batches belong to a session of their own, whose writes this one does not see.
         self.spark.catalog.refreshTable(self.qualified(table))
@@ -123,11 +154,24 @@ class Layer:
         partition_by: str | None = None,
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Create or replace a table with the schema and content of ``rows``, and read it."""
-        self.drop(table)
-        self.create_if_absent(table, dict(rows.dtypes), partition_by, options)
-        self.refill(table, rows)
-        return self.read(table)
+        """Create or replace a table with the schema and content of ``rows``, and return them.
+
+        The table changes only after all rows are written, and earlier versions stay for those who
+        still read them. ``options`` go to the Parquet writer, and are kept with the table.
+        """
+        version = {
+            "folder": uuid.uuid4().hex,
+            "columns": dict(rows.dtypes),
+            "partition_by": partition_by,
+            "options": dict(options or {}),
+        }
+        versions, writer = self._versions(table), rows.write.options(**version["options"])
+        writer.parquet(f"{versions}/{version['folder']}", partitionBy=partition_by)
+        numbers = (int(entry.name[:-5]) for entry in self._storage.entries(versions, "*.json"))
+        declaration = f"{versions}/{max(numbers, default=0) + 1:09d}.json"
+        self._storage.write_line(declaration, json.dumps(version))
+        self.declare_latest(table)
+        return self.spark.table(self.qualified(table))
 
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Create or replace a view, and read it."""

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.quoting import text
 from tripyard.operators import balance
-from tripyard.warehouse.layer import Layer
+from tripyard.warehouse.layer import REQUIRES_RANGE, DateRangeRequired, Layer
 
 MAX_CLUSTER_COLUMNS = 4
 
@@ -19,11 +20,8 @@ _ROW_GROUPS_PER_FILE = 4
 _SMALLEST_ROW_GROUP = 2000
 
 _DAY_COLUMN = "tripyard.day_column"
-_REQUIRES_RANGE = "tripyard.requires_range"
-
-
-class DateRangeRequired(ValueError):
-    """A table that guards against full scans was read without a range of days."""
+_TIME_COLUMN = "tripyard.time_column"
+_CLUSTER_BY = "tripyard.cluster_by"
 
 
 def write_clustered(
@@ -56,7 +54,9 @@ class DayTable:
 
     layer: Layer
     name: str
+    time_column: str
     day_column: str
+    cluster_by: tuple[str, ...]
     requires_range: bool
 
     @classmethod
@@ -79,7 +79,12 @@ class DayTable:
         dated = rows.withColumn(day_column, F.col(time_column).cast("date"))
         sizes = balance.group_sizes(dated, day_column)
         row_count = sum(sizes.values())
-        options = {_DAY_COLUMN: day_column, _REQUIRES_RANGE: str(requires_range).lower()}
+        options = {
+            _TIME_COLUMN: time_column,
+            _DAY_COLUMN: day_column,
+            _CLUSTER_BY: json.dumps(list(cluster_by)),
+            REQUIRES_RANGE: json.dumps(requires_range),
+        }
         if cluster_by:
             options |= _skippable_row_groups(row_count // max(len(sizes), 1))
 
@@ -90,15 +95,17 @@ class DayTable:
             grouped = balance.grouped_evenly(dated, day_column, sizes)
             arranged = grouped.sortWithinPartitions(day_column, *cluster_by)
         layer.replace_table(name, arranged, day_column, options)
-        return cls(layer, name, day_column, requires_range)
+        return cls(layer, name, time_column, day_column, tuple(cluster_by), requires_range)
 
     @classmethod
     def open(cls, layer: Layer, name: str) -> DayTable:
-        """A table that :meth:`write` made, given its name."""
+        """A table that :meth:`write` made, in this session or an earlier one."""
         options = layer.options(name)
         if _DAY_COLUMN not in options:
             raise ValueError(f"{name} is not partitioned by day")
-        return cls(layer, name, options[_DAY_COLUMN], options[_REQUIRES_RANGE] == "true")
+        cluster_by, is_guarded = (json.loads(options[key]) for key in (_CLUSTER_BY, REQUIRES_RANGE))
+        columns = options[_TIME_COLUMN], options[_DAY_COLUMN], tuple(cluster_by)
+        return cls(layer, name, *columns, is_guarded)
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows of a range of whole days, opening only those days' partitions.
@@ -108,7 +115,7 @@ class DayTable:
         """
         if self.requires_range and (first is None or last is None):
             raise DateRangeRequired(f"{self.name} can only be read with a first and a last day")
-        rows = self.layer.read(self.name)
+        rows = self._all_days()
         if first is not None:
             rows = rows.where(F.col(self.day_column) >= F.expr(f"DATE '{first}'"))
         if last is not None:
@@ -117,17 +124,21 @@ class DayTable:
 
     def partition_stats(self) -> DataFrame:
         """The row count of every partition, largest first. Only file footers are read."""
-        counts = partition_counts(self.layer.read(self.name), self.day_column)
+        counts = partition_counts(self._all_days(), self.day_column)
         return counts.selectExpr(f"{text(self.name)} AS table_name", "*").orderBy(
             F.desc("total_rows")
         )
 
+    def _all_days(self) -> DataFrame:
+        return self.layer.spark.table(self.layer.qualified(self.name))
+
 
 def partition_counts(rows: DataFrame, day_column: str) -> DataFrame:
-    """``partition_id``, the day as ``yyyyMMdd``, and ``total_rows`` of a table or a stream."""
-    partition_id = F.translate(F.col(day_column).cast("string"), "-", "")
-    return (
-        rows.groupBy(day_column)
-        .agg(F.count("*").alias("total_rows"))
-        .select(partition_id.alias("partition_id"), "total_rows")
-    )
+    """``partition_id`` and ``total_rows`` of each day."""
+    counts = rows.groupBy(day_column).agg(F.count("*").alias("total_rows"))
+    return counts.select(partition_id(day_column), "total_rows")
+
+
+def partition_id(day_column: str) -> Column:
+    """A partition's day as ``yyyyMMdd``."""
+    return F.translate(F.col(day_column).cast("string"), "-", "").alias("partition_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import random
 import threading
 import time
@@ -19,10 +20,56 @@ LEASE_SECONDS = 60.0
 _RENEWALS_PER_LEASE = 6
 
 
+class LeaseLost(RuntimeError):
+    """A lease was not renewed in time, so another run may be writing."""
+
+
+class Lease:
+    """A run's hold on its marker."""
+
+    def __init__(self, storage: Storage, marker: str, seconds: float) -> None:
+        self._storage, self._marker, self._seconds = storage, marker, seconds
+        self._held_until = math.inf
+        self._failure: Exception | None = None
+        self._renew()
+
+    def check(self) -> None:
+        """Raise unless the lease has been held without a gap."""
+        if self._failure or time.monotonic() > self._held_until:
+            raise LeaseLost(f"{self._marker} was not renewed in time") from self._failure
+
+    @contextmanager
+    def renewed(self) -> Iterator[None]:
+        """Keep the marker fresh during a block, which fails if that did not work."""
+        done = threading.Event()
+
+        def keep_renewing() -> None:
+            try:
+                while not done.wait(self._seconds / _RENEWALS_PER_LEASE):
+                    self._renew()
+            except Exception as failure:
+                self._failure = failure
+
+        renewer = threading.Thread(target=keep_renewing, name="lease-renewal", daemon=True)
+        renewer.start()
+        try:
+            yield
+            self.check()
+        finally:
+            done.set()
+            renewer.join()
+
+    def _renew(self) -> None:
+        began = time.monotonic()
+        self._storage.touch(self._marker)
+        self.check()
+        self._held_until = began + self._seconds
+
+
 @contextmanager
 def sole_writer(
     spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS
-) -> Iterator[None]:
+) -> Iterator[Lease]:
     """Wait until no other run, in any process, holds the lease that is kept in ``folder``.
 
     A run puts down a marker and goes ahead only if it then sees no other. It renews the marker
@@ -31,30 +78,13 @@ def sole_writer(
     storage = Storage(spark)
     while True:
         with storage.temporary_path(folder, "run") as marker:
-            storage.touch(marker)
+            lease = Lease(storage, marker, lease_seconds)
             stamps = {entry.name: entry.modified for entry in storage.entries(folder, "run-*")}
             now = stamps.pop(marker.rsplit("/", 1)[1])
             if all(now - stamp > lease_seconds * 1000 for stamp in stamps.values()):
-                with _renewed(storage, marker, lease_seconds / _RENEWALS_PER_LEASE):
-                    yield
+                with lease.renewed():
+                    yield lease
                 return
         log.info("waiting for the run that holds the lease in %s", folder)
         # Runs that saw each other's marker must not try again in step.
         time.sleep(random.uniform(0, lease_seconds / 20))
-
-
-@contextmanager
-def _renewed(storage: Storage, marker: str, every_seconds: float) -> Iterator[None]:
-    done = threading.Event()
-
-    def renew() -> None:
-        while not done.wait(every_seconds):
-            storage.touch(marker)
-
-    renewer = threading.Thread(target=renew, name="lease-renewal", daemon=True)
-    renewer.start()
-    try:
-        yield
-    finally:
-        done.set()
-        renewer.join()

@@ -18,9 +18,9 @@ from tripyard.warehouse import comparison
 from tripyard.warehouse.advice import advise_layout
 from tripyard.warehouse.comparison import PICKUP_DAY, LayoutSet
 from tripyard.warehouse.external import define_csv_table, define_parquet_table
-from tripyard.warehouse.layer import Layer
+from tripyard.warehouse.layer import DateRangeRequired, Layer
 from tripyard.warehouse.layouts import DayTable, write_clustered
-from tripyard.warehouse.scan_costs import scan_costs
+from tripyard.warehouse.measurement import scan_costs
 
 _FILES_OF_2019_AND_2020 = ("yellow_tripdata_2019-*", "yellow_tripdata_2020-*")
 _PARTITIONED = "yellow_tripdata_partitioned"
@@ -62,7 +62,7 @@ def build_warehouse_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_scan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes that date, vendor, column and count questions read on each of four layouts."""
+    """Run date, vendor, column and count questions on four layouts, and report what each read."""
     tables = LayoutSet(Layer.private(spark, "warehouse"), YELLOW)
     source = table_path(data_dir, "yellow_trips")
     define_parquet_table(tables.layer, tables.table("external"), source)
@@ -95,6 +95,19 @@ def read_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(date(2019, 6, 1), date(2019, 6, 30))
 
 
+def reopen_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store two tables by day, and count a range of each in a new catalog over their folder."""
+    old, recent = (read_table(spark, data_dir, n) for n in ("yellow_trips", "yellow_trips_2024"))
+    first, by_dropoff = Layer.private(spark, "warehouse"), "yellow_tripdata_2024_partitioned"
+    DayTable.write(first, _PARTITIONED, old, YELLOW.pickup, PICKUP_DAY, requires_range=True)
+    DayTable.write(first, by_dropoff, recent, YELLOW.dropoff, "dropoff_day", ["vendorid"])
+
+    later = Layer(spark, f"{first.name}_later", first.folder)
+    june = _daily_trips(DayTable.open(later, _PARTITIONED), date(2019, 6, 1), date(2019, 6, 30))
+    march = _daily_trips(DayTable.open(later, by_dropoff), date(2024, 3, 1), date(2024, 3, 15))
+    return june.unionByName(march)
+
+
 def cluster_days_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store yellow trips by pickup day in vendor order, and count them by both."""
     table = _by_pickup_day(spark, data_dir, cluster_by=("vendorid",))
@@ -149,5 +162,22 @@ def _by_dropoff_day(spark: SparkSession, data_dir: str) -> DayTable:
     return DayTable.write(layer, _PARTITIONED, trips, YELLOW.dropoff, "dropoff_day", ["vendorid"])
 
 
+def _daily_trips(table: DayTable, first: date, last: date) -> DataFrame:
+    """The trips of each day in a range, with the table's layout and whether it guards its reads."""
+    try:
+        table.layer.read(table.name)
+        is_refused = False
+    except DateRangeRequired:
+        is_refused = True
+    days = table.read(first, last).selectExpr(f"date({table.time_column}) AS partition_day")
+    return _trips_per(days, "partition_day").select(
+        F.lit(table.name).alias("table_name"),
+        "*",
+        F.lit(table.time_column).alias("day_column"),
+        F.lit(",".join(table.cluster_by) or None).cast("string").alias("clustered_by"),
+        F.lit(is_refused).alias("full_read_refused"),
+    )
+
+
 def _trips_per(trips: DataFrame, *keys: str) -> DataFrame:
     return trips.groupBy(*keys).agg(F.count("*").alias("trips"))
