@@ -9,17 +9,21 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     csv_line,
+    data_files,
     hide_as_uncommitted,
     run_sql,
     trips_frame,
     write_csv,
 )
+from tripyard.ingest.equivalent_sql import GREEN_LANDING
 from tripyard.ingest.landing import Landing
 from tripyard.models.equivalent_sql import STAGED_GREEN
 from tripyard.services import GREEN, YELLOW
+from tripyard.sources.archive import Archive
 from tripyard.sources.datasets import read_table, read_zones
 from tripyard.streaming import equivalent_sql, queries, sinks
-from tripyard.streaming.figures import DayPartitions, QualityChecks, ZonePickups
+from tripyard.streaming.day_partitions import DayPartitions
+from tripyard.streaming.figures import QualityChecks, ZonePickups
 from tripyard.streaming.file_watch import watch_folder
 from tripyard.streaming.inbox import read_inbox, replay
 from tripyard.streaming.scoring import RequestScoring
@@ -43,6 +47,7 @@ def case(request, spark, awkward_dir, tmp_path):
     """A job, its input table and SQL for some of the columns that it must end with."""
     folder, zones = str(tmp_path), read_zones(spark, awkward_dir)
     versions = ModelVersions(read_table(spark, awkward_dir, "tip_models"))
+    recent = read_table(spark, awkward_dir, "yellow_trips_2024")
     return {
         "staged": (StagedTrips(folder, GREEN), "green_trips", STAGED_KEYS),
         "requests": (RequestScoring(folder, versions), "tip_requests", RESPONSES),
@@ -57,7 +62,7 @@ def case(request, spark, awkward_dir, tmp_path):
             equivalent_sql.FAILURES_PER_FILE,
         ),
         "partitions": (
-            DayPartitions(folder, YELLOW),
+            DayPartitions(folder, YELLOW, recent.schema.toDDL()),
             "yellow_trips_2024",
             equivalent_sql.PARTITION_SIZES,
         ),
@@ -147,11 +152,10 @@ def test_files_are_merged_in_order_of_arrival(layer, tmp_path, stops_after, capl
 @pytest.mark.parametrize(
     ("limit", "value"),
     [
-        ("sources.archive.WHOLE_FILE_LINES", 5),
+        ("sources.archive.LINES_PER_PACKER", 5),
         ("sources.monthly_files.LARGE_STREAM_BYTES", 1),
-        ("ingest.landing.GROUP_BYTES", 1200),
     ],
-    ids=["in pieces", "large streams", "several groups"],
+    ids=["several gzip members", "large streams"],
 )
 def test_large_files_are_streamed_whole(spark, awkward_dir, monkeypatch, limit, value):
     monkeypatch.setattr(f"tripyard.{limit}", value)
@@ -159,21 +163,45 @@ def test_large_files_are_streamed_whole(spark, awkward_dir, monkeypatch, limit,
     assert_matches_sql(landed, equivalent_sql.GREEN_LANDING_BY_PUBLICATION, awkward_dir)
 
 
-def test_a_job_that_is_left_running_keeps_its_table_current(spark, tmp_path):
-    job, inbox = DayPartitions(str(tmp_path / "job"), YELLOW), tmp_path / "inbox"
-    trips = trips_frame(spark, YELLOW, {}, {"pickup": None})
+def test_files_in_pieces_are_streamed_whole(spark, layer, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripyard.sources.archive.LINES_PER_PACKER", 5)
+    inbox = Archive.open(spark, awkward_dir).restore(str(tmp_path / "in"), in_pieces=True)
+    for file in (tmp_path / "in").iterdir():
+        os.utime(file, (100, 100))
+    landing = Landing(layer, GREEN)
+    watch_folder(landing, inbox, str(tmp_path / "checkpoint")).awaitTermination()
+    assert_matches_sql(landing.rows(), GREEN_LANDING, awkward_dir)
+
+
+def test_a_running_job_keeps_its_counts_current_and_its_files_few(spark, tmp_path):
+    trips, inbox = trips_frame(spark, YELLOW, {}, {"pickup": None}), tmp_path / "inbox"
+    job = DayPartitions(str(tmp_path / "job"), YELLOW, trips.schema.toDDL())
     inbox.mkdir()
-    running = job.start(
-        read_inbox(spark, str(inbox), trips.schema), {"processingTime": "0 seconds"}
-    )
+    query = job.start(read_inbox(spark, str(inbox), trips.schema), {"processingTime": "0 seconds"})
     try:
-        for arrivals in (1, 2):
+        for arrivals in range(1, 9):
             trips.write.parquet(str(tmp_path / "next"))
             (tmp_path / "next").rename(inbox / str(arrivals))
-            for query in running:
-                query.processAllAvailable()
+            query.processAllAvailable()
             assert_same_rows(job.result(spark), [("20190105", arrivals), (None, arrivals)])
             assert job.trips(spark).count() == 2 * arrivals
+            assert len(job.trips(spark).inputFiles()) == 2 * arrivals.bit_count()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
+
+
+def test_scoring_never_opens_earlier_responses(spark, awkward_dir, tmp_path):
+    job = RequestScoring(str(tmp_path), ModelVersions(read_table(spark, awkward_dir, "tip_models")))
+    answered = {}
+
+    def catch_up_and_spoil(stream):
+        job.catch_up(stream)
+        # Deliberately corrupted, so that reading them would fail.
+        for part in data_files(tmp_path / "responses").keys() - answered:
+            answered[part] = part.read_bytes()
+            part.write_bytes(b"not Parquet")
+
+    replay(read_table(spark, awkward_dir, "tip_requests"), catch_up_and_spoil, waves=5)
+    for part, content in answered.items():
+        part.write_bytes(content)
+    assert_matches_sql(job.result(spark), RESPONSES, awkward_dir)

@@ -11,20 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.functions.casts import nan_as_null
-from tripyard.operators.balance import group_sizes, grouped_evenly
 from tripyard.plans.zones import with_zone_name
 from tripyard.quality.audits import failures_per_file
 from tripyard.services import Service
 from tripyard.streaming.job import StreamJob
-from tripyard.streaming.sinks import (
-    BATCH_NO,
-    UNTIL_CAUGHT_UP,
-    BatchTable,
-    FiguresTable,
-    Trigger,
-    for_each_batch,
-)
-from tripyard.warehouse.layouts import partition_counts
+from tripyard.streaming.sinks import UNTIL_CAUGHT_UP, BatchTable, FiguresTable, Trigger
 
 
 @dataclass(frozen=True)
@@ -38,8 +29,8 @@ class RunningFigures(StreamJob):
     def figures(self, trips: DataFrame) -> DataFrame:
         """The aggregate by ``keys``, of a stream or a table."""
 
-    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        return [self._table.keep_current(self.figures(stream), self.checkpoint, trigger)]
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        return self._table.keep_current(self.figures(stream), self.checkpoint, trigger)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
@@ -82,36 +73,3 @@ class QualityChecks(RunningFigures):
 
     def figures(self, trips: DataFrame) -> DataFrame:
         return failures_per_file(trips, self.zones)
-
-
-@dataclass(frozen=True)
-class DayPartitions(RunningFigures):
-    """Appends every trip to the partition of its pickup day, and counts each partition's rows."""
-
-    service: Service
-
-    keys = ("partition_id",)
-    schema = "partition_id string, total_rows bigint"
-
-    def figures(self, trips: DataFrame) -> DataFrame:
-        return partition_counts(self._dated(trips), "pickup_day")
-
-    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        appending = for_each_batch(stream, self._append, f"{self.checkpoint}_of_trips", trigger)
-        return [appending, *super().start(stream, trigger)]
-
-    def trips(self, spark: SparkSession) -> DataFrame:
-        """The stored trips, with their ``pickup_day``."""
-        return spark.read.parquet(f"{self.folder}/trips").drop(BATCH_NO)
-
-    def _append(self, trips: DataFrame, batch_no: int) -> None:
-        """Give the batch its own folder within each day, so that a repeat replaces itself."""
-        dated = self._dated(trips)
-        grouped = grouped_evenly(dated, "pickup_day", group_sizes(dated, "pickup_day"))
-        writer = grouped.withColumn(BATCH_NO, F.lit(batch_no)).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            f"{self.folder}/trips", partitionBy=["pickup_day", BATCH_NO]
-        )
-
-    def _dated(self, trips: DataFrame) -> DataFrame:
-        return trips.withColumn("pickup_day", F.col(self.service.pickup).cast("date"))

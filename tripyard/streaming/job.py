@@ -18,8 +18,8 @@ class StreamJob(ABC):
     folder: str
 
     @abstractmethod
-    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        """Start the job's queries from where they last stopped."""
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Start the job from where it last stopped."""
 
     @abstractmethod
     def result(self, spark: SparkSession) -> DataFrame:
@@ -27,13 +27,11 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, and stop."""
-        queries = self.start(stream)
+        query = self.start(stream)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     @property
     def checkpoint(self) -> str:

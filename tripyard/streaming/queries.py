@@ -14,7 +14,8 @@ from tripyard.services import GREEN, YELLOW
 from tripyard.sources.archive import Archive
 from tripyard.sources.datasets import read_table, read_zones
 from tripyard.storage import Storage, work_folder
-from tripyard.streaming.figures import DayPartitions, QualityChecks, ZonePickups
+from tripyard.streaming.day_partitions import DayPartitions
+from tripyard.streaming.figures import QualityChecks, ZonePickups
 from tripyard.streaming.file_watch import watch_folder
 from tripyard.streaming.inbox import replay
 from tripyard.streaming.job import StreamJob
@@ -49,8 +50,8 @@ def stream_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the 2024 yellow trips to day partitions as they arrive, and return their counts."""
-    job = DayPartitions(work_folder(spark, "stream"), YELLOW)
-    return _run(job, read_table(spark, data_dir, "yellow_trips_2024"))
+    trips = read_table(spark, data_dir, "yellow_trips_2024")
+    return _run(DayPartitions(work_folder(spark, "stream"), YELLOW, trips.schema.toDDL()), trips)
 
 
 def stream_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

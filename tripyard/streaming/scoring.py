@@ -11,19 +11,28 @@ from pyspark.sql.streaming import StreamingQuery
 from tripyard.operators.merge import unseen_rows
 from tripyard.storage import materialize, temporary_folder
 from tripyard.streaming.job import StreamJob
+from tripyard.streaming.levels import LevelledTable
 from tripyard.streaming.sinks import UNTIL_CAUGHT_UP, BatchTable, Trigger, for_each_batch
 from tripyard.tips.model import ModelVersions
 from tripyard.tips.serving import RESPONSES_SCHEMA, answer_requests, distinct_requests
 
+# Ranges of a million ids take turns among the stripes. Ids that rise over time thus fall into few
+# stripes per batch, and scattered ids cannot make more than these.
+_STRIPE = "int(pmod(request_id DIV 1000000, 64))"
+
 
 @dataclass(frozen=True)
 class RequestScoring(StreamJob):
-    """Answers each scoring request exactly once, however late it or its repeats come."""
+    """Answers each scoring request exactly once, however late it or its repeats come.
+
+    Responses are only appended. The ids that were answered are kept apart, in a few merged files
+    per stripe of ids, and a batch opens only the stripes that it has.
+    """
 
     versions: ModelVersions
 
-    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        return [for_each_batch(stream, self._answer_unseen, self.checkpoint, trigger)]
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        return for_each_batch(stream, self._answer_unseen, self.checkpoint, trigger)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._responses.read(spark)
@@ -32,14 +41,22 @@ class RequestScoring(StreamJob):
     def _responses(self) -> BatchTable:
         return BatchTable(f"{self.folder}/responses", RESPONSES_SCHEMA)
 
+    @property
+    def _answered(self) -> LevelledTable:
+        return LevelledTable(f"{self.folder}/answered", "request_id bigint, stripe int", ["stripe"])
+
     def _answer_unseen(self, logged: DataFrame, batch_no: int) -> None:
         spark = logged.sparkSession
         with temporary_folder(spark, "batch") as scratch:
             requests = materialize(distinct_requests(logged), scratch)
-            low, high = requests.agg(F.min("request_id"), F.max("request_id")).collect()[0]
-            # Where ids rise over time, their range lets Parquet skip most earlier responses.
-            answered = self._responses.read_batches(spark, range(batch_no)).where(
-                F.col("request_id").between(low, high) & (F.col("instance_no") <= 1)
+            spread = F.min("request_id"), F.max("request_id"), F.collect_set(F.expr(_STRIPE))
+            low, high, stripes = requests.agg(*spread).collect()[0]
+            answered = self._answered.read(spark, batches=batch_no).where(
+                F.col("stripe").isin(stripes) & F.col("request_id").between(low, high)
             )
             new = unseen_rows(requests, answered, "request_id")
             self._responses.write(answer_requests(new, self.versions), batch_no)
+        responses = self._responses.read_batches(spark, [batch_no]).where("instance_no <= 1")
+        ids = responses.selectExpr("request_id", f"{_STRIPE} AS stripe")
+        merged = ids.unionByName(self._answered.carried(spark, batch_no))
+        self._answered.write(merged.orderBy("stripe", "request_id"), batch_no)

@@ -41,8 +41,8 @@ class StagedTrips(StreamJob):
 
     service: Service
 
-    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-        return [for_each_batch(stream, self._append_unseen, self.checkpoint, trigger)]
+    def start(self, stream: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        return for_each_batch(stream, self._append_unseen, self.checkpoint, trigger)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._stored(spark)
