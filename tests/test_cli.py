@@ -45,12 +45,24 @@ def test_trips_are_laid_out_by_day_or_by_cluster(spark, awkward_dir, warehouse,
     assert "20190601" in capsys.readouterr().out
 
 
+def test_reports_are_complete_and_a_range_is_read_back(spark, warehouse, tmp_path, capsys):
+    days = spark.range(150).selectExpr("date_from_unix_date(int(id)) AS moment")
+    days.write.parquet(str(tmp_path / "days"))
+    table = {"warehouse": warehouse, "table": "days"}
+    run("lay-out", **table, trips=tmp_path / "days", by_day_of="moment", require_range=[])
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 150
+    spark.sql("DROP TABLE trips_core.days")
+    run("read-range", **table, first_day="1970-01-02", last_day="1970-01-03")
+    assert sorted(capsys.readouterr().out.split()) == ["1970-01-02", "1970-01-03", "moment"]
+
+
 def test_every_way_of_loading_leads_to_the_same_facts(spark, awkward_dir, files, warehouse, capsys):
     places = {"files": files, "warehouse": warehouse}
     run("load-month", **places)
     run("load-scheduled", **places, service="green", scheduled_for="2019-02-01")
     run("backfill", **places, first="2019-01", last="2021-07")
     run("watch", **places, service="yellow")
+    run("load-folder", **places, service="green", ordinary_csv=[])
     run("build", **places, zones=files / "zones.csv")
     assert_matches_sql(spark.table("trips_core.fact_trips"), TRIP_FACTS_FROM_FILES, awkward_dir)
     assert "stg_yellow_tripdata" in capsys.readouterr().out
@@ -100,6 +112,23 @@ def test_models_are_trained_applied_and_served(spark, awkward_dir, tmp_path):
     assert {row.model_version for row in responses if row.status == "ok"} == {2}
 
 
+def test_whole_chains_end_in_models_that_describe_themselves(
+    spark, awkward_dir, warehouse, tmp_path, capsys
+):
+    inputs = {"trips": "yellow_trips", "requests": "tip_requests"}
+    paths = {option: f"{awkward_dir}/{table}.parquet" for option, table in inputs.items()}
+    registry = {"registry": tmp_path / "models", "version": 3}
+    run("train-and-serve", **paths, **registry, warehouse=warehouse, output=tmp_path / "answers")
+    run("feature-info", **registry)
+    assert "pulocationid\tcategorical" in capsys.readouterr().out
+
+    spark.range(50).selectExpr("id", "2 * id AS twice").write.parquet(str(tmp_path / "rows"))
+    options = {"rows": tmp_path / "rows", "label": "twice", "output": tmp_path / "fitted"}
+    run("train-table", **options, warehouse=warehouse, model="doubling")
+    fitted = spark.read.parquet(str(tmp_path / "fitted"))
+    assert fitted.where("abs(predicted_twice - twice) < 1e-6").count() == 50
+
+
 def test_a_named_query_is_written_or_refused(spark, awkward_dir, tmp_path):
     run("query", name="zero_fare_count", data=awkward_dir, output=tmp_path / "answer")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "answer")), ZERO_FARE_COUNT, awkward_dir)

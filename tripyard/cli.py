@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from importlib import import_module
 from pathlib import Path
@@ -18,12 +21,12 @@ from tripyard.months import Month
 from tripyard.services import SERVICES, service_named
 from tripyard.session import start_session
 from tripyard.sources.archive import Archive
-from tripyard.sources.jdbc import BATCH_SIZE, Database
+from tripyard.sources.jdbc import BATCH_SIZE, CONNECTIONS, Database
 from tripyard.sources.lookup_csv import read_lookup_csv
 from tripyard.streaming.file_watch import watch_folder
 from tripyard.streaming.inbox import read_inbox
 from tripyard.streaming.scoring import RequestScoring
-from tripyard.tips import evaluation, features, training, tuning
+from tripyard.tips import evaluation, features, release, training, tuning
 from tripyard.tips.registry import ModelRegistry
 from tripyard.tips.serving import REQUESTS_SCHEMA
 from tripyard.warehouse.layouts import DayTable, write_clustered
@@ -48,14 +51,14 @@ def named_queries() -> dict[str, Query]:
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
-    """Run a named query on a data folder, and show its result or write it."""
+    """Run a named query on a data folder, and print its result or write it."""
     result = named_queries()[name](spark, data)
     return result.write.parquet(output) if output else result
 
 
-def restore(spark: SparkSession, data: str, files: str) -> None:
+def restore(spark: SparkSession, data: str, files: str, in_pieces: bool = False) -> None:
     """Restore the archived monthly CSV files of a data folder."""
-    Archive.open(spark, data).restore(files)
+    Archive.open(spark, data).restore(files, in_pieces)
 
 
 def audit(spark: SparkSession, files: str, first: Month, last: Month) -> DataFrame:
@@ -73,10 +76,14 @@ def ingest_trips(
     year: int = 2021,
     month: int = 1,
     batch_size: int = BATCH_SIZE,
+    connections: int = CONNECTIONS,
+    ordinary_csv: bool = False,
 ) -> None:
     """Replace a database table with the trips of one monthly file."""
-    target = _database(jdbc_url, jdbc_properties)
-    database.ingest_month(spark, files, target, table, year, month, batch_size, service)
+    target = replace(_database(jdbc_url, jdbc_properties), connections=connections)
+    database.ingest_month(
+        spark, files, target, table, year, month, batch_size, service, ordinary_csv
+    )
 
 
 def ingest_zones(
@@ -123,9 +130,20 @@ def backfill(
     return [load for service in services for load in loads[service]]
 
 
-def watch(spark: SparkSession, files: str, warehouse: str, service: str) -> None:
+def load_folder(
+    spark: SparkSession, files: str, warehouse: str, service: str, ordinary_csv: bool = False
+) -> list[landing.FileLoad]:
+    """Load every file that is new or was published again, in month order."""
+    layer = StarSchema.at(spark, warehouse).raw
+    return landing.Landing(layer, service_named(service), ordinary_csv).load_folder(files)
+
+
+def watch(
+    spark: SparkSession, files: str, warehouse: str, service: str, ordinary_csv: bool = False
+) -> None:
     """Load the files that have arrived since the last run, in order of arrival."""
-    target = landing.Landing(StarSchema.at(spark, warehouse).raw, service_named(service))
+    layer = StarSchema.at(spark, warehouse).raw
+    target = landing.Landing(layer, service_named(service), ordinary_csv)
     watch_folder(target, files, f"{warehouse}/checkpoints/{service}").awaitTermination()
 
 
@@ -156,11 +174,29 @@ def lay_out(
     return stored.partition_stats()
 
 
+def read_range(
+    spark: SparkSession,
+    warehouse: str,
+    table: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    output: str | None = None,
+) -> DataFrame | None:
+    """Print or write a range of days of a core table that is partitioned by day."""
+    rows = DayTable.open(StarSchema.at(spark, warehouse).core, table).read(first_day, last_day)
+    return rows.write.parquet(output) if output else rows
+
+
 def convert(
-    spark: SparkSession, files: str, output: str, service: str, years: Sequence[int]
+    spark: SparkSession,
+    files: str,
+    output: str,
+    service: str,
+    years: Sequence[int],
+    ordinary_csv: bool = False,
 ) -> list[conversion.Conversion]:
     """Convert the monthly files that have no finished Parquet output yet."""
-    return conversion.convert_years(spark, files, output, service, years)
+    return conversion.convert_years(spark, files, output, service, years, ordinary_csv)
 
 
 def publish(
@@ -183,8 +219,9 @@ def train(
     model: str = "tip_model",
     tune: bool = False,
 ) -> DataFrame:
-    """Train the tip model, export it under a version and show how well it predicts."""
-    rows = features.with_split(features.labelled(features.feature_rows(spark.read.parquet(trips))))
+    """Train the tip model, export it under a version and report how well it predicts."""
+    known = features.labelled(features.feature_rows(spark.read.parquet(trips)))
+    rows = features.with_hold_out(known)
     if tune:
         trained = tuning.best_trial(tuning.run_trials(rows, tuning.search_plan())).model
     else:
@@ -193,6 +230,37 @@ def train(
     return evaluation.metrics_by_row_set(trained.predict(rows))
 
 
+def train_table(
+    spark: SparkSession, rows: str, label: str, warehouse: str, model: str, output: str
+) -> None:
+    """Fit a label on all other columns of a table, store the model, and write its predictions."""
+    layer = StarSchema.at(spark, warehouse).core
+    release.train_on_table(layer, model, spark.read.parquet(rows), label).write.parquet(output)
+
+
+def train_and_serve(
+    spark: SparkSession,
+    trips: str,
+    requests: str,
+    warehouse: str,
+    registry: str,
+    version: int,
+    output: str,
+    model: str = "tip_model",
+) -> None:
+    """Go from raw trips to an exported tip model, and write its answers to logged requests."""
+    layer, exports = StarSchema.at(spark, warehouse).core, ModelRegistry(spark, registry)
+    inputs = spark.read.parquet(trips), spark.read.parquet(requests)
+    release.serve_from_trips(layer, *inputs, exports, model, version).write.parquet(output)
+
+
+def feature_info(
+    spark: SparkSession, registry: str, model: str = "tip_model", version: int | None = None
+) -> DataFrame:
+    """Report how an exported model, by default the latest, saw its features."""
+    return ModelRegistry(spark, registry).load(model, version).feature_info()
+
+
 def predict(
     spark: SparkSession,
     trips: str,
@@ -223,13 +291,18 @@ _COMMANDS = (
     load_month,
     load_scheduled,
     backfill,
+    load_folder,
     watch,
     build,
     lay_out,
+    read_range,
     convert,
     publish,
     write_month,
     train,
+    train_table,
+    train_and_serve,
+    feature_info,
     predict,
     answer,
 )
@@ -238,24 +311,31 @@ _OPTIONS = {
     "batch_size": {"type": int, "help": "rows per insert batch"},
     "by_day_of": {"help": "time column whose date partitions the table"},
     "cluster_by": {"nargs": "+", "help": "one to four columns that order the files"},
+    "connections": {"type": int, "help": "how many tasks may talk to the database at once"},
     "data": {"help": "data folder with one <table>.parquet per table"},
     "files": {"help": "folder of monthly gzip CSV files"},
     "first": {"type": Month.parse, "help": "first month, as yyyy-MM"},
+    "first_day": {"type": date.fromisoformat, "help": "first day, as yyyy-MM-dd"},
+    "in_pieces": {"action": "store_true", "help": "make each file a folder of gzip pieces"},
     "jdbc_properties": {"type": Path, "help": "file of key=value lines, such as user and password"},
     "jdbc_url": {"help": "JDBC URL of the database"},
+    "label": {"help": "numeric column to predict"},
     "last": {"type": Month.parse, "help": "last month, as yyyy-MM"},
-    "model": {"help": "name of the model in the registry"},
+    "last_day": {"type": date.fromisoformat, "help": "last day, as yyyy-MM-dd"},
+    "model": {"help": "name of the model"},
     "month": {"type": int, "choices": range(1, 13), "metavar": "1..12"},
     "months": {"type": Month.parse, "nargs": "+", "help": "months, as yyyy-MM"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "as listed below"},
+    "ordinary_csv": {"action": "store_true", "help": "also take plain files, CRLF and quotes"},
     "output": {"help": "folder to write to"},
     "registry": {"help": "folder of exported models"},
     "requests": {"help": "folder in which Parquet request logs arrive"},
     "require_range": {"action": "store_true", "help": "refuse reads without a range of days"},
+    "rows": {"help": "path of a Parquet table of numbers and texts"},
     "scheduled_for": {"type": date.fromisoformat, "help": "the run's date, as yyyy-MM-dd"},
     "service": {"choices": _SERVICE_NAMES},
     "services": {"choices": _SERVICE_NAMES, "nargs": "+"},
-    "table": {"help": "table to replace"},
+    "table": {"help": "name of the table"},
     "test_run": {"action": "store_true", "help": "cap each staging view at 100 rows"},
     "trips": {"help": "path of typed trips in Parquet"},
     "tune": {"action": "store_true", "help": "search L1 and L2 penalties and keep the best"},
@@ -278,7 +358,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         log.error("nothing was loaded: %s", refusal)
         return 1
     if isinstance(report, DataFrame):
-        report.show(100, truncate=False)
+        table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        table.writerow(report.columns)
+        table.writerows(report.toLocalIterator())
     else:
         for line in report or ():
             print(line)
