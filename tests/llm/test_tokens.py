@@ -21,7 +21,8 @@ FRAGMENTS = [
     *"<|endoftext|> <| <s> </s> <unk> <0x41> ▁ ' 's 'll 're 'S the aaaaaaa ---- 12 é 漢 😀".split(),
     *(" ", "  ", " " * 17, "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "\u3000"),
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 LONG_TEXT = f"{prose(0, 50_000)} {'ab' * 50_000}{' ' * 5000}<|endoftext|>"
 
 
@@ -89,7 +90,8 @@ def test_the_queries_agree_with_the_libraries(spark, medium_dir, library):
         ids, count = library.encode(text).ids, len(pieces.encode(text))
         encoded.append((doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)))
         counted.append((doc_id, len(text.encode()), count, count > 4096))
-    for query, expected in {queries.bpe_round_trip: encoded, queries.document_token_counts: counted}.items():
+    results = {queries.bpe_round_trip: encoded, queries.document_token_counts: counted}
+    for query, expected in results.items():
         found = query(spark, medium_dir)
         assert_same_rows(found, expected)
         assert "Exchange" not in plan_of(found)
@@ -105,10 +107,12 @@ def test_any_ids_decode_as_in_the_library(spark, library):
 
 def test_odd_rows_make_the_round_trip(spark, library):
     docs = odd_documents(spark, LONG_TEXT).coalesce(2)
-    found = bpe.decode(bpe.encode(docs, BYTES), BYTES).select("token_ids", "decoded", "row")
     texts = [row[1] or "" for row in odd_rows(LONG_TEXT)]
-    assert_same_rows(found, [(library.encode(text).ids, text, "mine") for text in texts])
-    assert bpe.decode(bpe.encode(docs.limit(0), BYTES), BYTES).collect() == []
+    expected = [(library.encode(text).ids, text, "mine") for text in texts]
+    for found in (bpe.decode(bpe.encode(docs, BYTES), BYTES), bpe.round_trip(docs, BYTES)):
+        assert_same_rows(found.select("token_ids", "decoded", "row"), expected)
+    assert plan_of(found).count(") ArrowEvalPython") == 1
+    assert bpe.round_trip(docs.limit(0), BYTES).collect() == []
 
 
 def test_odd_rows_are_counted(spark, path, library_count):

@@ -10,18 +10,16 @@ replayed, and the time is linear even in one endless word. See Berglund and van
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.byte_vocabulary import ByteVocabulary, PreTokenizer
 from tripyard.llm.memo import Memo
-from tripyard.llm.texts import blockwise, text_of, utf8
+from tripyard.llm.texts import blockwise, text_of, utf8, with_fields
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -42,21 +40,44 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and unknown ids are skipped, a null list is the empty text, and bytes that are no UTF-8
     become U+FFFD. Every row stays; an earlier ``decoded`` column is replaced.
     """
-    tokens = pa.array([*ByteVocabulary.read(tokenizer_path).tokens, b""], pa.binary())
-    nothing = len(tokens) - 1
+    tokens = _token_bytes(ByteVocabulary.read(tokenizer_path))
+
+    @F.arrow_udf("string")
+    def texts(lists: pa.Array) -> pa.Array:
+        return _decode_block(tokens, lists)
+
+    return rows.withColumn("decoded", texts(F.col("token_ids").try_cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The result of :func:`encode` and then :func:`decode`, from one Python worker per task."""
+    vocabulary = ByteVocabulary.read(tokenizer_path)
+    encoder, tokens = PrefixEncoder(vocabulary), _token_bytes(vocabulary)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_block(texts)
+        columns = {"token_ids": ids, "decoded": _decode_block(tokens, ids)}
+        return pa.StructArray.from_arrays(columns.values(), list(columns))
+
+    results = blockwise(lambda: both, "token_ids array<int>, decoded string", text_of())
+    return with_fields(docs, results)
+
+
+def _token_bytes(vocabulary: ByteVocabulary) -> pa.Array:
+    """The bytes of each id, and last those of every unknown id."""
+    return pa.array([*vocabulary.tokens, b""], pa.binary())
+
+
+def _decode_block(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    unknown = len(tokens) - 1
 
     def text(ids: pa.ListScalar) -> str:
         if not ids.is_valid:
             return ""
-        known = np.minimum(ids.values.fill_null(nothing).to_numpy().view(np.uint32), nothing)
-        return str(pc.take(tokens, known).buffers()[2], "utf-8", "replace")
-
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array(map(text, lists), pa.string(), size=len(lists))
+        known = np.minimum(ids.values.fill_null(unknown).to_numpy().view(np.uint32), unknown)
+        return str(tokens.take(known).buffers()[2], "utf-8", "replace")
 
-    ids = F.col("token_ids").try_cast("array<int>")
-    return rows.withColumn("decoded", F.arrow_udf(texts, "string")(ids))
+    return pa.array(map(text, lists), pa.string(), size=len(lists))
 
 
 class PrefixEncoder:
