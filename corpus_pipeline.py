@@ -43,8 +43,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each document's token ids, and whether decoding them gives its text back."""
-    path = tokenizer_file(TRAINING_TOKENIZER)
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), path), path).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), tokenizer_file(TRAINING_TOKENIZER)).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
