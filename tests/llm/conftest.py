@@ -1,24 +1,15 @@
 """Settings that the corpus tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 from hypothesis import settings
 
 from tripyard.llm import texts
 
-settings.register_profile("corpus", deadline=None, database=None, derandomize=True, max_examples=300)
-settings.load_profile("corpus")
+settings.register_profile("fixed", deadline=None, database=None, derandomize=True, max_examples=300)
+settings.load_profile("fixed")
 
 
 @pytest.fixture
 def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make even a tiny corpus fall into many blocks."""
     monkeypatch.setattr(texts, "BLOCK_BYTES", 2000)
-
-
-@pytest.fixture(scope="session")
-def large_dir() -> str:
-    """A data folder with enough labelled documents to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

@@ -72,7 +72,8 @@ def test_junk_in_a_third_of_a_group_does_not_move_its_limits(spark):
 
 def test_sketches_merge_exactly_and_bound_their_error(spark):
     values = np.random.default_rng(0).lognormal(size=3000)
-    rows = literal_frame(spark, [(0, n % 7, v) for n, v in enumerate(values)], "k int, p int, v double")
+    parts = [(0, n % 7, value) for n, value in enumerate(values)]
+    rows = literal_frame(spark, parts, "k int, p int, v double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["k", "p"], "v"), ["k"])
     assert_same_rows(merged, quantile_sketch.sketch(rows, ["k"], "v").collect())
     shares = {"low": 0.01, "median": 0.5, "high": 0.99}

@@ -53,7 +53,8 @@ def test_the_longest_fitting_rule_wins(spark, monkeypatch, rules_per_cascade):
 
     rules = [(chance.choice(["allow", "block"]), *place()) for _ in range(60)]
     urls = ["http://" + "".join(place()) for _ in range(500)]
-    found = judge_urls(literal_frame(spark, zip(urls), "url string"), literal_frame(spark, rules, RULES))
+    pages = literal_frame(spark, zip(urls), "url string")
+    found = judge_urls(pages, literal_frame(spark, rules, RULES))
     assert_same_rows(found, [by_trying_every_rule(url, rules) for url in urls])
 
 
@@ -66,7 +67,7 @@ def test_the_query_returns_what_its_sql_states_without_a_join(spark, medium_dir,
         assert not re.search("Join|Exchange", plan_of(found))
 
 
-@pytest.mark.parametrize("rules", [[], [(None, "a", "/"), ("allow", None, "/"), ("maybe", "a", "")]])
+@pytest.mark.parametrize("rules", [[], [(None, "a", ""), ("allow", None, ""), ("maybe", "a", "")]])
 def test_without_usable_rules_the_default_holds(spark, rules):
     pages = with_clashing_columns(literal_frame(spark, [("x://a/",), (None,)], "url string"))
     rules = literal_frame(spark, rules, RULES)

@@ -83,9 +83,8 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     keys = ["doc_id", *_GROUP, "digest"]
     rejected = judge_quality(docs, rules).where(~F.col("kept")).select(keys).distinct()
     rejected = materialize(rejected, work_folder(docs.sparkSession, "rejected"))
-    keyed = docs.select(
-        F.struct("*").alias("row"), "doc_id", *_group_columns(), digest_of(text_of()).alias("digest")
-    )
+    digest = digest_of(text_of()).alias("digest")
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", *_group_columns(), digest)
     kept = lookup(keyed, rejected, dict(zip(keys, keys)), "left_anti", nulls_match=True)
     return kept.select("row.*")
 
