@@ -6,6 +6,8 @@ but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tripyard.llm.quality import drop_low_quality
 from tripyard.llm.queries import TRAINING_TOKENIZER
 from tripyard.llm.secret_scan import mask_secrets
 from tripyard.llm.texts import text_of
+from tripyard.session import start_session
 from tripyard.sources.datasets import read_table
 from tripyard.storage import materialize, temporary_folder, work_folder
 
@@ -60,11 +63,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Only the last is kept: in the new folder ``output``, or else below ``spark.checkpoint.dir``.
+    """
     docs = read_table(spark, data_dir, "documents")
     *cleaning, (last_name, last) = STAGES
     with temporary_folder(spark, "corpus") as folder:
         for name, stage in cleaning:
             docs = materialize(stage(spark, docs, data_dir), f"{folder}/{name}")
-        return materialize(last(spark, docs, data_dir), work_folder(spark, last_name))
+        return materialize(last(spark, docs, data_dir), output or work_folder(spark, last_name))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    run(start_session(), **vars(parser.parse_args()))
