@@ -48,7 +48,7 @@ class BloomCascade:
             while count := held.count():
                 cascade = cascade._with_level(held, count * bits_per_key // 64 + 1)
                 passed = others.select(F.explode(cascade._passing(F.array("key"))).alias("key"))
-                mistaken = passed.subtract(held) if len(cascade.levels) == 1 else passed
+                mistaken = _unlisted(passed, held) if len(cascade.levels) == 1 else passed
                 held, others = materialize(mistaken, f"{folder}/{len(cascade.levels)}"), held
         return cascade
 
@@ -88,6 +88,13 @@ class BloomCascade:
         return BloomCascade((*self.levels, keys.sparkSession.sparkContext.broadcast(words)), probes)
 
 
+def _unlisted(keys: DataFrame, listed: DataFrame) -> DataFrame:
+    """The distinct keys that are not listed. Each task reduces a hot key to one row first."""
+    tagged = keys.selectExpr("key", "true AS is_other").union(listed.selectExpr("key", "false"))
+    verdicts = tagged.groupBy("key").agg(F.every("is_other").alias("is_other"))
+    return verdicts.where("is_other").select("key")
+
+
 def _filters_passed(keys: pa.Array, filters: list[np.ndarray], probes: int) -> np.ndarray:
     passed, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
     for level, words in enumerate(filters):
