@@ -13,7 +13,7 @@ from tests.support import assert_same_rows
 from tripyard.llm import near_duplicates, queries
 from tripyard.llm.components import connected_components
 from tripyard.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
-from tripyard.llm.weighted_minhash import ELEMENT, signature, weighted_jaccard
+from tripyard.llm.weighted_minhash import ELEMENT, common_weight, signature
 from tripyard.operators.frames import literal_frame
 
 
@@ -65,7 +65,9 @@ def test_samples_agree_as_often_as_the_sets_are_similar():
         other = one[100:].copy()
         other["weight"] *= chance.lognormal(sigma=scale, size=len(other))
         agreement = np.mean(signature(one, 4000) == signature(other, 4000))
-        assert agreement == pytest.approx(weighted_jaccard(one, other), abs=0.025)
+        common = common_weight(one, other)
+        union = one["weight"].sum() + other["weight"].sum() - common
+        assert agreement == pytest.approx(common / union, abs=0.025)
 
 
 def test_classes_are_those_of_all_pairs(spark, tangled, small_blocks, table_size):

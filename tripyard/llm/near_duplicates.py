@@ -5,8 +5,8 @@ and two texts of a bucket are linked if their exact weighted Jaccard similarity
 class is a connected component of the links.
 
 A bucket is not expanded into all its pairs. Its members are compared with one leader, which joins
-a family of any size with one comparison each. Only pairs that are then still in different classes,
-and that no bound rules out, are compared as well. The classes are those of comparing all pairs.
+a family of any size with one comparison each. Two followers of a leader are compared only if they
+are then still in different classes and a bound does not rule them out, so no link is lost.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tripyard.llm.components import connected_components, relabelled
 from tripyard.llm.shingle_weights import Weighting, weighted_sets
 from tripyard.llm.texts import digest_of, text_of
-from tripyard.llm.weighted_minhash import ELEMENT, band_keys, weighted_jaccard
+from tripyard.llm.weighted_minhash import ELEMENT, band_keys, common_weight
 from tripyard.operators.frames import is_small
 from tripyard.operators.joins import lookup
 from tripyard.storage import materialize, temporary_folder, work_folder
 
-# The members of a bucket meet in tiles of about this many a side, so no task gets all of them.
+# A leader's followers meet in tiles of about this many a side, so no task gets all of them.
 TILE_MEMBERS = 500
 # Weights are stored in single precision, so similarities are compared with this much slack.
 _SLACK = 1e-6
@@ -75,7 +75,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     if classes.where("first_is_tied").isEmpty():
         return kept.select("row.*")
     tied = F.col("first_is_tied").eqNullSafe(True)
-    one_each = kept.where(tied).groupBy("digest").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    least = F.min_by("row", F.to_json("row")).alias("row")
+    one_each = kept.where(tied).groupBy("digest").agg(least)
     return kept.where(~tied).select("row.*").union(one_each.select("row.*"))
 
 
@@ -119,17 +120,13 @@ def _components(sets: DataFrame, similarity: Similarity, folder: str) -> DataFra
     """The ``component`` of each ``node``, a digest, that is linked to another."""
     is_link = F.col("similarity") >= similarity.threshold - _SLACK
     members = materialize(_bucket_members(sets, similarity), f"{folder}/members")
-    followers = materialize(_with_leaders(members), f"{folder}/followers")
-    stars = followers.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    stars = materialize(_compared(stars, sets), f"{folder}/stars")
+    stars = materialize(_compared(_stars(members), sets), f"{folder}/stars")
     families = connected_components(stars.where(is_link), f"{folder}/star-steps")
     families = materialize(families, f"{folder}/families")
 
     placed = stars.select(F.col("a").alias("node"), F.col("b").alias("leader"), "*")
     placed = relabelled(relabelled(placed, "a", families), "b", families)
-    placed = placed.selectExpr("node", "leader", "similarity", "a AS family", "a != b AS apart")
     placed = materialize(placed, f"{folder}/placed")
-    placed = lookup(followers, placed, {"node": "node", "leader": "leader"}, "inner")
     rest = materialize(_open_pairs(placed, similarity.threshold), f"{folder}/rest")
     bridges = materialize(_compared(rest, sets), f"{folder}/bridges").where(is_link)
     if bridges.isEmpty():
@@ -149,65 +146,74 @@ def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.array(keys, pa.list_(pa.int64()))
 
     bucket = F.explode_outer(buckets("elements")).alias("bucket")
-    return sets.select(bucket, F.col("digest").alias("node"), "weight", "shared")
+    return sets.select(bucket, F.col("digest").alias("a"), F.expr("shared / weight AS typical"))
 
 
-def _with_leaders(members: DataFrame) -> DataFrame:
-    """The members but for each bucket's ``leader``: the one with the least text of its own."""
-    typical = F.struct(F.col("shared") / F.col("weight"), "node")
-    leaders = members.groupBy("bucket").agg(F.max(typical).node.alias("leader"), F.count("*"))
-    leaders = leaders.toDF("bucket", "leader", "size").where("size > 1")
-    return lookup(members, leaders, {"bucket": "bucket"}, "inner").where("node != leader")
+def _stars(members: DataFrame) -> DataFrame:
+    """Each member ``a`` of a bucket with its leader ``b``, which has the least text of its own."""
+    leader = F.max(F.struct("typical", "a")).a.alias("b")
+    leaders = members.groupBy("bucket").agg(leader, F.count("*").alias("size")).where("size > 1")
+    led = lookup(members, leaders, {"bucket": "bucket"}, "inner")
+    return led.where("a != b").select("a", "b").distinct()
 
 
 def _open_pairs(placed: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a bucket that are in different families and might be linked.
+    """The pairs of a leader's followers that are in different families and might be linked.
 
-    One of the two is ``apart`` from the leader's family. Their similarities to the leader differ
-    by at most their own distance, and they have at most their shared weights in common.
+    One of the two is ``apart`` from the leader's family. What they have in common lies ``inside``
+    the leader's weights, or in what else they share with any text, and each part is at most the
+    smaller of their two.
     """
+    followers = placed.selectExpr(
+        "leader",
+        """struct(
+            node, a AS family, a != b AS apart, weight_a AS weight,
+            common AS inside, shared_a - common AS outside
+        ) AS one""",
+    )
+    sizes = F.count_if("one.apart").alias("outsiders"), F.count("*").alias("everyone")
+    unsettled = followers.groupBy("leader").agg(*sizes).where("outsiders > 0 AND everyone > 1")
+    followers = lookup(followers, unsettled, {"leader": "leader"}, "inner")
 
     def tiles(count: str) -> Column:
         return F.ceil(F.col(count) / TILE_MEMBERS)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.select(
-            "bucket",
-            F.pmod(F.xxhash64("node"), tiles(own)).alias(f"{own}_tile"),
+            "leader",
+            F.pmod(F.xxhash64("one.node"), tiles(own)).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), tiles(other) - 1)).alias(f"{other}_tile"),
-            F.struct("node", "family", "apart", "similarity", "weight", "shared").alias(own),
+            F.col("one").alias(own),
         )
 
-    outsiders = placed.where("apart").groupBy("bucket").agg(F.count("*").alias("outsiders"))
-    placed = lookup(placed, outsiders, {"bucket": "bucket"}, "inner")
-    met = tiled(placed.where("apart"), "outsiders", "size").join(
-        tiled(placed, "size", "outsiders"), ["bucket", "outsiders_tile", "size_tile"]
+    met = tiled(followers.where("one.apart"), "outsiders", "everyone").join(
+        tiled(followers, "everyone", "outsiders"), ["leader", "outsiders_tile", "everyone_tile"]
     )
-    a, b, least = F.col("outsiders"), F.col("size"), threshold - 3 * _SLACK
-    common = F.least(a.shared, b.shared)
+    a, b = F.col("outsiders"), F.col("everyone")
+    common = F.least(a.inside, b.inside) + F.least(a.outside, b.outside)
     possible = met.where(
         (a.family != b.family)
         & (~b.apart | (a.node < b.node))
-        & (F.abs(a.similarity - b.similarity) <= 1 - least)
-        & (common >= least * (a.weight + b.weight - common))
+        & (common >= (threshold - 2 * _SLACK) * (a.weight + b.weight - common))
     )
     pairs = possible.select(a.node, b.node, a.family, b.family)
     return pairs.toDF("a", "b", "family_a", "family_b").distinct()
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the exact ``similarity`` of the texts ``a`` and ``b``."""
+    """Add the weights of the texts ``a`` and ``b``, their ``common`` weight and ``similarity``."""
 
     @F.arrow_udf("double")
-    def similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
-        values = map(weighted_jaccard, map(_elements, ones), map(_elements, others))
+    def common(ones: pa.Array, others: pa.Array) -> pa.Array:
+        values = map(common_weight, map(_elements, ones), map(_elements, others))
         return pa.array(list(values), pa.float64())
 
-    both = pairs
     for end in ("a", "b"):
-        elements = sets.select("digest", F.col("elements").alias(f"of_{end}"))
-        both = lookup(both, elements, {end: "digest"}, "inner")
-    return both.select(*pairs.columns, similarity("of_a", "of_b").alias("similarity"))
+        own = sets.toDF(*(f"{name}_{end}" for name in sets.columns))
+        pairs = lookup(pairs, own, {end: f"digest_{end}"}, "inner")
+    packed = "elements_a", "elements_b"
+    measured = pairs.withColumn("common", common(*packed)).drop(*packed)
+    return measured.selectExpr("*", "common / (weight_a + weight_b - common) AS similarity")
 
 
 def _elements(packed: pa.BinaryScalar) -> np.ndarray:

@@ -57,12 +57,14 @@ def band_keys(elements: np.ndarray, bands: int, band_size: int) -> np.ndarray:
     return combine(list(signature(elements, bands * band_size).reshape(-1, bands))).view(np.int64)
 
 
-def weighted_jaccard(one: np.ndarray, other: np.ndarray) -> float:
-    """The sum of the smaller weight of every key, over the sum of the larger."""
+def common_weight(one: np.ndarray, other: np.ndarray) -> float:
+    """The sum of the smaller weight of every key.
+
+    Over the sum of the larger, that is the weighted Jaccard similarity.
+    """
     places = np.searchsorted(other["key"], one["key"]).clip(max=len(other) - 1)
     smaller = np.minimum(one["weight"], other["weight"][places])
-    common = smaller[one["key"] == other["key"][places]].sum(dtype=float)
-    return common / (one["weight"].sum(dtype=float) + other["weight"].sum(dtype=float) - common)
+    return smaller[one["key"] == other["key"][places]].sum(dtype=float)
 
 
 def _uniforms(keys: np.ndarray, samples: int, count: int) -> list[np.ndarray]:
