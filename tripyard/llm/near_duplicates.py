@@ -96,7 +96,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         least = similarity.threshold - _SLACK
         sets = weighted_sets(distinct, count, size or 0, similarity.weighting, least)
         components = _components(materialize(sets, f"{folder}/sets"), similarity, folder)
-        return digests, materialize(_classes(copies, components), f"{results}/classes")
+        return digests, materialize(_classes(copies, components, folder), f"{results}/classes")
 
 
 def _copies(digests: DataFrame) -> DataFrame:
@@ -220,12 +220,12 @@ def _elements(packed: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(packed.as_buffer(), ELEMENT)
 
 
-def _classes(copies: DataFrame, components: DataFrame) -> DataFrame:
+def _classes(copies: DataFrame, components: DataFrame, folder: str) -> DataFrame:
     linked = lookup(copies, components, {"digest": "node"})
     linked = linked.where(F.col("component").isNotNull() | (F.col("rows") > 1))
     linked = linked.withColumn("component", F.coalesce("component", "digest"))
     totals = F.min("first").alias("first"), F.sum("rows").alias("class_size")
-    classes = linked.groupBy("component").agg(*totals)
+    classes = materialize(linked.groupBy("component").agg(*totals), f"{folder}/totals")
     return lookup(linked.select("digest", "component"), classes, {"component": "component"}).select(
         "digest",
         F.col("first.doc_id").alias("class_id"),
