@@ -37,7 +37,7 @@ TALLY_BYTES = 4 * 1024 * 1024
 # slot, and ``counts`` holds each text's number of shingles. In an answer, it holds frequencies.
 _LETTER = pa.schema(
     {
-        "tally": pa.int64(),
+        "tally": pa.int32(),
         "block": pa.binary(),
         "shingles": pa.binary(),
         "holders": pa.binary(),
@@ -77,7 +77,8 @@ def weighted_sets(
     ``shared`` with any other text. A text that shares less than ``min_shared`` of its weight is
     less similar than that to every other, and is left out.
     """
-    tallies = max(size // TALLY_BYTES + 1, shuffle_partitions(texts.sparkSession))
+    tasks = shuffle_partitions(texts.sparkSession)
+    tallies = tasks * (size // (TALLY_BYTES * tasks) + 1)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +90,8 @@ def weighted_sets(
 
     # Sorting makes a task that is run again cut the same blocks.
     letters = texts.sortWithinPartitions("digest").mapInArrow(post, from_arrow_schema(_LETTER))
-    answers = letters.groupBy("tally").applyInArrow(_answers, from_arrow_schema(_LETTER))
+    by_tally = letters.repartitionById(tasks, "tally").groupBy("tally")
+    answers = by_tally.applyInArrow(_answers, from_arrow_schema(_LETTER))
     return answers.groupBy("block").applyInArrow(assemble, from_arrow_schema(_SET))
 
 
