@@ -24,10 +24,10 @@ from tripyard.llm.secret_scan import (
     mask_secrets,
 )
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 # Kind, pattern, the group that is the secret, and its least length.
 BASE_PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-     r"([A-Za-z0-9+/_.=-]+)", 2, 12),
+    ("assign", rf"{ASSIGNMENT}([A-Za-z0-9+/_.=-]+)", 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 ]

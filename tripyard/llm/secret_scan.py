@@ -1,6 +1,6 @@
 """Finding and masking credentials, with one automaton for all rules.
 
-The rules are compiled once and broadcast. One pass over the bytes finds where the matches of every
+The rules are compiled before the job. One pass over the bytes finds where the matches of every
 rule end; only around those places do the rule's own automata settle where each begins. Documents
 are never shuffled.
 """
