@@ -61,6 +61,16 @@ def test_restored_files_have_their_lines_in_order_and_the_form_asked_for(
     assert {path.is_dir() for path in restored} == {in_pieces}
 
 
+@pytest.mark.parametrize("system", ["LocalFileSystem", "RawLocalFileSystem"])
+def test_pieces_are_joined_whether_or_not_the_storage_concatenates(spark, tmp_path, system):
+    for name in "abc":
+        (tmp_path / name).write_text(name)
+    using = {"fs.file.impl": f"org.apache.hadoop.fs.{system}", "fs.file.impl.disable.cache": "true"}
+    with session_settings(spark, using):
+        joined = storage.Storage(spark).join_files([str(tmp_path / name) for name in "abc"])
+    assert local_path(joined).read_text() == "abc"
+
+
 def test_restoring_replaces_no_file(spark, awkward_dir, tmp_path):
     existing = write_csv(tmp_path, GREEN, "2019-01", ["mine"])
     with pytest.raises(FileExistsError):

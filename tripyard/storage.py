@@ -140,20 +140,21 @@ class Storage:
 
         File systems that can relink blocks do so; on the others the bytes are copied.
         """
-        first, *rest = pieces
-        if not rest:
-            return first
-        system, located = self._resolve(first)
+        if len(pieces) == 1:
+            return pieces[0]
+        joined = f"{pieces[0]}.joined"
+        system, located = self._resolve(joined)
         if system.hasPathCapability(located, "fs.capability.paths.concat"):
-            sources = SparkContext._gateway.new_array(self._path, len(rest))
-            sources[:] = [self._path(piece) for piece in rest]
+            sources = SparkContext._gateway.new_array(self._path, len(pieces))
+            sources[:] = [self._path(piece) for piece in pieces]
+            self.touch(joined)
             system.concat(located, sources)
-            return first
-        with closing(system.create(self._path(f"{first}.joined"))) as joined:
+            return joined
+        with closing(system.create(located)) as target:
             for piece in pieces:
                 with closing(system.open(self._path(piece))) as stream:
-                    stream.transferTo(joined)
-        return f"{first}.joined"
+                    stream.transferTo(target)
+        return joined
 
     def set_modified(self, path: str, milliseconds: int) -> None:
         """Set the modification time of a file or folder."""
