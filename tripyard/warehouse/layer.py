@@ -97,10 +97,13 @@ class Layer:
     def declare_latest(self, table: str) -> None:
         """Point the catalog at a replaced table's latest version, whichever session wrote it."""
         if latest := self._latest_version(table):
-            self.drop(table)
-            self._declare(table, f"{self._versions(table)}/{latest.pop('folder')}", **latest)
+            # A partitioned table reads as empty until its partitions are known.
+            draft = f"draft_{uuid.uuid4().hex}"
+            self._declare(draft, f"{self._versions(table)}/{latest.pop('folder')}", **latest)
             if latest["partition_by"]:
-                self.spark.catalog.recoverPartitions(self.qualified(table))
+                self.spark.catalog.recoverPartitions(self.qualified(draft))
+            self.drop(table)
+            self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {self.qualified(table)}")
 
     def _declare(
         self,

@@ -49,7 +49,9 @@ def _run(count: DataFrame) -> tuple[int, int, int, int]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(number) for number in {n for j in jobs for n in j.stageIds}]
+    planned = map(tracker.getStageInfo, {number for job in jobs for number in job.stageIds})
+    # Spark may forget a skipped stage at once.
+    stages = [store.lastStageAttempt(s.stageId) for s in planned if s and s.numCompletedTasks]
     rows, size = sum(s.inputRecords() for s in stages), sum(s.inputBytes() for s in stages)
     return answer, files, rows, size
 
