@@ -21,6 +21,9 @@ from tripyard.llm.byte_vocabulary import ByteVocabulary, PreTokenizer
 from tripyard.llm.memo import Memo
 from tripyard.llm.texts import blockwise, text_of, utf8, with_fields
 
+# The encoder remembers pre-tokens across blocks, so larger ones would only take more memory.
+_BLOCK_BYTES = 512 * 1024
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``: the whole ``text`` as the ``tokenizers`` library encodes it.
@@ -30,7 +33,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``token_ids`` column is replaced. The file is read once, by the caller's process.
     """
     encoder = PrefixEncoder(ByteVocabulary.read(tokenizer_path))
-    ids = blockwise(lambda: encoder.encode_block, "array<int>", text_of())
+    ids = blockwise(encoder.encode_block, "array<int>", text_of(), _BLOCK_BYTES)
     return docs.withColumn("token_ids", ids)
 
 
@@ -59,7 +62,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         columns = {"token_ids": ids, "decoded": _decode_block(tokens, ids)}
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
-    results = blockwise(lambda: both, "token_ids array<int>, decoded string", text_of())
+    results = blockwise(both, "token_ids array<int>, decoded string", text_of(), _BLOCK_BYTES)
     return with_fields(docs, results)
 
 

@@ -7,14 +7,13 @@ words of each, and searches it backward for every benchmark window. Words are th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ from tripyard.llm.texts import (
 from tripyard.storage import materialize, work_folder
 
 WINDOW_WORDS = 10
-# A benchmark is broadcast in parts of about this many bytes, with one corpus pass for each.
+# A benchmark goes to the tasks in parts of about this many bytes, with one corpus pass for each.
 BENCHMARK_PART_BYTES = 8 * 1024 * 1024
 
 # Symbols of an index: 0 ends it, 1 ends a document, and words follow.
@@ -64,9 +63,8 @@ def find_contamination(
     words but is not listed. Without documents there are no rows, and without items no hits.
     """
     found = docs.select(F.struct("*").alias("row"))
-    for number, part in enumerate(_benchmark_parts(benchmark)):
-        search = partial(_with_windows, _findings, part, window)
-        findings = blockwise(search, _FINDINGS, text_of("row.text"))
+    for number, windows in enumerate(_benchmark_parts(benchmark, window)):
+        findings = blockwise(partial(_findings, windows), _FINDINGS, text_of("row.text"))
         if number:
             found = materialize(found, work_folder(docs.sparkSession, "contamination"))
             found = found.withColumn("more", findings)
@@ -87,22 +85,21 @@ def remove_contamination(
     and other columns stay; a clean, empty or null text is unchanged, and a text that was nothing
     but benchmark words is left without words.
     """
-    for number, part in enumerate(_benchmark_parts(benchmark)):
+    for number, windows in enumerate(_benchmark_parts(benchmark, window)):
         if number:
             docs = materialize(docs, work_folder(docs.sparkSession, "decontaminated"))
-        cut = partial(_with_windows, _cut_texts, part, window)
-        docs = with_new_text(docs, blockwise(cut, "string", text_of()))
+        docs = with_new_text(docs, blockwise(partial(_cut_texts, windows), "string", text_of()))
     return docs
 
 
-def _benchmark_parts(benchmark: DataFrame) -> Iterator[Broadcast]:
-    """The items in broadcasts of a checked size; there is always at least one."""
+def _benchmark_parts(benchmark: DataFrame, window: int) -> Iterator[_Windows]:
+    """The windows of the items, in parts of a checked size; there is always at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     parts = (size or 0) // BENCHMARK_PART_BYTES + 1
     for number in range(parts):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(part.toArrow())
+        yield _Windows.of(part.toArrow(), window)
 
 
 def _combined(one: Column, other: Column) -> Column:
@@ -146,10 +143,6 @@ class _Windows(NamedTuple):
         return cls(words.vocabulary, phrases, lists_by_owner(ids, numbers[order], len(phrases)))
 
 
-def _with_windows(work: Callable, part: Broadcast, window: int) -> partial:
-    return partial(work, _Windows.of(part.value, window))
-
-
 def _occurrences(windows: _Windows, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The window and the first word of every occurrence in a shard, in the order of the words."""
     index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _SEPARATOR))

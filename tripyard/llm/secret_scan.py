@@ -85,7 +85,7 @@ def mask_secrets(
 
 def _scanned(method: Callable, rules: Sequence[SecretRule], result_type: str) -> Column:
     work = partial(method, compiled_scanner(tuple(rules)))
-    return blockwise(lambda: work, result_type, text_of())
+    return blockwise(work, result_type, text_of())
 
 
 @cache

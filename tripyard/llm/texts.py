@@ -53,25 +53,26 @@ def with_new_text(docs: DataFrame, rewritten: Column) -> DataFrame:
 
 
 def blockwise(
-    start_task: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, text: Column
+    work: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    text: Column,
+    block_bytes: int | None = None,
 ) -> Column:
-    """Compute one value per text, a block at a time.
-
-    ``start_task`` is called once in each task, and returns the function that takes the blocks.
-    """
+    """Compute one value per text. Each block's values are handed back before the next is begun."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = start_task()
         for texts in batches:
-            yield pa.concat_arrays([work(texts[block]) for block in blocks(texts)])
+            yield from (work(texts[block]) for block in blocks(texts, block_bytes))
+            # The worker outlives the task, and would keep its largest buffers for good.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, result_type)(text)
 
 
-def blocks(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts, each of about ``BLOCK_BYTES`` plus at most one longer text."""
+def blocks(texts: pa.Array, size: int | None = None) -> list[slice]:
+    """Runs of whole texts, each of about ``size`` bytes plus at most one longer text."""
     _, offsets = utf8(texts)
-    firsts = run_starts(offsets[:-1] // BLOCK_BYTES).tolist()
+    firsts = run_starts(offsets[:-1] // (size or BLOCK_BYTES)).tolist()
     return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]
 
 

@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     model = open_model(tokenizer_path)
     work = partial(count_block, model, whole_tokens(model))
-    return docs.withColumn("n_tokens", blockwise(lambda: work, "long", text_of()))
+    return docs.withColumn("n_tokens", blockwise(work, "long", text_of()))
 
 
 class PieceModel:

@@ -35,7 +35,7 @@ def score_toxicity(
     row stays, whatever its other columns hold or repeat.
     """
     work = partial(_score_block, clause_grammar(weights), dict(insults))
-    scores = blockwise(lambda: work, "score double, matched_clauses long", text_of())
+    scores = blockwise(work, "score double, matched_clauses long", text_of())
     return with_fields(docs, scores)
 
 
