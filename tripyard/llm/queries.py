@@ -107,8 +107,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of their decoded text."""
-    path = tokenizer_file(TRAINING_TOKENIZER)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), path), path).select(
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer_file(TRAINING_TOKENIZER)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _sha256_of_list(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
