@@ -3,6 +3,7 @@
 import re
 import time
 from html import unescape
+from itertools import product
 
 import pytest
 
@@ -66,6 +67,35 @@ def test_entropy_alone_finds_the_template_of_each_host(spark, small_blocks, tabl
     assert_same_rows(found.select("text", "template_blocks"), expected)
 
 
+def test_adverts_that_no_host_repeats_are_known_from_other_hosts(spark, table_size):
+    def page(host, number):
+        story = prose((host, number), 10)
+        html = f"<div>Offer {number}</div><div>{story}</div><div>{host} notice {number}</div>"
+        return f"http://{host}/{number}", html, story
+
+    made = [page(f"site{site}.example", number) for site in range(12) for number in range(3)]
+    found = extract_main_text(pages(spark, [row[:2] for row in made]), trust_markup=False)
+    assert_same_rows(found.select("text", "template_blocks"), [(row[2], 2) for row in made])
+
+
+@pytest.mark.parametrize(
+    "layout", ["<div><h1>{}</h1>{}</div>", "<article><header>{}</header>{}</article>"]
+)
+def test_stories_that_many_hosts_print_are_kept(spark, layout):
+    rows, expected = [], []
+    for site, number in product(range(12), range(1, 4)):
+        story, byline = article(number)[:2], prose((site, number), 2)
+        rows.append((f"http://site{site}.example/", f"{layout.format(*story)}<div>{byline}</div>"))
+        expected.append("\n".join([*story, byline]))
+    assert_same_rows(extract_main_text(pages(spark, rows)).select("text"), zip(expected))
+
+
+def test_the_tree_needs_no_markup_on_hosts_of_a_few_dozen_pages(spark, large_dir):
+    found = queries.page_main_texts(spark, large_dir)
+    by_tree, by_markup = found.selectExpr("sum(template_blocks)", "sum(marked_blocks)").first()
+    assert by_tree > 0.99 * (by_tree + by_markup)
+
+
 def test_importance_blends_presentation_and_content(spark):
     bodies = ["<ul>a</ul>", "<ul>b</ul>", "<ol>c</ol>", "<ol>c</ol>"]
     tree = style_tree(pages(spark, [("x://h", body) for body in bodies]))

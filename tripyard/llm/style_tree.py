@@ -5,6 +5,9 @@ The outlines of a host's pages are merged into one tree. A node is important if
 that is unimportant throughout is the site's template, and is removed from each page. See Yi, Liu
 and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003).
 
+Adverts and notices take turns, so a small host may show each only once. They do recur on other
+hosts, so the entropy of the texts beside an article is also measured over the whole corpus.
+
 Pages are read twice and never grouped by host. Only counts of hashes are shuffled.
 """
 
@@ -28,6 +31,7 @@ from tripyard.storage import materialize, temporary_folder, work_folder
 
 # The text of an element is a leaf below it, with this name.
 _TEXT = "#text"
+_NODE_KEY = ("host", "node", "parent", "label")
 _PAGE_NODE = pa.schema(
     {
         "host": pa.string(),
@@ -35,6 +39,7 @@ _PAGE_NODE = pa.schema(
         "parent": pa.int64(),
         "label": pa.string(),
         "variants": pa.list_(pa.int64()),
+        "is_aside": pa.bool_(),
         "share": pa.float64(),
     }
 )
@@ -61,8 +66,10 @@ class TreeSettings:
     A branch is template if no node in it is more important than ``threshold``. A node must be in
     two pages and ``min_share`` of its host's to be judged, which bounds a host's tree by the size
     of its average page; any other is fully important. A text in ``template_pages`` pages is as
-    unimportant as one in all, which catches adverts that take turns. ``attenuation`` is the weight
-    of the children of a node that is always presented alike.
+    unimportant as one in all, which catches adverts that take turns. Pages of other hosts count
+    towards that, except where the text is in their longest element or in an ``article`` or
+    ``main``, as a syndicated story is. ``attenuation`` is the weight of the children of a node
+    that is always presented alike.
     """
 
     threshold: float = 0.3
@@ -77,7 +84,7 @@ def extract_main_text(
     """Add the main ``text`` of each page (``url``, ``html``): its blocks joined by line feeds.
 
     ``template_blocks`` counts the blocks that the host's tree removed. Entropy cannot recognise
-    reader comments, or anything on a host with few pages, so with ``trust_markup`` the blocks that
+    reader comments, or anything on a host with one page, so with ``trust_markup`` the blocks that
     the page itself marks as navigation, advert and the like go too, counted in ``marked_blocks``.
     The tree never removes all that is left: a host of copies keeps its article.
 
@@ -113,7 +120,10 @@ def style_tree(pages: DataFrame, settings: TreeSettings = TreeSettings()) -> Dat
         return pa.Table.from_pylist(_with_importance(nodes.to_pylist(), settings), _TREE)
 
     with temporary_folder(spark, "style-nodes") as folder:
-        nodes = materialize(_node_entropies(counts, settings).where("pages > 1"), folder)
+        variants = materialize(_variant_counts(counts), f"{folder}/variants")
+        roaming = materialize(_roaming_texts(variants), f"{folder}/roaming")
+        nodes = _node_entropies(lookup(variants, roaming, {"variant": "variant"}), settings)
+        nodes = materialize(nodes.where("pages > 1"), f"{folder}/nodes")
         sizes = nodes.where("parent IS NULL").selectExpr("host", "pages AS host_pages")
         nodes = lookup(nodes, sizes, {"host": "host"}, "inner")
         common = nodes.where(F.col("pages") >= settings.min_share * F.col("host_pages"))
@@ -128,53 +138,72 @@ def _page_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [
             (host, *node)
             for host, html in zip(block["host"].to_pylist(), block["html"].to_pylist())
-            for node in _nodes_of(read(host, html))
+            for node in _nodes_of(read(host, html), host)
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PAGE_NODE)))
 
 
-def _nodes_of(outline: Outline) -> Iterator[tuple]:
-    """Node, parent, label, variants and share among its siblings, of all that holds any text."""
+def _nodes_of(outline: Outline, host: str) -> Iterator[tuple]:
+    """The fields of ``_PAGE_NODE`` after the host, for all that holds any text.
+
+    A text is hashed with its kind of element, and without the host's name that a template fills in.
+    """
+    longest = max(outline.elements, key=lambda element: sum(map(len, element.texts)))
     below: dict[Element | None, list[tuple]] = defaultdict(list)
     for element in reversed(outline.elements):
         children = below.pop(element, [])
         if element.texts:
-            texts = list({node_id(0, text) for text in element.texts})
-            children.append((node_id(element.node, _TEXT), element.node, _TEXT, texts))
+            kind = node_id(0, element.label)
+            texts = list({node_id(kind, text.replace(host, "")) for text in element.texts})
+            is_aside = element is not longest and not element.is_content
+            children.append((node_id(element.node, _TEXT), element.node, _TEXT, texts, is_aside))
         if children:
             yield from ((*child, 1 / len(children)) for child in children)
-            style = node_id(0, "/".join(label for _, _, label, _ in children))
+            style = node_id(0, "/".join(label for _, _, label, *_ in children))
             parent = element.parent and element.parent.node
-            below[element.parent].append((element.node, parent, element.label, [style]))
+            below[element.parent].append((element.node, parent, element.label, [style], False))
     yield from ((*root, 1.0) for root in below[None])
 
 
-def _node_entropies(counts: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Per node, its ``pages``, ``variants``, summed ``share`` and ``own`` importance.
-
-    An element's own importance is the entropy of its presentations. A text leaf's is one minus the
-    mean entropy of each of its texts over the pages. Both are scaled to lie between 0 and 1.
-    """
-    node = ["host", "node", "parent", "label"]
+def _variant_counts(counts: DataFrame) -> DataFrame:
+    """Per node and variant, its ``n`` pages. ``pages`` and ``share`` count a page once per node."""
     once = (F.col("place") == 0).cast("long")
-    spread = counts.select(*node, "share", F.posexplode("variants").alias("place", "variant"))
-    variants = spread.groupBy(*node, "variant").agg(
+    spread = counts.select("*", F.posexplode("variants").alias("place", "variant"))
+    return spread.groupBy(*_NODE_KEY, "variant").agg(
         F.count("*").alias("n"),
+        F.count_if("is_aside").alias("asides"),
         F.sum(once).alias("pages"),
         F.sum(once * F.col("share")).alias("share"),
     )
+
+
+def _roaming_texts(variants: DataFrame) -> DataFrame:
+    """The texts that stand beside the articles of several hosts, and in how many pages."""
+    totals = F.sum("asides").alias("everywhere"), (F.min("host") < F.max("host")).alias("roams")
+    return variants.where("asides > 0").groupBy("variant").agg(*totals).where("roams").drop("roams")
+
+
+def _node_entropies(variants: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Per node, its ``pages``, ``variants``, summed ``share`` and ``own`` importance.
+
+    An element's own importance is the entropy of its presentations. A text leaf's is one minus the
+    mean entropy of each of its texts, over the host's pages or, if that is more, over all. Both
+    are scaled to lie between 0 and 1.
+    """
     enough = F.lit(settings.template_pages)
-    nodes = variants.groupBy(node).agg(
+    nodes = variants.groupBy(*_NODE_KEY).agg(
         F.sum("pages").alias("pages"),
         F.sum("share").alias("share"),
         F.count("*").alias("variants"),
         F.sum(F.col("n") * F.log("n")).alias("concentration"),
         F.avg(F.log(F.least("n", enough))).alias("spread"),
+        F.avg(F.log(F.least(F.greatest("n", "everywhere"), enough))).alias("corpus_spread"),
     )
-    content = F.try_divide("spread", F.log(F.least("pages", enough)))
+    in_host = F.try_divide("spread", F.log(F.least("pages", enough)))
+    content = F.greatest(in_host, F.try_divide("corpus_spread", F.log(enough)))
     presentation = F.try_divide("concentration", F.col("pages") * F.log("pages"))
     sameness = F.when(F.col("label") == _TEXT, content).otherwise(presentation)
-    return nodes.select(*node, "pages", "variants", "share", (1 - sameness).alias("own"))
+    return nodes.select(*_NODE_KEY, "pages", "variants", "share", (1 - sameness).alias("own"))
 
 
 def _with_importance(nodes: list[dict], settings: TreeSettings) -> list[dict]:
