@@ -8,7 +8,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, folded_words, odd_documents, prose, sha256, table
+from tests.llm.support import (
+    documents,
+    folded_words,
+    odd_documents,
+    prose,
+    sha256,
+    table,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, plan_of
 from tripyard.llm import decontamination, queries
 from tripyard.llm.decontamination import find_contamination, remove_contamination
@@ -96,6 +104,17 @@ def test_a_window_that_a_cut_creates_is_cut_too(spark):
     assert_same_rows(cut, [("Keep é  this.", 13), ("Clean.", 6), (None, 0), ("", 0)])
 
 
+@pytest.mark.parametrize("part_bytes", [1000, 6])
+def test_cuts_do_not_depend_on_how_the_benchmark_is_parted(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_PART_BYTES", part_bytes)
+    overlapping, nested = "x a b c d é", ["x a c d b y", "x c a b d y"]
+    docs = with_clashing_columns(documents(spark, [overlapping, *nested, "Clean.", None]))
+    cut = remove_contamination(docs, benchmark(spark, (1, "a b"), (2, "b c"), (3, "c d")))
+    expected = [("x  é", 4), ("x  y", 4), ("x  y", 4), ("Clean.", 6), (None, 0)]
+    assert cut.dtypes == docs.dtypes
+    assert_same_rows(cut.select("text", "n_chars"), expected)
+
+
 def test_odd_rows_and_items_have_defined_results(spark):
     docs = odd_documents(spark, f"{prose(0, 300_000)} the very end")
     items = benchmark(spark, (9, "very end"), (9, "very end"), (None, "the"), (4, None), (5, "?"))

@@ -7,7 +7,6 @@ words of each, and searches it backward for every benchmark window. Words are th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -28,8 +27,10 @@ from tripyard.llm.texts import (
     split_words,
     text_of,
     unpacked,
+    unpacked_with_text,
     with_new_text,
 )
+from tripyard.operators.frames import union_all
 from tripyard.storage import materialize, work_folder
 
 WINDOW_WORDS = 10
@@ -62,14 +63,7 @@ def find_contamination(
     null text has no words. An item without words matches nothing, and one with a null id hits
     words but is not listed. Without documents there are no rows, and without items no hits.
     """
-    found = docs.select(F.struct("*").alias("row"))
-    for number, windows in enumerate(_benchmark_parts(benchmark, window)):
-        findings = blockwise(partial(_findings, windows), _FINDINGS, text_of("row.text"))
-        if number:
-            found = materialize(found, work_folder(docs.sparkSession, "contamination"))
-            found = found.withColumn("more", findings)
-            findings = _combined(F.col("findings"), F.col("more"))
-        found = found.select("row", findings.alias("findings"))
+    found = _searched(docs, _benchmark_parts(benchmark), window)
     n_hit = F.aggregate(
         "findings.spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word
     )
@@ -85,21 +79,55 @@ def remove_contamination(
     and other columns stay; a clean, empty or null text is unchanged, and a text that was nothing
     but benchmark words is left without words.
     """
-    for number, windows in enumerate(_benchmark_parts(benchmark, window)):
+    parts = _benchmark_parts(benchmark)
+    if len(parts) > 1:
+        return _cut_in_passes(docs, parts, window)
+    cut = partial(_cut_texts, _Windows.of(parts[0].toArrow(), window))
+    return with_new_text(docs, blockwise(cut, "string", text_of()))
+
+
+def _searched(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """Each ``row`` with its ``findings`` over all parts of a benchmark."""
+    found = docs.select(F.struct("*").alias("row"))
+    for number, part in enumerate(parts):
+        search = partial(_findings, _Windows.of(part.toArrow(), window))
+        findings = blockwise(search, _FINDINGS, text_of("row.text"))
         if number:
-            docs = materialize(docs, work_folder(docs.sparkSession, "decontaminated"))
-        docs = with_new_text(docs, blockwise(partial(_cut_texts, windows), "string", text_of()))
-    return docs
+            found = materialize(found, work_folder(docs.sparkSession, "contamination"))
+            found = found.withColumn("more", findings)
+            findings = _combined(F.col("findings"), F.col("more"))
+        found = found.select("row", findings.alias("findings"))
+    return found
+
+
+def _cut_in_passes(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """Cut only once all parts are searched, as a cut for one would break the windows of another.
+
+    Each further pass reads just the texts that the one before it has cut.
+    """
+
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        cut = [replace_spans(text.as_py(), own.as_py(), "") for text, own in zip(texts, spans)]
+        return pa.array(cut, pa.string())
+
+    clean, is_hit = [], F.size("findings.spans") > 0
+    while True:
+        found = materialize(_searched(docs, parts, window), work_folder(docs.sparkSession, "cuts"))
+        clean.append(found.where(~is_hit).select("row.*"))
+        if found.where(is_hit).isEmpty():
+            return union_all(clean)
+        new = without(text_of("row.text"), "findings.spans").alias("new")
+        docs = unpacked_with_text(found.where(is_hit).select("row", new))
 
 
-def _benchmark_parts(benchmark: DataFrame, window: int) -> Iterator[_Windows]:
-    """The windows of the items, in parts of a checked size; there is always at least one."""
+def _benchmark_parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The distinct items, in parts of a checked size; there is always at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     parts = (size or 0) // BENCHMARK_PART_BYTES + 1
-    for number in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number)
-        yield _Windows.of(part.toArrow(), window)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [items.where(part == number) for number in range(parts)]
 
 
 def _combined(one: Column, other: Column) -> Column:

@@ -43,10 +43,15 @@ def unpacked(packed: DataFrame, record: Column) -> DataFrame:
 
 def with_new_text(docs: DataFrame, rewritten: Column) -> DataFrame:
     """Replace ``text`` where ``rewritten`` is not null, and ``n_chars``, if present, with it."""
-    packed = docs.select(F.struct("*").alias("row"), rewritten.alias("new"))
+    return unpacked_with_text(docs.select(F.struct("*").alias("row"), rewritten.alias("new")))
+
+
+def unpacked_with_text(packed: DataFrame) -> DataFrame:
+    """The fields of the struct ``row``, with the text in ``new`` where that is not null."""
+    fields = packed.schema["row"].dataType
     changed = F.col("row").withField("text", F.col("new"))
-    if "n_chars" in docs.columns:
-        length = F.length("new").cast(docs.schema["n_chars"].dataType)
+    if "n_chars" in fields.names:
+        length = F.length("new").cast(fields["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
     row = F.when(F.col("new").isNull(), F.col("row")).otherwise(changed)
     return packed.select(row.alias("row")).select("row.*")
