@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components, relabelled
+from tripyard.llm.screening import screen
 from tripyard.llm.shingle_weights import Weighting, weighted_sets
 from tripyard.llm.texts import digest_of, text_of
 from tripyard.llm.weighted_minhash import ELEMENT, band_keys, common_weight
-from tripyard.operators.frames import is_small
+from tripyard.operators.frames import union_all
 from tripyard.operators.joins import lookup
 from tripyard.storage import materialize, temporary_folder, work_folder
 
@@ -69,15 +70,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     _, classes = _classify(docs, similarity)
     keyed = docs.select(F.struct("*").alias("row"), digest_of(text_of()).alias("digest"))
-    judged = lookup(keyed, classes, {"digest": "digest"})
+    alone, suspects = screen(keyed, classes, ["digest"])
+    judged = lookup(suspects, classes, {"digest": "digest"})
     is_first = F.col("has_first") & F.col("row.doc_id").eqNullSafe(F.col("class_id"))
     kept = judged.where(F.col("class_size").isNull() | is_first)
-    if classes.where("first_is_tied").isEmpty():
-        return kept.select("row.*")
     tied = F.col("first_is_tied").eqNullSafe(True)
-    least = F.min_by("row", F.to_json("row")).alias("row")
-    one_each = kept.where(tied).groupBy("digest").agg(least)
-    return kept.where(~tied).select("row.*").union(one_each.select("row.*"))
+    parts = [alone, kept.where(~tied)]
+    if not classes.where(tied).isEmpty():
+        least = F.min_by("row", F.to_json("row")).alias("row")
+        parts.append(kept.where(tied).groupBy("digest").agg(least))
+    return union_all(part.select("row") for part in parts).select("row.*")
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -91,8 +93,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     with temporary_folder(spark, "duplicates") as folder:
         copies = materialize(_copies(digests), f"{folder}/copies")
         count, size = copies.agg(F.count("*"), F.sum("bytes")).first()
-        copied = materialize(copies.where("rows > 1").select("digest"), f"{folder}/copied")
-        distinct = _distinct_texts(texts.select("digest", "text"), copied)
+        distinct = _distinct_texts(texts.select("digest", "text"), copies.where("rows > 1"))
         least = similarity.threshold - _SLACK
         sets = weighted_sets(distinct, count, size or 0, similarity.weighting, least)
         components = _components(materialize(sets, f"{folder}/sets"), similarity, folder)
@@ -108,12 +109,9 @@ def _copies(digests: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(texts: DataFrame, copied: DataFrame) -> DataFrame:
-    """Each text once. While the list of copied texts is small, only those are shuffled."""
-    if not is_small(copied):
-        return texts.distinct()
-    on = {"digest": "digest"}
-    once = lookup(texts, copied, on, "left_anti")
-    return once.union(lookup(texts, copied, on, "left_semi").distinct())
+    """Each text once. Only those that may be among the ``copied`` are shuffled."""
+    once, suspects = screen(texts, copied, ["digest"])
+    return once.union(suspects.distinct())
 
 
 def _components(sets: DataFrame, similarity: Similarity, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm import quantile_sketch
+from tripyard.llm.screening import screen
 from tripyard.llm.texts import digest_of, text_of
 from tripyard.operators.joins import lookup
 from tripyard.storage import materialize, work_folder
@@ -79,14 +80,18 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, unchanged and with all their columns."""
+    """The rows that :func:`judge_quality` keeps, unchanged and with all their columns.
+
+    Only the texts that a bitmap of the rejected ones does not clear are joined with that list.
+    """
     keys = ["doc_id", *_GROUP, "digest"]
     rejected = judge_quality(docs, rules).where(~F.col("kept")).select(keys).distinct()
     rejected = materialize(rejected, work_folder(docs.sparkSession, "rejected"))
     digest = digest_of(text_of()).alias("digest")
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", *_group_columns(), digest)
-    kept = lookup(keyed, rejected, dict(zip(keys, keys)), "left_anti", nulls_match=True)
-    return kept.select("row.*")
+    cleared, suspects = screen(keyed, rejected, keys)
+    kept = lookup(suspects, rejected, dict(zip(keys, keys)), "left_anti", nulls_match=True)
+    return cleared.union(kept).select("row.*")
 
 
 def text_counts(text: Column) -> Column:
