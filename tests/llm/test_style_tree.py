@@ -67,6 +67,36 @@ def test_entropy_alone_finds_the_template_of_each_host(spark, small_blocks, tabl
     assert_same_rows(found.select("text", "template_blocks"), expected)
 
 
+def test_the_menu_of_a_small_section_goes_however_large_its_host(spark):
+    stories = [prose(n, 10) for n in range(1200)]
+    menus = ["<ul><li>Chess<li>Go</ul>"] * 10 + [""] * 1190
+    rows = [("x://h", f"{menu}<div>{story}</div>") for menu, story in zip(menus, stories)]
+    found = extract_main_text(pages(spark, rows), trust_markup=False)
+    assert_same_rows(found.select("text"), zip(stories))
+
+
+def test_rare_content_inside_the_template_is_kept(spark):
+    rows, expected = [], []
+    for leads, number in product((1, 5), range(600)):
+        story, lead = prose(number, 10), prose((leads, number), 6) if number < leads else ""
+        top = f"<div><ul><li>Home<li>News</ul><section>{lead}</section></div>"
+        rows.append((f"x://site{leads}", f"{top}<div>{story}</div>"))
+        expected.append((f"{lead}\n{story}".strip(), 2))
+    found = extract_main_text(pages(spark, rows), trust_markup=False)
+    assert_same_rows(found.select("text", "template_blocks"), expected)
+
+
+def test_a_large_template_is_looked_up_page_by_page(spark, monkeypatch, table_size):
+    monkeypatch.setattr("tripyard.llm.style_tree.LISTED_NODES", 2)
+    numbers = [1, *range(1, 41)]
+    rows = [("x://large", unlabelled_page(n)) for n in numbers] + [("x://large", None)]
+    rows += [("x://small", f"<ul>Home</ul>{word}") for word in "ab"] + [(None, "c")]
+    expected = [("\n".join(article(n)), 5) for n in numbers]
+    expected += [("", 0), ("a", 1), ("b", 1), ("c", 0)]
+    found = extract_main_text(pages(spark, rows), trust_markup=False)
+    assert_same_rows(found.select("text", "template_blocks"), expected)
+
+
 def test_adverts_that_no_host_repeats_are_known_from_other_hosts(spark, table_size):
     def page(host, number):
         story = prose((host, number), 10)
@@ -104,6 +134,13 @@ def test_importance_blends_presentation_and_content(spark):
     assert_same_rows(found, [("ul", 0.9, False), ("ol", 0.0, True), ("", root, False)])
 
 
+def test_importance_rises_through_every_level_of_a_deep_tree(spark):
+    tree = style_tree(pages(spark, [("x://h", "<div>" * 20 + word) for word in "ab"]))
+    found = sorted(tree.select("importance", "is_template").collect(), reverse=True)
+    assert [row.importance for row in found] == pytest.approx([0.9**n for n in range(22)])
+    assert not any(row.is_template for row in found)
+
+
 def test_the_query_returns_each_article(spark, medium_dir):
     expected = []
     for page_id, url, html in (row.values() for row in table(medium_dir, "pages")):

@@ -8,7 +8,9 @@ and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003).
 Adverts and notices take turns, so a small host may show each only once. They do recur on other
 hosts, so the entropy of the texts beside an article is also measured over the whole corpus.
 
-Pages are read twice and never grouped by host. Only counts of hashes are shuffled.
+Neither pages nor trees are grouped by host. Pages are read twice and only counts of hashes are
+shuffled, unless a host's template is too large to hand to each of its pages: those are read once
+more, and joined with their own part of it.
 """
 
 from __future__ import annotations
@@ -16,22 +18,26 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripyard.llm.page_outline import Element, Outline, OutlineReader, node_id
-from tripyard.llm.texts import blocks, text_of, unpacked
+from tripyard.llm.texts import blocks, digest_of, text_of, unpacked
 from tripyard.llm.url_filter import host_of
 from tripyard.operators.joins import lookup
 from tripyard.storage import materialize, temporary_folder, work_folder
 
+# A template of more nodes is looked up page by page. That does not change any result.
+LISTED_NODES = 1000
+
 # The text of an element is a leaf below it, with this name.
 _TEXT = "#text"
 _NODE_KEY = ("host", "node", "parent", "label")
+_SAME_HOST = {"host": "host"}
+_SAME_NODE = {"host": "host", "node": "node"}
 _PAGE_NODE = pa.schema(
     {
         "host": pa.string(),
@@ -43,17 +49,6 @@ _PAGE_NODE = pa.schema(
         "share": pa.float64(),
     }
 )
-_TREE = pa.schema(
-    {
-        "host": pa.string(),
-        "node": pa.int64(),
-        "parent": pa.int64(),
-        "label": pa.string(),
-        "pages": pa.int64(),
-        "importance": pa.float64(),
-        "is_template": pa.bool_(),
-    }
-)
 _EXTRACT = pa.schema(
     {"text": pa.string(), "template_blocks": pa.int64(), "marked_blocks": pa.int64()}
 )
@@ -63,17 +58,15 @@ _EXTRACT = pa.schema(
 class TreeSettings:
     """How a style tree tells template from content.
 
-    A branch is template if no node in it is more important than ``threshold``. A node must be in
-    two pages and ``min_share`` of its host's to be judged, which bounds a host's tree by the size
-    of its average page; any other is fully important. A text in ``template_pages`` pages is as
-    unimportant as one in all, which catches adverts that take turns. Pages of other hosts count
-    towards that, except where the text is in their longest element or in an ``article`` or
-    ``main``, as a syndicated story is. ``attenuation`` is the weight of the children of a node
-    that is always presented alike.
+    A branch is template if no node in it is more important than ``threshold``. A node that is in
+    one page only has nothing to be compared with: it is fully important, and no branch that holds
+    it is template. A text in ``template_pages`` pages is as unimportant as one in all, which
+    catches adverts that take turns. Pages of other hosts count towards that, except where the text
+    is in their longest element or in an ``article`` or ``main``, as a syndicated story is.
+    ``attenuation`` is the weight of the children of a node that is always presented alike.
     """
 
     threshold: float = 0.3
-    min_share: float = 0.01
     template_pages: int = 10
     attenuation: float = 0.9
 
@@ -92,9 +85,7 @@ def extract_main_text(
     Pages are read whole, repeated rows each count, every row stays, and earlier columns of those
     three names are replaced.
     """
-    template = style_tree(pages, settings).where("is_template").groupBy("host")
-    template = template.agg(F.collect_list("node").alias("template"))
-    template = materialize(template, work_folder(pages.sparkSession, "templates"))
+    template = style_tree(pages, settings).where("is_template").select("host", "node")
     hosted = pages.select(F.struct("*").alias("row"), host_of("url").alias("host"))
 
     @F.arrow_udf(from_arrow_schema(_EXTRACT))
@@ -106,31 +97,52 @@ def extract_main_text(
         )
         return pa.array(results, pa.struct(_EXTRACT), size=len(hosts))
 
-    joined = lookup(hosted, template, {"host": "host"})
+    joined = _with_templates(hosted, template)
     return unpacked(joined, extract("host", text_of("row.html"), "template"))
 
 
 def style_tree(pages: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
-    """Each host's judged nodes, with their ``importance`` and whether each ``is_template``."""
+    """All nodes of each host, with their ``importance`` and whether each ``is_template``."""
     spark = pages.sparkSession
     sources = pages.select(host_of("url").alias("host"), text_of("html").alias("html"))
     counts = sources.where("host != ''").mapInArrow(_page_nodes, from_arrow_schema(_PAGE_NODE))
-
-    def judge(nodes: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_with_importance(nodes.to_pylist(), settings), _TREE)
-
     with temporary_folder(spark, "style-nodes") as folder:
         variants = materialize(_variant_counts(counts), f"{folder}/variants")
         roaming = materialize(_roaming_texts(variants), f"{folder}/roaming")
         nodes = _node_entropies(lookup(variants, roaming, {"variant": "variant"}), settings)
-        nodes = materialize(nodes.where("pages > 1"), f"{folder}/nodes")
-        sizes = nodes.where("parent IS NULL").selectExpr("host", "pages AS host_pages")
-        nodes = lookup(nodes, sizes, {"host": "host"}, "inner")
-        common = nodes.where(F.col("pages") >= settings.min_share * F.col("host_pages"))
-        tree = common.groupBy("host").applyInArrow(judge, from_arrow_schema(_TREE))
+        tree = _with_importance(materialize(nodes, f"{folder}/nodes"), settings, folder)
         return materialize(tree, work_folder(spark, "style-tree"))
 
 
+def _with_templates(hosted: DataFrame, template: DataFrame) -> DataFrame:
+    """Add a list ``template`` that has, of its host's template nodes, at least those in a page."""
+    folder = work_folder(hosted.sparkSession, "templates")
+    listed = F.collect_set("node").alias("template")
+    large = template.groupBy("host").count().where(F.col("count") > LISTED_NODES)
+    large = materialize(large.select("host"), f"{folder}/large")
+    of_hosts = lookup(template, large, _SAME_HOST, "left_anti").groupBy("host").agg(listed)
+    of_hosts = materialize(of_hosts, f"{folder}/hosts")
+    if large.isEmpty():
+        return lookup(hosted, of_hosts, _SAME_HOST)
+
+    @F.arrow_udf("array<long>")
+    def leaves(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+        """All texts of a template branch are template themselves, so they stand for it."""
+        read = OutlineReader().read
+        outlines = (read(host.as_py(), html.as_py()) for host, html in zip(hosts, htmls))
+        found = ([node_id(e.node, _TEXT) for e in one.elements if e.texts] for one in outlines)
+        return pa.array(found, pa.list_(pa.int64()), size=len(hosts))
+
+    html = text_of("row.html")
+    keyed = lookup(hosted, large, _SAME_HOST, "left_semi").withColumn("digest", digest_of(html))
+    nodes = keyed.select("host", "digest", F.explode_outer(leaves("host", html)).alias("node"))
+    nodes = lookup(materialize(nodes, f"{folder}/leaves"), template, _SAME_NODE, "left_semi")
+    of_pages = materialize(nodes.groupBy("host", "digest").agg(listed), f"{folder}/pages")
+    by_page = lookup(keyed, of_pages, {**_SAME_HOST, "digest": "digest"}).drop("digest")
+    by_host = lookup(lookup(hosted, large, _SAME_HOST, "left_anti"), of_hosts, _SAME_HOST)
+    return by_host.unionByName(by_page)
+
+
 def _page_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per page and node, with the hashes of its presentation or of its texts."""
     read = OutlineReader().read
@@ -206,22 +218,51 @@ def _node_entropies(variants: DataFrame, settings: TreeSettings) -> DataFrame:
     return nodes.select(*_NODE_KEY, "pages", "variants", "share", (1 - sameness).alias("own"))
 
 
-def _with_importance(nodes: list[dict], settings: TreeSettings) -> list[dict]:
-    """Blend each node's own importance with that of its children, from the leaves up."""
-    children = defaultdict(list)
-    for node in sorted(nodes, key=itemgetter("node")):
-        children[node["parent"]].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down += children[node["node"]]
-    for node in reversed(top_down):
-        below = children[node["node"]]
-        dullness = sum(child["share"] * (1 - child["importance"]) for child in below)
-        weight = 0 if node["label"] == _TEXT else settings.attenuation ** node["variants"]
-        node["importance"] = (1 - weight) * node["own"] + weight * (1 - dullness / node["pages"])
-        is_dull = node["importance"] <= settings.threshold
-        node["is_template"] = is_dull and all(child["is_template"] for child in below)
-    return top_down
+def _with_importance(nodes: DataFrame, settings: TreeSettings, folder: str) -> DataFrame:
+    """Blend each node's own importance with that of its children, from the leaves up.
+
+    Dullness is one minus importance. A node's is its own times one minus its ``weight``, plus that
+    of each child times the weight and the child's mean share of the node.
+    """
+    is_lone = F.col("pages") == 1
+    attenuated = F.pow(F.lit(settings.attenuation), "variants")
+    weight = F.when(F.col("label") == _TEXT, 0.0).otherwise(attenuated)
+    own = F.when(is_lone, 0.0).otherwise((1 - weight) * (1 - F.col("own")))
+    parents = nodes.select("host", "node", (weight / F.col("pages")).alias("per_share"))
+    linked = lookup(nodes, parents, {**_SAME_HOST, "parent": "node"})
+    dullness = _branch_sums(linked, own, F.col("share") * F.col("per_share"), f"{folder}/dullness")
+    rated = lookup(nodes, dullness, _SAME_NODE).withColumn("importance", 1 - F.col("total"))
+    rated = materialize(rated.select(*_NODE_KEY, "pages", "importance"), f"{folder}/rated")
+
+    is_important = is_lone | (F.col("importance") > settings.threshold)
+    important = _branch_sums(rated, is_important.cast("long"), F.lit(1), f"{folder}/important")
+    judged = lookup(rated, important, _SAME_NODE)
+    return judged.withColumn("is_template", F.col("total") == 0).drop("total")
+
+
+def _branch_sums(nodes: DataFrame, value: Column, factor: Column, folder: str) -> DataFrame:
+    """Per node, a ``total``: its ``value``, plus each child's total times that child's ``factor``.
+
+    In each pass a node hands what it has gathered to the ancestor ``above`` it, and then points
+    twice as far up. So trees of depth ``d`` take ``log2(d)`` passes, and no task holds a tree.
+    """
+    start = F.col("parent").alias("above"), value.alias("total"), factor.alias("factor")
+    sums, reach = materialize(nodes.select("host", "node", *start), f"{folder}/1"), 1
+    while not (rising := sums.where("above IS NOT NULL")).isEmpty():
+        further = rising.selectExpr("host", "node", "above AS next", "factor AS next_factor")
+        kept = lookup(sums, further, {**_SAME_HOST, "above": "node"}).selectExpr(
+            "host", "node", "next AS above", "total", "factor * next_factor AS factor"
+        )
+        handed = rising.selectExpr("host", "above AS node", "total * factor AS total")
+        both = kept.unionByName(handed, allowMissingColumns=True)
+        gathered = both.groupBy("host", "node").agg(
+            F.max("above").alias("above"),
+            F.sum("total").alias("total"),
+            F.max("factor").alias("factor"),
+        )
+        reach *= 2
+        sums = materialize(gathered, f"{folder}/{reach}")
+    return sums.select("host", "node", "total")
 
 
 def _main_text(outline: Outline, template: set[int], trust_markup: bool) -> tuple[str, int, int]:
