@@ -60,6 +60,16 @@ def test_insults_and_their_stems_are_learned_but_not_a_copied_text(spark, small_
     assert [row.score > 0.3 for row in score_toxicity(new, insults).collect()] == [1, 1, 0]
 
 
+def test_a_weak_insult_is_learned_beside_any_number_of_stronger_terms(spark, table_size):
+    copied = [f"{prose('copied', 60_000)} {n}" for n in range(4)]
+    varied = [f"{prose(n, letters=4)} zörk" for n in range(3)]
+    texts = [text.replace("\n", " ") for text in [*copied, *varied, "A kind word."]]
+    marks = [(n, int(n < 7)) for n in range(len(texts))]
+    insults = learn_insults(documents(spark, texts), labels(spark, marks))
+    firsts = sorted(set(prose("copied", 60_000).split()))[:3]
+    assert insults == ENGLISH_INSULTS | dict.fromkeys(firsts, 4 / 6) | {"zörk": 3 / 5}
+
+
 def test_held_out_documents_are_judged_well(spark, large_dir):
     found = {row.doc_id: row for row in queries.toxicity_scores(spark, large_dir).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 4 == 2) for n, row in found.items())

@@ -7,15 +7,15 @@ also covers the inflections that the labels did not show.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.texts import Words, blocks, run_starts, split_words, text_of
+from tripyard.llm.texts import Words, blocks, digest_of, run_starts, split_words, text_of
+from tripyard.operators.joins import lookup
 from tripyard.storage import materialize, temporary_folder
 
 # Common English insults. Most have innocent uses, so one is too weak to count without a target.
@@ -26,8 +26,6 @@ ENGLISH_INSULTS = dict.fromkeys(
 )
 # Labelled rows beyond this many, chosen by a hash of their id, are not learned from.
 MAX_TRAINING_ROWS = 30_000
-# The most terms that a lexicon is chosen from.
-MAX_TERMS = 50_000
 
 _STEM_LENGTHS = (5, 7)
 _MIN_TOXIC_TEXTS = 3
@@ -54,13 +52,13 @@ def learn_insults(
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = texts.select(text_of().alias("text"), "toxic").distinct()
     with temporary_folder(docs.sparkSession, "insults") as folder:
-        texts = materialize(texts, folder)
+        texts = materialize(texts, f"{folder}/texts")
         if texts.select("toxic").distinct().count() < 2:
             return dict(ENGLISH_INSULTS)
-        candidates = _candidates(texts)
-        votes = texts.where("toxic").mapInArrow(partial(_votes, candidates), "term string")
-        chosen = [row.term for row in votes.groupBy("term").count().where("count > 1").collect()]
-    return ENGLISH_INSULTS | {term: candidates[term] for term in sorted(chosen)}
+        candidates = materialize(_candidates(texts), f"{folder}/candidates")
+        votes = _votes(texts.where("toxic"), candidates)
+        chosen = votes.groupBy("term", "strength").count().where("count > 1").collect()
+    return ENGLISH_INSULTS | {row.term: row.strength for row in sorted(chosen)}
 
 
 def clause_words(texts: pa.Array) -> Words:
@@ -86,13 +84,12 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater(pc.utf8_length(vocabulary), length), stems, None)
 
 
-def _candidates(texts: DataFrame) -> dict[str, float]:
+def _candidates(texts: DataFrame) -> DataFrame:
     counts = texts.mapInArrow(_term_counts, "term string, toxic long, texts long")
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("n"))
     rated = totals.withColumn("strength", F.col("toxic") / (F.col("n") + _PRIOR_CLEAN_TEXTS))
     likely = rated.where((rated.toxic >= _MIN_TOXIC_TEXTS) & (rated.strength >= _MIN_STRENGTH))
-    best = likely.orderBy(F.desc("strength"), "term").take(MAX_TERMS)
-    return {row.term: row.strength for row in best}
+    return likely.select("term", "strength")
 
 
 def _distinct_pairs(owners: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,14 +120,22 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(counts).drop_null()
 
 
-def _votes(
-    candidates: Mapping[str, float], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The strongest terms of each text. Candidates come strongest first."""
-    names = pa.array(candidates, pa.string())
+def _word_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text and distinct word, its terms. ``form`` is 0 for the word and counts its stems."""
     for block in (batch[part] for batch in batches for part in blocks(batch["text"])):
         vocabulary, owners, ids = _words_of_texts(block["text"])
-        numbers = best_terms(vocabulary, candidates)[1][ids]
-        owners, numbers = _distinct_pairs(owners[numbers >= 0], numbers[numbers >= 0])
-        places = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        yield pa.record_batch({"term": names.take(numbers[places < _VOTES_PER_TEXT])})
+        words = {"digest": block["digest"].take(owners), "word": ids}
+        for form, terms in enumerate(_terms(vocabulary)):
+            named = {"form": np.full(len(ids), form), "term": terms.take(ids).cast(pa.string())}
+            yield pa.record_batch(words | named).drop_null()
+
+
+def _votes(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The strongest terms of each text, to which a word contributes only its own strongest."""
+    texts = texts.select("text", digest_of(F.col("text")).alias("digest"))
+    terms = texts.mapInArrow(_word_terms, "digest binary, word long, form long, term string")
+    rated = lookup(terms, candidates, {"term": "term"}, "inner")
+    best = F.max_by(F.struct("term", "strength"), F.struct("strength", -F.col("form")))
+    offered = rated.groupBy("digest", "word").agg(best.alias("best")).select("digest", "best.*")
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("strength"), "term"))
+    return offered.distinct().withColumn("place", place).where(F.col("place") <= _VOTES_PER_TEXT)
