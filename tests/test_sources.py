@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import (
+    assert_matches_sql,
     assert_parsed_by_many_tasks,
     assert_same_rows,
     csv_line,
@@ -20,6 +21,7 @@ from tests.support import (
 from tripyard import storage
 from tripyard.ingest import queries
 from tripyard.ingest.database import FileRefused, ingest_month
+from tripyard.ingest.equivalent_sql import CONVERTED_GREEN_TRIPS
 from tripyard.months import Month
 from tripyard.operators.frames import literal_frame
 from tripyard.services import GREEN, YELLOW
@@ -29,6 +31,8 @@ from tripyard.sources.datasets import read_table
 from tripyard.sources.jdbc import Database
 from tripyard.sources.monthly_files import TripFiles, find_files
 from tripyard.sources.unpacking import LineCounts, unpack
+from tripyard.warehouse.equivalent_sql import EXTERNAL_CSV_ROWS
+from tripyard.warehouse.queries import external_csv_table
 
 FILE_CONTENTS = """
     SELECT source_file, header_text || chr(10)
@@ -71,6 +75,14 @@ def test_pieces_are_joined_whether_or_not_the_storage_concatenates(spark, tmp_pa
     assert local_path(joined).read_text() == "abc"
 
 
+def test_queries_read_large_months_without_joining_their_pieces(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(archive, "LINES_PER_PACKER", 5)
+    monkeypatch.setattr(storage.Storage, "join_files", lambda *_: pytest.fail("pieces were joined"))
+    converted = queries.convert_csv_to_parquet(spark, awkward_dir)
+    assert_matches_sql(converted, CONVERTED_GREEN_TRIPS, awkward_dir)
+    assert_matches_sql(external_csv_table(spark, awkward_dir), EXTERNAL_CSV_ROWS, awkward_dir)
+
+
 def test_restoring_replaces_no_file(spark, awkward_dir, tmp_path):
     existing = write_csv(tmp_path, GREEN, "2019-01", ["mine"])
     with pytest.raises(FileExistsError):

@@ -62,7 +62,7 @@ def load_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
     months = [Month(2019, 1), Month(2019, 2), Month(2019, 1)]
     landing = Landing(Layer.private(spark, "landing"), GREEN)
     runs = []
-    with Archive.open(spark, data_dir).only(GREEN, months).restored() as folder:
+    with Archive.open(spark, data_dir).only(GREEN, months).restored(in_pieces=True) as folder:
         for run_no, month in enumerate(months, start=1):
             load = load_month(landing.layer, folder, GREEN.name, month.year, month.month)
             staged, landed = landing.staged_rows().count(), landing.rows().count()
@@ -94,7 +94,7 @@ def landing_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_all_files(spark: SparkSession, data_dir: str, service: Service) -> Landing:
     """All months are merged at once, which equals their scheduled runs one after another."""
     landing = Landing(Layer.private(spark, "landing"), service)
-    with Archive.open(spark, data_dir).only(service).restored() as folder:
+    with Archive.open(spark, data_dir).only(service).restored(in_pieces=True) as folder:
         landing.load_folder(folder)
     return landing
 
@@ -105,10 +105,10 @@ def reload_republished_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(service: Service) -> DataFrame:
         landing = Landing(layer, service)
-        with first_versions.only(service).restored() as folder:
+        with first_versions.only(service).restored(in_pieces=True) as folder:
             landing.load_folder(folder)
         for releases in Archive.releases(spark, data_dir, service):
-            with releases.restored() as folder:
+            with releases.restored(in_pieces=True) as folder:
                 stored = {file.name: file for file in find_files(spark, folder, service)}
                 for outcome in landing.load([stored[file.name] for file in releases.files]):
                     log.info("a new version was published: %s", outcome)
@@ -125,7 +125,7 @@ def backfill_landing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     services = [service.name for service in SERVICES]
     layer, archive = Layer.private(spark, "landing"), Archive.open(spark, data_dir)
     earlier = sorted({file.month for file in archive.files if file.month < first})
-    with archive.restored() as folder:
+    with archive.restored(in_pieces=True) as folder:
         load_services(layer, folder, services, earlier)
         loads = backfill(layer, folder, services, first, last)
     return literal_frame(
@@ -154,7 +154,7 @@ def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the green files of 2019 to 2021 to Parquet, and read all outputs back."""
-    with Archive.open(spark, data_dir).only(GREEN).restored() as folder:
+    with Archive.open(spark, data_dir).only(GREEN).restored(in_pieces=True) as folder:
         target = work_folder(spark, "lake")
         conversions = convert_years(spark, folder, target, GREEN.name, [2019, 2020, 2021])
     return read_converted(spark, GREEN, conversions)
@@ -190,13 +190,13 @@ def align_to_first_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all files of both services as typed trips, setting unfit lines aside."""
-    folder = Archive.open(spark, data_dir).restore(work_folder(spark, "csv"))
+    folder = Archive.open(spark, data_dir).restore(work_folder(spark, "csv"), in_pieces=True)
     return inspection.read_with_quarantine(spark, folder, work_folder(spark, "quarantine"))
 
 
 def audit_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence, lines and size of both services' files from 2019-01 to 2021-07."""
-    folder = Archive.open(spark, data_dir).restore(work_folder(spark, "csv"))
+    folder = Archive.open(spark, data_dir).restore(work_folder(spark, "csv"), in_pieces=True)
     return inspection.audit_files(spark, folder, SERVICES, Month(2019, 1).through(Month(2021, 7)))
 
 

@@ -56,7 +56,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_files_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain: monthly CSV files, landing tables, staging views, fact table."""
-    with Archive.open(spark, data_dir).restored() as folder:
+    with Archive.open(spark, data_dir).restored(in_pieces=True) as folder:
         return StarSchema.private(spark).refresh_from_files(folder, read_zones(spark, data_dir))
 
 

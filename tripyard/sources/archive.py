@@ -135,10 +135,10 @@ class Archive:
         return folder
 
     @contextmanager
-    def restored(self) -> Iterator[str]:
+    def restored(self, in_pieces: bool = False) -> Iterator[str]:
         """Restore the files to a folder that is removed when the block ends."""
         with temporary_folder(self.all_lines.sparkSession, "csv") as folder:
-            yield self.restore(folder)
+            yield self.restore(folder, in_pieces)
 
 
 def _write_pieces(lines: DataFrame, folder: str, in_pieces: bool, options: dict[str, str]) -> None:

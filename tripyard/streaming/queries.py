@@ -32,7 +32,7 @@ def stream_monthly_files_to_landing(spark: SparkSession, data_dir: str) -> DataF
     in_order = sorted(archive.files, key=lambda file: (file.published_at, file.name))
     arrivals = list(enumerate(in_order, start=int(time.time()) - len(in_order)))
     halfway = len(arrivals) // 2
-    with archive.restored() as folder:
+    with archive.restored(in_pieces=True) as folder:
         inbox = f"{folder}/inbox"
         for wave in (arrivals[:halfway], arrivals[halfway:]):
             for second, file in wave:

@@ -28,7 +28,7 @@ _PARTITIONED = "yellow_tripdata_partitioned"
 
 def external_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the yellow CSV files of 2019 and 2020 in place, among all the other files."""
-    folder = Archive.open(spark, data_dir).restore(work_folder(spark, "csv"))
+    folder = Archive.open(spark, data_dir).restore(work_folder(spark, "csv"), in_pieces=True)
     layer = Layer.private(spark, "warehouse")
     return define_csv_table(layer, YELLOW.dataset, folder, _FILES_OF_2019_AND_2020, YELLOW.layout)
 
@@ -52,7 +52,8 @@ def external_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build four layouts of the yellow files of 2019 and 2020, and ask each the same questions."""
-    folder = Archive.open(spark, data_dir).only(YELLOW).restore(work_folder(spark, "csv"))
+    archive = Archive.open(spark, data_dir).only(YELLOW)
+    folder = archive.restore(work_folder(spark, "csv"), in_pieces=True)
     tables = LayoutSet(Layer.private(spark, "warehouse"), YELLOW)
     define_csv_table(
         tables.layer, tables.table("external"), folder, _FILES_OF_2019_AND_2020, YELLOW.layout
