@@ -37,9 +37,9 @@ FRAGMENTS = [
 ]
 
 
-def base_secrets(text):
+def base_secrets(text, with_context=False):
     found = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(0 if with_context else group), number, kind, match.end(group))
         for number, (kind, pattern, group, least) in enumerate(BASE_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -79,7 +79,7 @@ def test_rules_beyond_finite_automata_are_refused(secret):
 def test_the_query_agrees_with_regular_expressions(spark, medium_dir):
     expected = []
     for row in table(medium_dir, "documents"):
-        found = base_secrets(row["text"])
+        found = base_secrets(row["text"], with_context=True)
         counts = [sum(kind == rule.kind for kind, *_ in found) for rule in BASE_RULES]
         listed = ",".join(":".join(map(str, span)) for span in found)
         expected.append((row["doc_id"], *counts, sha256(listed), listed))
@@ -88,6 +88,25 @@ def test_the_query_agrees_with_regular_expressions(spark, medium_dir):
     assert any(row[-1] for row in expected) and "Exchange" not in plan_of(result)
 
 
+def test_the_query_reports_an_assignment_from_its_name(spark, tmp_path):
+    # Made-up credentials, each with its counts, its base spans and all its spans.
+    nested = "assign:3:27,hex:11:27"
+    cases = {
+        f"é😀 Token: '{'ab12' * 4}'": (1, 0, 1, nested, nested),
+        f"api_key=AKIA{'X' * 14}": (1, 1, 0, "assign:0:26,access:8:26", "assign:0:26,access:8:26"),
+        f"passwd = {'x' * 12}": (1, 0, 0, "assign:0:21", "assign:0:21"),
+        f"passwd = {'x' * 11}": (0, 0, 0, "", ""),
+        f"Bearer {'Q.' * 15}": (0, 0, 0, "", "bearer:7:37"),
+        None: (0, 0, 0, "", ""),
+    }
+    documents(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, sha256(base), spans)
+        for doc_id, (*counts, base, spans) in enumerate(cases.values())
+    ]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_secrets_of_every_kind_are_masked_once(spark):
     masked = {
         f"é token: '{'ab12' * 5}' é": "é token: '[SECRET]' é",

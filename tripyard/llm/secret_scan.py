@@ -31,13 +31,15 @@ class SecretRule(NamedTuple):
     """A kind of secret: the pattern ``secret`` right after the longest match of ``context``.
 
     Matches are leftmost, longest and, within a kind, not overlapping. One whose secret has fewer
-    than ``min_bytes`` bytes is then dropped.
+    than ``min_bytes`` bytes is then dropped. A span covers the secret alone, or with
+    ``with_context`` the whole match.
     """
 
     kind: str
     secret: str
     context: str = ""
     min_bytes: int = 1
+    with_context: bool = False
 
 
 # Values given to a password-like name, cloud access key ids, and long hexadecimal strings.
@@ -100,6 +102,7 @@ class _Resolver:
     def __init__(self, rule: SecretRule) -> None:
         self.pattern = f"(?:{rule.context})(?:{rule.secret})"
         self._min_bytes = rule.min_bytes
+        self._with_context = rule.with_context
         self._backward = compile_patterns([self.pattern], anywhere=True, backward=True)
         self._forward = compile_patterns([self.pattern])
         self._context = compile_patterns([rule.context])
@@ -113,7 +116,7 @@ class _Resolver:
                 end = self._forward.longest_match(data, start, len(data))
                 secret = self._context.longest_match(data, start, end - 1)
                 if end - secret >= self._min_bytes:
-                    yield secret, end
+                    yield (start if self._with_context else secret), end
 
     def _starts(self, data: bytes, ends: list[int]) -> list[int]:
         """Where matches begin, last first. No byte is read twice, and none far from a match."""
