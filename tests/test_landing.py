@@ -1,6 +1,7 @@
 """Loads add each trip once, whatever is replayed, resent, interrupted or run at the same time."""
 
 import gzip
+import hashlib
 import os
 import time
 from datetime import date
@@ -14,6 +15,7 @@ from tests.support import (
     data_files,
     hide_as_uncommitted,
     local_path,
+    session_settings,
     trips_frame,
     write_csv,
 )
@@ -22,6 +24,7 @@ from tripyard.ingest.landing import Landing, backfill, load_month, load_schedule
 from tripyard.months import Month
 from tripyard.services import GREEN, YELLOW
 from tripyard.session import side_by_side
+from tripyard.sources.unpacking import unpack
 from tripyard.storage import Storage, shared_folder
 from tripyard.warehouse.layer import Layer
 from tripyard.warehouse.lease import LeaseLost, sole_writer
@@ -80,6 +83,40 @@ def test_each_load_empties_the_staging_table_first(layer, folder):
     assert staged == [5, 3, 0, 3, 0]
 
 
+def test_accepted_rows_are_staged_without_being_written_again(layer, folder, monkeypatch):
+    written = []
+
+    def unpack_and_note(*arguments, **options):
+        unpacked = unpack(*arguments, **options)
+        for accepted in unpacked.folders.values():
+            written.extend(part.read_bytes() for part in data_files(accepted))
+        return unpacked
+
+    monkeypatch.setattr("tripyard.ingest.landing.unpack", unpack_and_note)
+    Landing(layer, GREEN).load_folder(folder)
+    staged = {part.read_bytes() for part in data_files(layer.location(f"{GREEN.dataset}_staging"))}
+    assert len(written) == 2 and staged.issuperset(written)
+    assert not list(local_path(layer.folder).glob("_unpacking-*"))
+
+
+def test_files_unpacked_by_one_task_are_staged_with_their_nulls_and_repeats(spark, layer, tmp_path):
+    all_null, key = "," * (len(GREEN.layout) - 1), hashlib.md5(b"").hexdigest()
+    write_csv(tmp_path, GREEN, "2019-01", [all_null] * 2)
+    write_csv(tmp_path, GREEN, "2019-02", [all_null])
+    write_csv(tmp_path, GREEN, "2019-03", [])
+    landing = Landing(layer, GREEN)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        loads = landing.load_folder(str(tmp_path))
+
+    reported = [(load.status, load.line_count, load.inserted_rows) for load in loads]
+    assert reported == [("loaded", 2, 2), ("loaded", 1, 0), ("loaded", 0, 0)]
+    assert_same_rows(
+        landing.staged_rows().select("unique_row_id", "filename", "delivery", "trip_month"),
+        [(key, name, f"{name}#1", "undated") for name in (JANUARY, JANUARY, FEBRUARY)],
+    )
+    assert_same_rows(landed(layer), [(JANUARY, None, None)] * 2)
+
+
 def test_a_republished_file_adds_only_its_new_trips(layer, folder, tmp_path):
     landing = Landing(layer, GREEN)
     landing.load_folder(folder)

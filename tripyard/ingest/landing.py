@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tripyard.services import SERVICES, Service, service_named
 from tripyard.session import side_by_side
 from tripyard.sources.csv_lines import per_file
 from tripyard.sources.monthly_files import MonthlyFile, find_files
-from tripyard.sources.unpacking import unpack
-from tripyard.storage import settle_appends, temporary_folder
+from tripyard.sources.unpacking import Unpacked, unpack
+from tripyard.storage import Storage, settle_appends
 from tripyard.warehouse.layer import Layer
 from tripyard.warehouse.lease import Lease
 
@@ -162,10 +163,11 @@ class Landing:
         Logging comes last. A restart therefore gives each delivery the name it had before, by
         which the merge recognises the rows that are already written.
         """
-        spark = self.layer.spark
-        with temporary_folder(spark, "unpacked") as scratch:
-            unpacked = unpack(spark, files, self._types, scratch, by_position=True)
-            self._stage(unpacked.rows(), load_numbers)
+        spark, keyed = self.layer.spark, partial(self._keyed, load_numbers=load_numbers)
+        # Files can only be moved within a file system, so they are written beside the tables.
+        with Storage(spark).temporary_path(self.layer.folder, "_unpacking") as draft:
+            unpacked = unpack(spark, files, self._types, draft, by_position=True, extend=keyed)
+            self._stage(unpacked)
         counts = unpacked.counts
 
         accepted = [file for file in files if not counts[file.name].fault]
@@ -189,12 +191,23 @@ class Landing:
         self.layer.append(self._log, logged.coalesce(1))
         return loads
 
-    def _stage(self, rows: DataFrame, load_numbers: Mapping[str, int]) -> None:
+    def _keyed(self, rows: DataFrame, load_numbers: Mapping[str, int]) -> DataFrame:
+        """Add to typed lines the other columns of the staging table."""
         load_no = per_file({name: str(number) for name, number in load_numbers.items()})
         trips = rows.selectExpr("*", "substring_index(source_file, '.gz', 1) filename").selectExpr(
-            "* EXCEPT (source_file)", f"filename || '#' || {load_no} AS {DELIVERY}"
+            "*", f"filename || '#' || {load_no} AS {DELIVERY}"
         )
-        self.layer.refill(self._staging, self.table.keyed(trips))
+        return self.table.keyed(trips)
+
+    def _stage(self, unpacked: Unpacked) -> None:
+        """Empty the staging table and move the accepted rows in, without writing them again."""
+        self.layer.refill(self._staging, unpacked.rows().limit(0))
+        storage, staging = Storage(self.layer.spark), self.layer.location(self._staging)
+        for number, folder in enumerate(unpacked.folders.values()):
+            # A task gives its parts the same name in every folder.
+            for part in storage.entries(folder, "part-*"):
+                storage.move(part.path, f"{staging}/part-{number}{part.name.removeprefix('part')}")
+        self.layer.spark.catalog.refreshTable(self.layer.qualified(self._staging))
 
 
 def load_month(

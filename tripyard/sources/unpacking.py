@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -56,7 +56,7 @@ class Unpacked:
     folders: Mapping[str, str]
 
     def rows(self) -> DataFrame:
-        """``source_file`` and the typed columns of every line of the accepted files."""
+        """``source_file`` and the stored columns of every line of the accepted files."""
         trips = self.spark.read.schema(schema_text(self.columns)).parquet(*self.folders.values())
         name = "substring_index(substring_index(_metadata.file_path, '/source_file=', -1), '/', 1)"
         return trips.selectExpr(f"{name} AS source_file", "*")
@@ -68,15 +68,22 @@ def unpack(
     columns: Mapping[str, str],
     folder: str,
     by_position: bool = False,
+    extend: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Unpacked:
     """Check and type every line of some files, into a new ``folder``, and log the refused files.
 
     All files are unpacked by one job. Only if that meets a damaged one is each tried on its own.
+    ``extend`` adds columns to the typed rows and their ``source_file``, to be stored with them.
     """
 
+    def rows_of(chosen: Sequence[MonthlyFile]) -> DataFrame:
+        rows = TripFiles(spark, chosen, by_position).checked_rows(columns)
+        # The write needs this order anyway. Sorting first keeps added columns out of its buffer.
+        return extend(rows.sortWithinPartitions("source_file", "fits")) if extend else rows
+
     def write(attempt: int, chosen: Sequence[MonthlyFile]) -> bool:
         try:
-            rows = TripFiles(spark, chosen, by_position).checked_rows(columns)
+            rows = rows_of(chosen)
             rows.write.partitionBy("source_file", "fits").parquet(f"{folder}/attempt={attempt}")
         except Py4JJavaError as error:
             if not _DAMAGE.search(str(error)):
@@ -104,4 +111,5 @@ def unpack(
             log.warning("%s is refused: %s", name, counts[name].fault)
         elif fitting:
             folders[name] = f"{folder}/attempt={attempts[name]}/source_file={name}/fits=true"
-    return Unpacked(spark, columns, counts, folders)
+    stored_columns = dict(rows_of([]).drop("source_file", "fits").dtypes) if extend else columns
+    return Unpacked(spark, stored_columns, counts, folders)
