@@ -91,6 +91,7 @@ def table_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch)
         monkeypatch.setattr(balance, "MIN_TASK_ROWS", 1)
         monkeypatch.setattr(balance, "MAX_TASK_ROWS", 5000)
         monkeypatch.setattr(insert_only, "MAX_STRAY_ROWS", 4)
+        monkeypatch.setattr(insert_only, "FEW_STORED_BYTES", -1)
         monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
         monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
         monkeypatch.setattr(moments, "COLLECTED_PAIRS", 0)

@@ -19,6 +19,7 @@ from tests.support import (
     trips_frame,
     write_csv,
 )
+from tripyard.ingest import insert_only
 from tripyard.ingest.insert_only import InsertOnlyTable
 from tripyard.ingest.landing import Landing, backfill, load_month, load_scheduled
 from tripyard.months import Month
@@ -269,6 +270,40 @@ def test_a_merge_reads_only_the_months_of_its_batch(spark, layer):
     assert table.merge(trips("2019-02-05", "2019-02-06"), "second") == 1
 
 
+def test_a_new_month_and_its_replay_are_each_read_three_times(spark, layer, monkeypatch):
+    passes = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count_pass(fare):
+        passes.add(int(fare == 0))
+        return True
+
+    monkeypatch.setattr(insert_only, "MAX_STRAY_ROWS", 4)
+    january = trips_frame(spark, YELLOW, {"pickup": "2019-01-05", "fare_amount": 0.0})
+    table = InsertOnlyTable(layer, "trips", YELLOW, dict(january.dtypes))
+    table.merge(january, "January")
+
+    pickup = F.expr("to_timestamp_ntz(if(id = 0, '2019-01-05', '2019-02-05'))")
+    copies = spark.range(50_000).crossJoin(january)
+    february = copies.withColumns({YELLOW.pickup: pickup, "fare_amount": F.expr("double(id)")})
+    batch = february.drop("id").where(count_pass("fare_amount"))
+    assert (table.merge(batch, "February"), passes.value) == (49_999, 3)
+    assert (table.merge(batch, "February again"), passes.value) == (0, 6)
+
+
+def test_a_delivery_into_stored_and_new_months_adds_only_new_trips(spark, layer, table_size):
+    def trips(*days):
+        return trips_frame(spark, YELLOW, *({"pickup": day, "dropoff": day} for day in days))
+
+    old, late, new = "2019-01-05", "2019-01-06", "2019-02-05"
+    table = InsertOnlyTable(layer, "trips", YELLOW, dict(trips().dtypes))
+    batches = [(old, old, None), (old, None, new, new), (late,), (old, late, None, new), ()]
+    added = [table.merge(trips(*days), f"batch {number}") for number, days in enumerate(batches)]
+    assert added == [3, 2, 1, 0, 0]
+    expected = trips(old, old, None, new, new, late).collect()
+    assert_same_rows(table.rows().drop("unique_row_id"), expected)
+
+
 def test_merging_a_delivery_again_under_its_name_adds_nothing(spark, layer):
     trips = trips_frame(
         spark, YELLOW, {}, {}, {"pickup": None, "dropoff": None, "fare_amount": float("nan")}

@@ -139,6 +139,23 @@ def test_rows_to_insert_equals_merging_one_delivery_at_a_time(spark, table_size,
     assert_same_rows(inserted, expected)
 
 
+@pytest.mark.parametrize(
+    ("batch", "stored", "expected"),
+    [
+        ([1, 1, 2], [1, 2, 2, 3], []),
+        ([1, 4, 4], [1, 2], [4, 4]),
+        ([1, None, None], [1, None], [None, None]),
+        ([1], [], [1]),
+        ([], [1], []),
+        ([], [], []),
+    ],
+)
+def test_rows_to_insert_with_null_repeated_or_no_keys(spark, tmp_path, batch, stored, expected):
+    sides = (literal_frame(spark, zip(keys), "key int") for keys in (batch, stored))
+    inserted = merge.rows_to_insert(*sides, "key", F.lit(1), str(tmp_path / "scratch"))
+    assert_same_rows(inserted, zip(expected))
+
+
 def test_unseen_rows(spark, table_size):
     unseen = merge.unseen_rows(spark.range(5), spark.range(3, 100), "id")
     assert_same_rows(unseen, [(0,), (1,), (2,)])

Skip merge passes whose outcome is already known

Symptom: merge_new_trips scanned its batch four times to merge it and five times to replay it, fingerprinting the same trips again in all but the first scan.
Evidence: On 2 million trips, the merge shuffled 931,496 fingerprints to find the 1,868 that sifting had already matched, and the replay shuffled 122 MB into a join that returned no row.
Fix: The batch is read only where the result is still open: a single delivery is compared in the months the table already has, or not at all when sifting has settled them, and a batch whose fingerprints all prove to be stored skips the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 887 -> 651 s, shuffle 4.07 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.40 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4491 -> 3590 s, shuffle 24.44 -> 15.17 GB, spill 2.14 -> 2.14 GB, read 26.89 -> 21.57 GB, longest task 62 -> 54 s, peak JVM execution memory of a task 1107 -> 1141 MB; with hot keys, at 1 GB of input CPU 899 -> 708 s, shuffle 4.08 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.40 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -7,13 +7,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripyard.functions.dates import month_label
 from tripyard.functions.keys import fingerprint, identifying_texts
 from tripyard.functions.quoting import text, texts
 from tripyard.operators.balance import group_sizes, grouped_evenly
+from tripyard.operators.frames import size_in_bytes
 from tripyard.operators.merge import rows_to_insert, subtract_copies
 from tripyard.services import Service
 from tripyard.storage import Storage, settle_appends, temporary_folder
@@ -25,6 +26,8 @@ DELIVERY = "delivery"
 TRIP_MONTH = "trip_month"
 # The most fingerprints of a batch that are broadcast, about 16 MB.
 MAX_STRAY_ROWS = 500_000
+# Stored rows up to this size are not worth a pass over a batch to see which of them it resends.
+FEW_STORED_BYTES = 1024 * 1024
 
 
 class InsertOnlyTable:
@@ -96,14 +99,16 @@ class InsertOnlyTable:
         is_own = F.expr(f"{DELIVERY} IN ({texts(deliveries)})")
         arrival = F.expr(f"int(array_position(array({texts(deliveries)}), {DELIVERY}))")
 
-        meets_stored_rows = not self._register_months().isdisjoint(months)
+        stored_months = self._register_months()
+        shared = {month: rows for month, rows in months.items() if month in stored_months}
         is_resumed = self._mark_begun(deliveries)
         stored = self.layer.read(self.name).where(in_months)
         with temporary_folder(self.layer.spark, "merge") as scratch:
             new = batch
-            if meets_stored_rows:
-                rivals = _sifted(stored.where(~is_own), batch, months)
-                new = rows_to_insert(batch, rivals, KEY, arrival, scratch)
+            if shared:
+                rivals = _sifted(stored.where(~is_own), batch, shared)
+                compared = _to_compare(stored, months, shared) if len(deliveries) == 1 else None
+                new = rows_to_insert(batch, rivals, KEY, arrival, scratch, compared)
             elif len(deliveries) > 1:
                 new = rows_to_insert(batch, stored, KEY, arrival, scratch)
             if is_resumed:
@@ -152,9 +157,27 @@ def _sifted(stored: DataFrame, batch: DataFrame, months: Mapping[str, int]) -> D
     A few late or misdated trips reach into many stored months. Broadcasting their fingerprints
     means that those months are scanned, but not shuffled.
     """
-    smallest_first = sorted(months, key=months.get)
-    totals = zip(smallest_first, accumulate(map(months.get, smallest_first)), strict=True)
-    is_stray = F.col(TRIP_MONTH).isin([month for month, rows in totals if rows <= MAX_STRAY_ROWS])
+    is_stray = _is_stray(months)
     stray_keys = F.broadcast(batch.where(is_stray).select(KEY))
     matching = stored.where(is_stray).join(stray_keys, KEY, "left_semi")
     return stored.where(~is_stray).unionByName(matching)
+
+
+def _to_compare(
+    stored: DataFrame, months: Mapping[str, int], shared: Mapping[str, int]
+) -> Column | None:
+    """Which rows of one delivery have to be compared with the stored ones, unless it is all.
+
+    Of its ``months``, only those ``shared`` with the table can hold a resent trip. If sifting
+    leaves little but known matches, as it does when a new month arrives, no row has to be.
+    """
+    if size_in_bytes(stored.where(~_is_stray(shared))) <= FEW_STORED_BYTES:
+        return F.lit(False)
+    return None if shared == months else F.col(TRIP_MONTH).isin(*shared)
+
+
+def _is_stray(months: Mapping[str, int]) -> Column:
+    """Whether a row is of the batch's smallest months, whose fingerprints may be broadcast."""
+    smallest_first = sorted(months, key=months.get)
+    totals = zip(smallest_first, accumulate(map(months.get, smallest_first)), strict=True)
+    return F.col(TRIP_MONTH).isin([month for month, rows in totals if rows <= MAX_STRAY_ROWS])

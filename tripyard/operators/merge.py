@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripyard.functions.quoting import identifier
@@ -17,24 +17,43 @@ _STORED_ARRIVAL = 0
 
 
 def rows_to_insert(
-    batch: DataFrame, stored: DataFrame, key: str, arrival: Column, scratch: str
+    batch: DataFrame,
+    stored: DataFrame,
+    key: str,
+    arrival: Column,
+    scratch: str,
+    compared: Column | None = None,
 ) -> DataFrame:
     """The rows of ``batch`` whose key was neither stored nor brought by an earlier arrival.
 
     ``arrival`` numbers the batch's deliveries from 1, so the result equals merging them one at
     a time. Repeats within a delivery all stay. Keys are combined map-side and shuffled to find the
-    contested ones, which are written to ``scratch``. Only if those are many is the batch shuffled.
+    contested ones, which are written to ``scratch``. Only if those are many is the batch shuffled,
+    and if all its keys prove to be stored it is not read again.
+
+    For a single delivery, ``compared`` may limit the search to some rows of both sides, and must be
+    true or false alike for equal keys. Every stored key outside it counts as contested.
     """
-    claims = batch.select(key, arrival.alias("_arrival")).unionByName(
-        stored.select(key, F.lit(_STORED_ARRIVAL).alias("_arrival"))
+    is_compared = F.lit(True) if compared is None else compared
+    last_claim = F.when(is_compared, _STORED_ARRIVAL).otherwise(_STORED_ARRIVAL + 1)
+    claims = (
+        batch.where(is_compared)
+        .select(key, arrival.alias("_first"), arrival.alias("_last"))
+        .union(stored.select(key, F.lit(_STORED_ARRIVAL), last_claim))
     )
-    contested = (
+    seen = Observation()
+    is_stored = F.col(key).isNotNull() & (F.col("_first") == _STORED_ARRIVAL)
+    contested = materialize(
         claims.groupBy(key)
-        .agg(F.min("_arrival").alias("_first"), F.max("_arrival").alias("_last"))
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        .observe(seen, F.every(is_stored).alias("all_stored"))
         .where("_first < _last")
-        .drop("_last")
+        .drop("_last"),
+        scratch,
     )
-    judged = lookup(batch, materialize(contested, scratch), {key: key})
+    if compared is None and seen.get["all_stored"]:
+        return batch.limit(0)
+    judged = lookup(batch, contested, {key: key})
     return judged.where(F.col("_first").isNull() | (arrival == F.col("_first"))).drop("_first")
 
 
