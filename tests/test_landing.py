@@ -118,6 +118,12 @@ def test_files_unpacked_by_one_task_are_staged_with_their_nulls_and_repeats(spar
     assert_same_rows(landed(layer), [(JANUARY, None, None)] * 2)
 
 
+def test_a_load_does_not_count_its_staged_rows_again(layer, folder, monkeypatch):
+    monkeypatch.setattr(insert_only, "group_sizes", lambda *_: pytest.fail("counted again"))
+    Landing(layer, GREEN, ordinary_csv=True).load_folder(folder)
+    assert_same_rows(landed(layer), LANDED)
+
+
 def test_a_republished_file_adds_only_its_new_trips(layer, folder, tmp_path):
     landing = Landing(layer, GREEN)
     landing.load_folder(folder)

@@ -116,6 +116,20 @@ def test_only_the_first_copy_of_the_header_is_not_a_data_line(spark, tmp_path):
     assert_same_rows(files.unfit_lines(), [(name, header), (name, header), (name, "")])
 
 
+def test_values_are_counted_in_accepted_files_only(spark, tmp_path):
+    one, two, none = (csv_line(GREEN, vendorid=vendor) for vendor in (1, 2, None))
+    write_csv(tmp_path, GREEN, "2019-01", [one, one, none])
+    write_csv(tmp_path, GREEN, "2019-02", [one])
+    # The blank line is made up for the test, so that March is refused.
+    write_csv(tmp_path, GREEN, "2019-03", [one, two, ""])
+    write_csv(tmp_path, GREEN, "2019-04", [])
+    files = find_files(spark, str(tmp_path), GREEN)
+    found = unpack(spark, files, GREEN.layout, str(tmp_path / "typed"), counted_by="vendorid")
+    assert found.rows_per_value == {1: 3, None: 1}
+    lines = [(counts.lines, counts.unfit) for counts in found.counts.values()]
+    assert lines == [(3, 0), (1, 0), (3, 1), (0, 0)]
+
+
 def test_a_late_bad_field_does_not_make_the_check_retry_earlier_ones(spark, tmp_path):
     # Made up: each of these fields can be matched in nine ways, which multiply if retried.
     padded = {name: "0" * 30 for name, sql_type in YELLOW.layout.items() if sql_type == "bigint"}

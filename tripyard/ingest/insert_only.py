@@ -85,14 +85,20 @@ class InsertOnlyTable:
             return self.merge_keyed(batch, [delivery], lease).get(delivery, 0)
 
     def merge_keyed(
-        self, batch: DataFrame, deliveries: Sequence[str], lease: Lease
+        self,
+        batch: DataFrame,
+        deliveries: Sequence[str],
+        lease: Lease,
+        months: Mapping[str, int] | None = None,
     ) -> dict[str, int]:
         """Merge several deliveries in one job, as if one after another in the order given.
 
         ``batch`` comes from :meth:`keyed` and names each row's ``delivery``, and ``lease`` from
-        :meth:`sole_writer`. Returns the number of rows that each delivery has added.
+        :meth:`sole_writer`. A caller that has counted the batch's rows in each of its ``months``
+        saves a pass by giving them. Returns the number of rows that each delivery has added.
         """
-        months = group_sizes(batch, TRIP_MONTH)
+        if months is None:
+            months = group_sizes(batch, TRIP_MONTH)
         if not months:
             return {}
         in_months = F.expr(f"{TRIP_MONTH} IN ({texts(months)})")

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.ingest.insert_only import DELIVERY, KEY, InsertOnlyTable
+from tripyard.ingest.insert_only import DELIVERY, KEY, TRIP_MONTH, InsertOnlyTable
 from tripyard.months import Month
 from tripyard.operators.frames import literal_frame
 from tripyard.services import SERVICES, Service, service_named
@@ -166,13 +166,23 @@ class Landing:
         spark, keyed = self.layer.spark, partial(self._keyed, load_numbers=load_numbers)
         # Files can only be moved within a file system, so they are written beside the tables.
         with Storage(spark).temporary_path(self.layer.folder, "_unpacking") as draft:
-            unpacked = unpack(spark, files, self._types, draft, by_position=True, extend=keyed)
+            unpacked = unpack(
+                spark,
+                files,
+                self._types,
+                draft,
+                by_position=True,
+                extend=keyed,
+                counted_by=TRIP_MONTH,
+            )
             self._stage(unpacked)
         counts = unpacked.counts
 
         accepted = [file for file in files if not counts[file.name].fault]
         deliveries = {f.name: f"{landed_name(f.name)}#{load_numbers[f.name]}" for f in accepted}
-        inserted = self.table.merge_keyed(self.staged_rows(), list(deliveries.values()), lease)
+        inserted = self.table.merge_keyed(
+            self.staged_rows(), list(deliveries.values()), lease, months=unpacked.rows_per_value
+        )
 
         loads = {
             file.name: FileLoad(

@@ -40,9 +40,13 @@ def sorted_ranges(
     return ranges.drop("_salt").sortWithinPartitions(*order)
 
 
-def group_sizes(rows: DataFrame, key: str) -> dict[object, int]:
-    """The rows per value of a key that has few values, such as a day or a month."""
-    return dict(rows.groupBy(key).count().collect())
+def group_sizes(rows: DataFrame, key: str, *more_keys: str) -> dict[object, int]:
+    """The rows per value of a key that has few values, such as a day or a month.
+
+    With ``more_keys``, each value is a tuple.
+    """
+    groups = rows.groupBy(key, *more_keys).count().collect()
+    return {group[:-1]: group[-1] for group in groups} if more_keys else dict(groups)
 
 
 def grouped_evenly(rows: DataFrame, key: str, sizes: Mapping[object, int]) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.functions.quoting import schema_text
+from tripyard.operators.balance import group_sizes
 from tripyard.session import side_by_side
 from tripyard.sources.monthly_files import MonthlyFile, TripFiles
 
@@ -48,12 +50,16 @@ class LineCounts:
 
 @dataclass(frozen=True)
 class Unpacked:
-    """The ``counts`` of all files, and the ``folders`` of the accepted ones that have rows."""
+    """The ``counts`` of all files, and the ``folders`` of the accepted ones that have rows.
+
+    ``rows_per_value`` has the accepted rows per value of the column they were counted by, if any.
+    """
 
     spark: SparkSession
     columns: Mapping[str, str]
     counts: Mapping[str, LineCounts]
     folders: Mapping[str, str]
+    rows_per_value: Mapping[object, int]
 
     def rows(self) -> DataFrame:
         """``source_file`` and the stored columns of every line of the accepted files."""
@@ -69,11 +75,13 @@ def unpack(
     folder: str,
     by_position: bool = False,
     extend: Callable[[DataFrame], DataFrame] | None = None,
+    counted_by: str | None = None,
 ) -> Unpacked:
     """Check and type every line of some files, into a new ``folder``, and log the refused files.
 
     All files are unpacked by one job. Only if that meets a damaged one is each tried on its own.
     ``extend`` adds columns to the typed rows and their ``source_file``, to be stored with them.
+    ``counted_by`` names a column with few values, which are counted in the same pass as the lines.
     """
 
     def rows_of(chosen: Sequence[MonthlyFile]) -> DataFrame:
@@ -97,11 +105,17 @@ def unpack(
         are_whole = side_by_side(spark, lambda n: write(n, [alone[n]]), alone, at_once=cores)
         attempts = {alone[n].name: n for n, is_whole in zip(alone, are_whole) if is_whole}
 
-    sizes = {}
+    stored_columns = dict(rows_of([]).drop("source_file", "fits").dtypes) if extend else columns
+    keys = {"source_file": "string", "fits": "boolean"}
+    if counted_by:
+        keys[counted_by] = stored_columns[counted_by]
+    groups, sizes = {}, Counter()
     if attempts:
-        lines = spark.read.schema("source_file string, fits boolean").option("basePath", folder)
+        lines = spark.read.schema(schema_text(keys)).option("basePath", folder)
         lines = lines.parquet(*(f"{folder}/attempt={n}" for n in set(attempts.values())))
-        sizes = {row[:2]: row[2] for row in lines.groupBy("source_file", "fits").count().collect()}
+        groups = group_sizes(lines, *keys)
+    for (name, fits, *_), size in groups.items():
+        sizes[name, fits] += size
     counts, folders = {}, {}
     for name in (file.name for file in files):
         # The header is among the lines that do not fit.
@@ -111,5 +125,10 @@ def unpack(
             log.warning("%s is refused: %s", name, counts[name].fault)
         elif fitting:
             folders[name] = f"{folder}/attempt={attempts[name]}/source_file={name}/fits=true"
-    stored_columns = dict(rows_of([]).drop("source_file", "fits").dtypes) if extend else columns
-    return Unpacked(spark, stored_columns, counts, folders)
+
+    rows_per_value = Counter()
+    if counted_by:
+        for (name, fits, value), size in groups.items():
+            if fits and name in folders:
+                rows_per_value[value] += size
+    return Unpacked(spark, stored_columns, counts, folders, dict(rows_per_value))
